@@ -121,6 +121,11 @@ def judge_groups(numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] =
     ).drop("least_item", "greatest_item")
 
 
+def group_listing(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Judged groups as they are shown: their keys and :data:`GROUP_COLUMNS`."""
+    return groups.withColumn("test_num", F.col("test_num").cast("int")).select(*keys, *GROUP_COLUMNS)
+
+
 def is_alarm() -> Column:
     """True for judged groups that are a true or a false alarm."""
     return F.col("is_true_alram") | F.col("is_false_alram")

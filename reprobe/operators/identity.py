@@ -1,6 +1,6 @@
 """Linking the serials that belong to one device, through shared case or device numbers."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.text import filled
@@ -42,11 +42,10 @@ def connect(links: DataFrame) -> DataFrame:
     steps, calm_steps = [_large_star, _small_star], 0
     links = materialize(links.distinct())
     while calm_steps < len(steps):
-        progress = Observation()
         rewired = steps[0](links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        watched = rewired.observe(progress, F.count_if("moved").alias("moved"))
-        links = materialize(watched).drop("moved")
-        calm_steps = 0 if progress.get["moved"] else calm_steps + 1
+        rewired = materialize(rewired)
+        links = rewired.drop("moved")
+        calm_steps = calm_steps + 1 if rewired.where("moved").isEmpty() else 0
         steps.reverse()
     return links
 

@@ -73,13 +73,13 @@ def retry_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def classify_retry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each retry group that is a true alarm, a false alarm or no alarm."""
     groups = inputs.retry_classes(spark, data_dir, settings)
-    return groups.select(*alarms.RETRY_KEYS, *alarms.GROUP_COLUMNS)
+    return alarms.group_listing(groups, alarms.RETRY_KEYS)
 
 
 def classify_retest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The same classes for all of a serial's runs at one station within one session."""
     groups = alarms.classify_retests(inputs.sequenced(spark, data_dir, settings), settings)
-    return groups.select(*alarms.RETEST_KEYS, *alarms.GROUP_COLUMNS)
+    return alarms.group_listing(groups, alarms.RETEST_KEYS)
 
 
 def alarm_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,2 +1,2 @@
 -- uses: stepped_runs
-SELECT * EXCLUDE (work_day, event_no) FROM stepped_runs
+SELECT * EXCLUDE (work_day, event_rank, event_no) FROM stepped_runs

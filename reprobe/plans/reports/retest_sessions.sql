@@ -1,2 +1,2 @@
 -- uses: session_runs
-SELECT * EXCLUDE (work_day, event_no, run_no, earlier, opens) FROM session_runs
+SELECT * EXCLUDE (work_day, event_rank, event_no, run_no, earlier, opens) FROM session_runs

@@ -6,7 +6,7 @@ WITH followed AS (
         unix_insp_dt - lag(unix_insp_dt) OVER unit AS insp_dt_diff,
         lag({'testcode': testcode, 'result': result, 'failitem': failitem}) OVER unit AS earlier
     FROM stepped_runs
-    WINDOW unit AS (PARTITION BY model, p_n ORDER BY event_no, test_seq)
+    WINDOW unit AS (PARTITION BY model, p_n ORDER BY event_rank, test_seq)
 ), marked AS (
     SELECT *, coalesce(insp_dt_diff > 3600 AND pre_test_seq >= test_seq, false) AS opens FROM followed
 )

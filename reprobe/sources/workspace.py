@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -52,12 +52,12 @@ def materialize_table(rows: DataFrame, label: str) -> DataFrame:
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: computed once, and broadcast only if it proves small.
 
-    The size is measured while the checkpoint is written. Above ``spark.reprobe.broadcastBytes``
-    the rows get no hint, so the join shuffles and adaptive execution splits its skewed keys.
+    Above ``spark.reprobe.broadcastBytes`` the rows get no hint, so the join shuffles and adaptive
+    execution splits its skewed keys.
     """
-    size = Observation()
     overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
-    stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    stored = materialize(rows)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else stored
+    return F.broadcast(stored) if size <= limit else stored
