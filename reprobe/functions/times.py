@@ -11,6 +11,9 @@ DAY = 24 * HOUR
 # A work day starts with the morning shift, at 07:00.
 WORK_DAY_OFFSET = 7 * HOUR
 
+# The days of January to December in a leap year.
+_LONGEST_MONTHS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def epoch_seconds(moment: datetime) -> int:
     """Seconds since 1970 of a time without zone that means UTC."""
@@ -27,23 +30,39 @@ def log_time_text(moment: datetime) -> str:
     return f"{moment.year:04d}{moment:%m%d%H%M%S}"
 
 
-def log_time(name: str) -> Column:
-    """The timestamp of a text that satisfies :func:`is_log_time`.
+def _log_time_fields(name: str) -> list[str]:
+    """SQL for the year, month, day, hour, minute and second of a yyyyMMddHHmmss text.
 
-    Cutting the fields out of one number is about twice as fast as a pattern parser.
+    Every scan of the log pays for reading its times. Cutting the fields out of one number takes
+    less than half as long as a pattern parser, and cannot raise an error.
     """
-    fields = ", ".join(
+    return [
         f"int(try_cast(`{name}` AS bigint) div {10**shift} % {10**width})"
         for shift, width in ((10, 4), (8, 2), (6, 2), (4, 2), (2, 2), (0, 2))
-    )
-    return F.expr(f"try_make_timestamp({fields}, 'Z')")
+    ]
+
+
+def log_seconds(name: str) -> Column:
+    """The epoch seconds of a text that satisfies :func:`is_log_time`."""
+    year, month, day, hour, minute, second = _log_time_fields(name)
+    month_start = f"add_months(DATE '1970-01-01', ({year} - 1970) * 12 + {month} - 1)"
+    days = f"bigint(unix_date({month_start}) + {day} - 1)"
+    return F.expr(f"{days} * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second}")
 
 
 def is_log_time(name: str) -> Column:
     """True if the text is a real time of exactly 14 digits, yyyyMMddHHmmss. Never null."""
-    text = F.col(name)
-    well_formed = text.isNotNull() & text.rlike(r"\A(?!0000)[0-9]{12}[0-5][0-9]\z")
-    return well_formed & log_time(name).isNotNull()
+    year, month, day, hour, minute, second = _log_time_fields(name)
+    is_leap_year = f"{year} % if({year} % 100 = 0, 400, 4) = 0"
+    tests = (
+        f"octet_length(`{name}`) = 14",
+        # From the year 1000 on, the number leaves no room for a sign or a space.
+        f"({year} >= 1000 OR `{name}` RLIKE '^(?!0000)[0-9]{{14}}')",
+        f"{hour} < 24 AND {minute} < 60 AND {second} < 60",
+        f"{day} >= 1 AND {day} <= get(array{_LONGEST_MONTHS}, {month} - 1)",
+        f"({month} != 2 OR {day} < 29 OR {is_leap_year})",
+    )
+    return F.expr(f"coalesce({' AND '.join(tests)}, false)")
 
 
 def work_day_number(seconds: Column) -> Column:

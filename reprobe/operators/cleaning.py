@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.text import decimal_number, filled, is_blank
-from reprobe.functions.times import is_log_time, log_time, log_time_text
+from reprobe.functions.times import is_log_time, log_seconds, log_time_text
 from reprobe.settings import DEFAULTS, Settings
 
 
@@ -21,11 +21,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def parse_runs(raw: DataFrame) -> DataFrame:
     """Type the usable rows of a log or a stream. Repeated rows stay."""
-    started = log_time("insp_dt")
-    return raw.where(is_usable()).select(
+    timed = raw.where(is_usable()).withColumn("unix_insp_dt", log_seconds("insp_dt"))
+    return timed.select(
         "dt",
-        started.alias("insp_dt"),
-        F.unix_seconds(started).alias("unix_insp_dt"),
+        F.timestamp_seconds("unix_insp_dt").alias("insp_dt"),
+        "unix_insp_dt",
         "p_n",
         "model",
         "line_code",

@@ -77,14 +77,8 @@ def follow(
         totals: New columns, each holding a running sum that includes the row itself. The summed
             expressions may read the ``previous`` columns and must not be null.
     """
-    previous, totals = previous or {}, totals or {}
-    if _SLICE in part.columns:
-        return _follow_slices(part, keys, order, previous, totals)
-    history = Window.partitionBy(*keys).orderBy(*order)
-    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return part.withColumns(
-        {name: F.lag(source).over(history) for name, source in previous.items()}
-    ).withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    walk = _follow_slices if _SLICE in part.columns else _follow_whole
+    return walk(part, keys, order, previous or {}, totals or {})
 
 
 def overall(part: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -126,15 +120,27 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Cut histories into numbered slices of about equal size.
 
     The partition that a row comes from breaks the last ties, so even a flood of identical rows
-    is spread. The checkpoint fixes the sampled bounds for all the jobs that read the slices.
+    is spread.
     """
-    slices = _task_count(rows.sparkSession)
-    numbered = (
+    return (
         rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(slices, *keys, *order, _SLICE)
+        .repartitionByRange(_task_count(rows.sparkSession), *keys, *order, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
-    return materialize(numbered).repartitionById(slices, _SLICE)
+
+
+def _follow_whole(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    previous: Mapping[str, str],
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    history = Window.partitionBy(*keys).orderBy(*order)
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {name: F.lag(source).over(history) for name, source in previous.items()}
+    ).withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
 def _follow_slices(
@@ -144,54 +150,51 @@ def _follow_slices(
     previous: Mapping[str, str],
     totals: Mapping[str, Column],
 ) -> DataFrame:
-    """:func:`follow` for sliced histories. A *piece* is one key's rows within one slice."""
-    piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier_pieces = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    is_head = F.col("_is_head")
+    """Follow each *piece*, one key's rows within one slice, and then mend the cuts.
 
-    # Within a piece, only the first row lacks its predecessor.
-    local = part.withColumns(
-        {"_is_head": F.row_number().over(piece) == 1}
-        | {name: F.lag(source).over(piece) for name, source in previous.items()}
+    The checkpoint fixes the sampled bounds of the slices for both readers of the pieces.
+    """
+    piece_keys = [_SLICE, *keys]
+    piece = Window.partitionBy(*piece_keys).orderBy(*order)
+    marked = part.repartitionById(_task_count(part.sparkSession), _SLICE).withColumns(
+        {
+            "_is_head": F.lag(_SLICE).over(piece).isNull(),
+            "_is_tail": F.lead(_SLICE).over(piece).isNull(),
+        }
     )
+    pieces = materialize(_follow_whole(marked, piece_keys, order, previous, totals))
 
-    # That row stands for its piece, together with the piece's last values and inner sums.
-    heads = local.withColumns(
-        {f"_last_{name}": F.last(source).over(whole_piece) for name, source in previous.items()}
-        | {
-            f"_inner_{name}": F.sum(F.when(is_head, 0).otherwise(value)).over(whole_piece)
-            for name, value in totals.items()
-        }
-    ).where(is_head)
-
-    # Following the heads of a key tells what each piece inherits from those before it.
-    carried = (
-        heads.withColumns({name: F.lag(f"_last_{name}").over(pieces) for name in previous})
-        .withColumns(
-            {"_inherits": F.row_number().over(pieces) > 1}
-            | {
-                name: F.sum(value + F.col(f"_inner_{name}")).over(earlier_pieces)
-                for name, value in totals.items()
-            }
-        )
-        .where("_inherits")
-        .select(_SLICE, *keys, F.struct(*previous, *totals).alias("_carried"))
+    carried, is_head = F.col("_carried"), F.col("_is_head")
+    mended = {name: F.when(is_head, carried[name]).otherwise(F.col(name)) for name in previous}
+    mended |= {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in totals}
+    return (
+        join_null_safe(pieces, lookup(_carry(pieces, keys, previous, totals)), piece_keys, "left")
+        .withColumns(mended)
+        .drop("_is_head", "_is_tail", "_carried")
     )
 
-    inherited = F.col("_carried")
+
+def _carry(
+    pieces: DataFrame,
+    keys: Sequence[str],
+    previous: Mapping[str, str],
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    """What each piece but a key's first inherits: the row before it, and what its totals lack.
+
+    Only the first and the last row of every piece are followed. The first now sees its true
+    predecessor, and the last stands for all that the piece has added up since the first.
+    """
+    is_head = F.col("_is_head")
+    ends = pieces.where("_is_head OR _is_tail").withColumn("_own", F.struct(_SLICE, *totals))
+    own, before = F.col("_own"), F.col("_before")
+    gains = {
+        name: F.when(is_head, value).otherwise(own[name] - before[name])
+        for name, value in totals.items()
+    }
+    lacking = ((F.col(name) - own[name]).alias(name) for name in totals)
     return (
-        join_null_safe(local, lookup(carried), [_SLICE, *keys], "left")
-        .withColumns(
-            {name: F.when(is_head, inherited[name]).otherwise(F.col(name)) for name in previous}
-        )
-        .withColumns(
-            {
-                name: F.sum(value).over(so_far) + F.coalesce(inherited[name], F.lit(0))
-                for name, value in totals.items()
-            }
-        )
-        .drop("_is_head", "_carried")
+        _follow_whole(ends, keys, [_SLICE, ~is_head], {**previous, "_before": "_own"}, gains)
+        .where(is_head & before.isNotNull())
+        .select(_SLICE, *keys, F.struct(*previous, *lacking).alias("_carried"))
     )
