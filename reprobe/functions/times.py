@@ -1,6 +1,6 @@
 """Times of the log. Everything is UTC and independent of the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ DAY = 24 * HOUR
 # A work day starts with the morning shift, at 07:00.
 WORK_DAY_OFFSET = 7 * HOUR
 
-# The days of January to December in a leap year.
-_LONGEST_MONTHS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+# The days that every year has, as the number MMdd.
+_COMMON_DAYS = tuple(int(f"{date(2001, 1, 1) + timedelta(days):%m%d}") for days in range(365))
 
 
 def epoch_seconds(moment: datetime) -> int:
@@ -30,39 +30,33 @@ def log_time_text(moment: datetime) -> str:
     return f"{moment.year:04d}{moment:%m%d%H%M%S}"
 
 
-def _log_time_fields(name: str) -> list[str]:
-    """SQL for the year, month, day, hour, minute and second of a yyyyMMddHHmmss text.
+def is_log_time(name: str) -> Column:
+    """True if the text is a real time of exactly 14 digits, yyyyMMddHHmmss. Never null.
 
-    Every scan of the log pays for reading its times. Cutting the fields out of one number takes
-    less than half as long as a pattern parser, and cannot raise an error.
+    Every scan of the log pays for this test, so it is arithmetic on the text's number. Only leap
+    days, years before 1000 and dirt get as far as the slower date parser.
     """
-    return [
-        f"int(try_cast(`{name}` AS bigint) div {10**shift} % {10**width})"
-        for shift, width in ((10, 4), (8, 2), (6, 2), (4, 2), (2, 2), (0, 2))
-    ]
+    text = f"`{name}`"
+    number = f"try_cast({text} AS bigint)"
+    is_clock = f"{number} % 1000000 < 240000 AND {number} % 10000 < 6000 AND {number} % 100 < 60"
+    is_common_day = f"{number} >= {10**13} AND {number} div 1000000 % 10000 IN {_COMMON_DAYS}"
+    iso_day = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    is_other_day = f"{text} RLIKE '^(?!0000)[0-9]{{14}}' AND isnotnull(try_cast({iso_day} AS date))"
+    return F.expr(
+        f"{text} IS NOT NULL AND octet_length({text}) = 14"
+        f" AND ({is_common_day} AND {number} IS NOT NULL OR {is_other_day}) AND {is_clock}"
+    )
 
 
 def log_seconds(name: str) -> Column:
-    """The epoch seconds of a text that satisfies :func:`is_log_time`."""
-    year, month, day, hour, minute, second = _log_time_fields(name)
-    month_start = f"add_months(DATE '1970-01-01', ({year} - 1970) * 12 + {month} - 1)"
-    days = f"bigint(unix_date({month_start}) + {day} - 1)"
-    return F.expr(f"{days} * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second}")
-
-
-def is_log_time(name: str) -> Column:
-    """True if the text is a real time of exactly 14 digits, yyyyMMddHHmmss. Never null."""
-    year, month, day, hour, minute, second = _log_time_fields(name)
-    is_leap_year = f"{year} % if({year} % 100 = 0, 400, 4) = 0"
-    tests = (
-        f"octet_length(`{name}`) = 14",
-        # From the year 1000 on, the number leaves no room for a sign or a space.
-        f"({year} >= 1000 OR `{name}` RLIKE '^(?!0000)[0-9]{{14}}')",
-        f"{hour} < 24 AND {minute} < 60 AND {second} < 60",
-        f"{day} >= 1 AND {day} <= get(array{_LONGEST_MONTHS}, {month} - 1)",
-        f"({month} != 2 OR {day} < 29 OR {is_leap_year})",
+    """The epoch seconds of a text that satisfies :func:`is_log_time`. No text raises an error."""
+    year, month, day, hour, minute, second = (
+        f"try_cast(`{name}` AS bigint) div {10**shift} % {10**width}"
+        for shift, width in ((10, 4), (8, 2), (6, 2), (4, 2), (2, 2), (0, 2))
     )
-    return F.expr(f"coalesce({' AND '.join(tests)}, false)")
+    month_start = f"add_months(DATE '1969-12-01', int(({year} - 1970) * 12 + {month}))"
+    days = f"unix_date({month_start}) + {day} - 1"
+    return F.expr(f"({days}) * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second}")
 
 
 def work_day_number(seconds: Column) -> Column:
@@ -77,7 +71,7 @@ def work_day(name: str = "insp_dt") -> Column:
 
 def calendar_day(name: str = "insp_dt") -> Column:
     """The UTC date of the timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(name) / DAY).cast("int"))
+    return F.date_from_unix_date(stretch_number(DAY, name).cast("int"))
 
 
 def week_start(day: Column) -> Column:
@@ -85,11 +79,11 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def hour_number(name: str = "insp_dt") -> Column:
-    """The clock hour of the timestamp, counted in hours since 1970."""
-    return F.floor(F.unix_seconds(name) / HOUR)
+def stretch_number(seconds: int, name: str = "insp_dt") -> Column:
+    """Which stretch of that many seconds, counted since 1970, the timestamp falls in."""
+    return F.floor(F.unix_seconds(name) / seconds)
 
 
-def seconds_between(earlier: str, later: str) -> Column:
+def seconds_between(earlier: str | Column, later: str | Column) -> Column:
     """Whole seconds from one timestamp to another."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)

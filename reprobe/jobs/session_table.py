@@ -1,91 +1,29 @@
 """A table of retest sessions that is continued slice by slice instead of being redone."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, failed
-from reprobe.functions.stats import one_if
+from reprobe.functions.runs import UNIT
 from reprobe.functions.times import epoch_seconds
 from reprobe.operators.cleaning import clean_inspections
-from reprobe.operators.sessions import follow_units, opens_retest, per_serial
+from reprobe.operators.session_totals import join_fragments, session_fragments
 from reprobe.operators.station_order import attach_sequence
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.batch_tables import KeyedTable
-from reprobe.sources.workspace import materialize
+from reprobe.sources.workspace import materialize_table
 
-_SECOND = timedelta(seconds=1)
+_SESSION_COLUMNS = (
+    "model string, p_n string, retest_gid bigint, started_at timestamp, ended_at timestamp, "
+    "row_count bigint, fail_count bigint, highest_seq int, first_seq int, last_seq int"
+)
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored sessions. A batch is numbered by the last epoch second that it covers.
-
-    ``last_seq``, the step of a session's last run, is kept to decide how the unit goes on.
-    """
-    columns = (
-        "model string, p_n string, retest_gid bigint, started_at timestamp, ended_at timestamp, "
-        "row_count bigint, fail_count bigint, highest_seq int, last_seq int"
-    )
-    return KeyedTable(spark, path, columns, (*UNIT, "retest_gid"))
-
-
-def continue_sessions(stored: DataFrame, sequenced: DataFrame, settings: Settings) -> DataFrame:
-    """The sessions that later runs extend or begin.
-
-    A unit's open session goes ahead of its new runs as one heavy run: it lies at the session's
-    last time and step, and weighs as much as the whole session.
-    """
-    open_sessions = (
-        stored.groupBy(*UNIT)
-        .agg(F.max_by(F.struct("*"), "retest_gid").alias("latest"))
-        .select("latest.*")
-        .withColumnsRenamed({"ended_at": "insp_dt", "last_seq": "test_seq", "retest_gid": "begun"})
-    )
-    new_runs = sequenced.select(
-        *UNIT,
-        "insp_dt",
-        "testcode",
-        "test_seq",
-        F.lit(0).alias("begun"),
-        F.col("insp_dt").alias("started_at"),
-        F.lit(1).alias("row_count"),
-        one_if(failed()).alias("fail_count"),
-        F.col("test_seq").alias("highest_seq"),
-    )
-    begins = F.col("begun") + one_if(opens_retest(settings.retest_gap_seconds))
-
-    def gather(part: DataFrame) -> DataFrame:
-        return (
-            follow_units(part, totals={"retest_gid": begins})
-            .groupBy(*UNIT, "retest_gid")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("insp_dt").alias("ended_at"),
-                F.sum("row_count").alias("row_count"),
-                F.sum("fail_count").alias("fail_count"),
-                F.max("highest_seq").alias("highest_seq"),
-                F.max(F.struct("insp_dt", "testcode", "test_seq"))["test_seq"].alias("last_seq"),
-            )
-        )
-
-    runs = new_runs.unionByName(materialize(open_sessions), allowMissingColumns=True)
-    return per_serial(runs, gather)
-
-
-def _open_slices(table: KeyedTable, settings: Settings, length: timedelta) -> Iterator[Settings]:
-    """The part of the window that the table doesn't cover yet, as windows of the given length."""
-    start, covered = settings.start_duration, table.last_batch()
-    if covered is not None:
-        start += (covered + 1 - epoch_seconds(start)) * _SECOND
-    while start <= settings.end_duration:
-        end = min(start + length - _SECOND, settings.end_duration)
-        yield replace(settings, start_duration=start, end_duration=end)
-        start = end + _SECOND
+    """The stored sessions. A batch is numbered by the last epoch second that it covers."""
+    return KeyedTable(spark, path, _SESSION_COLUMNS, (*UNIT, "retest_gid"))
 
 
 def update_session_table(
@@ -94,13 +32,30 @@ def update_session_table(
     order: DataFrame,
     settings: Settings = DEFAULTS,
     slice_length: timedelta = timedelta(days=7),
-) -> None:
-    """Bring the table up to the end of the window, going on after its last finished slice.
+) -> DataFrame:
+    """Bring the table up to the end of the window, and return its sessions.
 
-    A slice reads only its own time range of the log, and the stored sessions of its own units.
+    The log is read once, from where the last finished slice ended. Each slice then takes only its
+    own fragments and the stored sessions of their units, and writes the sessions that grew.
     """
-    for time_slice in _open_slices(table, settings, slice_length):
-        sequenced = attach_sequence(clean_inspections(raw, time_slice), order, settings)
-        stored = table.read(matching=sequenced.select(*UNIT))
-        sessions = continue_sessions(stored, sequenced, settings)
-        table.commit(epoch_seconds(time_slice.end_duration), sessions)
+    window_start, end = epoch_seconds(settings.start_duration), epoch_seconds(settings.end_duration)
+    covered = table.last_batch()
+    start = window_start if covered is None else covered + 1
+    if start <= end:
+        resumed = settings.start_duration + timedelta(seconds=start - window_start)
+        runs = clean_inspections(raw, replace(settings, start_duration=resumed))
+        starts = range(start, end + 1, int(slice_length.total_seconds()))
+        _add_slices(table, attach_sequence(runs, order, settings), starts, settings)
+    return table.read().drop("first_seq", "last_seq")
+
+
+def _add_slices(table: KeyedTable, sequenced: DataFrame, starts: range, settings: Settings) -> None:
+    number = F.floor((F.col("unix_insp_dt") - starts.start) / starts.step)
+    summed = session_fragments(sequenced.withColumn("slice", number), settings, ("slice",))
+    sliced = materialize_table(summed, "session-fragments", "slice")
+    for index, start in enumerate(starts):
+        fragments = sliced.where(F.col("slice") == index).drop("slice")
+        stored = table.read(matching=fragments.select(*UNIT)).drop("retest_gid")
+        sessions = join_fragments(stored.unionByName(fragments), settings)
+        last_second = min(start + starts.step, starts.stop) - 1
+        table.commit(last_second, sessions.where(F.unix_seconds("ended_at") >= start))

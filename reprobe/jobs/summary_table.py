@@ -42,11 +42,8 @@ def refresh_summary(table: KeyedTable, summary: DataFrame) -> DataFrame:
     is_added, is_removed = F.col("old").isNull(), F.col("new").isNull()
     if not differences.isEmpty():
         last = table.last_batch()
-        table.commit(
-            0 if last is None else last + 1,
-            upserts=differences.where(~is_removed).select("key.*", "new.*"),
-            deletes=differences.where(is_removed).select("key.*"),
-        )
+        changes = differences.select("key.*", "new.*", is_removed.alias("is_removed"))
+        table.commit(0 if last is None else last + 1, changes, deleted=F.col("is_removed"))
     return differences.where(_differs([f"{kind}_alram_inputnum" for kind in _CLASSES])).select(
         "key.*",
         F.when(is_added, "added").when(is_removed, "removed").otherwise("changed").alias("change"),

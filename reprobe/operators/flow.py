@@ -11,13 +11,8 @@ from reprobe.functions.text import filled
 from reprobe.functions.times import HOUR, epoch_seconds, seconds_between
 from reprobe.operators.histories import follow, overall, per_history
 from reprobe.operators.ranking import describe_histogram
-from reprobe.operators.sessions import (
-    follow_units,
-    number_retests,
-    opens_retest,
-    per_serial,
-    slim_runs,
-)
+from reprobe.operators.session_totals import session_totals
+from reprobe.operators.sessions import number_retests, opens_retest, per_serial, slim_runs
 from reprobe.settings import DEFAULTS, Settings
 
 
@@ -55,19 +50,20 @@ def retest_returns(sequenced: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def unit_lead_times(sequenced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Seconds from first to last inspection for straight, failed and retested units per model."""
     history = (
-        F.when(F.bool_or(opens_retest(settings.retest_gap_seconds)), "retested")
-        .when(F.bool_or(failed()), "failed")
+        F.when(F.max("retest_gid") > 0, "retested")
+        .when(F.sum("fail_count") > 0, "failed")
         .otherwise("straight")
     )
-    seconds = F.unix_seconds(F.max("insp_dt")) - F.unix_seconds(F.min("insp_dt"))
-
-    def measure(part: DataFrame) -> DataFrame:
-        units = follow_units(part).groupBy(*UNIT)
-        return units.agg(history.alias("history"), seconds.alias("seconds"))
-
+    seconds = seconds_between(F.min("started_at"), F.max("ended_at"))
     keys = ("model", "history")
     percentiles = {"p50_seconds": 50, "p95_seconds": 95}
-    histogram = per_serial(slim_runs(sequenced, "result"), measure).groupBy(*keys, "seconds").count()
+    histogram = (
+        session_totals(sequenced, settings)
+        .groupBy(*UNIT)
+        .agg(history.alias("history"), seconds.alias("seconds"))
+        .groupBy(*keys, "seconds")
+        .count()
+    )
     return describe_histogram(histogram, keys, "seconds", percentiles).select(
         *keys, F.col("count").alias("unit_count"), F.col("mean").alias("mean_seconds"), *percentiles
     )

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import UNIT, event_order, failed, is_verdict
+from reprobe.functions.stats import sum_if
 from reprobe.functions.text import decimal_number, filled, is_blank
 from reprobe.functions.times import is_log_time
 from reprobe.operators.histories import follow, per_history
-from reprobe.operators.station_order import top_models
+from reprobe.operators.station_order import most_produced
 from reprobe.settings import DEFAULTS, Settings
+from reprobe.sources.workspace import materialize
 
 
 def station_volume(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Runs per station and station name of each top model, ranked with the busiest first."""
-    volumes = runs.groupBy("model", "test_name", "testcode").agg(F.count("*").alias("test_number"))
+    stations = runs.groupBy("model", "test_name", "testcode")
+    volumes = materialize(stations.agg(F.count("*").alias("test_number")))
+    production = sum_if(F.col("testcode") == settings.final_test, F.col("test_number"))
+    models = volumes.groupBy("model").agg(production.alias("final_test_number"))
     busiest_first = Window.partitionBy("model").orderBy(F.desc("test_number"))
-    return volumes.join(top_models(runs, settings), "model", "semi").withColumn(
+    return volumes.join(most_produced(models, settings), "model", "semi").withColumn(
         "volume_rank", F.rank().over(busiest_first)
     )
 
@@ -40,19 +45,16 @@ def line_log_quality(raw: DataFrame) -> DataFrame:
         "odd_results": F.col("result").isNull() | ~F.upper("result").isin("PASS", "FAIL"),
     }
     is_late = is_log_time("insp_dt") & (run_day < F.col("dt"))
-
-    def rows_with(defect):
-        return F.sum(F.when(defect, F.col("count")).otherwise(0))
-
+    copies = F.col("count")
     return (
         raw.groupBy(*raw.columns)
         .count()
         .groupBy("dt", "line_code")
         .agg(
             F.sum("count").alias("row_count"),
-            *(rows_with(defect).alias(name) for name, defect in defects.items()),
+            *(sum_if(defect, copies).alias(name) for name, defect in defects.items()),
             (F.sum("count") - F.count("*")).alias("repeated_rows"),
-            rows_with(is_late).alias("late_rows"),
+            sum_if(is_late, copies).alias("late_rows"),
         )
     )
 

@@ -9,7 +9,7 @@ from reprobe.functions.runs import ITEM, STATION
 from reprobe.functions.stats import one_if, sum_if
 from reprobe.operators import alarms, sessions, station_order
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import materialize_table
+from reprobe.sources.workspace import lookup, materialize_table
 
 
 def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -17,8 +17,9 @@ def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     The reports lose the runs of the first kind and multiply those of the other two.
     """
+    stations = lookup(station_order.retry_stations(runs, settings))
     positions = (
-        station_order.station_sequence(station_order.pass_records(runs, settings), settings)
+        station_order.station_sequence(station_order.passes_at(runs, stations), settings)
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("position_count"),
@@ -33,7 +34,7 @@ def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .agg(F.count("*").alias("name_count"), F.sum("count").alias("row_count"))
     )
     return (
-        names.join(station_order.retry_stations(runs, settings), list(STATION), "semi")
+        names.join(stations, list(STATION), "semi")
         .join(positions, list(STATION), "left")
         .fillna({"position_count": 0})
         .where("position_count != 1 OR name_count > 1")

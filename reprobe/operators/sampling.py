@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import UNIT
 from reprobe.operators.alarms import RETRY_KEYS
-from reprobe.operators.station_order import elect_stations, pure_pass_routes, unit_routes
+from reprobe.operators.station_order import elect_stations, pure_pass_routes, usual_lengths
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize, materialize_table
 
@@ -18,17 +18,16 @@ def sampled_station_sequence(
 ) -> DataFrame:
     """The usual station order, from about ``units_per_model`` whole pure-pass units of each model.
 
-    Which units qualify is settled by counting alone; only the drawn ones are put in time order.
+    How many units qualify is settled by counting alone. The lots are then drawn during a second
+    scan, so only the runs of drawn units are shuffled and put in time order.
     """
-    qualifying = materialize(pure_pass_routes(passes, settings).select(*UNIT))
+    qualifying = F.sum("pure_units").over(Window.partitionBy("model"))
+    lengths = lookup(usual_lengths(passes, settings).withColumn("qualifying", qualifying))
     lot = F.pmod(F.xxhash64(F.lit(seed), *UNIT), F.lit(_LOTS)) / _LOTS
-    drawn = (
-        qualifying.join(lookup(qualifying.groupBy("model").count()), "model")
-        .where(lot < units_per_model / F.col("count"))
-        .select(*UNIT)
-    )
+    is_drawn = (F.col("model") == F.col("of_model")) & (lot * F.col("qualifying") < units_per_model)
+    drawn = passes.join(lengths.withColumnRenamed("model", "of_model"), is_drawn, "semi")
     votes = materialize(
-        unit_routes(passes.join(lookup(drawn), list(UNIT), "semi"))
+        pure_pass_routes(drawn, lengths)
         .select("model", F.posexplode("route.testcode").alias("index", "testcode"))
         .groupBy("model", (F.col("index") + 1).alias("test_seq"), "testcode")
         .agg(F.count("*").alias("sequence_count"))

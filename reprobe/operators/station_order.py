@@ -13,19 +13,8 @@ from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup
 
 
-def _most_produced(runs: DataFrame, settings: Settings) -> DataFrame:
-    """The models to analyse, each with its final-test count and its set of retry stations."""
-    is_final = F.col("testcode") == settings.final_test
-    asks_retry = F.col("error_code") == settings.retry_code
-    models = (
-        runs.where(is_final | asks_retry)
-        .groupBy("model")
-        .agg(
-            F.count_if(is_final).alias("final_test_number"),
-            # The struct keeps a null station, which a set of plain values would drop.
-            F.collect_set(F.when(asks_retry, F.struct("testcode"))).alias("stations"),
-        )
-    )
+def most_produced(models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The models to analyse, of rows with a ``final_test_number`` per model; ties go by name."""
     if settings.model_count is None:
         return models
     return (
@@ -36,21 +25,39 @@ def _most_produced(runs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def top_models(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The most produced models, measured by runs of the final test; ties go by name."""
-    finals = runs.where(F.col("testcode") == settings.final_test)
-    return _most_produced(finals, settings).drop("stations")
+    """The most produced models, measured by runs of the final test."""
+    finals = runs.where(F.col("testcode") == settings.final_test).groupBy("model")
+    return most_produced(finals.agg(F.count("*").alias("final_test_number")), settings)
 
 
 def retry_stations(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stations of the top models that have ever asked for a run to be repeated."""
-    models = _most_produced(runs, settings).where(F.col("model").isNotNull())
-    return models.select("model", F.inline("stations"))
+    """The stations of the top models that have ever asked for a run to be repeated.
+
+    One scan yields both the production of every model and its set of such stations.
+    """
+    is_final = F.col("testcode") == settings.final_test
+    asks_retry = F.col("error_code") == settings.retry_code
+    models = (
+        runs.where(is_final | asks_retry)
+        .groupBy("model")
+        .agg(
+            F.count_if(is_final).alias("final_test_number"),
+            # The struct keeps a null station, which a set of plain values would drop.
+            F.collect_set(F.when(asks_retry, F.struct("testcode"))).alias("stations"),
+        )
+    )
+    named = most_produced(models, settings).where(F.col("model").isNotNull())
+    return named.select("model", F.inline("stations"))
+
+
+def passes_at(runs: DataFrame, stations: DataFrame) -> DataFrame:
+    """The passed runs at the given stations of the given models."""
+    return runs.where(passed()).join(stations, list(STATION), "semi").select(*runs.columns)
 
 
 def pass_records(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The passed runs at retry stations: the evidence for the usual order."""
-    stations = lookup(retry_stations(runs, settings))
-    return runs.where(passed()).join(stations, list(STATION), "semi").select(*runs.columns)
+    return passes_at(runs, lookup(retry_stations(runs, settings)))
 
 
 def unit_routes(runs: DataFrame) -> DataFrame:
@@ -71,10 +78,6 @@ def unit_routes(runs: DataFrame) -> DataFrame:
     )
 
 
-def _long_routes(passes: DataFrame, settings: Settings) -> DataFrame:
-    return unit_routes(passes).where(F.col("station_count") >= settings.min_stations)
-
-
 def _passed_once_each() -> Column:
     return F.col("run_count") == F.col("station_count")
 
@@ -85,25 +88,36 @@ def _most_units(counts: DataFrame) -> DataFrame:
     return counts.withColumn("wins", F.col("unit_count") == largest).where("wins").drop("wins")
 
 
+def usual_lengths(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each model's most common ``station_count``, with its ``unit_count`` and ``pure_units``.
+
+    A unit is reduced to a counter and a set of stations before the shuffle; no run is ordered.
+    """
+    station_count = F.size(F.collect_set("testcode")).cast("long").alias("station_count")
+    return _most_units(
+        passes.groupBy(*UNIT)
+        .agg(F.count("*").alias("run_count"), station_count)
+        .where(F.col("station_count") >= settings.min_stations)
+        .groupBy("model", "station_count")
+        .agg(F.count("*").alias("unit_count"), F.count_if(_passed_once_each()).alias("pure_units"))
+    )
+
+
 def modal_station_count(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many retry stations most units of each model passed."""
-    length = F.col("station_count").alias("model_test_dist_num")
-    units = _long_routes(passes, settings)
-    return _most_units(units.groupBy("model", length).agg(F.count("*").alias("unit_count")))
+    lengths = usual_lengths(passes, settings)
+    return lengths.selectExpr("model", "station_count AS model_test_dist_num", "unit_count")
 
 
-def pure_pass_routes(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The routes of the units that passed the usual number of stations exactly once each."""
-    usual = modal_station_count(passes, settings).select(
-        "model", F.col("model_test_dist_num").alias("station_count")
-    )
-    units = _long_routes(passes, settings).where(_passed_once_each())
-    return units.join(lookup(usual), ["model", "station_count"], "semi")
+def pure_pass_routes(passes: DataFrame, lengths: DataFrame) -> DataFrame:
+    """The routes of the units that passed a usual number of stations exactly once each."""
+    units = unit_routes(passes).where(_passed_once_each())
+    return units.join(lengths, ["model", "station_count"], "semi")
 
 
 def pure_pass_units(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The passes of those units, numbered in time order."""
-    steps = pure_pass_routes(passes, settings).select(
+    steps = pure_pass_routes(passes, lookup(usual_lengths(passes, settings))).select(
         *UNIT, "station_count", F.posexplode("route").alias("index", "step")
     )
     return steps.select(
@@ -134,7 +148,8 @@ def station_sequence(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """
     ballot = F.when(_passed_once_each(), F.col("route.testcode"))
     votes = (
-        _long_routes(passes, settings)
+        unit_routes(passes)
+        .where(F.col("station_count") >= settings.min_stations)
         .select("model", "station_count", F.posexplode_outer(ballot).alias("index", "testcode"))
         .groupBy("model", "station_count", (F.col("index") + 1).alias("test_seq"), "testcode")
         .agg(F.count("*").alias("sequence_count"))

@@ -56,6 +56,4 @@ def incremental_session_table(
     """Build the table of retest sessions week by week, and return it."""
     folder, raw = new_work_folder(spark, "sessions"), inputs.raw(spark, data_dir, settings)
     order = stored_station_order(clean_inspections(raw, settings), f"{folder}/order", settings)
-    table = session_table(spark, f"{folder}/sessions")
-    update_session_table(table, raw, order, settings)
-    return table.read().drop("last_seq")
+    return update_session_table(session_table(spark, f"{folder}/sessions"), raw, order, settings)

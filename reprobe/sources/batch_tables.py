@@ -9,34 +9,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reprobe.sources import files
 from reprobe.sources.day_store import store_partitions
-from reprobe.sources.workspace import lookup
+from reprobe.sources.workspace import lookup, no_rows
+
+
+def _read_folders(spark: SparkSession, columns: str, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(columns).parquet(*folders) if folders else no_rows(spark, columns)
 
 
 @dataclass(frozen=True)
-class DayLog:
-    """An append-only table with a folder per ``day``, and in that a folder per batch.
+class BatchLog:
+    """An append-only table with a folder per batch.
 
-    ``columns`` is the schema as DDL text, without ``day``.
+    Attributes:
+        columns: The schema as DDL text.
+        by_day: Whether the batches lie inside one folder for each value of the column ``day``.
     """
 
     spark: SparkSession
     path: str
     columns: str
+    by_day: bool = False
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch of rows with their ``day``. Adding it again replaces it."""
-        store_partitions(rows.withColumn("batch", F.lit(batch)), self.path, "day", "batch")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a given one."""
+        """Add a batch of rows. Adding it again replaces it."""
+        if self.by_day:
+            store_partitions(rows.withColumn("batch", F.lit(batch)), self.path, "day", "batch")
+        else:
+            rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+
+    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those from ``first`` to ``last``."""
         folders = [self.path] if files.exists(self.spark, self.path) else []
-        rows = self.spark.read.schema(f"{self.columns}, day date, batch bigint").parquet(*folders)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        rows = _read_folders(self.spark, f"{self.columns}, batch bigint", folders)
+        if last is not None:
+            rows = rows.where(F.col("batch") <= last)
+        return rows.where(F.col("batch") >= first).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -63,23 +75,23 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch.
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows.
 
-        ``matching`` holds values of some of the key columns. Other rows are left out during the
-        scan, so that they are never shuffled.
+        ``matching`` holds non-null values of some of the key columns. Other rows are left out
+        during the scan, so that they are never shuffled.
         """
-        batches = self._needed_batches(before)
+        batches = self._needed_batches()
         changes = self._changes(batches)
         if matching is not None and batches:
-            wanted = lookup(matching.select(F.struct("*").alias("_wanted")).distinct())
-            changes = changes.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "semi")
+            wanted = lookup(matching.distinct())
+            changes = changes.join(wanted, matching.columns, "semi").select(*changes.columns)
         if len(batches) > 1:
             changes = self._newest(changes)
         return changes.where(~F.col("_deleted")).drop("_batch", "_deleted")
 
-    def commit(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys in ``deletes``, all or nothing.
+    def commit(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
+        """Upsert the rows, all or nothing. Where ``deleted`` holds, remove the row's key instead.
 
         No key may occur twice in one batch, and batch numbers must rise.
         """
@@ -88,11 +100,8 @@ class KeyedTable:
         needed = self._needed_batches()
         is_snapshot = len(needed) >= self.snapshot_every
         stored = self._changes(needed if is_snapshot else [])
-        changes = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            removals = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(batch)).to(stored.schema)
+        stamps = {"_batch": F.lit(batch), "_deleted": F.lit(False) if deleted is None else deleted}
+        changes = rows.withColumns(stamps).to(stored.schema)
         if is_snapshot:
             changes = self._newest(stored.unionByName(changes)).where(~F.col("_deleted"))
         changes.write.parquet(f"{self.path}/batch-{batch}", mode="overwrite")
@@ -100,22 +109,22 @@ class KeyedTable:
         files.write_text(self.spark, f"{self.path}/commits/{batch}.{kind}", "")
 
     def _commits(self) -> list[tuple[int, str]]:
-        markers = (name.split(".", 1) for name in files.children(self.spark, f"{self.path}/commits"))
-        return sorted((int(batch), kind) for batch, kind in markers if kind in ("snapshot", "changes"))
+        names = files.children(self.spark, f"{self.path}/commits")
+        markers = (name.split(".", 1) for name in names if name.endswith((".snapshot", ".changes")))
+        return sorted((int(batch), kind) for batch, kind in markers)
 
-    def _needed_batches(self, before: int | None = None) -> list[int]:
+    def _needed_batches(self) -> list[int]:
         """The last snapshot and the batches after it."""
         needed = []
         for batch, kind in self._commits():
-            if before is None or batch < before:
-                needed = [batch] if kind == "snapshot" else [*needed, batch]
+            needed = [batch] if kind == "snapshot" else [*needed, batch]
         return needed
 
     def _changes(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.columns}, _batch bigint, _deleted boolean")
-        return reader.parquet(*(f"{self.path}/batch-{batch}" for batch in batches))
+        columns = f"{self.columns}, _batch bigint, _deleted boolean"
+        return _read_folders(self.spark, columns, [f"{self.path}/batch-{n}" for n in batches])
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in changes.columns if name not in self.keys))
-        newest = changes.groupBy(*self.keys).agg(F.max_by(values, "_batch").alias("_newest"))
-        return newest.select(*self.keys, "_newest.*").select(*changes.columns)
+        """Each key's latest change. A key has at most one per batch since the last snapshot."""
+        latest = F.max("_batch").over(Window.partitionBy(*self.keys))
+        return changes.withColumn("_latest", latest).where("_batch = _latest").drop("_latest")

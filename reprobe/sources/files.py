@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
@@ -28,6 +29,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Make a folder's files look as if they had been written one by one, in order of their names.
+
+    Stores that cannot change a file's time ignore this.
+    """
+    names = children(spark, folder)
+    for moment, name in enumerate(names, start=int(time.time()) - len(names)):
+        system, location = _locate(spark, f"{folder}/{name}")
+        system.setTimes(location, moment * 1000, -1)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small marker file, or ``None`` if there is none."""
     system, location = _locate(spark, path)

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reprobe-")
     if context.getCheckpointDir() is None:
@@ -42,13 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame, label: str) -> DataFrame:
+def materialize_table(rows: DataFrame, label: str, *folders_by: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: for large data of which later steps read parts."""
     folder = new_work_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*folders_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty table, of which the optimiser knows that it is empty."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: computed once, and broadcast only if it proves small.
 

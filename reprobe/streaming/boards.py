@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import JIG, UNIT, event_order, failed, is_verdict
 from reprobe.functions.text import filled
-from reprobe.functions.times import HOUR, hour_number
+from reprobe.functions.times import HOUR, stretch_number
 from reprobe.operators.cleaning import parse_runs
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.batch_tables import KeyedTable
-from reprobe.sources.workspace import materialize
 from reprobe.streaming.feed import maintain
 
 _HOUR_COLUMNS = (
     "line_code string, testcode string, hour_start timestamp, ltype string, "
     "run_count bigint, fail_count bigint, retry_count bigint, fail_rate double"
 )
-_ALERT_COLUMNS = "bcr_ip string, jig string, span_start timestamp, run_count bigint, fail_count bigint"
+_ALERT_COLUMNS = (
+    "bcr_ip string, jig string, span_start timestamp, run_count bigint, fail_count bigint"
+)
 _STATUS_COLUMNS = (
     "model string, p_n string, first_seen_at timestamp, last_seen_at timestamp, testcode string, "
     "line_code string, result string, failitem string, run_count bigint, fail_count bigint"
@@ -37,7 +38,7 @@ def track_hourly_fail_rates(
     retries = F.count_if(F.col("error_code") == settings.retry_code)
     hours = (
         parse_runs(log)
-        .withColumn("hour_start", F.timestamp_seconds(hour_number() * HOUR))
+        .withColumn("hour_start", F.timestamp_seconds(stretch_number(HOUR) * HOUR))
         .groupBy(*keys)
         .agg(*_run_counts(), retries.alias("retry_count"))
         .withColumn("fail_rate", F.col("fail_count") / F.col("run_count"))
@@ -69,9 +70,7 @@ def track_jig_alerts(
 
     def raise_and_withdraw(changed: DataFrame, batch: int) -> None:
         # Failures only ever grow, so a span with too few of them has never had an alert.
-        suspects = materialize(changed.where(F.col("fail_count") >= min_failures))
-        cancelled = table.read(matching=suspects.where(~is_alert).select(*keys))
-        table.commit(batch, suspects.where(is_alert), deletes=cancelled)
+        table.commit(batch, changed.where(F.col("fail_count") >= min_failures), deleted=~is_alert)
 
     return maintain(spans, folder, table, raise_and_withdraw)
 

@@ -8,11 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reprobe.sources import files
 from reprobe.sources.batch_tables import KeyedTable
 from reprobe.sources.workspace import new_work_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_MIN_ROWS_PER_FILE = 50_000
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -27,13 +30,17 @@ def read_arrivals(
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
     """A filed table as a stream of about so many batches, to build a live table from history.
 
-    A table of enough files is streamed where it lies; a smaller one is split into files first.
+    A table of enough files is streamed where it lies. Otherwise it is first split into files, in
+    its own order and enough of them for a batch to occupy all cores.
     """
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < max(batches, 2):
         path = new_work_folder(spark, "replay")
-        rows_per_file = max(1, math.ceil(rows.count() / batches))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        per_batch = rows.count() / batches
+        per_core = per_batch / spark.sparkContext.defaultParallelism
+        per_file = math.ceil(min(per_batch, max(per_core, _MIN_ROWS_PER_FILE)))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(path)
+        files.date_in_name_order(spark, path)
         rows = spark.read.schema(schema).parquet(path)
     return read_arrivals(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -1,12 +1,12 @@
 """Taking in the log and the late uploads as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reprobe.functions.times import calendar_day
+from reprobe.functions.times import HOUR, calendar_day, stretch_number
 from reprobe.operators.cleaning import parse_runs, rejected_rows
-from reprobe.operators.joins import join_null_safe
 from reprobe.operators.uploads import RUN_KEY, triage, winning_versions
-from reprobe.sources.batch_tables import DayLog, KeyedTable
+from reprobe.sources.batch_tables import BatchLog, KeyedTable
 from reprobe.sources.day_store import days_of, on_days
 from reprobe.sources.workspace import lookup, materialize
 from reprobe.streaming.feed import catch_up, maintain
@@ -14,7 +14,7 @@ from reprobe.streaming.feed import catch_up, maintain
 _RUN_COLUMNS = (
     "insp_dt timestamp, unix_insp_dt bigint, p_n string, model string, line_code string, "
     "bcr_ip string, jig string, test_name string, result string, failitem string, "
-    "testcode string, error_code string, test_time double"
+    "testcode string, error_code string, test_time double, day date"
 )
 _TRIAGE_COLUMNS = (
     "p_n string, testcode string, insp_dt string, bcr_ip string, jig string, "
@@ -26,17 +26,24 @@ def ingest_clean_runs(log: DataFrame, folder: str) -> DataFrame:
     """Keep ``runs``, the distinct cleaned runs by day, and a ``quarantine`` of unusable rows.
 
     A run may be sent again at any later time, so the table itself is the memory of what has been
-    seen. A batch is checked only against the days it touches, and there against its own serials.
+    seen. A batch reads only the days it touches, and of those only its own serials' hours.
     """
-    table = DayLog(log.sparkSession, f"{folder}/runs", _RUN_COLUMNS)
+    table = BatchLog(log.sparkSession, f"{folder}/runs", _RUN_COLUMNS, by_day=True)
 
     def add_new_runs(raw: DataFrame, batch: int) -> None:
         rejected_rows(raw).write.parquet(f"{folder}/quarantine/batch={batch}", mode="overwrite")
         runs = parse_runs(raw).drop("dt").withColumn("day", calendar_day())
-        touched = lookup(runs.select("p_n", "day").distinct())
-        stored = table.read(before=batch).where(on_days(days_of(touched, "day"), "day"))
-        seen = stored.join(touched, ["p_n", "day"], "semi")
-        table.append(batch, join_null_safe(runs.distinct(), seen, runs.columns, "anti"))
+        hour = stretch_number(HOUR).alias("hour")
+        touched = lookup(runs.select("p_n", "day", hour).distinct())
+        stored = table.read(last=batch - 1).where(on_days(days_of(touched, "day"), "day"))
+        seen = stored.select("*", hour).join(touched, ["p_n", "hour"], "semi").drop("hour")
+        new_runs = (
+            runs.withColumn("is_new", F.lit(True))
+            .unionByName(seen.withColumn("is_new", F.lit(False)))
+            .groupBy(*runs.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        table.append(batch, new_runs.where("is_new").drop("is_new"))
 
     catch_up(log, folder, add_new_runs)
     return table.read().drop("day")

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION, UNIT, failed, is_verdict, passed
 from reprobe.functions.text import filled
-from reprobe.functions.times import DAY, seconds_between
+from reprobe.functions.times import DAY, seconds_between, stretch_number
 from reprobe.operators.cleaning import parse_runs
-from reprobe.sources.batch_tables import DayLog, KeyedTable
+from reprobe.sources.batch_tables import BatchLog, KeyedTable
 from reprobe.sources.day_store import days_of, on_days
-from reprobe.sources.workspace import lookup, materialize
+from reprobe.sources.workspace import lookup
 from reprobe.streaming.feed import maintain
 
 # Time is cut into stretches as long as the limit. A failure can only be cleared in its own
 # stretch or the next, so a pass is offered to its own stretch and the one before.
 _SCENE = [*UNIT, "testcode", "stretch"]
 
-_PASS_COLUMNS = "model string, p_n string, testcode string, stretch bigint, insp_dt timestamp"
+_PASS_COLUMNS = (
+    "model string, p_n string, testcode string, stretch bigint, insp_dt timestamp, day date"
+)
 _FAILURE_COLUMNS = (
     "model string, p_n string, testcode string, stretch bigint, "
     "failed_at timestamp, recovered_at timestamp, recovery_seconds bigint"
@@ -60,7 +62,7 @@ def _match(failures: DataFrame, passes: DataFrame, limit_seconds: int) -> DataFr
 def track_failure_recovery(log: DataFrame, folder: str, limit_seconds: int = 3600) -> DataFrame:
     """Keep ``failures``: each with the unit's next pass at that station, if within the limit."""
     spark = log.sparkSession
-    pass_log = DayLog(spark, f"{folder}/passes", _PASS_COLUMNS)
+    pass_log = BatchLog(spark, f"{folder}/passes", _PASS_COLUMNS, by_day=True)
     table = KeyedTable(spark, f"{folder}/failures", _FAILURE_COLUMNS, [*_SCENE, "failed_at"])
 
     def day_of(stretch: Column) -> Column:
@@ -71,21 +73,21 @@ def track_failure_recovery(log: DataFrame, folder: str, limit_seconds: int = 360
         verdicts = (
             parse_runs(raw)
             .where(is_verdict() & filled(*STATION))
-            .withColumn("stretch", F.floor(F.col("unix_insp_dt") / limit_seconds))
+            .withColumn("stretch", stretch_number(limit_seconds))
         )
         new_passes = verdicts.where(passed()).select(*_SCENE, "insp_dt")
         pass_log.append(batch, new_passes.withColumn("day", day_of(stretch)))
 
-        reopened = table.read(matching=_offered(new_passes).select(*_SCENE))
-        failures = materialize(
+        reopened = table.read(matching=_offered(new_passes).select("p_n", "stretch"))
+        failures = lookup(
             verdicts.where(failed())
             .select(*_SCENE, "insp_dt")
             .union(reopened.select(*_SCENE, "failed_at"))
+            .distinct()
         )
-        scenes = lookup(failures.select(*_SCENE).distinct())
-        days = scenes.select(F.explode(F.array(day_of(stretch), day_of(stretch + 1))).alias("day"))
-        stored_passes = pass_log.read().where(on_days(days_of(days, "day"), "day"))
-        passes = _offered(stored_passes).join(scenes, _SCENE, "semi")
+        days = F.explode(F.array(day_of(stretch), day_of(stretch + 1))).alias("day")
+        stored_passes = pass_log.read().where(on_days(days_of(failures.select(days), "day"), "day"))
+        passes = _offered(stored_passes).join(failures, _SCENE, "semi")
         table.commit(batch, _match(failures, passes, limit_seconds))
 
     return maintain(log, folder, table, rematch).drop("stretch")

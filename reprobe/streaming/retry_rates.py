@@ -1,23 +1,21 @@
 """Reproduction rates that stay current, and right, as runs arrive.
 
 A late run can renumber all later sessions and groups of its serial, but touches no other serial.
-So each batch classifies its own serials afresh, and moves the rates by the difference between
-what those serials contribute now and what they contributed before.
+So each batch classifies its own serials afresh. A ledger records what every serial has added to
+the rates so far, and the rates move by the difference.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM
-from reprobe.functions.times import calendar_day
 from reprobe.operators.alarms import class_counts, classify_retries, is_alarm
 from reprobe.operators.cleaning import clean_inspections
-from reprobe.operators.joins import join_null_safe
 from reprobe.operators.sessions import slim_runs
 from reprobe.operators.station_order import attach_sequence
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.batch_tables import DayLog, KeyedTable
-from reprobe.sources.workspace import lookup, materialize
+from reprobe.sources.batch_tables import BatchLog, KeyedTable
+from reprobe.sources.workspace import lookup
 from reprobe.streaming.feed import maintain
 
 _RUN_COLUMNS = (
@@ -31,39 +29,53 @@ _COUNT_COLUMNS = (
 _COUNTS = ("true_alarms", "false_alarms")
 
 
-def _add_up(first: DataFrame, second: DataFrame) -> DataFrame:
-    both = first.select(*ITEM, *_COUNTS).union(second.select(*ITEM, *_COUNTS))
-    return both.groupBy(*ITEM).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
+def _corrections(histories: DataFrame, booked: DataFrame, settings: Settings) -> DataFrame:
+    """Per serial and item, the alarms in the histories less those already booked for them."""
+    groups = classify_retries(histories, settings).where(is_alarm())
+    due = groups.selectExpr("p_n", *ITEM, "bigint(is_true_alram)", "bigint(is_false_alram)")
+    return (
+        booked.select("p_n", *ITEM, *((-F.col(name)).alias(name) for name in _COUNTS))
+        .union(due)
+        .groupBy("p_n", *ITEM)
+        .agg(*_totals())
+        .where("true_alarms != 0 OR false_alarms != 0")
+    )
+
+
+def _corrected_rates(rates: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The new figures of the corrected items. One that has lost all its alarms has no rate."""
+    return (
+        rates.unionByName(corrections, allowMissingColumns=True)
+        .groupBy(*ITEM)
+        .agg(*_totals(), F.count("p_n").alias("corrections"))
+        .where(F.col("corrections") > 0)
+        .withColumn("true_rate", F.expr("try_divide(true_alarms, true_alarms + false_alarms)"))
+    )
 
 
 def track_retry_rates(
     log: DataFrame, order: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep ``rates``: true and false retry alarms per failing item, under a fixed station order."""
-    spark, serial_item = log.sparkSession, ("p_n", *ITEM)
-    run_log = DayLog(spark, f"{folder}/runs", _RUN_COLUMNS)
-    shares = KeyedTable(spark, f"{folder}/serials", f"p_n string, {_COUNT_COLUMNS}", serial_item)
+    spark = log.sparkSession
+    run_log = BatchLog(spark, f"{folder}/runs", _RUN_COLUMNS)
+    ledger = BatchLog(spark, f"{folder}/ledger", f"p_n string, {_COUNT_COLUMNS}")
     rates = KeyedTable(spark, f"{folder}/rates", f"{_COUNT_COLUMNS}, true_rate double", ITEM)
 
     def revise(raw: DataFrame, batch: int) -> None:
         runs = attach_sequence(clean_inspections(raw, settings), order, settings)
-        run_log.append(batch, slim_runs(runs, "test_name").withColumn("day", calendar_day()))
-
-        serials = lookup(runs.select("p_n").distinct())
-        groups = classify_retries(run_log.read().join(serials, "p_n", "semi"), settings)
-        now = materialize(groups.where(is_alarm()).groupBy(*serial_item).agg(*class_counts()))
-        before = materialize(shares.read(before=batch, matching=serials))
-        if not shares.has(batch):
-            shares.commit(batch, now, deletes=join_null_safe(before, now, serial_item, "anti"))
-
-        moves = _add_up(now, before.withColumns({name: -F.col(name) for name in _COUNTS}))
-        moves = materialize(moves.where("true_alarms != 0 OR false_alarms != 0"))
-        totals = _add_up(rates.read(matching=moves.select(*ITEM)), moves)
-        alarms = F.col("true_alarms") + F.col("false_alarms")
-        rates.commit(
-            batch,
-            totals.where(alarms > 0).withColumn("true_rate", F.col("true_alarms") / alarms),
-            deletes=totals.where(alarms == 0),
-        )
+        run_log.append(batch, slim_runs(runs, "test_name"))
+
+        serials = lookup(run_log.read(first=batch).select("p_n").distinct())
+        histories = run_log.read().join(serials, "p_n", "semi")
+        booked = ledger.read(last=batch - 1).join(serials, "p_n", "semi")
+        ledger.append(batch, _corrections(histories, booked, settings))
+
+        corrected = _corrected_rates(rates.read(), ledger.read(first=batch))
+        rates.commit(batch, corrected, deleted=F.col("true_rate").isNull())
 
     return maintain(log, folder, rates, revise)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reprobe.functions.runs import UNIT, failed
 from reprobe.functions.stats import one_if
 from reprobe.functions.text import filled
+from reprobe.functions.times import seconds_between, stretch_number
 from reprobe.operators.cleaning import parse_runs
 from reprobe.sources.batch_tables import KeyedTable
 from reprobe.sources.workspace import materialize
@@ -24,7 +25,7 @@ _VISIT_COLUMNS = (
 def _fragments(runs: DataFrame, gap_seconds: int) -> DataFrame:
     """Runs summed up per stretch of time too short to hold a gap: at most one row per stretch."""
     return (
-        runs.groupBy(*UNIT, F.floor(F.col("unix_insp_dt") / (gap_seconds + 1)).alias("stretch"))
+        runs.groupBy(*UNIT, stretch_number(gap_seconds + 1).alias("stretch"))
         .agg(
             F.min("insp_dt").alias("started_at"),
             F.max("insp_dt").alias("ended_at"),
@@ -35,35 +36,38 @@ def _fragments(runs: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _join_up(fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge a unit's fragments and visits wherever no longer silence lies between them."""
+def _join_up(stored: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
+    """The visits that fragments begin or extend, each with the ``old_starts`` that it absorbs."""
     timeline = Window.partitionBy(*UNIT).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    silence = F.unix_seconds("started_at") - F.unix_seconds(reached)
     return (
-        fragments.withColumn("opens", one_if(silence > gap_seconds))
+        stored.withColumn("old_start", F.col("started_at"))
+        .unionByName(fragments, allowMissingColumns=True)
+        .withColumn("opens", one_if(seconds_between(reached, "started_at") > gap_seconds))
         .withColumn("visit", F.sum("opens").over(timeline))
         .groupBy(*UNIT, "visit")
         .agg(
-            F.min("started_at").alias("started_at"),
+            F.min("started_at").alias("new_start"),
             F.max("ended_at").alias("ended_at"),
             F.sum("run_count").alias("run_count"),
             F.sum("fail_count").alias("fail_count"),
+            F.collect_list("old_start").alias("old_starts"),
+            F.bool_or(F.col("old_start").isNull()).alias("has_grown"),
         )
-        .drop("visit")
+        .where("has_grown")
     )
 
 
 def track_unit_visits(log: DataFrame, folder: str, gap_seconds: int = 3600) -> DataFrame:
     """Keep ``visits``: a unit's runs form one visit until it is silent for over ``gap_seconds``."""
-    keys = [*UNIT, "started_at"]
-    table = KeyedTable(log.sparkSession, f"{folder}/visits", _VISIT_COLUMNS, keys)
+    table = KeyedTable(log.sparkSession, f"{folder}/visits", _VISIT_COLUMNS, (*UNIT, "started_at"))
 
     def merge(raw: DataFrame, batch: int) -> None:
         fragments = materialize(_fragments(parse_runs(raw).where(filled("model")), gap_seconds))
-        stored = materialize(table.read(matching=fragments.select(*UNIT)))
-        visits = materialize(_join_up(stored.unionByName(fragments), gap_seconds))
-        changed = visits.join(stored, visits.columns, "anti")
-        table.commit(batch, changed, deletes=stored.join(visits, keys, "anti"))
+        visits = _join_up(table.read(matching=fragments.select(*UNIT)), fragments, gap_seconds)
+        # A visit is stored under its start, and removed under every start that it had before.
+        starts = F.explode(F.array_union("old_starts", F.array("new_start")))
+        is_absorbed = F.col("started_at") != F.col("new_start")
+        table.commit(batch, visits.withColumn("started_at", starts), deleted=is_absorbed)
 
     return maintain(log, folder, table, merge)
