@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,18 @@ _FALLBACKS = {
 }
 
 
-def build_session(options: Mapping[str, Any] | None = None) -> SparkSession:
-    """Start or get a session. Master, sizing and store credentials come from the deployment."""
-    spark = SparkSession.builder.appName("reprobe").config(map=dict(options or {})).getOrCreate()
-    for name, value in _FALLBACKS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+@contextmanager
+def job_session(options: Mapping[str, Any]) -> Iterator[SparkSession]:
+    """A session for one job. Master, sizing and store credentials come from the deployment.
+
+    One that is already running, as in a notebook, is used as it is and left running.
+    """
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        yield running
+        return
+    with SparkSession.builder.appName("reprobe").config(map=dict(options)).getOrCreate() as spark:
+        for name, value in _FALLBACKS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+        yield spark
