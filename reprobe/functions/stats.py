@@ -16,13 +16,13 @@ def sum_if(condition: Column, value: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
-def report_ratio(dividend: Column, divisor: Column) -> Column:
+def report_ratio(dividend: str, divisor: str) -> Column:
     """The quotient to two decimals, halves away from zero; 0 where the divisor is 0.
 
     Sums of doubles differ in their last bits with the order of addition. Clearing those bits
     first keeps an exact half from falling to either side by chance.
     """
-    return F.coalesce(F.round(F.round(F.try_divide(dividend, divisor), 11), 2), F.lit(0.0))
+    return F.expr(f"coalesce(round(round(try_divide({dividend}, {divisor}), 11), 2), 0)")
 
 
 def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:

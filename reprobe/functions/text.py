@@ -1,7 +1,5 @@
 """Reading the text fields that testers write."""
 
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -10,18 +8,15 @@ from pyspark.sql import functions as F
 # What testers write, apart from a real null, when they have no value.
 BLANK_TEXTS = ("", "null")
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-
 
 def is_blank(name: str) -> Column:
     """True if the column is null or one of the texts that stand for null. Never null itself."""
-    column = F.col(name)
-    return column.isNull() | column.isin(*BLANK_TEXTS)
+    return F.expr(f"{name} IS NULL OR {name} IN {BLANK_TEXTS}")
 
 
 def filled(*names: str) -> Column:
     """True if none of the columns is blank."""
-    return reduce(and_, (~is_blank(name) for name in names))
+    return F.expr(" AND ".join(f"{n} IS NOT NULL AND {n} NOT IN {BLANK_TEXTS}" for n in names))
 
 
 def decimal_number(name: str) -> Column:
@@ -29,9 +24,9 @@ def decimal_number(name: str) -> Column:
 
     A plain cast would also let ``NaN``, ``Infinity``, ``12d`` and hexadecimal floats through.
     """
-    text = F.col(name)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({name} AS double)"
+    is_decimal = f"abs({number}) < double('Infinity') AND {name} NOT RLIKE '[^0-9.eE+ -]'"
+    return F.expr(f"if({is_decimal}, {number}, NULL)")
 
 
 def item_names(name: str) -> Column:

@@ -1,6 +1,6 @@
 """Times of the log. Everything is UTC and independent of the session's time zone."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +11,6 @@ DAY = 24 * HOUR
 # A work day starts with the morning shift, at 07:00.
 WORK_DAY_OFFSET = 7 * HOUR
 
-# The days that every year has, as the number MMdd.
-_COMMON_DAYS = tuple(int(f"{date(2001, 1, 1) + timedelta(days):%m%d}") for days in range(365))
-
 
 def epoch_seconds(moment: datetime) -> int:
     """Seconds since 1970 of a time without zone that means UTC."""
@@ -30,33 +27,32 @@ def log_time_text(moment: datetime) -> str:
     return f"{moment.year:04d}{moment:%m%d%H%M%S}"
 
 
-def is_log_time(name: str) -> Column:
-    """True if the text is a real time of exactly 14 digits, yyyyMMddHHmmss. Never null.
+def fourteen_digits(name: str) -> Column:
+    """The number that a text of exactly 14 digits spells; null or negative for any other text.
 
-    Every scan of the log pays for this test, so it is arithmetic on the text's number. Only leap
-    days, years before 1000 and dirt get as far as the slower date parser.
+    A cast alone would allow a sign and outer spaces. Behind a leading 1, they spoil the number.
     """
-    text = f"`{name}`"
-    number = f"try_cast({text} AS bigint)"
-    is_clock = f"{number} % 1000000 < 240000 AND {number} % 10000 < 6000 AND {number} % 100 < 60"
-    is_common_day = f"{number} >= {10**13} AND {number} div 1000000 % 10000 IN {_COMMON_DAYS}"
-    iso_day = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    is_other_day = f"{text} RLIKE '^(?!0000)[0-9]{{14}}' AND isnotnull(try_cast({iso_day} AS date))"
-    return F.expr(
-        f"{text} IS NOT NULL AND octet_length({text}) = 14"
-        f" AND ({is_common_day} AND {number} IS NOT NULL OR {is_other_day}) AND {is_clock}"
-    )
+    return F.expr(f"if(octet_length({name}) = 14, try_cast('1' || {name} AS long) - {10**14}, NULL)")
 
 
 def log_seconds(name: str) -> Column:
-    """The epoch seconds of a text that satisfies :func:`is_log_time`. No text raises an error."""
+    """The epoch seconds of a time held as the number yyyyMMddHHmmss; null if there is no such time.
+
+    Every scan of the log pays for this, so it is arithmetic and not the far slower date parser.
+    """
     year, month, day, hour, minute, second = (
-        f"try_cast(`{name}` AS bigint) div {10**shift} % {10**width}"
+        f"{name} div {10**shift} % {10**width}"
         for shift, width in ((10, 4), (8, 2), (6, 2), (4, 2), (2, 2), (0, 2))
     )
     month_start = f"add_months(DATE '1969-12-01', int(({year} - 1970) * 12 + {month}))"
-    days = f"unix_date({month_start}) + {day} - 1"
-    return F.expr(f"({days}) * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second}")
+    return F.expr(
+        f"""CASE WHEN {year} > 0 AND {month} > 0 AND {month} <= 12
+            AND {day} > 0 AND ({day} <= 28 OR {day} <= day(last_day({month_start})))
+            AND {hour} < 24 AND {minute} < 60 AND {second} < 60
+        THEN (unix_date({month_start}) + {day} - 1) * {DAY}
+            + {hour} * {HOUR} + {minute} * 60 + {second}
+        END"""
+    )
 
 
 def work_day_number(seconds: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.operators.cleaning import is_usable, rejected_rows
+from reprobe.operators.cleaning import accepted_rows, rejected_rows
 from reprobe.sources.tables import LOG_SCHEMA, read_log, require_schema
 
 
@@ -22,7 +22,7 @@ def quarantine_log(spark: SparkSession, log_path: str, folder: str) -> DataFrame
         rows.write.parquet(f"{folder}/{name}", mode="overwrite")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    accepted = store(raw.where(is_usable()), "accepted")
+    accepted = store(accepted_rows(raw), "accepted")
     rejected = store(rejected_rows(raw), "rejected")
     counts = rejected.agg(
         F.lit(raw.count()).alias("read"),

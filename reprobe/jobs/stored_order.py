@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reprobe.operators.station_order import pass_records, station_sequence
+from reprobe.operators.station_order import pass_routes, station_sequence
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.batch_tables import KeyedTable
 from reprobe.sources.workspace import lookup
@@ -16,5 +16,5 @@ def stored_station_order(runs: DataFrame, path: str, settings: Settings = DEFAUL
     columns = "model string, test_seq int, testcode string, sequence_count bigint"
     table = KeyedTable(runs.sparkSession, path, columns, ("model", "test_seq"))
     if not table.has(0):
-        table.commit(0, station_sequence(pass_records(runs, settings), settings))
+        table.commit(0, station_sequence(pass_routes(runs, settings), settings))
     return lookup(table.read())

@@ -14,6 +14,7 @@ from reprobe.functions.text import leading_item
 from reprobe.functions.times import instant
 from reprobe.operators import sessions
 from reprobe.operators.alarms import RETRY_KEYS, is_alarm
+from reprobe.operators.histories import grouped
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import materialize
 
@@ -89,16 +90,13 @@ def retest_risk_scores(
     state = F.struct("testcode", "result", "pre_result", "error_code", "failitem")
 
     def describe(part: DataFrame) -> DataFrame:
-        return (
-            sessions.follow_units(part, {"pre_result": "result"}, {"run_no": F.lit(1)})
-            .groupBy(*UNIT)
-            .agg(
-                F.min("insp_dt").alias("began_at"),
-                F.max(F.when(F.col("run_no") == seen_runs, state)).alias("state"),
-                F.count_if(is_seen & failed()).alias("failures"),
-                (F.count_if(is_seen & opens) > 0).alias("was_retested"),
-                (F.count_if(~is_seen & opens) > 0).alias("needs_retest"),
-            )
+        followed = sessions.follow_units(part, {"pre_result": "result"}, {"run_no": F.lit(1)})
+        return grouped(followed, "p_n", "model").agg(
+            F.min("insp_dt").alias("began_at"),
+            F.max(F.when(F.col("run_no") == seen_runs, state)).alias("state"),
+            F.count_if(is_seen & failed()).alias("failures"),
+            (F.count_if(is_seen & opens) > 0).alias("was_retested"),
+            (F.count_if(~is_seen & opens) > 0).alias("needs_retest"),
         )
 
     units = (

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import STATION, failed, passed
-from reprobe.functions.stats import report_ratio, sum_if
+from reprobe.functions.runs import STATION
+from reprobe.functions.stats import report_ratio
 from reprobe.functions.text import filled
+from reprobe.operators.histories import narrow, reduce_to_least
 from reprobe.operators.ranking import rank_within
-from reprobe.operators.sessions import retry_groups
+from reprobe.operators.sessions import per_session, retry_groups
 from reprobe.operators.station_order import sequence_runs
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import materialize
@@ -84,41 +85,48 @@ REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _REPORT_TYPES.items
 SUMMARY_KEYS = ("report", "model", "test_name", "testcode", "first_failitem")
 READING_ORDER = ("model", "test_name", "true_alram_rate")
 
+# What is counted per group. The state is a few counters and extremes whatever the group's size.
+_TALLIES = {
+    "row_count": "count(*)",
+    "test_num": "count(run.result)",
+    "pass_count": "count_if(run.result = 'PASS')",
+    "fail_count": "count_if(run.result = 'FAIL')",
+    "test_time_sum": "sum(run.test_time)",
+    "least_ipjig": "min(run.ipjig)",
+    "greatest_ipjig": "max(run.ipjig)",
+    # The struct keeps a failure without an item apart from a run that didn't fail.
+    "least_item": "min(if(run.result = 'FAIL', struct(run.failitem), NULL))",
+    "greatest_item": "max(if(run.result = 'FAIL', struct(run.failitem), NULL))",
+}
+
 
 def judge_groups(numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per group of numbered runs, those in no class too.
+    """One row per group of a part's numbered runs, those in no class too.
 
     Beside :data:`GROUP_COLUMNS` it has the group's ``first`` run (with the ``keep`` columns),
     ``row_count``, ``pass_count``, ``fail_count`` and ``is_same_item``, which tells whether all
-    failures name the first run's item. The state per group is a few counters and extremes, so
-    groups of any size combine before a shuffle.
+    failures name the first run's item.
     """
-    failing_item = F.when(failed(), F.struct("failitem"))
-    tallies = numbered.groupBy(*keys).agg(
-        F.min(F.struct(*GROUP_ORDER, *keep)).alias("first"),
-        F.count("*").alias("row_count"),
-        F.count("result").alias("test_num"),
-        F.count_if(passed()).alias("pass_count"),
-        F.count_if(failed()).alias("fail_count"),
-        F.sum("test_time").alias("test_time_sum"),
-        (F.min("ipjig") != F.max("ipjig")).alias("is_changed_ipjig"),
-        F.min(failing_item)["failitem"].alias("least_item"),
-        F.max(failing_item)["failitem"].alias("greatest_item"),
+    runs = narrow(numbered, *keys, f"struct({', '.join((*GROUP_ORDER, *keep))}) AS run")
+    tallies = {name: F.expr(tally) for name, tally in _TALLIES.items()}
+    only_passed = "pass_count > 0 AND pass_count = test_num"
+    return reduce_to_least(runs, keys, "run", tallies).selectExpr(
+        *keys,
+        "run AS first",
+        *(f"run.{name}" for name in ("model", "test_name", "insp_dt", "ipjig")),
+        # A group without trouble is filed under its station's own code.
+        f"if({only_passed}, testcode, run.failitem) AS first_failitem",
+        "fail_count > 1 AND fail_count = test_num AS is_true_alram",
+        "fail_count > 0 AND pass_count > 0 AS is_false_alram",
+        f"{only_passed} AS is_no_alram",
+        "least_ipjig != greatest_ipjig AS is_changed_ipjig",
+        "least_item <=> greatest_item AND least_item.failitem <=> run.failitem AS is_same_item",
+        "row_count",
+        "test_num",
+        "pass_count",
+        "fail_count",
+        "test_time_sum",
     )
-    only_passed = F.expr("pass_count > 0 AND pass_count = test_num")
-    return tallies.withColumns(
-        {name: F.col(f"first.{name}") for name in ("model", "test_name", "insp_dt", "ipjig")}
-        | {
-            "is_true_alram": F.expr("fail_count > 1 AND fail_count = test_num"),
-            "is_false_alram": F.expr("fail_count > 0 AND pass_count > 0"),
-            "is_no_alram": only_passed,
-            # A group without trouble is filed under its station's own code.
-            "first_failitem": F.when(only_passed, F.col("testcode")).otherwise(
-                F.col("first.failitem")
-            ),
-            "is_same_item": F.expr("least_item <=> first.failitem AND greatest_item <=> least_item"),
-        }
-    ).drop("least_item", "greatest_item")
 
 
 def group_listing(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,7 +175,7 @@ def classify_retries(
 
 def classify_retests(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The same for all of a serial's runs at one station within one session."""
-    judged = retry_groups(runs, settings, lambda part: judge_groups(part, RETEST_KEYS))
+    judged = per_session(runs, settings, lambda part: judge_groups(part, RETEST_KEYS))
     return judged.where(is_classified())
 
 
@@ -188,21 +196,17 @@ def summarize_alarms(groups: DataFrame) -> DataFrame:
 
     ``groups`` are classified groups with a ``report`` column. No figure is null.
     """
-    sums = [F.count_if("is_changed_ipjig").alias("changed_ipjig_sum")]
-    ratios = {}
+    sums = ["count_if(is_changed_ipjig) AS changed_ipjig_sum"]
+    alarm_count = "true_alram_inputnum + false_alram_inputnum"
+    ratios = {"true_alram_rate": report_ratio("true_alram_inputnum", alarm_count)}
     for kind in ("true_alram", "false_alram", "no_alram"):
-        member = F.col(f"is_{kind}")
         sums += [
-            F.count_if(member).alias(f"{kind}_inputnum"),
-            sum_if(member, F.col("test_num")).alias(f"{kind}_testnum"),
-            sum_if(member, F.col("test_time_sum")).alias(f"{kind}_testtime_sum"),
+            f"count_if(is_{kind}) AS {kind}_inputnum",
+            f"sum(if(is_{kind}, test_num, 0)) AS {kind}_testnum",
+            f"sum(if(is_{kind}, coalesce(test_time_sum, 0), 0)) AS {kind}_testtime_sum",
         ]
-        ratios[f"{kind}_testtime_avg"] = report_ratio(
-            F.col(f"{kind}_testtime_sum"), F.col(f"{kind}_testnum")
-        )
-    reproduced = F.col("true_alram_inputnum")
-    ratios["true_alram_rate"] = report_ratio(reproduced, reproduced + F.col("false_alram_inputnum"))
-    summary = groups.groupBy(*SUMMARY_KEYS).agg(*sums).withColumns(ratios)
+        ratios[f"{kind}_testtime_avg"] = report_ratio(f"{kind}_testtime_sum", f"{kind}_testnum")
+    summary = groups.groupBy(*SUMMARY_KEYS).agg(*map(F.expr, sums)).withColumns(ratios)
     return summary.select(*SUMMARY_KEYS, *_FAILURE_FIGURES, *_PASSING_FIGURES)
 
 

@@ -8,7 +8,7 @@ from reprobe.functions.stats import one_if, sum_if
 from reprobe.functions.text import filled
 from reprobe.operators.alarms import GROUP_ORDER, RETEST_KEYS
 from reprobe.operators.histories import follow, per_history, reorder
-from reprobe.operators.sessions import ipjig, number_retests, per_serial, slim_runs
+from reprobe.operators.sessions import per_session
 from reprobe.settings import DEFAULTS, Settings
 
 
@@ -20,16 +20,15 @@ def number_attempts(sequenced: DataFrame, settings: Settings = DEFAULTS) -> Data
     """
 
     def number(part: DataFrame) -> DataFrame:
-        verdicts = number_retests(part, settings).where(is_verdict()).withColumn("ipjig", ipjig())
         return follow(
-            reorder(verdicts, RETEST_KEYS, GROUP_ORDER),
+            reorder(part.where(is_verdict()), RETEST_KEYS, GROUP_ORDER),
             RETEST_KEYS,
             GROUP_ORDER,
             previous={f"pre_{name}": name for name in ("result", "ipjig", "failitem")},
             totals={"attempt": F.lit(1), "earlier_passes": one_if(passed("pre_result"))},
         )
 
-    return per_serial(slim_runs(sequenced, "test_name"), number)
+    return per_session(sequenced, settings, number)
 
 
 def recovery_by_attempt(attempts: DataFrame) -> DataFrame:

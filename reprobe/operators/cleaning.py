@@ -4,27 +4,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.text import decimal_number, filled, is_blank
-from reprobe.functions.times import is_log_time, log_seconds, log_time_text
+from reprobe.functions.times import fourteen_digits, log_seconds, log_time_text
 from reprobe.settings import DEFAULTS, Settings
 
 
-def is_usable() -> Column:
-    """True for raw rows that can be placed in a unit's history: they have a serial and a time."""
-    return filled("p_n") & is_log_time("insp_dt")
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value, of which each later filter would get its own copy.
+
+    Filters on the column cannot pass the one-element ``explode``. Filters on other columns do, so
+    the value is only computed for the rows that they keep.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
+
+
+def with_run_seconds(raw: DataFrame) -> DataFrame:
+    """Add ``unix_insp_dt``, the epoch seconds of the raw ``insp_dt``; null if that is unreadable."""
+    numbered = _computed_once(raw, "digits", fourteen_digits("insp_dt"))
+    return _computed_once(numbered, "unix_insp_dt", log_seconds("digits")).drop("digits")
+
+
+def _placeable(raw: DataFrame) -> DataFrame:
+    return with_run_seconds(raw).where(filled("p_n") & F.col("unix_insp_dt").isNotNull())
+
+
+def accepted_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that can be placed in a unit's history: they have a serial and a time."""
+    return _placeable(raw).drop("unix_insp_dt")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that no analysis can use, unchanged, each with its ``reason``."""
-    reason = F.when(is_blank("p_n"), "blank_serial").otherwise("bad_time")
-    return raw.where(~is_usable()).withColumn("reason", reason)
+    """The other raw rows, which no analysis can use, each with its ``reason``."""
+    has_no_time = F.col("unix_insp_dt").isNull()
+    reason = F.when(is_blank("p_n"), "blank_serial").when(has_no_time, "bad_time")
+    judged = with_run_seconds(raw).withColumn("reason", reason)
+    return judged.where("reason IS NOT NULL").drop("unix_insp_dt")
 
 
 def parse_runs(raw: DataFrame) -> DataFrame:
-    """Type the usable rows of a log or a stream. Repeated rows stay."""
-    timed = raw.where(is_usable()).withColumn("unix_insp_dt", log_seconds("insp_dt"))
-    return timed.select(
+    """Type the accepted rows of a log or a stream. Repeated rows stay."""
+    typed = _placeable(raw).withColumn("test_time", decimal_number("test_time"))
+    return typed.selectExpr(
         "dt",
-        F.timestamp_seconds("unix_insp_dt").alias("insp_dt"),
+        "timestamp_seconds(unix_insp_dt) AS insp_dt",
         "unix_insp_dt",
         "p_n",
         "model",
@@ -32,11 +53,11 @@ def parse_runs(raw: DataFrame) -> DataFrame:
         "bcr_ip",
         "jig",
         "test_name",
-        F.upper("result").alias("result"),
+        "upper(result) AS result",
         "failitem",
         "testcode",
         "error_code",
-        decimal_number("test_time").alias("test_time"),
+        "test_time",
     )
 
 

@@ -7,7 +7,7 @@ from reprobe.functions.runs import JIG, STATION, UNIT, event_order, failed, is_v
 from reprobe.functions.stats import one_if
 from reprobe.functions.text import filled
 from reprobe.functions.times import DAY, WORK_DAY_OFFSET, epoch_seconds, work_day, work_day_number
-from reprobe.operators.histories import follow, per_history
+from reprobe.operators.histories import follow, grouped, per_history
 from reprobe.operators.ranking import describe_histogram, rank_within
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize
@@ -99,8 +99,7 @@ def jig_failure_streaks(runs: DataFrame, min_serials: int = 3) -> DataFrame:
         )
         failed_at = F.when(failed(), F.col("insp_dt"))
         return (
-            spells.where(failed() | failed("pre_result"))
-            .groupBy(*JIG, "spell")
+            grouped(spells.where(failed() | failed("pre_result")), *JIG, "spell")
             .agg(
                 F.min(failed_at).alias("started_at"),
                 F.max(failed_at).alias("ended_at"),

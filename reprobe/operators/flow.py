@@ -9,7 +9,7 @@ from reprobe.functions.runs import UNIT, failed
 from reprobe.functions.stats import sum_if
 from reprobe.functions.text import filled
 from reprobe.functions.times import HOUR, epoch_seconds, seconds_between
-from reprobe.operators.histories import follow, overall, per_history
+from reprobe.operators.histories import follow, grouped, overall, per_history
 from reprobe.operators.ranking import describe_histogram
 from reprobe.operators.session_totals import session_totals
 from reprobe.operators.sessions import number_retests, opens_retest, per_serial, slim_runs
@@ -38,8 +38,7 @@ def retest_returns(sequenced: DataFrame, settings: Settings = DEFAULTS) -> DataF
         retests = number_retests(part, settings, left).where(F.col("retest_gid") > 0)
         opening = F.max(F.when(opens_retest(settings.retest_gap_seconds), comeback))
         return (
-            overall(retests, session, {"comeback": opening})
-            .groupBy(*session, "comeback")
+            grouped(overall(retests, session, {"comeback": opening}), *session, "comeback")
             .agg(F.bool_or(recurs).alias("failed_again"))
             .select(*session, "comeback.*", "failed_again")
         )

@@ -3,11 +3,11 @@
 A window over a serial sends all of its rows to one task. That is ideal for real units, which
 have a few dozen runs, and hopeless for the serial of the check pieces, which floods the log.
 
-:func:`per_history` therefore takes a table in up to two *parts*. Ordinary keys are shuffled once
-and stay whole, so that all later windows and aggregations by the key need no further shuffle.
-Long histories are cut into consecutive *slices* by a range shuffle. :func:`follow` and
-:func:`overall` give the same answers on either part: on slices, they compute each slice on its
-own and pass one row of carried values from slice to slice.
+:func:`per_history` therefore takes a table in up to two *parts*. Keys that fit a task are
+shuffled once and stay *whole*, so that no later window or aggregation by the key shuffles again.
+Longer histories are cut into consecutive *slices* by a range shuffle. The other functions here
+give the same answers on either part: on slices, they compute each slice on its own and pass one
+row of carried values from slice to slice.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reprobe.operators.joins import join_null_safe
 from reprobe.sources.workspace import lookup, materialize
 
-LONG_HISTORY_ROWS = "spark.reprobe.longHistoryRows"
+ROWS_PER_TASK = "spark.reprobe.rowsPerTask"
 
 Order = Sequence[str | Column]
 Step = Callable[[DataFrame], DataFrame]
 
+# The task that a row of a whole history was dealt to, and the slice that any other row lies in.
+_TASK = "_task"
 _SLICE = "_slice"
-_DEFAULT_LONG_HISTORY_ROWS = 100_000
-_SAMPLED_ROWS_PER_LONG_HISTORY = 200
+
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+_SAMPLED_ROWS_PER_TASK = 2000
+_MIN_SAMPLED_ROWS_PER_KEY = 40
 _MAX_LISTED_KEYS = 1000
 
 
@@ -37,19 +41,26 @@ def per_history(rows: DataFrame, keys: Sequence[str], order: Order, work: Step)
 
     All rows of a key are in the same part. Inside ``work``, :func:`follow` may be used with the
     same order and with these keys or more. ``rows`` is read more than once, so it should be a
-    scan or be materialised. Which keys get sliced is decided from a sample and affects only
-    speed, never the result.
+    scan or be materialised.
+
+    A key is sliced if it exceeds ``spark.reprobe.rowsPerTask``, or a tenth of that and twice a
+    core's fair share. Sizes come from a sample and affect only speed, never the result.
     """
-    fingerprint = F.xxhash64(*keys)
-    long_keys = _long_keys(rows, fingerprint)
+    spark, fingerprint = rows.sparkSession, F.xxhash64(*keys)
+    task_rows = _rows_per_task(spark)
+    total, sizes = _estimate_sizes(rows, fingerprint)
+    limit = min(task_rows, max(task_rows / 10, 2 * total / spark.sparkContext.defaultParallelism))
+    long_keys = [key for key, size in sizes.items() if size > limit]
     if not long_keys:
-        return work(rows.repartition(*keys))
+        return work(_deal(rows, keys, total, sizes)).drop(_TASK)
     if len(long_keys) > _MAX_LISTED_KEYS:
         return work(_cut(rows, keys, order)).drop(_SLICE)
+
     is_long = fingerprint.isin(long_keys)
-    whole = work(rows.where(~is_long).repartition(*keys))
-    sliced = work(_cut(rows.where(is_long), keys, order))
-    return whole.unionByName(sliced.drop(_SLICE))
+    rest = total - sum(sizes.pop(key) for key in long_keys)
+    whole = work(_deal(rows.where(~is_long), keys, rest, sizes)).drop(_TASK)
+    sliced = work(_cut(materialize(rows.where(is_long)), keys, order)).drop(_SLICE)
+    return whole.unionByName(sliced)
 
 
 def reorder(part: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -57,9 +68,9 @@ def reorder(part: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return _cut(part.drop(_SLICE), keys, order) if _SLICE in part.columns else part
 
 
-def narrow(part: DataFrame, *columns: str | Column) -> DataFrame:
-    """``select`` for a part that is still to be followed."""
-    return part.select(*columns, *([_SLICE] if _SLICE in part.columns else []))
+def narrow(part: DataFrame, *expressions: str) -> DataFrame:
+    """``selectExpr`` for a part that is still to be worked on."""
+    return part.selectExpr(*expressions, *(name for name in (_TASK, _SLICE) if name in part.columns))
 
 
 def follow(
@@ -78,42 +89,89 @@ def follow(
             expressions may read the ``previous`` columns and must not be null.
     """
     walk = _follow_slices if _SLICE in part.columns else _follow_whole
-    return walk(part, keys, order, previous or {}, totals or {})
+    return walk(part, _in_place(part, keys), order, previous or {}, totals or {})
+
+
+def grouped(part: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for a part, by its keys or more. Whole histories are aggregated where they lie."""
+    return part.groupBy(*_in_place(part, keys))
 
 
 def overall(part: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Give each row of a part aggregates over all the rows of its key."""
-    if _SLICE not in part.columns:
-        history = Window.partitionBy(*keys)
-        return part.withColumns({name: value.over(history) for name, value in aggregates.items()})
-    per_key = part.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return join_null_safe(part, lookup(per_key), keys)
+    if _SLICE in part.columns:
+        return join_null_safe(part, lookup(part.groupBy(*keys).agg(*_named(aggregates))), keys)
+    history = Window.partitionBy(*_in_place(part, keys))
+    return part.withColumns({name: value.over(history) for name, value in aggregates.items()})
+
+
+def reduce_to_least(
+    part: DataFrame, keys: Sequence[str], least: str, aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """One row per key of a part, with the smallest value of the column ``least`` and aggregates.
+
+    Spark takes the minimum of a struct or a text in two sort-based passes, even over rows that are
+    already together. For whole histories one window does the same in far less time.
+    """
+    if _SLICE in part.columns:
+        return part.groupBy(*keys).agg(F.min(least).alias(least), *_named(aggregates))
+    ascending = Window.partitionBy(*_in_place(part, keys)).orderBy(least)
+    all_rows = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = {name: value.over(all_rows) for name, value in aggregates.items()}
+    placed = part.withColumns(values | {"_place": F.row_number().over(ascending)})
+    return placed.where("_place = 1").select(*keys, least, *aggregates)
 
 
-def _task_count(spark: SparkSession) -> int:
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _in_place(part: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys, and with them whatever tells Spark that their rows are already together."""
+    return [*keys, _TASK] if _TASK in part.columns else list(keys)
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def _most_tasks(spark: SparkSession) -> int:
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def _long_keys(rows: DataFrame, fingerprint: Column) -> list[int]:
-    """Fingerprints of the keys that are long both in themselves and for one task's share.
+def _estimate_sizes(rows: DataFrame, fingerprint: Column) -> tuple[float, dict[int, float]]:
+    """The number of all rows, and those of the largest keys by fingerprint, largest first.
 
-    One more than can be listed is fetched, which tells the caller to slice everything.
+    One key more than can be listed is fetched, which tells the caller to slice everything.
     """
-    spark = rows.sparkSession
-    long_rows = int(spark.conf.get(LONG_HISTORY_ROWS, str(_DEFAULT_LONG_HISTORY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LONG_HISTORY / long_rows)
-    hits = dict(
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / _rows_per_task(rows.sparkSession))
+    largest = (
         rows.sample(fraction, seed=0)
         .rollup(fingerprint.alias("key"))
         .count()
-        .where(F.col("count") >= long_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_LISTED_KEYS + 2)
-        .collect()
+        .where(F.col("count") >= (_MIN_SAMPLED_ROWS_PER_KEY if fraction < 1 else 1))
+        .orderBy(F.desc("count"), "key")
+        .take(_MAX_LISTED_KEYS + 2)
     )
-    half_a_task = hits.pop(None, 0) / _task_count(spark) / 2
-    return [key for key, count in hits.items() if count >= half_a_task]
+    sizes = {key: count / fraction for key, count in largest}
+    return sizes.pop(None, 0), sizes
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], total: float, sizes: dict[int, float]) -> DataFrame:
+    """Shuffle whole histories. One that fills half a task gets its own, among the first to start."""
+    spark = rows.sparkSession
+    needed = min(math.ceil(total / _rows_per_task(spark)), _most_tasks(spark))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    large = [key for key, size in sizes.items() if size >= total / tasks / 2]
+    if not large:
+        return rows.repartition(*keys)
+    shared_tasks = max(1, round(tasks * (1 - sum(sizes[key] for key in large) / total)))
+    fingerprint = F.xxhash64(*keys)
+    own_task = F.array_position(F.lit(large), fingerprint) - 1
+    shared_task = len(large) + F.pmod(fingerprint, F.lit(shared_tasks))
+    task = F.when(fingerprint.isin(large), own_task).otherwise(shared_task).cast("int")
+    return rows.withColumn(_TASK, task).repartitionById(len(large) + shared_tasks, _TASK)
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -124,7 +182,7 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """
     return (
         rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(_task_count(rows.sparkSession), *keys, *order, _SLICE)
+        .repartitionByRange(_most_tasks(rows.sparkSession), *keys, *order, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
 
@@ -154,9 +212,9 @@ def _follow_slices(
 
     The checkpoint fixes the sampled bounds of the slices for both readers of the pieces.
     """
-    piece_keys = [_SLICE, *keys]
+    piece_keys = [*keys, _SLICE]
     piece = Window.partitionBy(*piece_keys).orderBy(*order)
-    marked = part.repartitionById(_task_count(part.sparkSession), _SLICE).withColumns(
+    marked = part.repartitionById(_most_tasks(part.sparkSession), _SLICE).withColumns(
         {
             "_is_head": F.lag(_SLICE).over(piece).isNull(),
             "_is_tail": F.lead(_SLICE).over(piece).isNull(),

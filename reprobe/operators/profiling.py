@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reprobe.functions.runs import UNIT, event_order, failed, is_verdict
 from reprobe.functions.stats import sum_if
 from reprobe.functions.text import decimal_number, filled, is_blank
-from reprobe.functions.times import is_log_time
+from reprobe.operators.cleaning import with_run_seconds
 from reprobe.operators.histories import follow, per_history
 from reprobe.operators.station_order import most_produced
 from reprobe.settings import DEFAULTS, Settings
@@ -37,18 +37,17 @@ def error_code_profile(runs: DataFrame, error_codes: DataFrame) -> DataFrame:
 
 def line_log_quality(raw: DataFrame) -> DataFrame:
     """Defects of the raw log per filing day and line. A row can have several at once."""
-    run_day = F.substring("insp_dt", 1, 8).try_cast("int")
+    has_time = F.col("unix_insp_dt").isNotNull()
+    is_late = has_time & (F.substring("insp_dt", 1, 8).try_cast("int") < F.col("dt"))
     defects = {
         "blank_serials": is_blank("p_n"),
-        "bad_times": ~is_log_time("insp_dt"),
+        "bad_times": ~has_time,
         "bad_test_times": decimal_number("test_time").isNull(),
         "odd_results": F.col("result").isNull() | ~F.upper("result").isin("PASS", "FAIL"),
     }
-    is_late = is_log_time("insp_dt") & (run_day < F.col("dt"))
     copies = F.col("count")
     return (
-        raw.groupBy(*raw.columns)
-        .count()
+        with_run_seconds(raw.groupBy(*raw.columns).count())
         .groupBy("dt", "line_code")
         .agg(
             F.sum("count").alias("row_count"),

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import ITEM, STATION
+from reprobe.functions.runs import ITEM, STATION, passed
 from reprobe.functions.stats import one_if, sum_if
 from reprobe.operators import alarms, sessions, station_order
+from reprobe.operators.unit_routes import listed_stations, unit_routes
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize_table
 
@@ -17,9 +18,9 @@ def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     The reports lose the runs of the first kind and multiply those of the other two.
     """
-    stations = lookup(station_order.retry_stations(runs, settings))
+    lists = lookup(station_order.retry_station_lists(runs, settings))
     positions = (
-        station_order.station_sequence(station_order.passes_at(runs, stations), settings)
+        station_order.station_sequence(unit_routes(runs.where(passed()), lists), settings)
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("position_count"),
@@ -34,7 +35,7 @@ def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         .agg(F.count("*").alias("name_count"), F.sum("count").alias("row_count"))
     )
     return (
-        names.join(stations, list(STATION), "semi")
+        names.join(listed_stations(lists), list(STATION), "semi")
         .join(positions, list(STATION), "left")
         .fillna({"position_count": 0})
         .where("position_count != 1 OR name_count > 1")
@@ -94,7 +95,7 @@ def retest_gap_sensitivity(
 
     def count(part: DataFrame) -> DataFrame:
         totals = {f"session_{gap}": one_if(started) for gap, started in opens.items()}
-        numbered = sessions.follow_units(part, totals=totals).withColumn("ipjig", sessions.ipjig())
+        numbered = sessions.unpack_runs(sessions.follow_units(part, totals=totals))
         retests = (
             numbered.groupBy("model")
             .agg(*(F.count_if(started).alias(f"retests_{gap}") for gap, started in opens.items()))
@@ -112,7 +113,7 @@ def retest_gap_sensitivity(
 
     figures = ("retests", "true_alarms", "false_alarms", "no_alarms")
     return (
-        sessions.per_serial(sessions.slim_runs(sequenced, "test_name"), count)
+        sessions.per_serial(sessions.pack_runs(sequenced), count)
         .groupBy("gap_seconds", "model")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
     )

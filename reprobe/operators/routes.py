@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from reprobe.functions.runs import STATION, UNIT, event_order, failed, passed
 from reprobe.functions.text import filled
 from reprobe.functions.times import seconds_between
-from reprobe.operators.histories import Step, follow, per_history
+from reprobe.operators.histories import Step, follow, grouped, per_history
 from reprobe.operators.ranking import describe_histogram, rank_within
 from reprobe.operators.sessions import follow_units, per_serial, slim_runs
-from reprobe.operators.station_order import attach_sequence, interlock_offset, unit_routes
+from reprobe.operators.station_order import attach_sequence, interlock_offset
+from reprobe.operators.unit_routes import station_lists, unit_routes
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup
 
@@ -18,7 +19,7 @@ def route_variants(runs: DataFrame) -> DataFrame:
     """The distinct routes of each model, stations in order of first visit, most common first."""
     route = F.array_join("route.testcode", ">").alias("route")
     variants = (
-        unit_routes(runs.where(filled(*STATION)))
+        unit_routes(runs, lookup(station_lists(runs.where(filled(*STATION)))))
         .groupBy("model", route)
         .agg(F.count("*").alias("unit_count"))
     )
@@ -29,28 +30,26 @@ def route_variants(runs: DataFrame) -> DataFrame:
     )
 
 
-def precedence_station_order(passes: DataFrame) -> DataFrame:
+def precedence_station_order(routes: DataFrame) -> DataFrame:
     """A station order by majority precedence, in which every station has exactly one position.
 
-    A station precedes another if more units passed it earlier than later. A unit reports, per
-    station, only the sets of stations before and after it. Equal reports are counted together
-    before they are taken apart, so no unit's stations are ever expanded into pairs.
+    A station precedes another if more units passed it earlier than later. Units with the same
+    order of stations are counted together first, and each such order reports only the sets of
+    stations before and after a station. So no unit's stations are ever expanded into pairs.
     """
-
-    def stations(when):
-        return F.sort_array(F.filter("route", lambda visit: when(visit["insp_dt"]))["testcode"])
-
-    here = F.col("insp_dt")
+    # Stations passed in the same second share a place.
+    step = "struct(array_position(times, time) AS place, stations[index] AS testcode)"
     outlooks = (
-        unit_routes(passes)
-        .select("model", "route", F.inline("route"))
-        .select(
+        routes.selectExpr("model", "route.insp_dt AS times", "route.testcode AS stations")
+        .groupBy("model", F.expr(f"transform(times, (time, index) -> {step}) AS steps"))
+        .count()
+        .selectExpr("model", "steps", "count", "inline(steps)")
+        .groupBy(
             *STATION,
-            stations(lambda time: time < here).alias("before"),
-            stations(lambda time: time > here).alias("after"),
+            F.expr("sort_array(filter(steps, step -> step.place < place).testcode) AS before"),
+            F.expr("sort_array(filter(steps, step -> step.place > place).testcode) AS after"),
         )
-        .groupBy(*STATION, "before", "after")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     is_later, is_itself = F.array_contains("after", F.col("other")), F.expr("other = testcode")
     margins = (
@@ -81,14 +80,10 @@ def route_conformance(runs: DataFrame, order: DataFrame, settings: Settings = DE
     )
 
     def trace(part: DataFrame) -> DataFrame:
-        return (
-            follow_units(part, {"pre_testcode": "testcode"})
-            .groupBy(*UNIT)
-            .agg(
-                F.max("test_seq").alias("highest_seq"),
-                F.collect_set("testcode").alias("visited"),
-                F.count_if(moves_back).alias("backward_moves"),
-            )
+        return grouped(follow_units(part, {"pre_testcode": "testcode"}), "p_n", "model").agg(
+            F.max("test_seq").alias("highest_seq"),
+            F.collect_set("testcode").alias("visited"),
+            F.count_if(moves_back).alias("backward_moves"),
         )
 
     step = F.struct("testcode", (F.col("test_seq") - interlock_offset(settings)).alias("test_seq"))
@@ -152,12 +147,9 @@ def interlock_candidates(
     is_immediate = F.col("gap") <= F.col("from_test_time") + slack_seconds
 
     def per_unit(moves: DataFrame) -> DataFrame:
-        return (
-            moves.where(is_handover)
-            .withColumnsRenamed({"from_testcode": pair[0], "testcode": pair[1]})
-            .groupBy(*UNIT, *pair)
-            .agg(F.bool_or(is_immediate).alias("immediate"))
-        )
+        names = {"from_testcode": pair[0], "testcode": pair[1]}
+        handovers = moves.where(is_handover).withColumnsRenamed(names)
+        return grouped(handovers, *UNIT, *pair).agg(F.bool_or(is_immediate).alias("immediate"))
 
     return (
         _moves(runs, "test_time", per_unit)

@@ -4,9 +4,15 @@ order of the rows nor their partitioning, and a recomputed task draws the same o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT
+from reprobe.functions.runs import UNIT, passed
 from reprobe.operators.alarms import RETRY_KEYS
-from reprobe.operators.station_order import elect_stations, pure_pass_routes, usual_lengths
+from reprobe.operators.station_order import (
+    elect_stations,
+    pure_pass_routes,
+    retry_station_lists,
+    usual_lengths,
+)
+from reprobe.operators.unit_routes import unit_routes
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize, materialize_table
 
@@ -14,20 +20,22 @@ _LOTS = 2**52
 
 
 def sampled_station_sequence(
-    passes: DataFrame, settings: Settings = DEFAULTS, units_per_model: int = 5000, seed: int = 0
+    runs: DataFrame, settings: Settings = DEFAULTS, units_per_model: int = 5000, seed: int = 0
 ) -> DataFrame:
     """The usual station order, from about ``units_per_model`` whole pure-pass units of each model.
 
     How many units qualify is settled by counting alone. The lots are then drawn during a second
     scan, so only the runs of drawn units are shuffled and put in time order.
     """
+    passes, lists = runs.where(passed()), lookup(retry_station_lists(runs, settings))
     qualifying = F.sum("pure_units").over(Window.partitionBy("model"))
-    lengths = lookup(usual_lengths(passes, settings).withColumn("qualifying", qualifying))
+    counted = usual_lengths(unit_routes(passes, lists), settings)
+    lengths = lookup(counted.withColumn("qualifying", qualifying))
     lot = F.pmod(F.xxhash64(F.lit(seed), *UNIT), F.lit(_LOTS)) / _LOTS
     is_drawn = (F.col("model") == F.col("of_model")) & (lot * F.col("qualifying") < units_per_model)
     drawn = passes.join(lengths.withColumnRenamed("model", "of_model"), is_drawn, "semi")
     votes = materialize(
-        pure_pass_routes(drawn, lengths)
+        pure_pass_routes(unit_routes(drawn, lists), lengths)
         .select("model", F.posexplode("route.testcode").alias("index", "testcode"))
         .groupBy("model", (F.col("index") + 1).alias("test_seq"), "testcode")
         .agg(F.count("*").alias("sequence_count"))

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import EVENT_ORDER, JIG, UNIT, event_order
+from reprobe.functions.runs import EVENT_ORDER, UNIT, event_order
 from reprobe.functions.stats import one_if
 from reprobe.functions.text import is_blank
 from reprobe.functions.times import seconds_between
@@ -40,15 +40,30 @@ RETRY_GROUP_COLUMNS = (
     "test_time",
 )
 
+# A struct of these sorts like the columns themselves, and is far cheaper to pass through windows.
+_DETAIL = event_order("test_name")[2:]
 
-def slim_runs(runs: DataFrame, through: str, *others: str) -> DataFrame:
+
+def slim_runs(runs: DataFrame, through: str) -> DataFrame:
     """Keep the unit, the step and the event order up to a column, so that less is shuffled."""
-    return runs.select(*dict.fromkeys((*UNIT, *event_order(through), "test_seq", *others)))
+    return runs.select(*UNIT, *event_order(through), "test_seq")
+
+
+def pack_runs(runs: DataFrame, *others: str) -> DataFrame:
+    """Keep all that groups are judged by, with what only breaks ties in one column, ``detail``."""
+    detail = F.struct(*_DETAIL, *others).alias("detail")
+    return runs.select(*UNIT, "insp_dt", "testcode", detail, "test_seq")
+
+
+def unpack_runs(packed: DataFrame) -> DataFrame:
+    """Undo :func:`pack_runs`, and add ``ipjig``: tester and slot in one text, without a null part."""
+    ipjig = "concat_ws('_', detail.bcr_ip, detail.jig) AS ipjig"
+    return packed.selectExpr("*", "detail.*", ipjig).drop("detail")
 
 
 def _run_order(runs: DataFrame) -> list[str]:
     present = set(runs.columns) - set(UNIT)
-    return [name for name in (*EVENT_ORDER, "test_seq") if name in present]
+    return [name for name in (*EVENT_ORDER, "detail", "test_seq") if name in present]
 
 
 def per_serial(runs: DataFrame, work: Step) -> DataFrame:
@@ -68,8 +83,8 @@ def follow_units(
 
 def opens_retest(gap_seconds: int) -> Column:
     """True for a followed run that starts a new session; null for a unit's first run."""
-    was_away = seconds_between("pre_insp_dt", "insp_dt") > gap_seconds
-    return was_away & (F.col("test_seq") <= F.col("pre_test_seq"))
+    was_away = f"unix_seconds(insp_dt) - unix_seconds(pre_insp_dt) > {gap_seconds:d}"
+    return F.expr(f"{was_away} AND test_seq <= pre_test_seq")
 
 
 def number_retests(
@@ -80,23 +95,23 @@ def number_retests(
     return follow_units(part, previous, {"retest_gid": started})
 
 
-def ipjig() -> Column:
-    """The tester and its slot in one text; a null part is left out."""
-    return F.concat_ws("_", *JIG)
-
-
 def _number_retries(sessions: DataFrame, settings: Settings) -> DataFrame:
     has_predecessor = F.col("pre_test_seq").isNotNull()
-    asks_retry = F.col("error_code") == settings.retry_code
+    asks_retry = F.col("detail.error_code") == settings.retry_code
     return follow(
         sessions,
         keys=["p_n", "testcode", "retest_gid", "model", "test_seq"],
-        order=[name for name in event_order("test_name") if name != "testcode"],
-        previous={"pre_error_code": "error_code", "pre_test_seq": "test_seq"},
+        order=["insp_dt", "detail"],
+        previous={"pre_error_code": "detail.error_code", "pre_test_seq": "test_seq"},
         totals={"retry_gid": one_if(has_predecessor & asks_retry & is_blank("pre_error_code"))},
     )
 
 
+def per_session(runs: DataFrame, settings: Settings, then: Step) -> DataFrame:
+    """Apply work to runs that have their ``retest_gid`` and ``ipjig``, but no retry groups."""
+    return per_serial(pack_runs(runs), lambda part: then(unpack_runs(number_retests(part, settings))))
+
+
 def retest_sessions(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every run with the step before it, the seconds since then and its session number."""
     return per_serial(runs, lambda part: number_retests(part, settings)).select(
@@ -120,9 +135,9 @@ def retry_groups(
 
     def number(part: DataFrame) -> DataFrame:
         numbered = _number_retries(number_retests(part, settings), settings)
-        return then(narrow(numbered.withColumn("ipjig", ipjig()), *RETRY_GROUP_COLUMNS, *keep))
+        return then(narrow(unpack_runs(numbered), *RETRY_GROUP_COLUMNS, *keep))
 
-    return per_serial(slim_runs(runs, "test_name", *keep), number)
+    return per_serial(pack_runs(runs, *keep), number)
 
 
 def repeat_unit_histories(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

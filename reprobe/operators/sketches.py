@@ -93,6 +93,8 @@ def heavy_serials(raw: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("row_count"),
             F.expr(f"approx_top_k_accumulate(p_n, {counters}) AS sketch"),
         )
+        # Merging no sketches at all is an error; with a key, an empty log just has no group.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("row_count").alias("total_rows"),
             F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),

@@ -4,13 +4,17 @@ The log doesn't state a route. It is read off the units that passed the usual nu
 exactly once each, and it is what later tells a unit moving on from a unit coming back.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION, UNIT, passed
 from reprobe.functions.stats import one_if
+from reprobe.operators.unit_routes import listed_stations, unit_routes
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import lookup
+from reprobe.sources.workspace import lookup, materialize
+
+# True of the route of a unit that passed none of its stations twice.
+_IS_PURE = "run_count = station_count"
 
 
 def most_produced(models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -30,8 +34,8 @@ def top_models(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return most_produced(finals.agg(F.count("*").alias("final_test_number")), settings)
 
 
-def retry_stations(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stations of the top models that have ever asked for a run to be repeated.
+def retry_station_lists(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per top model, the sorted ``stations`` that have ever asked for a run to be repeated.
 
     One scan yields both the production of every model and its set of such stations.
     """
@@ -46,124 +50,102 @@ def retry_stations(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             F.collect_set(F.when(asks_retry, F.struct("testcode"))).alias("stations"),
         )
     )
-    named = most_produced(models, settings).where(F.col("model").isNotNull())
-    return named.select("model", F.inline("stations"))
+    named = most_produced(models, settings).where("model IS NOT NULL")
+    return named.selectExpr("model", "sort_array(stations.testcode) AS stations")
 
 
-def passes_at(runs: DataFrame, stations: DataFrame) -> DataFrame:
-    """The passed runs at the given stations of the given models."""
-    return runs.where(passed()).join(stations, list(STATION), "semi").select(*runs.columns)
+def retry_stations(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same as one row per model and station."""
+    return listed_stations(retry_station_lists(runs, settings))
 
 
 def pass_records(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The passed runs at retry stations: the evidence for the usual order."""
-    return passes_at(runs, lookup(retry_stations(runs, settings)))
-
-
-def unit_routes(runs: DataFrame) -> DataFrame:
-    """Per unit: its ``run_count``, its ``station_count`` and its ``route`` of first visits.
-
-    Runs are reduced to one row per station before anything is collected, so a route is never
-    longer than the factory has stations, however many runs the serial has.
-    """
-    return (
-        runs.groupBy(*UNIT, "testcode")
-        .agg(F.count("*").alias("run_count"), F.min("insp_dt").alias("insp_dt"))
-        .groupBy(*UNIT)
-        .agg(
-            F.sum("run_count").alias("run_count"),
-            F.count("*").alias("station_count"),
-            F.sort_array(F.collect_list(F.struct("insp_dt", "testcode"))).alias("route"),
-        )
-    )
+    stations = lookup(retry_stations(runs, settings))
+    return runs.where(passed()).join(stations, list(STATION), "semi").select(*runs.columns)
 
 
-def _passed_once_each() -> Column:
-    return F.col("run_count") == F.col("station_count")
+def pass_routes(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """That evidence as one route per unit; see ``unit_routes``."""
+    return unit_routes(runs.where(passed()), lookup(retry_station_lists(runs, settings)))
 
 
 def _most_units(counts: DataFrame) -> DataFrame:
     """The rows with their model's largest ``unit_count``; all of them on a tie."""
-    largest = F.max("unit_count").over(Window.partitionBy("model"))
-    return counts.withColumn("wins", F.col("unit_count") == largest).where("wins").drop("wins")
-
+    wins = F.expr("unit_count = max(unit_count) OVER (PARTITION BY model)")
+    return counts.withColumn("wins", wins).where("wins").drop("wins")
 
-def usual_lengths(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each model's most common ``station_count``, with its ``unit_count`` and ``pure_units``.
 
-    A unit is reduced to a counter and a set of stations before the shuffle; no run is ordered.
-    """
-    station_count = F.size(F.collect_set("testcode")).cast("long").alias("station_count")
+def usual_lengths(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each model's most common ``station_count``, with its ``unit_count`` and ``pure_units``."""
     return _most_units(
-        passes.groupBy(*UNIT)
-        .agg(F.count("*").alias("run_count"), station_count)
-        .where(F.col("station_count") >= settings.min_stations)
+        routes.where(F.col("station_count") >= settings.min_stations)
         .groupBy("model", "station_count")
-        .agg(F.count("*").alias("unit_count"), F.count_if(_passed_once_each()).alias("pure_units"))
+        .agg(F.count("*").alias("unit_count"), F.expr(f"count_if({_IS_PURE}) AS pure_units"))
     )
 
 
-def modal_station_count(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def modal_station_count(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many retry stations most units of each model passed."""
-    lengths = usual_lengths(passes, settings)
+    lengths = usual_lengths(routes, settings)
     return lengths.selectExpr("model", "station_count AS model_test_dist_num", "unit_count")
 
 
-def pure_pass_routes(passes: DataFrame, lengths: DataFrame) -> DataFrame:
+def pure_pass_routes(routes: DataFrame, lengths: DataFrame) -> DataFrame:
     """The routes of the units that passed a usual number of stations exactly once each."""
-    units = unit_routes(passes).where(_passed_once_each())
-    return units.join(lengths, ["model", "station_count"], "semi")
+    return routes.where(_IS_PURE).join(lengths, ["model", "station_count"], "semi")
 
 
-def pure_pass_units(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def pure_pass_units(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The passes of those units, numbered in time order."""
-    steps = pure_pass_routes(passes, lookup(usual_lengths(passes, settings))).select(
-        *UNIT, "station_count", F.posexplode("route").alias("index", "step")
-    )
-    return steps.select(
-        *UNIT,
-        (F.col("index") + 1).alias("testcode_sequence"),
-        "step.testcode",
-        "step.insp_dt",
-        F.col("station_count").cast("int").alias("pn_test_num"),
+    routes = materialize(routes)
+    return (
+        pure_pass_routes(routes, lookup(usual_lengths(routes, settings)))
+        .selectExpr(*UNIT, "station_count", "posexplode(route) AS (index, step)")
+        .selectExpr(
+            *UNIT,
+            "index + 1 AS testcode_sequence",
+            "step.testcode",
+            "step.insp_dt",
+            "int(station_count) AS pn_test_num",
+        )
     )
 
 
 def elect_stations(votes: DataFrame) -> DataFrame:
     """Per model and ``test_seq``, the station with the largest ``sequence_count``."""
-    ballot = Window.partitionBy("model", "test_seq").orderBy(F.desc("sequence_count"), "testcode")
-    return (
-        votes.withColumn("place", F.row_number().over(ballot))
-        .where(F.col("place") == 1)
-        .select("model", "test_seq", "testcode", "sequence_count")
-    )
+    place = "row_number() OVER (PARTITION BY model, test_seq ORDER BY sequence_count DESC, testcode)"
+    winners = votes.withColumn("place", F.expr(place)).where("place = 1")
+    return winners.select("model", "test_seq", "testcode", "sequence_count")
 
 
-def station_sequence(passes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def station_sequence(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model's usual order: the station that most pure-pass units have at each position.
 
     Votes are counted for every route length at once, and the usual length is then picked from
-    that small tally, so the passes are read a single time. Positions are decided independently:
+    that small tally, so the routes are read a single time. Positions are decided independently:
     a station can win several of them, or none.
     """
-    ballot = F.when(_passed_once_each(), F.col("route.testcode"))
+    ballot = f"posexplode_outer(if({_IS_PURE}, route.testcode, NULL)) AS (index, testcode)"
     votes = (
-        unit_routes(passes)
-        .where(F.col("station_count") >= settings.min_stations)
-        .select("model", "station_count", F.posexplode_outer(ballot).alias("index", "testcode"))
-        .groupBy("model", "station_count", (F.col("index") + 1).alias("test_seq"), "testcode")
+        routes.where(F.col("station_count") >= settings.min_stations)
+        .selectExpr("model", "station_count", ballot)
+        .groupBy("model", "station_count", F.expr("index + 1 AS test_seq"), "testcode")
         .agg(F.count("*").alias("sequence_count"))
     )
     # A unit shows up either at position 1 or, if it may not vote, once without a position.
-    units = F.when(F.coalesce("test_seq", F.lit(1)) == 1, F.col("sequence_count"))
-    unit_count = F.sum(units).over(Window.partitionBy("model", "station_count"))
-    usual_length = _most_units(votes.repartition("model").withColumn("unit_count", unit_count))
-    return elect_stations(usual_length.where(F.col("test_seq").isNotNull()))
+    units = "sum(if(test_seq > 1, 0, sequence_count)) OVER (PARTITION BY model, station_count)"
+    return elect_stations(
+        _most_units(votes.repartition("model").withColumn("unit_count", F.expr(units)))
+        .where("test_seq IS NOT NULL")
+        .groupBy("model", "test_seq", "testcode")
+        .agg(F.sum("sequence_count").alias("sequence_count"))
+    )
 
 
 def learn_station_order(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The station order of cleaned runs, computed once and ready to be joined."""
-    return lookup(station_sequence(pass_records(runs, settings), settings))
+    return lookup(station_sequence(pass_routes(runs, settings), settings))
 
 
 def interlock_offset(settings: Settings = DEFAULTS) -> Column:

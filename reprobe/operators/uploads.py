@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.operators.cleaning import is_usable
+from reprobe.operators.cleaning import accepted_rows
 from reprobe.operators.joins import join_null_safe
 from reprobe.sources.tables import LOG_COLUMNS
 from reprobe.sources.workspace import lookup
@@ -24,7 +24,7 @@ def winning_versions(uploads: DataFrame) -> DataFrame:
     """
     others = [name for name in LOG_COLUMNS if name not in RUN_KEY]
     return (
-        uploads.where(is_usable())
+        accepted_rows(uploads)
         .groupBy(*RUN_KEY)
         .agg(F.max(F.struct(*VERSION, *others)).alias("newest"), F.count("*").alias("versions"))
         .select(*RUN_KEY, "newest.*", "versions")

@@ -43,7 +43,7 @@ def sampled_station_sequence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The usual station order from a sample of whole units, for very long periods."""
-    return sampling.sampled_station_sequence(inputs.passes(spark, data_dir, settings), settings)
+    return sampling.sampled_station_sequence(inputs.runs(spark, data_dir, settings), settings)
 
 
 def alarm_review_sample(

@@ -36,7 +36,7 @@ def precedence_station_order(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A station order by majority precedence, with exactly one position per station."""
-    return routes.precedence_station_order(inputs.passes(spark, data_dir, settings))
+    return routes.precedence_station_order(inputs.routes(spark, data_dir, settings))
 
 
 def route_conformance(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reprobe.operators.alarms import classify_both, classify_retries
 from reprobe.operators.cleaning import clean_inspections
-from reprobe.operators.station_order import pass_records, sequence_runs
+from reprobe.operators.station_order import pass_routes, sequence_runs
 from reprobe.settings import Settings
 from reprobe.sources.tables import read_log, table_path
 
@@ -24,9 +24,9 @@ def runs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return clean_inspections(raw(spark, data_dir, settings), settings)
 
 
-def passes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The passed runs at retry stations of the top models."""
-    return pass_records(runs(spark, data_dir, settings), settings)
+def routes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The retry stations that each unit of the top models passed, in order."""
+    return pass_routes(runs(spark, data_dir, settings), settings)
 
 
 def sequenced(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

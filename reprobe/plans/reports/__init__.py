@@ -33,26 +33,26 @@ def retry_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def pass_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The passed runs at those stations: the evidence for the usual station order."""
-    return inputs.passes(spark, data_dir, settings)
+    return station_order.pass_records(inputs.runs(spark, data_dir, settings), settings)
 
 
 def modal_station_count(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many retry stations a unit of each top model usually passes."""
-    return station_order.modal_station_count(inputs.passes(spark, data_dir, settings), settings)
+    return station_order.modal_station_count(inputs.routes(spark, data_dir, settings), settings)
 
 
 def pure_pass_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The numbered passes of the units that passed that many stations once each."""
-    return station_order.pure_pass_units(inputs.passes(spark, data_dir, settings), settings)
+    return station_order.pure_pass_units(inputs.routes(spark, data_dir, settings), settings)
 
 
 def station_sequence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each top model's usual station order."""
-    return station_order.station_sequence(inputs.passes(spark, data_dir, settings), settings)
+    return station_order.station_sequence(inputs.routes(spark, data_dir, settings), settings)
 
 
 def attach_sequence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

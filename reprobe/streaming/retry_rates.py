@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM
-from reprobe.operators.alarms import class_counts, classify_retries, is_alarm
+from reprobe.operators.alarms import classify_retries, is_alarm
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.sessions import slim_runs
 from reprobe.operators.station_order import attach_sequence
