@@ -1,13 +1,16 @@
-"""Comparing results: with each other, and with their SQL restatement in DuckDB."""
+"""Comparing results with each other and with their SQL restatement, and stopping jobs midway."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict, namedtuple
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reprobe.functions.runs import EVENT_ORDER
 from reprobe.plans.statements import statement
 from reprobe.sources.tables import SCHEMAS, table_path
 
@@ -22,10 +25,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def expected(data_dir: str, name: str) -> pa.Table:
+def expected(data_dir: str, name: str, where: str = "true") -> pa.Table:
     """The result of a SQL statement over a data folder."""
     with connect(data_dir) as database:
-        return database.sql(statement(name)).to_arrow_table()
+        return database.sql(f"{statement(name)} WHERE {where}").to_arrow_table()
 
 
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
@@ -42,6 +45,28 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def records(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as named tuples."""
+    table = as_table(result)
+    record = namedtuple("Record", table.column_names)
+    return list(map(record, *(column.to_pylist() for column in table.columns)))
+
+
+def split_by(rows: list[tuple], *names: str) -> dict[tuple, list[tuple]]:
+    """Records by their values in some columns, without those that have a blank there."""
+    groups = defaultdict(list)
+    for row in rows:
+        key = tuple(getattr(row, name) for name in names)
+        if {None, "", "null"}.isdisjoint(key):
+            groups[key].append(row)
+    return dict(groups)
+
+
+def in_event_order(runs: list[tuple]) -> list[tuple]:
+    """Records of cleaned runs in the order in which they happened."""
+    return sorted(runs, key=lambda run: _sort_key([getattr(run, name) for name in EVENT_ORDER]))
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, value) for value in row)
 
@@ -70,3 +95,19 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
     differing = [pair for pair in zip(surplus, missing) if not _close(*pair)]
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop_at(owner: object, name: str, call: int = 1):
+    """A context in which that call of a function raises :class:`Stop` instead of running."""
+    function, calls = getattr(owner, name), count(1)
+
+    def stand_in(*arguments, **options):
+        if next(calls) == call:
+            raise Stop
+        return function(*arguments, **options)
+
+    return mock.patch.object(owner, name, stand_in)
