@@ -73,11 +73,11 @@ def store_by_day(spark: SparkSession, config: JobConfig) -> None:
 def merge_uploads(spark: SparkSession, config: JobConfig) -> None:
     """Upsert the late records into the stored log, and refresh the stored alarm summary."""
     folder, settings = f"{config.output}/merged", config.settings
-    table, late = inputs.log_path(folder), read_table(spark, config.input, "late_uploads")
-    merged_log.create_merged_log(read_table(spark, config.input, "inspections"), table)
-    merged_log.merge_uploads(late, table, f"{folder}/quarantine")
-    runs = clean_inspections(inputs.raw(spark, folder, settings), settings)
-    changes = refresh_summary(summary_table(spark, f"{folder}/summary"), alarm_summary(runs, settings))
+    filed = read_table(spark, config.input, "inspections")
+    late = read_table(spark, config.input, "late_uploads")
+    merged_log.merge_uploads(filed, late, inputs.log_path(folder), f"{folder}/quarantine")
+    summary = alarm_summary(inputs.runs(spark, folder, settings), settings)
+    changes = refresh_summary(summary_table(spark, f"{folder}/summary"), summary)
     write_csv_folder(changes, f"{folder}/changes.csv")
 
 

@@ -8,6 +8,10 @@ STATION = ("model", "testcode")
 JIG = ("bcr_ip", "jig")
 ITEM = ("model", "testcode", "first_failitem")
 
+# Keys for sorting runs. The serial leads, because it settles most comparisons on its own.
+UNIT_BY_SERIAL = ("p_n", "model")
+UNIT_AT_STATION = (*UNIT_BY_SERIAL, "testcode")
+
 # Testers log whole seconds, so runs can tie. The other columns make the order total, which
 # keeps every result independent of how the log is stored and partitioned.
 EVENT_ORDER = (

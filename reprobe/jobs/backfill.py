@@ -15,6 +15,7 @@ from reprobe.jobs.reports import read_reports, write_reports
 from reprobe.operators.alarms import REPORT_SCHEMA
 from reprobe.settings import DEFAULTS, Settings, SettingsError
 from reprobe.sources import files
+from reprobe.sources.workspace import no_rows
 
 _log = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ def backfill_reports(
     for outcome in started:
         outcome.result()
 
-    reports = spark.read.schema(f"period_id bigint, report string, {REPORT_SCHEMA}").parquet()
+    reports = no_rows(spark, f"period_id bigint, report string, {REPORT_SCHEMA}")
     for period_id, settings in requests.items():
         written = read_reports(spark, period_folder(base, period_id), settings)
         reports = reports.unionByName(written.withColumn("period_id", F.lit(period_id)))

@@ -9,26 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reprobe.operators import uploads as versions
 from reprobe.operators.cleaning import rejected_rows
 from reprobe.sources import files
-from reprobe.sources.day_store import (
-    days_of,
-    finish_rewrites,
-    on_days,
-    rewrite_days,
-    store_partitions,
-)
+from reprobe.sources.day_store import day_folders, days_of, finish_rewrites, on_days, rewrite_days
 from reprobe.sources.tables import LOG_COLUMNS, UPLOAD_SCHEMA
 from reprobe.sources.workspace import materialize
 
-_LOADED_MARKER = "_LOADED"
-
-
-def create_merged_log(raw: DataFrame, table: str) -> None:
-    """Fill the table from the filed log, unless that has been done before."""
-    spark, marker = raw.sparkSession, f"{table}/{_LOADED_MARKER}"
-    if not files.exists(spark, marker):
-        store_partitions(versions.without_versions(raw), table, "dt")
-        files.write_text(spark, marker, "")
-
 
 def read_merged_log(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows, after completing a merge that was stopped halfway."""
@@ -36,17 +20,27 @@ def read_merged_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(UPLOAD_SCHEMA).parquet(table).select(*LOG_COLUMNS, *versions.VERSION)
 
 
-def merge_uploads(uploads: DataFrame, table: str, quarantine: str) -> None:
-    """Upsert uploads into the table, rewriting only the days that gain or lose a row.
+def merge_uploads(filed: DataFrame, uploads: DataFrame, table: str, quarantine: str) -> None:
+    """Upsert uploads into the table.
 
-    Uploads without a serial or a readable time are added to ``quarantine``, each of them once.
+    The first merge fills the table from the ``filed`` log in the same write. Later ones don't read
+    that, and rewrite only the days that gain or lose a row. Uploads without a serial or a readable
+    time are added to ``quarantine``, each of them once.
     """
+    spark = uploads.sparkSession
+    finish_rewrites(spark, table)
     _set_aside(rejected_rows(uploads), quarantine)
-    stored = read_merged_log(uploads.sparkSession, table)
     winners = materialize(versions.winning_versions(uploads))
-    held = materialize(
-        versions.rows_of_runs(stored.select("dt", *versions.RUN_KEY, *versions.VERSION), winners)
-    )
+    if day_folders(spark, table):
+        _update(table, winners)
+    else:
+        rewrite_days(versions.replace_runs(versions.without_versions(filed), winners), table)
+
+
+def _update(table: str, winners: DataFrame) -> None:
+    stored = read_merged_log(winners.sparkSession, table)
+    stored_versions = stored.select("dt", *versions.RUN_KEY, *versions.VERSION)
+    held = materialize(versions.rows_of_runs(stored_versions, winners))
     fresh = materialize(versions.not_yet_merged(winners, held))
     days = days_of(fresh.select("dt").union(versions.rows_of_runs(held, fresh).select("dt")))
     if days:

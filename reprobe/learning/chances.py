@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, failed
+from reprobe.functions.runs import UNIT, UNIT_BY_SERIAL, failed
 from reprobe.functions.text import leading_item
 from reprobe.functions.times import instant
 from reprobe.operators import sessions
@@ -91,7 +91,7 @@ def retest_risk_scores(
 
     def describe(part: DataFrame) -> DataFrame:
         followed = sessions.follow_units(part, {"pre_result": "result"}, {"run_no": F.lit(1)})
-        return grouped(followed, "p_n", "model").agg(
+        return grouped(followed, *UNIT_BY_SERIAL).agg(
             F.min("insp_dt").alias("began_at"),
             F.max(F.when(F.col("run_no") == seen_runs, state)).alias("state"),
             F.count_if(is_seen & failed()).alias("failures"),

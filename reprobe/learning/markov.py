@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reprobe.functions.runs import STATION, UNIT, event_order, is_verdict
+from reprobe.functions.runs import STATION, UNIT_BY_SERIAL, event_order, is_verdict
 from reprobe.functions.text import filled
 from reprobe.learning.solvers import absorb_chain
 from reprobe.operators.histories import follow, per_history
@@ -19,9 +19,9 @@ def expected_remaining_runs(runs: DataFrame) -> DataFrame:
     Spark counts the moves between states. A model has two states per station however long the
     log is, so its chain is then solved exactly in a task, rework loops of any length included.
     """
-    order = event_order("result")
+    keys, order = UNIT_BY_SERIAL, event_order("result")
     previous = {"pre_testcode": "testcode", "pre_result": "result"}
-    verdicts = runs.where(is_verdict() & filled(*STATION)).select(*UNIT, *order)
-    moves = per_history(verdicts, UNIT, order, lambda part: follow(part, UNIT, order, previous))
+    verdicts = runs.where(is_verdict() & filled(*STATION)).select(*keys, *order)
+    moves = per_history(verdicts, keys, order, lambda part: follow(part, keys, order, previous))
     counted = moves.groupBy(*STATION, "result", *previous).count()
     return counted.groupBy("model").applyInPandas(absorb_chain, _OUTLOOK_COLUMNS)

@@ -1,11 +1,14 @@
 """What one more attempt brings, and what all the repeating costs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, event_order, failed, is_verdict, passed
+from reprobe.functions.runs import UNIT_AT_STATION, event_order, failed, is_verdict, passed
 from reprobe.functions.stats import one_if, sum_if
 from reprobe.functions.text import filled
+from reprobe.functions.times import seconds_between
 from reprobe.operators.alarms import GROUP_ORDER, RETEST_KEYS
 from reprobe.operators.histories import follow, per_history, reorder
 from reprobe.operators.sessions import per_session
@@ -15,18 +18,16 @@ from reprobe.settings import DEFAULTS, Settings
 def number_attempts(sequenced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The verdicts of each serial at one station within one session, as numbered attempts.
 
-    Adds ``attempt`` (from 1), ``earlier_passes``, and the ``pre_result``, ``pre_ipjig`` and
-    ``pre_failitem`` of the attempt before.
+    Adds ``attempt`` (from 1), ``earlier_passes``, and the ``pre_insp_dt``, ``pre_result``,
+    ``pre_ipjig`` and ``pre_failitem`` of the attempt before.
     """
+    previous = {f"pre_{name}": name for name in ("insp_dt", "result", "ipjig", "failitem")}
+    totals = {"attempt": F.lit(1), "passes": one_if(passed())}
 
     def number(part: DataFrame) -> DataFrame:
-        return follow(
-            reorder(part.where(is_verdict()), RETEST_KEYS, GROUP_ORDER),
-            RETEST_KEYS,
-            GROUP_ORDER,
-            previous={f"pre_{name}": name for name in ("result", "ipjig", "failitem")},
-            totals={"attempt": F.lit(1), "earlier_passes": one_if(passed("pre_result"))},
-        )
+        verdicts = reorder(part.where(is_verdict()), RETEST_KEYS, GROUP_ORDER)
+        numbered = follow(verdicts, RETEST_KEYS, GROUP_ORDER, previous, totals)
+        return numbered.withColumn("earlier_passes", F.col("passes") - one_if(passed()))
 
     return per_session(sequenced, settings, number)
 
@@ -41,22 +42,39 @@ def recovery_by_attempt(attempts: DataFrame) -> DataFrame:
     )
 
 
-def jig_change_effect(attempts: DataFrame) -> DataFrame:
-    """Per station, how often the attempt after a failure passes on the same jig and on another."""
+def _pass_rate_of_repeats(attempts: DataFrame, circumstance: Column) -> DataFrame:
     return (
         attempts.where(failed("pre_result"))
-        .groupBy("testcode", (F.col("ipjig") != F.col("pre_ipjig")).alias("jig_changed"))
+        .groupBy("testcode", circumstance)
         .agg(F.count("*").alias("repeats"), F.count_if(passed()).alias("passes"))
         .withColumn("pass_rate", F.col("passes") / F.col("repeats"))
     )
 
 
+def jig_change_effect(attempts: DataFrame) -> DataFrame:
+    """Per station, how often the attempt after a failure passes on the same jig and on another."""
+    return _pass_rate_of_repeats(attempts, F.expr("ipjig != pre_ipjig AS jig_changed"))
+
+
+def retry_wait_effect(
+    attempts: DataFrame, bounds: Sequence[int] = (30, 60, 120, 300, 900, 3600)
+) -> DataFrame:
+    """Per station, how often the attempt after a failure passes, by how much later it started.
+
+    If a pause helps, faults such as heat or charge are at work and a retry should wait for them.
+    ``min_wait`` is the largest of the ``bounds``, in seconds, that the wait reached, else 0.
+    """
+    wait = seconds_between("pre_insp_dt", "insp_dt")
+    min_wait = F.greatest(F.lit(0), *(F.when(wait >= bound, bound) for bound in bounds))
+    return _pass_rate_of_repeats(attempts, min_wait.alias("min_wait"))
+
+
 def repeat_time_rollup(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Tester time spent on all runs and on repeats, by factory, maker, kind of line and line.
 
     ``depth`` is the number of those columns that a row is broken down by; 0 is the grand total.
     """
-    keys, order = (*UNIT, "testcode"), event_order("line_code")
+    keys, order = UNIT_AT_STATION, event_order("line_code")
     levels = ("factory", "maker", "ltype", "line_code")
     followed = per_history(
         runs.where(filled("model", "testcode")).select(*order),

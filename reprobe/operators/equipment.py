@@ -26,10 +26,11 @@ def fail_rate_control_chart(runs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """A p-chart of each line and station: the daily failure share against its upper limit."""
     keys = ("line_code", "testcode")
     all_days = Window.partitionBy(*keys)
+    centre = F.sum("fail_count").over(all_days) / F.sum("run_count").over(all_days)
     limit = F.col("centre") + sigmas * F.expr("sqrt(centre * (1 - centre) / run_count)")
     return (
         _daily_verdicts(runs, keys)
-        .withColumn("centre", F.sum("fail_count").over(all_days) / F.sum("run_count").over(all_days))
+        .withColumn("centre", centre)
         .withColumn("upper_limit", F.least(limit, F.lit(1.0)))
         .withColumn("is_high", F.expr("fail_count / run_count - upper_limit > 1e-9"))
     )
@@ -42,7 +43,7 @@ def jig_change_points(runs: DataFrame) -> DataFrame:
     runs_before, fails_before = F.sum("run_count").over(before), F.sum("fail_count").over(before)
     runs_after = F.sum("run_count").over(jig) - runs_before
     fails_after = F.sum("fail_count").over(jig) - fails_before
-    score = "runs_before / (runs_before + runs_after) * runs_after * pow(rate_after - rate_before, 2)"
+    balance = F.expr("runs_before / (runs_before + runs_after) * runs_after")
     splits = (
         _daily_verdicts(runs, JIG)
         .select(
@@ -54,7 +55,7 @@ def jig_change_points(runs: DataFrame) -> DataFrame:
             (fails_after / runs_after).alias("rate_after"),
         )
         .where(F.col("runs_before").isNotNull())
-        .withColumn("score", F.expr(score))
+        .withColumn("score", balance * F.expr("pow(rate_after - rate_before, 2)"))
     )
     # Scores that differ by no more than float error tie, and the earliest of those days wins.
     is_best = F.col("score") >= F.max("score").over(jig) * (1 - 1e-9)
@@ -90,27 +91,32 @@ def jig_false_alarm_outliers(groups: DataFrame, sigmas: float = 3.0) -> DataFram
 
 def jig_failure_streaks(runs: DataFrame, min_serials: int = 3) -> DataFrame:
     """Unbroken runs of failures on one jig that hit several serials: the sign of a breakdown."""
-    order = event_order("p_n")
+    # Runs that tie in these columns have the same result, so no further one can change a streak.
+    order = ("insp_dt", "testcode", "is_pass")
+    figures = (
+        "min(if(is_pass, NULL, insp_dt)) AS started_at",
+        "max(if(is_pass, NULL, insp_dt)) AS ended_at",
+        "count_if(NOT is_pass) AS fail_count",
+        "count(DISTINCT failed_serial) AS serial_count",
+        "min(if(is_pass, insp_dt, NULL)) AS recovered_at",
+    )
 
     def find_streaks(part: DataFrame) -> DataFrame:
-        # A spell is a streak together with the pass that ends it.
-        spells = follow(
-            part, JIG, order, {"pre_result": "result"}, {"spell": one_if(passed("pre_result"))}
-        )
-        failed_at = F.when(failed(), F.col("insp_dt"))
+        passes = one_if(F.col("is_pass"))
+        followed = follow(part, JIG, order, {"after_pass": "is_pass"}, {"passes": passes})
+        # A spell is a streak and the pass that ends it: rows with the same passes before them.
+        spells = followed.withColumn("spell", F.col("passes") - passes)
         return (
-            grouped(spells.where(failed() | failed("pre_result")), *JIG, "spell")
-            .agg(
-                F.min(failed_at).alias("started_at"),
-                F.max(failed_at).alias("ended_at"),
-                F.count_if(failed()).alias("fail_count"),
-                F.count_distinct(F.when(failed(), F.col("p_n"))).alias("serial_count"),
-                F.min(F.when(passed(), F.col("insp_dt"))).alias("recovered_at"),
-            )
+            grouped(spells.where("NOT is_pass OR NOT after_pass"), *JIG, "spell")
+            .agg(*map(F.expr, figures))
             .where(F.col("serial_count") >= min_serials)
         )
 
-    verdicts = runs.where(is_verdict() & filled(*JIG)).select(*order)
+    verdicts = (
+        runs.where(is_verdict() & filled(*JIG))
+        .withColumns({"is_pass": passed(), "failed_serial": F.when(failed(), F.col("p_n"))})
+        .select(*JIG, *order, "failed_serial")
+    )
     streaks = per_history(verdicts, JIG, order, find_streaks)
     return rank_within(streaks, JIG, ["spell"], "fail_count").select(
         *JIG,
@@ -151,11 +157,14 @@ def jig_busy_time(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return (
         _occupations(runs, settings)
         .groupBy(*JIG, "day", "start")
-        .agg(F.max("length").alias("busy"), F.max(F.when(failed(), F.col("length"))).alias("failing"))
+        .agg(
+            F.max("length").alias("busy"),
+            F.max(F.when(failed(), F.col("length"))).alias("failing"),
+        )
         .withColumns({name: newly_covered(name) for name in ("busy", "failing")})
         .groupBy(*JIG, "day")
         .agg(F.sum("busy").alias("busy_seconds"), F.sum("failing").alias("fail_seconds"))
-        .select(*JIG, F.date_from_unix_date("day").alias("work_day"), "busy_seconds", "fail_seconds")
+        .selectExpr(*JIG, "date_from_unix_date(day) AS work_day", "busy_seconds", "fail_seconds")
     )
 
 
@@ -190,7 +199,7 @@ def upstream_jig_commonality(runs: DataFrame, settings: Settings = DEFAULTS) ->
         verdicts.where(F.col("testcode") == settings.final_test)
         .groupBy(*UNIT)
         .agg(F.min(F.struct(*event_order("result"))).alias("first"))
-        .select(*UNIT, F.col("first.insp_dt").alias("judged_at"), failed("first.result").alias("lost"))
+        .selectExpr(*UNIT, "first.insp_dt AS judged_at", "first.result = 'FAIL' AS lost")
     )
     uses = (
         verdicts.where(passed() & filled(*JIG))

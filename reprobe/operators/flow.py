@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, failed
+from reprobe.functions.runs import UNIT, UNIT_BY_SERIAL, failed
 from reprobe.functions.stats import sum_if
 from reprobe.functions.text import filled
 from reprobe.functions.times import HOUR, epoch_seconds, seconds_between
@@ -76,13 +76,14 @@ def _absences(runs: DataFrame, settings: Settings) -> DataFrame:
         F.col("error_code").eqNullSafe(settings.third_failure_code).alias("ejects"),
     )
     # Walking backwards with ejections first, exactly one ejection per second sees a later time.
-    backwards = [F.desc("seen"), F.desc("ejects")]
+    keys, backwards = UNIT_BY_SERIAL, [F.desc("seen"), F.desc("ejects")]
     followed = per_history(
-        sightings, UNIT, backwards, lambda part: follow(part, UNIT, backwards, {"next": "seen"})
+        sightings, keys, backwards, lambda part: follow(part, keys, backwards, {"next": "seen"})
     )
-    until = F.coalesce("next", F.lit(epoch_seconds(settings.end_duration)))
-    return followed.where("ejects AND NOT next <=> seen").select(
-        "model", (until - F.col("seen")).alias("seconds"), F.col("next").isNotNull().alias("is_back")
+    return followed.where("ejects AND NOT next <=> seen").selectExpr(
+        "model",
+        f"coalesce(next, {epoch_seconds(settings.end_duration)}) - seen AS seconds",
+        "next IS NOT NULL AS is_back",
     )
 
 
@@ -127,12 +128,10 @@ def hourly_units_in_process(runs: DataFrame, settings: Settings = DEFAULTS) -> D
         )
     )
     # The third, empty change makes each model's series begin with the window.
-    changes = F.expr(
-        f"stack(3, entry_hour, 1, 0, exit_hour, 0, 1, {first_hour}L, 0, 0) AS (hour, entries, exits)"
-    )
+    changes = f"stack(3, entry_hour, 1, 0, exit_hour, 0, 1, {first_hour}L, 0, 0)"
     timeline = Window.partitionBy("model").orderBy("hour")
     return (
-        stays.select("model", changes)
+        stays.selectExpr("model", f"{changes} AS (hour, entries, exits)")
         .where(F.col("hour") <= last_hour)
         .groupBy("model", "hour")
         .agg(F.sum("entries").alias("entries"), F.sum("exits").alias("exits"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, event_order, failed, is_verdict
+from reprobe.functions.runs import UNIT, UNIT_AT_STATION, event_order, failed, is_verdict
 from reprobe.functions.stats import sum_if
 from reprobe.functions.text import decimal_number, filled, is_blank
+from reprobe.functions.times import calendar_day
 from reprobe.operators.cleaning import with_run_seconds
 from reprobe.operators.histories import follow, per_history
 from reprobe.operators.station_order import most_produced
@@ -58,6 +59,26 @@ def line_log_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def filing_delays(runs: DataFrame) -> DataFrame:
+    """Per line, the share of its runs that has been filed so many days after their date.
+
+    It tells how far past the window the range of filing days must reach. Runs without a readable
+    filing day have no delay; no range finds them, so they keep ``filed_share`` below 1.
+    """
+    delay = F.datediff(F.expr("try_to_date(string(dt), 'yyyyMMdd')"), "day").alias("delay_days")
+    line = Window.partitionBy("line_code")
+    filed = F.sum(F.when(F.col("delay_days").isNotNull(), F.col("run_count")))
+    share = filed.over(line.orderBy("delay_days")) / F.sum("run_count").over(line)
+    return (
+        runs.groupBy("line_code", "dt", calendar_day().alias("day"))
+        .count()
+        .withColumn("dt", F.when(F.col("dt").between(10_000_000, 99_999_999), F.col("dt")))
+        .groupBy("line_code", delay)
+        .agg(F.sum("count").alias("run_count"))
+        .withColumn("filed_share", share)
+    )
+
+
 def shared_serials(runs: DataFrame) -> DataFrame:
     """Serials logged under several models, and whether two models used one at the same time."""
     spans = (
@@ -86,7 +107,7 @@ def shared_serials(runs: DataFrame) -> DataFrame:
 
 def third_failure_code_audit(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per line and station, whether the third-failure code is set when, and only when, it's due."""
-    keys, order = (*UNIT, "testcode"), event_order("line_code")
+    keys, order = UNIT_AT_STATION, event_order("line_code")
 
     def look_two_back(part: DataFrame) -> DataFrame:
         part = follow(part, keys, order, previous={"one_back": "result"})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reprobe.functions.runs import ITEM, STATION, passed
 from reprobe.functions.stats import one_if, sum_if
 from reprobe.operators import alarms, sessions, station_order
+from reprobe.operators.histories import overall
 from reprobe.operators.unit_routes import listed_stations, unit_routes
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize_table
@@ -80,6 +81,38 @@ def duplicate_effect_on_rates(runs: DataFrame, settings: Settings = DEFAULTS) ->
     return both.groupBy(*ITEM).agg(*figures).withColumn("alarms_differ", differ)
 
 
+def check_piece_effect_on_rates(
+    sequenced: DataFrame, settings: Settings = DEFAULTS, max_unit_runs: int = 200
+) -> DataFrame:
+    """The retry alarms that check pieces add to each item, and the item's rate without them.
+
+    Pieces that check the testers, and units whose label was unreadable, share a few serials. The
+    reports take each of those for one unit. A serial with over ``max_unit_runs`` runs is none.
+    """
+
+    def judge(numbered: DataFrame) -> DataFrame:
+        sized = overall(numbered, ["p_n"], {"serial_runs": F.count("*")})
+        return alarms.judge_groups(sized, alarms.RETRY_KEYS, ["serial_runs"])
+
+    is_check, is_true = F.col("first.serial_runs") > max_unit_runs, F.col("is_true_alram")
+    return (
+        sessions.retry_groups(sequenced, settings, judge)
+        .where(alarms.is_alarm())
+        .groupBy(*ITEM)
+        .agg(
+            *alarms.alarm_counts(),
+            F.count_if(is_check).alias("check_alarms"),
+            F.count_if(is_check & is_true).alias("check_true"),
+        )
+        .where("check_alarms > 0")
+        .selectExpr(
+            "*",
+            "true_alarms / alarms AS reported_rate",
+            "try_divide(true_alarms - check_true, alarms - check_alarms) AS unit_rate",
+        )
+    )
+
+
 def retest_gap_sensitivity(
     sequenced: DataFrame, gaps: Sequence[int] = (900, 1800, 3600, 7200, 14400)
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import STATION, UNIT, event_order, failed, passed
+from reprobe.functions.runs import STATION, UNIT, UNIT_BY_SERIAL, event_order, failed, passed
 from reprobe.functions.text import filled
 from reprobe.functions.times import seconds_between
 from reprobe.operators.histories import Step, follow, grouped, per_history
@@ -80,7 +80,7 @@ def route_conformance(runs: DataFrame, order: DataFrame, settings: Settings = DE
     )
 
     def trace(part: DataFrame) -> DataFrame:
-        return grouped(follow_units(part, {"pre_testcode": "testcode"}), "p_n", "model").agg(
+        return grouped(follow_units(part, {"pre_testcode": "testcode"}), *UNIT_BY_SERIAL).agg(
             F.max("test_seq").alias("highest_seq"),
             F.collect_set("testcode").alias("visited"),
             F.count_if(moves_back).alias("backward_moves"),
@@ -106,14 +106,14 @@ def route_conformance(runs: DataFrame, order: DataFrame, settings: Settings = DE
 
 def _moves(runs: DataFrame, through: str, then: Step) -> DataFrame:
     """Each run but a unit's first, with the run before it as ``from_*`` and the ``gap`` between."""
-    order = event_order(through)
+    keys, order = UNIT_BY_SERIAL, event_order(through)
 
     def pair_up(part: DataFrame) -> DataFrame:
-        followed = follow(part, UNIT, order, previous={f"from_{name}": name for name in order})
+        followed = follow(part, keys, order, previous={f"from_{name}": name for name in order})
         moves = followed.withColumn("gap", seconds_between("from_insp_dt", "insp_dt"))
         return then(moves.where(F.col("gap").isNotNull()))
 
-    return per_history(runs.where(filled(*STATION)).select(*UNIT, *order), UNIT, order, pair_up)
+    return per_history(runs.where(filled(*STATION)).select(*keys, *order), keys, order, pair_up)
 
 
 def station_transitions(runs: DataFrame) -> DataFrame:

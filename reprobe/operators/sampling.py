@@ -40,8 +40,9 @@ def sampled_station_sequence(
         .groupBy("model", (F.col("index") + 1).alias("test_seq"), "testcode")
         .agg(F.count("*").alias("sequence_count"))
     )
-    sizes = votes.groupBy("model", "test_seq").agg(F.sum("sequence_count").alias("sample_units"))
-    return elect_stations(votes).drop("sequence_count").join(sizes, ["model", "test_seq"])
+    voters = votes.where("test_seq = 1").groupBy("model")
+    sizes = voters.agg(F.sum("sequence_count").alias("sample_units"))
+    return elect_stations(votes).drop("sequence_count").join(sizes, "model")
 
 
 def alarm_review_sample(groups: DataFrame, per_stratum: int = 30, seed: int = 0) -> DataFrame:
@@ -51,15 +52,10 @@ def alarm_review_sample(groups: DataFrame, per_stratum: int = 30, seed: int = 0)
     meets in one place, however large it is.
     """
     stratum = ["model", "alarm_class"]
-    alarm_class = (
-        F.when(F.col("is_true_alram"), "true").when(F.col("is_false_alram"), "false").otherwise("no")
-    )
-    frame = materialize_table(
-        groups.select(
-            *RETRY_KEYS, "model", alarm_class.alias("alarm_class"), "insp_dt", "first_failitem"
-        ),
-        "sampling-frame",
-    )
+    alarm_class = """CASE WHEN is_true_alram THEN 'true' WHEN is_false_alram THEN 'false'
+        ELSE 'no' END AS alarm_class"""
+    listed = groups.selectExpr(*RETRY_KEYS, "model", alarm_class, "insp_dt", "first_failitem")
+    frame = materialize_table(listed, "sampling-frame")
     draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *RETRY_KEYS), *RETRY_KEYS)
     sizes = frame.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     return (

@@ -8,7 +8,7 @@ are then followed, and even the busiest serial has no more of them than the wind
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, failed
+from reprobe.functions.runs import UNIT, UNIT_BY_SERIAL, failed
 from reprobe.functions.stats import one_if
 from reprobe.functions.times import seconds_between, stretch_number
 from reprobe.settings import DEFAULTS, Settings
@@ -18,18 +18,18 @@ def session_fragments(
     sequenced: DataFrame, settings: Settings = DEFAULTS, apart_by: tuple[str, ...] = ()
 ) -> DataFrame:
     """Sum up sequenced runs per unit and stretch. Runs that differ in ``apart_by`` stay apart."""
-    run = F.struct("insp_dt", "testcode", "test_seq")
     stretch = stretch_number(settings.retest_gap_seconds + 1).alias("stretch")
     return (
-        sequenced.groupBy(*UNIT, *apart_by, stretch)
+        sequenced.withColumn("run", F.struct("insp_dt", "testcode", "test_seq"))
+        .groupBy(*UNIT_BY_SERIAL, *apart_by, stretch)
         .agg(
-            F.min(run)["insp_dt"].alias("started_at"),
-            F.max(run)["insp_dt"].alias("ended_at"),
+            F.min("run")["insp_dt"].alias("started_at"),
+            F.max("run")["insp_dt"].alias("ended_at"),
             F.count("*").alias("row_count"),
             F.count_if(failed()).alias("fail_count"),
             F.max("test_seq").alias("highest_seq"),
-            F.min(run)["test_seq"].alias("first_seq"),
-            F.max(run)["test_seq"].alias("last_seq"),
+            F.min("run")["test_seq"].alias("first_seq"),
+            F.max("run")["test_seq"].alias("last_seq"),
         )
         .drop("stretch")
     )

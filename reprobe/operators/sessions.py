@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import EVENT_ORDER, UNIT, event_order
+from reprobe.functions.runs import EVENT_ORDER, UNIT, UNIT_BY_SERIAL, event_order
 from reprobe.functions.stats import one_if
 from reprobe.functions.text import is_blank
 from reprobe.functions.times import seconds_between
@@ -78,7 +78,7 @@ def follow_units(
 ) -> DataFrame:
     """Follow each unit's runs, always adding ``pre_insp_dt`` and ``pre_test_seq``."""
     previous = {"pre_insp_dt": "insp_dt", "pre_test_seq": "test_seq", **(previous or {})}
-    return follow(part, ["p_n", "model"], _run_order(part), previous, totals)
+    return follow(part, UNIT_BY_SERIAL, _run_order(part), previous, totals)
 
 
 def opens_retest(gap_seconds: int) -> Column:
@@ -145,7 +145,7 @@ def repeat_unit_histories(runs: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
     def keep_repeaters(numbered: DataFrame) -> DataFrame:
         repeats = F.max(F.col("retest_gid") + F.col("retry_gid"))
-        marked = overall(numbered, ["p_n", "model"], {"repeats": repeats})
+        marked = overall(numbered, UNIT_BY_SERIAL, {"repeats": repeats})
         return marked.where(F.col("repeats") > 0).drop("repeats")
 
     return retry_groups(runs, settings, then=keep_repeaters)

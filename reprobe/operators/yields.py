@@ -3,27 +3,32 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import STATION, UNIT, event_order, failed, is_verdict, passed
+from reprobe.functions.runs import JIG, STATION, UNIT, UNIT_AT_STATION, failed, is_verdict, passed
 from reprobe.functions.text import filled
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize
 
 
+def _per_unit_and_station(verdicts: DataFrame, *details: Column) -> GroupedData:
+    """Group verdicts that each have a ``verdict`` column, a struct which sorts in event order."""
+    verdict = F.struct("insp_dt", *JIG, passed().alias("is_pass"), *details)
+    return verdicts.withColumn("verdict", verdict).groupBy(*UNIT_AT_STATION)
+
+
 def station_yield(runs: DataFrame) -> DataFrame:
     """First-pass and final yield per station, and each model's share of units that never failed."""
     verdicts = runs.where(is_verdict() & filled(*STATION))
-    verdict = F.struct(*event_order("result"))
     stations = (
-        verdicts.groupBy(*UNIT, "testcode")
-        .agg(F.min(verdict)["result"].alias("first"), F.max(verdict)["result"].alias("last"))
+        _per_unit_and_station(verdicts)
+        .agg(F.expr("min(verdict).is_pass AS first"), F.expr("max(verdict).is_pass AS last"))
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("unit_count"),
-            F.count_if(passed("first")).alias("first_pass_units"),
-            F.count_if(passed("last")).alias("final_pass_units"),
+            F.count_if("first").alias("first_pass_units"),
+            F.count_if("last").alias("final_pass_units"),
         )
         .withColumn("first_pass_yield", F.col("first_pass_units") / F.col("unit_count"))
         .withColumn("final_yield", F.col("final_pass_units") / F.col("unit_count"))
@@ -40,26 +45,33 @@ def station_yield(runs: DataFrame) -> DataFrame:
 def escaped_failures(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Failures that were never cleared, of units that went on to pass the final test.
 
-    Both sides of the join are reduced first: a serial brings at most one failure per station
-    and one final pass per second.
+    A unit's timeline is reduced first, to at most one failure per station and one final pass per
+    second, and then walked backwards once.
     """
     verdicts = runs.where(is_verdict() & filled(*STATION))
+    failure = F.struct("error_code", "failitem", "test_time", "test_name", "line_code")
     standing = (
-        verdicts.groupBy(*UNIT, "testcode")
-        .agg(F.max(F.struct(*event_order("line_code"))).alias("last"))
-        .where(failed("last.result"))
-        .selectExpr(*UNIT, "testcode", "last.insp_dt AS failed_at", "last.failitem", "last.line_code")
-    )
-    final_passes = (
-        verdicts.where(passed() & (F.col("testcode") == settings.final_test))
-        .select(*UNIT, "insp_dt")
-        .distinct()
+        _per_unit_and_station(verdicts, F.when(failed(), failure).alias("failure"))
+        .agg(F.max("verdict").alias("last"))
+        .where("NOT last.is_pass")
+        .select(*UNIT, "testcode", "last.insp_dt", "last.failure")
     )
+    is_final_pass = passed() & (F.col("testcode") == settings.final_test)
+    final_passes = verdicts.where(is_final_pass).select(*UNIT, "insp_dt").distinct()
+    is_pass = F.col("failure").isNull()
+    backwards = Window.partitionBy(*UNIT).orderBy(F.desc("insp_dt"), is_pass)
     return (
-        standing.join(final_passes, list(UNIT))
-        .where(F.col("insp_dt") > F.col("failed_at"))
-        .groupBy(*standing.columns)
-        .agg(F.min("insp_dt").alias("final_pass_at"))
+        standing.unionByName(final_passes, allowMissingColumns=True)
+        .withColumn("final_pass_at", F.min(F.when(is_pass, F.col("insp_dt"))).over(backwards))
+        .where(~is_pass & F.col("final_pass_at").isNotNull())
+        .selectExpr(
+            *UNIT,
+            "testcode",
+            "insp_dt AS failed_at",
+            "failure.failitem",
+            "failure.line_code",
+            "final_pass_at",
+        )
     )
 
 

@@ -28,6 +28,11 @@ def line_log_quality(
     return profiling.line_log_quality(inputs.raw(spark, data_dir, settings))
 
 
+def filing_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many days each line takes to file its runs, and so how many a report must read."""
+    return profiling.filing_delays(inputs.runs(spark, data_dir, settings))
+
+
 def shared_serials(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Serials logged under several models, whose runs the classification mixes."""
     return profiling.shared_serials(inputs.runs(spark, data_dir, settings))
@@ -47,6 +52,12 @@ def device_identity_groups(
     return identity.device_identity_groups(inputs.raw(spark, data_dir, settings))
 
 
+def serial_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Repaired devices that came back under a new serial, which no retest session records."""
+    identities = device_identity_groups(spark, data_dir, settings)
+    return identity.serial_changes(inputs.runs(spark, data_dir, settings), identities)
+
+
 def repeat_unit_histories(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,6 +84,14 @@ def duplicate_effect_on_rates(
     return report_audits.duplicate_effect_on_rates(inputs.runs(spark, data_dir, settings), settings)
 
 
+def check_piece_effect_on_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Where check pieces and placeholder serials distort the retry figures."""
+    sequenced = inputs.sequenced(spark, data_dir, settings)
+    return report_audits.check_piece_effect_on_rates(sequenced, settings)
+
+
 def retest_gap_sensitivity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

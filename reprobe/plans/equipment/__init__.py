@@ -11,8 +11,7 @@ def jig_change_effect(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per station, how often a repeat passes on the same jig and on another."""
-    numbered = attempts.number_attempts(inputs.sequenced(spark, data_dir, settings), settings)
-    return attempts.jig_change_effect(numbered)
+    return attempts.jig_change_effect(inputs.attempts(spark, data_dir, settings))
 
 
 def jig_false_alarm_outliers(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reprobe.operators.alarms import classify_both, classify_retries
+from reprobe.operators.attempts import number_attempts
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.station_order import pass_routes, sequence_runs
 from reprobe.settings import Settings
@@ -34,6 +35,11 @@ def sequenced(spark: SparkSession, data_dir: str, settings: Settings) -> DataFra
     return sequence_runs(runs(spark, data_dir, settings), settings)
 
 
+def attempts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The verdicts of each serial at one station within one session, numbered."""
+    return number_attempts(sequenced(spark, data_dir, settings), settings)
+
+
 def retry_classes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The classified retry groups."""
     return classify_retries(sequenced(spark, data_dir, settings), settings)

@@ -16,7 +16,6 @@ from reprobe.learning import (
     smoothing,
 )
 from reprobe.operators.alarms import classify_retries
-from reprobe.operators.attempts import number_attempts
 from reprobe.plans import inputs
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.tables import read_lines
@@ -95,5 +94,4 @@ def retry_policy_learning(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per failing item, whether to retry in place, move to another jig or send to repair."""
-    attempts = number_attempts(inputs.sequenced(spark, data_dir, settings), settings)
-    return retry_policy.learn_retry_policy(attempts)
+    return retry_policy.learn_retry_policy(inputs.attempts(spark, data_dir, settings))

@@ -46,8 +46,14 @@ def recovery_by_attempt(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per station, the chance that the second, third or a later attempt passes."""
-    numbered = attempts.number_attempts(inputs.sequenced(spark, data_dir, settings), settings)
-    return attempts.recovery_by_attempt(numbered)
+    return attempts.recovery_by_attempt(inputs.attempts(spark, data_dir, settings))
+
+
+def retry_wait_effect(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per station, whether a repeat passes more often after a longer wait."""
+    return attempts.retry_wait_effect(inputs.attempts(spark, data_dir, settings))
 
 
 def repeat_time_rollup(

@@ -1,7 +1,7 @@
 -- The verdicts of a serial at one station within one session, in order.
 -- uses: grouped_runs
 SELECT *, row_number() OVER visit AS attempt, lag(result) OVER visit AS pre_result,
-    lag(ipjig) OVER visit AS pre_ipjig,
+    lag(ipjig) OVER visit AS pre_ipjig, lag(insp_dt) OVER visit AS pre_insp_dt,
     count(*) FILTER (result = 'PASS') OVER visit - (result = 'PASS')::INT AS earlier_passes
 FROM grouped_runs
 WHERE result IN ('PASS', 'FAIL')

@@ -30,11 +30,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log, upsert the late records into it, and return the merged log."""
+    """Upsert the late records into a stored copy of the log, and return that."""
     folder = new_work_folder(spark, "merged-log")
-    table, late = f"{folder}/log", read_table(spark, data_dir, "late_uploads")
-    merged_log.create_merged_log(read_table(spark, data_dir, "inspections"), table)
-    merged_log.merge_uploads(late, table, f"{folder}/quarantine")
+    table, filed = f"{folder}/log", read_table(spark, data_dir, "inspections")
+    late = read_table(spark, data_dir, "late_uploads")
+    merged_log.merge_uploads(filed, late, table, f"{folder}/quarantine")
     return merged_log.read_merged_log(spark, table).drop("received_at")
 
 

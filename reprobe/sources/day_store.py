@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from reprobe.sources import files
 
-_JOURNAL_PREFIX = "_journal-"
+# Readers of the table pass over this folder, as they do over any whose name starts with "_".
+_REWRITES = "_rewrites"
+_DAY_PREFIX = "dt="
 
 # The folder name under which Spark files a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -36,33 +38,34 @@ def on_days(days: Collection, day: str = "dt") -> Column:
     return listed | F.col(day).isNull() if None in days else listed
 
 
-def rewrite_days(rows: DataFrame, path: str, days: Collection[int | None]) -> None:
-    """Make ``rows`` the whole content of the given ``dt`` folders. They may be read from there.
+def day_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of a table's ``dt`` folders."""
+    return [name for name in files.children(spark, path) if name.startswith(_DAY_PREFIX)]
 
-    The new content is first written to a journal in the table's folder. A run that stops before
-    that is complete has changed nothing; after it, :func:`finish_rewrites` completes the work.
+
+def rewrite_days(rows: DataFrame, path: str, days: Collection[int | None] = ()) -> None:
+    """Make ``rows`` the whole content of their own ``dt`` folders and of those of ``days``.
+
+    The rows may be read from the table itself. They are first written beside it, and a run that
+    stops before that is complete has changed nothing. The folders are then swapped. Those swapped
+    out are kept, under ``_rewrites/*/replaced``, so that a rewrite can be undone.
     """
-    spark = rows.sparkSession
-    with files.staging_folder(spark, path, _JOURNAL_PREFIX) as journal:
-        rows.write.parquet(f"{journal}/rows")
-        files.write_text(spark, f"{journal}/days.json", json.dumps(list(days)))
-        _apply_journal(spark, journal, path)
+    spark, rewrite = rows.sparkSession, f"{path}/{_REWRITES}/{uuid.uuid4().hex}"
+    store_partitions(rows, f"{rewrite}/new", "dt")
+    for day in days:
+        name = _NULL_FOLDER if day is None else day
+        files.make_folder(spark, f"{rewrite}/new/{_DAY_PREFIX}{name}")
+    files.write_text(spark, f"{rewrite}/ready", "")
+    finish_rewrites(spark, path)
 
 
 def finish_rewrites(spark: SparkSession, path: str) -> None:
-    """Complete a :func:`rewrite_days` that was stopped halfway, if there is one."""
-    for name in files.children(spark, path):
-        journal = f"{path}/{name}"
-        if name.startswith(_JOURNAL_PREFIX):
-            entries = files.children(spark, journal)
-            if "days.json" in entries and "applied" not in entries:
-                _apply_journal(spark, journal, path)
-
-
-def _apply_journal(spark: SparkSession, journal: str, path: str) -> None:
-    rows = spark.read.parquet(f"{journal}/rows")
-    store_partitions(rows, path, "dt")
-    for day in set(json.loads(files.read_text(spark, f"{journal}/days.json"))) - days_of(rows):
-        folder = f"{path}/dt={_NULL_FOLDER if day is None else day}"
-        rows.drop("dt").limit(0).write.parquet(folder, mode="overwrite")
-    files.write_text(spark, f"{journal}/applied", "")
+    """Swap in the folders that :func:`rewrite_days` has left waiting, if there are any."""
+    for name in files.children(spark, f"{path}/{_REWRITES}"):
+        rewrite = f"{path}/{_REWRITES}/{name}"
+        if not files.exists(spark, f"{rewrite}/ready"):
+            continue
+        for day in day_folders(spark, f"{rewrite}/new"):
+            if files.exists(spark, f"{path}/{day}"):
+                files.move(spark, f"{path}/{day}", f"{rewrite}/replaced/{day}")
+            files.move(spark, f"{rewrite}/new/{day}", f"{path}/{day}")

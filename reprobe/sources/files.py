@@ -29,6 +29,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and those above it, unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system, where nothing is yet."""
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
     """Make a folder's files look as if they had been written one by one, in order of their names.
 
@@ -69,12 +83,11 @@ def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A new, uniquely named folder that is removed once the block has succeeded.
-
-    After a failure it stays, so that a later run can finish the work from it.
-    """
+    """A new, uniquely named folder that lasts as long as the block."""
     folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
-    yield folder
-    system.delete(location, True)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

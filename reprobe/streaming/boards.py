@@ -4,7 +4,7 @@ batch writes only the groups that it changed."""
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import JIG, UNIT, event_order, failed, is_verdict
+from reprobe.functions.runs import JIG, UNIT, UNIT_BY_SERIAL, event_order, failed, is_verdict
 from reprobe.functions.text import filled
 from reprobe.functions.times import HOUR, stretch_number
 from reprobe.operators.cleaning import parse_runs
@@ -78,12 +78,12 @@ def track_jig_alerts(
 def track_unit_status(log: DataFrame, folder: str) -> DataFrame:
     """Keep ``units``: where each unit was last seen, by run time and not by arrival."""
     table = KeyedTable(log.sparkSession, f"{folder}/units", _STATUS_COLUMNS, UNIT)
-    last_run = F.max(F.struct(*(name for name in event_order("line_code") if name not in UNIT)))
     units = (
         parse_runs(log)
         .where(filled("model"))
-        .groupBy(*UNIT)
-        .agg(F.min("insp_dt").alias("first_seen_at"), last_run.alias("last"), *_run_counts())
+        .withColumn("run", F.struct(*(n for n in event_order("line_code") if n not in UNIT)))
+        .groupBy(*UNIT_BY_SERIAL)
+        .agg(F.min("insp_dt").alias("first_seen_at"), F.max("run").alias("last"), *_run_counts())
         .select(*UNIT, "first_seen_at", "last.*", "run_count", "fail_count")
         .withColumnRenamed("insp_dt", "last_seen_at")
     )

@@ -8,6 +8,7 @@ import pytest
 from reprobe import DEFAULTS
 from reprobe.operators import sampling, sketches
 from reprobe.plans import estimates, inputs
+from tests.logs import ROUTE, cleaned, unit
 from tests.support import expected, records, rows_of, split_by
 
 
@@ -75,6 +76,11 @@ def test_a_sample_of_all_units_gives_the_exact_order(spark, messy_dir):
     assert rows_of(sampled, *columns) == rows_of(expected(messy_dir, "station_sequence"), *columns)
 
 
+def test_the_sample_size_covers_units_of_every_usual_length(spark):
+    runs = cleaned(spark, unit("U1") + unit("U2", ROUTE[:6]))
+    assert rows_of(sampling.sampled_station_sequence(runs), "sample_units") == [(2,)] * 7
+
+
 def test_a_small_sample_finds_the_clear_winners(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     runs = inputs.runs(spark, data_dir, DEFAULTS)

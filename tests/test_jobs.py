@@ -13,7 +13,7 @@ from reprobe.jobs.session_table import session_table, update_session_table
 from reprobe.jobs.summary_table import refresh_summary, summary_table
 from reprobe.operators import alarms
 from reprobe.plans import inputs
-from reprobe.sources import day_store
+from reprobe.sources import files
 from reprobe.sources.batch_tables import KeyedTable
 from reprobe.sources.workspace import materialize
 from tests import logs
@@ -85,24 +85,26 @@ def test_uploads_can_be_merged_in_any_order_and_twice(spark, messy_dir, tmp_path
     table, quarantine = f"{tmp_path}/log", f"{tmp_path}/quarantine"
     uploads = logs.messy_uploads(logs.messy_log())
     random.Random(3).shuffle(uploads)
-    merged_log.create_merged_log(inputs.raw(spark, messy_dir, DEFAULTS), table)
+    filed = inputs.raw(spark, messy_dir, DEFAULTS)
     for batch in (uploads[80:], uploads[:80], uploads[40:120]):
-        merged_log.merge_uploads(logs.raw(spark, batch, "late_uploads"), table, quarantine)
+        merged_log.merge_uploads(filed, logs.raw(spark, batch, "late_uploads"), table, quarantine)
     assert_same(merged_rows(spark, table), expected(messy_dir, "merge_late_uploads"))
     set_aside = rows_of(spark.read.parquet(quarantine), "upload_id")
     assert set_aside and len(set_aside) == len(set(set_aside))
 
 
-@pytest.mark.parametrize("step", ["store_partitions", "days_of"])
-def test_a_stopped_merge_is_completed_even_if_it_empties_a_day(spark, tmp_path, step):
-    table = f"{tmp_path}/log"
-    moved, other = run("U1", "TOP10", 0, dt=20250708), run("U2", "TOP10", 0, dt=20250709)
+@pytest.mark.parametrize(("step", "call"), [("write_text", 1), ("move", 2), ("move", 4)])
+def test_a_stopped_merge_has_happened_wholly_or_not_at_all(spark, tmp_path, step, call):
+    table, quarantine = f"{tmp_path}/log", f"{tmp_path}/quarantine"
+    moved, other = run("U1", "TOP10", 0, dt=None), run("U2", "TOP10", 0, dt=20250709)
+    filed = logs.raw(spark, [moved, moved, other])
     late = logs.raw(spark, [logs.upload(7, 0, moved | {"dt": 20250709})], "late_uploads")
-    merged_log.create_merged_log(logs.raw(spark, [moved, moved, other]), table)
-    with stop_at(day_store, step), pytest.raises(Stop):
-        merged_log.merge_uploads(late, table, f"{tmp_path}/quarantine")
-    merged = rows_of(merged_rows(spark, table), "p_n", "dt", "upload_id")
-    assert merged == [("U1", 20250709, 7), ("U2", 20250709, None)]
+    merged_log.merge_uploads(filed, late.limit(0), table, quarantine)
+    with stop_at(files, step, call), pytest.raises(Stop):
+        merged_log.merge_uploads(filed, late, table, quarantine)
+    of_moved = [("U1", 20250709, 7)] if step == "move" else [("U1", None, None)] * 2
+    stored = rows_of(merged_rows(spark, table), "p_n", "dt", "upload_id")
+    assert stored == [*of_moved, ("U2", 20250709, None)]
 
 
 def test_sessions_resume_after_a_stop_with_slices_of_another_length(spark, messy_dir, tmp_path):
