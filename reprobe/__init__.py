@@ -1,4 +1,4 @@
-"""Spark jobs that tell, from a factory's inspection log, which failures a repeated test reproduces."""
+"""Spark jobs that tell from an inspection log which failures a repeated test reproduces."""
 
 from reprobe.settings import DEFAULTS, Settings, SettingsError
 

@@ -16,7 +16,7 @@ from reprobe.config import ENV_PREFIX, FIELD_NAMES, JobConfig, load_config
 from reprobe.plans.catalog import QUERIES
 from reprobe.session import job_session
 from reprobe.settings import SettingsError
-from reprobe.sources.tables import SchemaError
+from reprobe.sources.tables import RUN_SCHEMA, SchemaError, require_schema, table_path
 
 # The exit status for settings or input that a job refuses, as argparse has it for bad flags.
 REFUSED = 2
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, config: JobConfig) -> None:
+    require_schema(spark, table_path(config.input, "inspections"), RUN_SCHEMA)
     if options.command == "query":
         export_query(spark, config, options.name, options.format)
     else:

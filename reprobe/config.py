@@ -148,6 +148,14 @@ def _dotted(section: Mapping[str, Any], prefix: str = "") -> dict[str, Any]:
     return flat
 
 
+def _read_variables(environment: Mapping[str, str]) -> dict[str, str]:
+    fields = {ENV_PREFIX + name.upper(): name for name in FIELD_NAMES}
+    unknown = [name for name in environment if name.startswith(ENV_PREFIX) and name not in fields]
+    if unknown:
+        raise SettingsError("; ".join(f"{name} is not a known setting" for name in unknown))
+    return {fields[name]: value for name, value in environment.items() if name in fields}
+
+
 def load_config(
     path: str | Path | None,
     environment: Mapping[str, str],
@@ -159,11 +167,7 @@ def load_config(
         SettingsError: if a setting is missing, unknown or of the wrong type.
     """
     sections = _read_sections(Path(path)) if path else {}
-    replaced = {
-        name: environment[ENV_PREFIX + name.upper()]
-        for name in FIELD_NAMES
-        if ENV_PREFIX + name.upper() in environment
-    } | dict(overrides or {})
+    replaced = _read_variables(environment) | dict(overrides or {})
 
     def section(name: str, fields: Mapping[str, Callable]) -> dict[str, Any]:
         return sections.get(name, {}) | {key: replaced[key] for key in fields if key in replaced}

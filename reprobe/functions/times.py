@@ -32,7 +32,8 @@ def fourteen_digits(name: str) -> Column:
 
     A cast alone would allow a sign and outer spaces. Behind a leading 1, they spoil the number.
     """
-    return F.expr(f"if(octet_length({name}) = 14, try_cast('1' || {name} AS long) - {10**14}, NULL)")
+    number = f"try_cast('1' || {name} AS bigint) - {10**14}"
+    return F.expr(f"if(octet_length({name}) = 14, {number}, NULL)")
 
 
 def log_seconds(name: str) -> Column:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reprobe.config import parse_settings
 from reprobe.jobs.reports import read_reports, write_reports
 from reprobe.operators.alarms import REPORT_SCHEMA
+from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings, SettingsError
 from reprobe.sources import files
 from reprobe.sources.workspace import no_rows
@@ -56,7 +56,7 @@ def backfill_reports(
 
     A period is finished once a marker with its settings stands beside its reports, so a restart
     redoes only the half-written periods and those whose request has changed. Each period reads
-    only its own days. ``at_once`` of them run together, to fill each other's idle cores.
+    only its own days. ``at_once`` of them run together.
     """
     requests = period_settings(periods, conventions)
 
@@ -71,11 +71,7 @@ def backfill_reports(
         write_reports(spark, log_path, folder, settings)
         files.write_text(spark, marker, repr(settings))
 
-    with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(finish), key) for key in requests]
-    for outcome in started:
-        outcome.result()
-
+    run_together(spark, (partial(finish, period_id) for period_id in requests), at_once)
     reports = no_rows(spark, f"period_id bigint, report string, {REPORT_SCHEMA}")
     for period_id, settings in requests.items():
         written = read_reports(spark, period_folder(base, period_id), settings)

@@ -1,9 +1,12 @@
 """Setting aside, with a reason, the rows that the analysis would drop unseen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reprobe.operators.cleaning import accepted_rows, rejected_rows
+from reprobe.session import run_together
 from reprobe.sources.tables import LOG_SCHEMA, read_log, require_schema
 
 
@@ -17,13 +20,13 @@ def quarantine_log(spark: SparkSession, log_path: str, folder: str) -> DataFrame
     """
     require_schema(spark, log_path, LOG_SCHEMA)
     raw = read_log(spark, log_path)
+    parts = {"accepted": accepted_rows(raw), "rejected": rejected_rows(raw)}
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    def store(name: str) -> DataFrame:
+        parts[name].write.parquet(f"{folder}/{name}", mode="overwrite")
+        return spark.read.schema(parts[name].schema).parquet(f"{folder}/{name}")
 
-    accepted = store(accepted_rows(raw), "accepted")
-    rejected = store(rejected_rows(raw), "rejected")
+    accepted, rejected = run_together(spark, (partial(store, name) for name in parts))
     counts = rejected.agg(
         F.lit(raw.count()).alias("read"),
         F.lit(accepted.count()).alias("accepted"),

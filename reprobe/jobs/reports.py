@@ -20,8 +20,8 @@ def _summarize_log(spark: SparkSession, log_path: str, settings: Settings) -> Da
 
 
 def _report_name(report: str, settings: Settings, time_format: str) -> str:
-    bounds = (bound.strftime(time_format) for bound in (settings.start_duration, settings.end_duration))
-    return csv_name(report, settings.factory, *bounds)
+    window = (settings.start_duration, settings.end_duration)
+    return csv_name(report, settings.factory, *(bound.strftime(time_format) for bound in window))
 
 
 def report_folder(base: str, report: str, settings: Settings) -> str:

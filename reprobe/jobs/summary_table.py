@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.operators.alarms import REPORT_SCHEMA, SUMMARY_KEYS
+from reprobe.operators.alarms import CLASSES, REPORT_SCHEMA, SUMMARY_KEYS
 from reprobe.sources.batch_tables import KeyedTable
 from reprobe.sources.workspace import materialize
 
-_CLASSES = ("true", "false", "no")
-
 
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored summary of both reports."""
@@ -44,12 +42,12 @@ def refresh_summary(table: KeyedTable, summary: DataFrame) -> DataFrame:
         last = table.last_batch()
         changes = differences.select("key.*", "new.*", is_removed.alias("is_removed"))
         table.commit(0 if last is None else last + 1, changes, deleted=F.col("is_removed"))
-    return differences.where(_differs([f"{kind}_alram_inputnum" for kind in _CLASSES])).select(
+    return differences.where(_differs([f"{kind}_alram_inputnum" for kind in CLASSES])).select(
         "key.*",
         F.when(is_added, "added").when(is_removed, "removed").otherwise("changed").alias("change"),
         *(
             F.col(f"{when}.{kind}_alram_inputnum").alias(f"{when}_{kind}")
             for when in ("old", "new")
-            for kind in _CLASSES
+            for kind in CLASSES
         ),
     )

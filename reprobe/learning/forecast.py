@@ -1,19 +1,41 @@
 """How many retries each line should expect."""
 
-from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reprobe.functions.stats import sum_if
 from reprobe.functions.text import filled
 from reprobe.functions.times import WORK_DAY_OFFSET, work_day
-from reprobe.settings import DEFAULTS, Settings
+from reprobe.settings import DEFAULTS, Settings, SettingsError
 
 # The factory's weekly pattern weighs as much as this many of a line's own days.
 _PATTERN_DAYS = 12
 
 
+def _line_histories(daily: DataFrame, training: list[date], horizon: list[date]) -> DataFrame:
+    """Per line and day to forecast: its retries on that day, in training and on like weekdays."""
+    day, retries = F.col("day"), F.col("count")
+    outlooks = []
+    for target in horizon:
+        alike = [other for other in training if other.weekday() == target.weekday()]
+        outlooks.append(
+            F.struct(
+                F.lit(target).alias("work_day"),
+                sum_if(day == target, retries).alias("actual_retries"),
+                sum_if(day.isin(alike), retries).alias("alike"),
+                F.lit(len(alike)).alias("alike_days"),
+            )
+        )
+    return (
+        daily.groupBy("line_code")
+        .agg(sum_if(day < horizon[0], retries).alias("trained"), F.array(*outlooks).alias("days"))
+        .where("trained > 0")
+        .select("line_code", "trained", F.inline("days"))
+    )
+
+
 def retry_load_forecast(
     runs: DataFrame, first_day: date, settings: Settings = DEFAULTS, days: int = 7
 ) -> DataFrame:
@@ -22,37 +44,20 @@ def retry_load_forecast(
     The window's earlier work days are the training days. A line's forecast is its own mean for
     that weekday, pulled towards its share of the whole factory's mean for that weekday.
     """
-    first_training_day = (settings.start_duration - timedelta(seconds=WORK_DAY_OFFSET)).date()
-    training_days = (first_day - first_training_day).days
-    if training_days < 7:
-        raise ValueError("the forecast needs at least a week of training days")
-    seen = Counter((first_training_day.weekday() + n) % 7 for n in range(training_days))
-
-    start, day = F.lit(first_day), F.col("work_day")
-    lines = (
+    began = (settings.start_duration - timedelta(seconds=WORK_DAY_OFFSET)).date()
+    training = [began + timedelta(days=n) for n in range((first_day - began).days)]
+    if len(training) < 7:
+        raise SettingsError("the window leaves the forecast less than a week to learn from")
+    daily = (
         runs.where((F.col("error_code") == settings.retry_code) & filled("line_code"))
         .groupBy("line_code", work_day().alias("day"))
         .count()
-        .groupBy("line_code")
-        .agg(F.min("day").alias("since"), F.collect_list(F.struct("day", "count")).alias("calendar"))
-        .where(F.col("since") < start)
-    )
-
-    def retries(on_day):
-        counts = F.filter("calendar", lambda entry: on_day(entry["day"]))["count"]
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-
-    horizon = lines.withColumn("work_day", F.explode(F.sequence(start, F.date_add(start, days - 1))))
-    history = horizon.select(
-        "line_code",
-        "work_day",
-        retries(lambda other: other == day).alias("actual_retries"),
-        retries(lambda other: other < start).alias("trained"),
-        retries(lambda other: (other < start) & (F.weekday(other) == F.weekday(day))).alias("alike"),
     )
     factory = Window.partitionBy("work_day")
-    alike_days = F.lit([seen[weekday] for weekday in range(7)])[F.weekday(day)]
     line_share = F.col("trained") / F.sum("trained").over(factory)
-    by_pattern = line_share * F.sum("alike").over(factory) / alike_days
-    forecast = (F.col("alike") + _PATTERN_DAYS * by_pattern) / (alike_days + _PATTERN_DAYS)
-    return history.withColumn("forecast_retries", forecast).drop("trained", "alike")
+    by_pattern = line_share * F.sum("alike").over(factory) / F.col("alike_days")
+    forecast = (F.col("alike") + _PATTERN_DAYS * by_pattern) / (F.col("alike_days") + _PATTERN_DAYS)
+    horizon = [first_day + timedelta(days=n) for n in range(days)]
+    return _line_histories(daily, training, horizon).select(
+        "line_code", "work_day", "actual_retries", forecast.alias("forecast_retries")
+    )

@@ -24,8 +24,9 @@ def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     for attempt in range(_ATTEMPTS):
         # The default start can come up short of centres; distinct random points never do.
         start = "random" if attempt else "k-means||"
-        means = KMeans(k=clusters, weightCol="count", maxIter=200, initMode=start, seed=seed + attempt)
-        assigned = means.fit(vectors).transform(vectors).selectExpr("prediction AS cluster_id", "point")
+        means = KMeans(k=clusters, weightCol="count", maxIter=200, initMode=start)
+        model = means.setSeed(seed + attempt).fit(vectors)
+        assigned = model.transform(vectors).selectExpr("prediction AS cluster_id", "point")
         if assigned.select("cluster_id").distinct().count() == clusters:
             return assigned
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

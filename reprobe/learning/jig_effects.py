@@ -53,7 +53,9 @@ def jig_and_lot_effects(
     return factors.unionByName(_alternate(cells.where("is_large")))
 
 
-def _refit(cells: DataFrame, keys: list[str], others: DataFrame, other_keys: list[str]) -> DataFrame:
+def _refit(
+    cells: DataFrame, keys: list[str], others: DataFrame, other_keys: list[str]
+) -> DataFrame:
     """The factors of one side, given those of the other."""
     factor = F.expr("(sum(fail_count) + max(prior)) / (sum(exposure * factor) + max(prior))")
     return cells.join(others, other_keys).groupBy(*keys).agg(factor.alias("factor"))

@@ -6,8 +6,6 @@ reported, its excess is taken out of the data, and the search is repeated. So on
 once, at the level where it lives, and not again as its line, its station and its day.
 """
 
-from __future__ import annotations
-
 from datetime import datetime
 from functools import reduce
 from itertools import product
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from reprobe.functions.runs import STATION
 from reprobe.functions.text import leading_item
 from reprobe.functions.times import instant, work_day
-from reprobe.sources.workspace import materialize
+from reprobe.sources.workspace import materialize, no_rows
 
 UNKNOWN = "(unknown)"
 
@@ -46,7 +44,8 @@ def _grouping_sets() -> list[list[str]]:
 
 def _cells(groups: DataFrame, lines: DataFrame, since: datetime) -> DataFrame:
     """Groups and false alarms per place. Only false alarms have an ``item``."""
-    item = F.when(F.col("is_false_alram"), F.coalesce(leading_item("first_failitem"), F.lit(UNKNOWN)))
+    is_false = F.col("is_false_alram")
+    item = F.when(is_false, F.coalesce(leading_item("first_failitem"), F.lit(UNKNOWN)))
     return (
         groups.groupBy(
             *STATION,
@@ -56,7 +55,7 @@ def _cells(groups: DataFrame, lines: DataFrame, since: datetime) -> DataFrame:
             item.alias("item"),
             (F.col("insp_dt") >= instant(since)).alias("is_recent"),
         )
-        .agg(F.count("*").alias("groups"), F.count_if("is_false_alram").cast("double").alias("seen"))
+        .agg(F.count("*").alias("groups"), F.count_if(is_false).cast("double").alias("seen"))
         .join(lines.select("line_code", "maker"), "line_code", "left")
         .fillna(UNKNOWN, subset=["line_code", "maker"])
     )
@@ -66,8 +65,8 @@ def _with_expectations(recent: DataFrame, earlier: DataFrame, usual_rate: float)
     """Add the ``expected`` false alarms of each cell, and each item's usual ``share`` of them."""
     station_rate = F.expr(f"(sum(seen) + 1) / (sum(groups) + {1 / usual_rate}D) AS rate")
     stations = earlier.groupBy(*STATION).agg(station_rate)
-    jig_factor = F.expr(f"(sum(seen) + {_JIG_PRIOR}) / (sum(groups * rate) + {_JIG_PRIOR}) AS factor")
-    jigs = earlier.join(stations, list(STATION)).groupBy("testcode", "ipjig").agg(jig_factor)
+    factor = F.expr(f"(sum(seen) + {_JIG_PRIOR}) / (sum(groups * rate) + {_JIG_PRIOR}) AS factor")
+    jigs = earlier.join(stations, list(STATION)).groupBy("testcode", "ipjig").agg(factor)
     items = earlier.groupBy("testcode", "item").agg(F.sum("seen").alias("of_item"))
     totals = earlier.groupBy("testcode").agg(F.sum("seen").alias("of_station"))
     return (
@@ -87,7 +86,7 @@ def _with_expectations(recent: DataFrame, earlier: DataFrame, usual_rate: float)
     )
 
 
-def _strongest(cells: DataFrame) -> Row | None:
+def _strongest(cells: DataFrame) -> DataFrame:
     """The combination whose excess has the best Poisson likelihood ratio, net of its cost."""
     sums = ("groups", "seen", "expected")
     place = Window.partitionBy(*_PLACE)
@@ -112,11 +111,23 @@ def _strongest(cells: DataFrame) -> Row | None:
         "o - e AS excess",
         f"o * ln(o / e) - (o - e) - {_CIRCUMSTANCE_COST} * ({named}) AS score",
     )
-    return scored.orderBy(F.round("score", 6).desc(), *_PLACE, "item").first()
+    return scored.orderBy(F.round("score", 6).desc(), *_PLACE, "item").limit(1)
+
+
+def _explain_away(cells: DataFrame, cause: Row) -> DataFrame:
+    """Scale the false alarms that a cause covers down to what was expected of them."""
+    named = [name for name in (*_PLACE, "item") if cause[name] is not None]
+    is_covered = reduce(and_, (F.col(name) == cause[name] for name in named), F.lit(True))
+    remainder = F.when(is_covered, cause.expected / cause.seen).otherwise(1.0)
+    return cells.withColumn("seen", F.col("seen") * remainder)
 
 
 def false_alarm_root_causes(
-    groups: DataFrame, lines: DataFrame, since: datetime, max_causes: int = 8, min_score: float = 2.0
+    groups: DataFrame,
+    lines: DataFrame,
+    since: datetime,
+    max_causes: int = 8,
+    min_score: float = 2.0,
 ) -> DataFrame:
     """The causes of surplus false alarms from ``since`` on, strongest first.
 
@@ -127,13 +138,17 @@ def false_alarm_root_causes(
     cells = materialize(_cells(groups, lines, since))
     earlier = cells.where("NOT is_recent")
     usual_rate = earlier.selectExpr("(sum(seen) + 1) / (sum(groups) + 1)").first()[0]
-    causes = []
-    if usual_rate is not None:
-        cells = materialize(_with_expectations(cells.where("is_recent"), earlier, usual_rate))
-        while len(causes) < max_causes and (cause := _strongest(cells)) and cause.score >= min_score:
-            causes.append((len(causes) + 1, *cause))
-            named = [name for name in (*_PLACE, "item") if cause[name] is not None]
-            is_covered = reduce(and_, (F.col(name) == cause[name] for name in named), F.lit(True))
-            remainder = F.when(is_covered, cause.expected / cause.seen).otherwise(1.0)
-            cells = materialize(cells.withColumn("seen", F.col("seen") * remainder))
-    return groups.sparkSession.createDataFrame(causes, _CAUSE_COLUMNS)
+    causes = no_rows(groups.sparkSession, _CAUSE_COLUMNS)
+    if usual_rate is None:
+        return causes
+
+    cells = _with_expectations(cells.where("is_recent"), earlier, usual_rate)
+    for rank in range(1, max_causes + 1):
+        cells = materialize(cells)
+        strongest = materialize(_strongest(cells).where(F.col("score") >= min_score))
+        cause = strongest.first()
+        if cause is None:
+            break
+        causes = causes.union(strongest.select(F.lit(rank), "*"))
+        cells = _explain_away(cells, cause)
+    return causes

@@ -23,6 +23,7 @@ from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import materialize
 
 REPORTS = ("retry", "retest")
+CLASSES = ("true", "false", "no")
 
 # The model is no part of these keys: a serial logged under two models forms common groups.
 RETEST_KEYS = ("p_n", "testcode", "retest_gid")
@@ -131,7 +132,7 @@ def judge_groups(numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] =
 
 def group_listing(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Judged groups as they are shown: their keys and :data:`GROUP_COLUMNS`."""
-    return groups.withColumn("test_num", F.col("test_num").cast("int")).select(*keys, *GROUP_COLUMNS)
+    return groups.select(*keys, *GROUP_COLUMNS).withColumn("test_num", F.expr("int(test_num)"))
 
 
 def is_alarm() -> Column:
@@ -146,7 +147,7 @@ def is_classified() -> Column:
 
 def class_counts() -> list[Column]:
     """Aggregates: the numbers of ``true_alarms``, ``false_alarms`` and ``no_alarms``."""
-    return [F.count_if(f"is_{kind}_alram").alias(f"{kind}_alarms") for kind in ("true", "false", "no")]
+    return [F.count_if(f"is_{kind}_alram").alias(f"{kind}_alarms") for kind in CLASSES]
 
 
 def named_alarms(groups: DataFrame) -> DataFrame:
@@ -199,7 +200,7 @@ def summarize_alarms(groups: DataFrame) -> DataFrame:
     sums = ["count_if(is_changed_ipjig) AS changed_ipjig_sum"]
     alarm_count = "true_alram_inputnum + false_alram_inputnum"
     ratios = {"true_alram_rate": report_ratio("true_alram_inputnum", alarm_count)}
-    for kind in ("true_alram", "false_alram", "no_alram"):
+    for kind in (f"{name}_alram" for name in CLASSES):
         sums += [
             f"count_if(is_{kind}) AS {kind}_inputnum",
             f"sum(if(is_{kind}, test_num, 0)) AS {kind}_testnum",

@@ -18,7 +18,7 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_run_seconds(raw: DataFrame) -> DataFrame:
-    """Add ``unix_insp_dt``, the epoch seconds of the raw ``insp_dt``; null if that is unreadable."""
+    """Add ``unix_insp_dt``, the epoch seconds of the raw ``insp_dt``; null if unreadable."""
     numbered = _computed_once(raw, "digits", fourteen_digits("insp_dt"))
     return _computed_once(numbered, "unix_insp_dt", log_seconds("digits")).drop("digits")
 

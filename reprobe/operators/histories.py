@@ -70,7 +70,8 @@ def reorder(part: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 def narrow(part: DataFrame, *expressions: str) -> DataFrame:
     """``selectExpr`` for a part that is still to be worked on."""
-    return part.selectExpr(*expressions, *(name for name in (_TASK, _SLICE) if name in part.columns))
+    placement = [name for name in (_TASK, _SLICE) if name in part.columns]
+    return part.selectExpr(*expressions, *placement)
 
 
 def follow(
@@ -93,7 +94,7 @@ def follow(
 
 
 def grouped(part: DataFrame, *keys: str) -> GroupedData:
-    """``groupBy`` for a part, by its keys or more. Whole histories are aggregated where they lie."""
+    """``groupBy`` for a part, by its keys or more. Whole histories need no shuffle for it."""
     return part.groupBy(*_in_place(part, keys))
 
 
@@ -159,7 +160,7 @@ def _estimate_sizes(rows: DataFrame, fingerprint: Column) -> tuple[float, dict[i
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], total: float, sizes: dict[int, float]) -> DataFrame:
-    """Shuffle whole histories. One that fills half a task gets its own, among the first to start."""
+    """Shuffle whole histories. One that fills half a task gets its own, which starts first."""
     spark = rows.sparkSession
     needed = min(math.ceil(total / _rows_per_task(spark)), _most_tasks(spark))
     tasks = max(needed, spark.sparkContext.defaultParallelism)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import failed
+from reprobe.functions.runs import UNIT, failed
 from reprobe.functions.text import filled
 from reprobe.functions.times import seconds_between
 from reprobe.operators.histories import follow, per_history
@@ -90,22 +90,22 @@ def serial_changes(runs: DataFrame, identities: DataFrame) -> DataFrame:
     """Devices that left the line on a failure and came back under a new serial.
 
     These are repairs that swapped the board. The retest report misses them, since it follows
-    serials. ``identities`` are the rows of :func:`device_identity_groups`; within a group, each
-    serial is compared with the one first seen before it.
+    serials. ``identities`` are the rows of :func:`device_identity_groups`; within a group and
+    model, each serial is compared with the one first seen before it.
     """
-    spans = runs.groupBy("p_n").agg(
+    spans = runs.groupBy(*UNIT).agg(
         F.min("insp_dt").alias("returned_at"),
         F.max("insp_dt").alias("last_at"),
         F.max(F.when(failed(), F.col("insp_dt"))).alias("last_failed_at"),
     )
     linked = materialize(spans.join(identities.where("group_size > 1"), "p_n"))
-    keys, order = ["group_serial"], ["returned_at", "p_n"]
+    keys, order = ["group_serial", "model"], ["returned_at", "p_n"]
     before = {"old_serial": "p_n", "left_at": "last_at", "failed_at": "last_failed_at"}
     return (
         per_history(linked, keys, order, lambda part: follow(part, keys, order, before))
         .where("failed_at = left_at AND left_at < returned_at")
         .select(
-            "group_serial",
+            *keys,
             "old_serial",
             F.col("p_n").alias("new_serial"),
             "left_at",

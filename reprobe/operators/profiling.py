@@ -1,9 +1,9 @@
 """What the log holds and how far it can be trusted, before any conclusion is drawn from it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import UNIT, UNIT_AT_STATION, event_order, failed, is_verdict
+from reprobe.functions.runs import JIG, UNIT, UNIT_AT_STATION, failed, is_verdict, passed
 from reprobe.functions.stats import sum_if
 from reprobe.functions.text import decimal_number, filled, is_blank
 from reprobe.functions.times import calendar_day
@@ -36,8 +36,17 @@ def error_code_profile(runs: DataFrame, error_codes: DataFrame) -> DataFrame:
     )
 
 
+def _row_fingerprint(names: list[str]) -> list[Column]:
+    """128 bits that stand for a whole row. Hashing skips nulls, so their places are hashed too."""
+    nulls = [F.col(name).isNull() for name in names]
+    return [F.xxhash64(F.lit(half), *names, *nulls).alias(f"half_{half}") for half in (1, 2)]
+
+
 def line_log_quality(raw: DataFrame) -> DataFrame:
-    """Defects of the raw log per filing day and line. A row can have several at once."""
+    """Defects of the raw log per filing day and line. A row can have several at once.
+
+    Repeated rows are recognised by a fingerprint, so the rows themselves are not shuffled.
+    """
     has_time = F.col("unix_insp_dt").isNotNull()
     is_late = has_time & (F.substring("insp_dt", 1, 8).try_cast("int") < F.col("dt"))
     defects = {
@@ -48,13 +57,16 @@ def line_log_quality(raw: DataFrame) -> DataFrame:
     }
     copies = F.col("count")
     return (
-        with_run_seconds(raw.groupBy(*raw.columns).count())
+        with_run_seconds(raw)
+        .withColumns(defects | {"is_late": is_late})
+        .groupBy("dt", "line_code", *_row_fingerprint(raw.columns), *defects, "is_late")
+        .count()
         .groupBy("dt", "line_code")
         .agg(
-            F.sum("count").alias("row_count"),
-            *(sum_if(defect, copies).alias(name) for name, defect in defects.items()),
-            (F.sum("count") - F.count("*")).alias("repeated_rows"),
-            sum_if(is_late, copies).alias("late_rows"),
+            F.sum(copies).alias("row_count"),
+            *(sum_if(F.col(name), copies).alias(name) for name in defects),
+            F.sum(copies - 1).alias("repeated_rows"),
+            sum_if(F.col("is_late"), copies).alias("late_rows"),
         )
     )
 
@@ -107,16 +119,25 @@ def shared_serials(runs: DataFrame) -> DataFrame:
 
 def third_failure_code_audit(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per line and station, whether the third-failure code is set when, and only when, it's due."""
-    keys, order = UNIT_AT_STATION, event_order("line_code")
+    keys, order = UNIT_AT_STATION, ["insp_dt", "run"]
+    # The rest of the event order only matters among failures, so passes travel without it.
+    failure = F.struct("error_code", "failitem", "test_time", "test_name", "line_code")
+    verdicts = runs.where(is_verdict()).select(
+        *keys,
+        "insp_dt",
+        "line_code",
+        F.struct(*JIG, passed().alias("is_pass"), F.when(failed(), failure)).alias("run"),
+        F.col("error_code").eqNullSafe(settings.third_failure_code).alias("is_marked"),
+    )
 
     def look_two_back(part: DataFrame) -> DataFrame:
-        part = follow(part, keys, order, previous={"one_back": "result"})
-        return follow(part, keys, order, previous={"two_back": "one_back"})
+        part = follow(part, keys, order, previous={"passed_one_back": "run.is_pass"})
+        return follow(part, keys, order, previous={"passed_two_back": "passed_one_back"})
 
-    is_due = failed() & failed("one_back") & failed("two_back")
-    is_marked = F.col("error_code").eqNullSafe(settings.third_failure_code)
+    is_due = F.expr("(run.is_pass OR passed_one_back OR passed_two_back) IS FALSE")
+    is_marked = F.col("is_marked")
     return (
-        per_history(runs.where(is_verdict()).select(*order), keys, order, look_two_back)
+        per_history(verdicts, keys, order, look_two_back)
         .where(is_due | is_marked)
         .groupBy("line_code", "testcode")
         .agg(

@@ -1,8 +1,9 @@
 """Checks on the reports themselves: what they drop, what they double, what they hinge on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM, STATION, passed
@@ -10,6 +11,7 @@ from reprobe.functions.stats import one_if, sum_if
 from reprobe.operators import alarms, sessions, station_order
 from reprobe.operators.histories import overall
 from reprobe.operators.unit_routes import listed_stations, unit_routes
+from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize_table
 
@@ -63,13 +65,15 @@ def unclassified_groups(sequenced: DataFrame, settings: Settings = DEFAULTS) ->
 def duplicate_effect_on_rates(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Alarms per item as logged, beside those found after rows filed twice are reduced to one."""
 
-    def alarms_in(log: DataFrame, side: str) -> DataFrame:
+    def alarms_in(side: str) -> DataFrame:
+        log = runs if side == "logged" else materialize_table(runs.drop("dt").distinct(), side)
         groups = alarms.classify_retries(station_order.sequence_runs(log, settings), settings)
         return groups.where(alarms.is_alarm()).withColumn("side", F.lit(side))
 
-    distinct_runs = materialize_table(runs.drop("dt").distinct(), "distinct-runs")
+    sides = ("logged", "distinct")
+    logged, distinct = run_together(runs.sparkSession, (partial(alarms_in, side) for side in sides))
     figures = []
-    for side in ("logged", "distinct"):
+    for side in sides:
         on_side = F.col("side") == side
         figures += [
             F.count_if(on_side & F.col("is_true_alram")).alias(f"true_{side}"),
@@ -77,8 +81,8 @@ def duplicate_effect_on_rates(runs: DataFrame, settings: Settings = DEFAULTS) ->
             sum_if(on_side, F.col("test_num")).alias(f"runs_{side}"),
         ]
     differ = F.expr("true_logged != true_distinct OR false_logged != false_distinct")
-    both = alarms_in(runs, "logged").unionByName(alarms_in(distinct_runs, "distinct"))
-    return both.groupBy(*ITEM).agg(*figures).withColumn("alarms_differ", differ)
+    items = logged.unionByName(distinct).groupBy(*ITEM).agg(*figures)
+    return items.withColumn("alarms_differ", differ)
 
 
 def check_piece_effect_on_rates(
@@ -122,7 +126,7 @@ def retest_gap_sensitivity(
     """
     opens = {gap: sessions.opens_retest(gap) for gap in gaps}
 
-    def under_each_limit(name: str, value):
+    def under_each_limit(name: str, value: Callable[[int], Column]) -> Column:
         cases = (F.struct(F.lit(gap).alias("gap_seconds"), value(gap).alias(name)) for gap in opens)
         return F.inline(F.array(*cases))
 

@@ -37,12 +37,15 @@ def precedence_station_order(routes: DataFrame) -> DataFrame:
     order of stations are counted together first, and each such order reports only the sets of
     stations before and after a station. So no unit's stations are ever expanded into pairs.
     """
-    # Stations passed in the same second share a place.
-    step = "struct(array_position(times, time) AS place, stations[index] AS testcode)"
+    # A station's place is the number of earlier moves that took time, so ties share a place.
+    takes_time = "zip_with(times, slice(times, 2, size(times)), (time, next) -> time < next)"
+    place = "size(array_remove(slice(takes_time, 1, index), false)) AS place"
+    steps = f"transform(stations, (station, index) -> struct({place}, station AS testcode))"
     outlooks = (
         routes.selectExpr("model", "route.insp_dt AS times", "route.testcode AS stations")
-        .groupBy("model", F.expr(f"transform(times, (time, index) -> {step}) AS steps"))
+        .groupBy("model", "stations", F.expr(takes_time).alias("takes_time"))
         .count()
+        .withColumn("steps", F.expr(steps))
         .selectExpr("model", "steps", "count", "inline(steps)")
         .groupBy(
             *STATION,
@@ -71,7 +74,9 @@ def precedence_station_order(routes: DataFrame) -> DataFrame:
     )
 
 
-def route_conformance(runs: DataFrame, order: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def route_conformance(
+    runs: DataFrame, order: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Units that skipped a station of the usual order, or moved backwards outside a retest."""
     moves_back = (
         (F.col("test_seq") < F.col("pre_test_seq"))

@@ -56,7 +56,7 @@ def pack_runs(runs: DataFrame, *others: str) -> DataFrame:
 
 
 def unpack_runs(packed: DataFrame) -> DataFrame:
-    """Undo :func:`pack_runs`, and add ``ipjig``: tester and slot in one text, without a null part."""
+    """Undo :func:`pack_runs`, and add ``ipjig``: tester and slot, less a null part."""
     ipjig = "concat_ws('_', detail.bcr_ip, detail.jig) AS ipjig"
     return packed.selectExpr("*", "detail.*", ipjig).drop("detail")
 
@@ -109,7 +109,11 @@ def _number_retries(sessions: DataFrame, settings: Settings) -> DataFrame:
 
 def per_session(runs: DataFrame, settings: Settings, then: Step) -> DataFrame:
     """Apply work to runs that have their ``retest_gid`` and ``ipjig``, but no retry groups."""
-    return per_serial(pack_runs(runs), lambda part: then(unpack_runs(number_retests(part, settings))))
+
+    def number(part: DataFrame) -> DataFrame:
+        return then(unpack_runs(number_retests(part, settings)))
+
+    return per_serial(pack_runs(runs), number)
 
 
 def retest_sessions(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM
@@ -61,7 +61,7 @@ def skip_rule_backtest(
         )
     )
 
-    def score(percent: int):
+    def score(percent: int) -> Column:
         early = F.col("early")
         has_rule = (early >= min_alarms) & (F.col("early_true") * 100 >= early * percent)
         return F.struct(
@@ -79,7 +79,7 @@ def skip_rule_backtest(
 def retry_versus_retest_rates(groups: DataFrame) -> DataFrame:
     """Both reports' rates side by side. A gap marks items that pass later in the session."""
     counts = [
-        F.count_if((F.col("report") == report) & F.col(f"is_{kind}_alram")).alias(f"{report}_{kind}")
+        F.expr(f"count_if(report = '{report}' AND is_{kind}_alram) AS {report}_{kind}")
         for report in REPORTS
         for kind in ("true", "false")
     ]

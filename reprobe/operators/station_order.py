@@ -114,8 +114,8 @@ def pure_pass_units(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def elect_stations(votes: DataFrame) -> DataFrame:
     """Per model and ``test_seq``, the station with the largest ``sequence_count``."""
-    place = "row_number() OVER (PARTITION BY model, test_seq ORDER BY sequence_count DESC, testcode)"
-    winners = votes.withColumn("place", F.expr(place)).where("place = 1")
+    ballot = "PARTITION BY model, test_seq ORDER BY sequence_count DESC, testcode"
+    winners = votes.withColumn("place", F.expr(f"row_number() OVER ({ballot})")).where("place = 1")
     return winners.select("model", "test_seq", "testcode", "sequence_count")
 
 

@@ -61,15 +61,15 @@ def replace_runs(merged_log: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def triage(winners: DataFrame, raw: DataFrame) -> DataFrame:
-    """Tell of each winner whether it is ``new`` to the filed log, a ``resend`` or a ``correction``."""
-    filed = rows_of_runs(raw, winners).select(*RUN_KEY, F.struct(*FINDINGS).alias("filed")).distinct()
+    """Mark each winner as ``new`` to the filed log, as a ``resend`` or as a ``correction``."""
+    filed = rows_of_runs(raw, winners).select(*RUN_KEY, F.struct(*FINDINGS).alias("filed"))
     kind = (
         F.when(F.count("filed") == 0, "new")
         .when(F.bool_or(F.col("filed") == F.struct(*FINDINGS)), "resend")
         .otherwise("correction")
     )
     return (
-        join_null_safe(winners, filed, RUN_KEY, "left")
+        join_null_safe(winners, filed.distinct(), RUN_KEY, "left")
         .groupBy(*RUN_KEY, "upload_id", "result", "versions")
         .agg(kind.alias("kind"))
     )

@@ -25,7 +25,8 @@ def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late records, sorted into new runs, plain re-sends and corrections."""
-    uploads, filed = _replayed(spark, data_dir, "late_uploads"), read_table(spark, data_dir, "inspections")
+    uploads = _replayed(spark, data_dir, "late_uploads")
+    filed = read_table(spark, data_dir, "inspections")
     return ingest.triage_uploads(uploads, filed, new_work_folder(spark, "triage"))
 
 
@@ -33,8 +34,8 @@ def stream_retry_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The current reproduction rate of every failing item."""
-    folder = new_work_folder(spark, "retry-rates")
-    order = stored_station_order(inputs.runs(spark, data_dir, settings), f"{folder}/order", settings)
+    folder, runs = new_work_folder(spark, "retry-rates"), inputs.runs(spark, data_dir, settings)
+    order = stored_station_order(runs, f"{folder}/order", settings)
     return track_retry_rates(_replayed(spark, data_dir), order, folder, settings)
 
 

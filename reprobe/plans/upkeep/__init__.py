@@ -11,10 +11,11 @@ from reprobe.operators import uploads
 from reprobe.operators.alarms import alarm_summary
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.plans import inputs
+from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.day_store import store_partitions
-from reprobe.sources.tables import read_log, read_table
-from reprobe.sources.workspace import materialize, new_work_folder
+from reprobe.sources.tables import filed_between, read_log, read_table
+from reprobe.sources.workspace import materialize, materialize_table, new_work_folder
 
 
 def scan_day_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,11 +44,19 @@ def refresh_rates_after_uploads(
 ) -> DataFrame:
     """Store the alarm summary, refresh it with the late records, and list what changed."""
     table = summary_table(spark, new_work_folder(spark, "alarm-summary"))
-    filed = inputs.raw(spark, data_dir, settings)
-    refresh_summary(table, alarm_summary(clean_inspections(filed, settings), settings))
-    winners = materialize(uploads.winning_versions(read_table(spark, data_dir, "late_uploads")))
-    merged = uploads.replace_runs(filed, winners)
-    return refresh_summary(table, alarm_summary(clean_inspections(merged, settings), settings))
+
+    def store_as_filed() -> None:
+        refresh_summary(table, alarm_summary(inputs.runs(spark, data_dir, settings), settings))
+
+    def summarize_corrected() -> DataFrame:
+        winners = materialize(uploads.winning_versions(read_table(spark, data_dir, "late_uploads")))
+        merged = uploads.replace_runs(read_table(spark, data_dir, "inspections"), winners)
+        in_range = filed_between(merged, settings.start_date, settings.end_date)
+        runs = materialize_table(clean_inspections(in_range, settings), "corrected-runs")
+        return alarm_summary(runs, settings)
+
+    _, corrected = run_together(spark, [store_as_filed, summarize_corrected])
+    return refresh_summary(table, corrected)
 
 
 def incremental_session_table(

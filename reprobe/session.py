@@ -1,11 +1,16 @@
-"""A Spark session for the command line. Library functions take whatever session they are given."""
+"""Starting a session for the command line, and sharing a session among threads.
+
+Library functions take whatever session they are given, and never change its settings.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,3 +39,13 @@ def job_session(options: Mapping[str, Any]) -> Iterator[SparkSession]:
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
         yield spark
+
+
+def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_once: int = 3) -> list:
+    """Run independent chains of Spark jobs, so that they fill each other's idle cores.
+
+    Returns their results in order. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [outcome.result() for outcome in started]

@@ -41,10 +41,10 @@ def write_csv_file(report: DataFrame, folder: str, name: str) -> None:
     spark = report.sparkSession
     with files.staging_folder(spark, folder, "_export-") as staging:
         report.write.csv(f"{staging}/parts", **(_DIALECT | {"header": False}))
-        parts = [part for part in files.children(spark, f"{staging}/parts") if part.endswith(".csv")]
-        parts.sort(key=lambda part: int(part.split("-")[1]))
+        names = (n for n in files.children(spark, f"{staging}/parts") if n.endswith(".csv"))
+        parts = [f"{staging}/parts/{n}" for n in sorted(names, key=lambda n: int(n.split("-")[1]))]
         header = ",".join(report.columns).upper() + "\n"
-        files.write_text(spark, f"{folder}/{name}", header, [f"{staging}/parts/{p}" for p in parts])
+        files.write_text(spark, f"{folder}/{name}", header, followed_by=parts)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

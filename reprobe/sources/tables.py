@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reprobe.sources import files
+
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or has it in another type."""
+    """An input is absent, lacks a declared column or has it in another type."""
 
 
 def _texts(*names: str) -> list[T.StructField]:
     return [T.StructField(name, T.StringType()) for name in names]
 
 
-LOG_SCHEMA = T.StructType(
+# The part of the log that the reports are made from.
+RUN_SCHEMA = T.StructType(
     [
         T.StructField("dt", T.IntegerType()),
         *_texts("insp_dt", "p_n", "model", "line_code", "bcr_ip", "jig", "test_name", "result"),
-        *_texts("failitem", "testcode", "error_code", "test_time", "cn", "imeino"),
+        *_texts("failitem", "testcode", "error_code", "test_time"),
     ]
 )
+LOG_SCHEMA = T.StructType([*RUN_SCHEMA.fields, *_texts("cn", "imeino")])
 LOG_COLUMNS = tuple(LOG_SCHEMA.names)
 
 UPLOAD_SCHEMA = T.StructType(
@@ -58,19 +62,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def filed_between(log: DataFrame, start_date: int | None, end_date: int | None) -> DataFrame:
+    """The rows of a range of filing days, both ends included; without a range, all rows."""
+    return log if start_date is None else log.where(F.col("dt").between(start_date, end_date))
+
+
 def read_log(
     spark: SparkSession, path: str, start_date: int | None = None, end_date: int | None = None
 ) -> DataFrame:
-    """The raw log, whole or for a range of filing days with both ends included.
+    """The raw log, whole or for a range of filing days.
 
     The range reaches the scan: it skips folders of a log stored by day, and row groups otherwise.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
-    if start_date is not None:
-        log = log.where(F.col("dt") >= start_date)
-    if end_date is not None:
-        log = log.where(F.col("dt") <= end_date)
-    return log
+    return filed_between(log, start_date, end_date)
 
 
 def read_lines(
@@ -90,6 +95,8 @@ def read_lines(
 
 def require_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Refuse a table that doesn't fit, which Spark would otherwise read as columns of nulls."""
+    if not files.exists(spark, path):
+        raise SchemaError(f"{path} does not exist")
     found = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
     problems = []
     for field in declared:

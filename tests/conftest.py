@@ -14,6 +14,8 @@ _OPTIONS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.enabled": "false",

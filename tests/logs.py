@@ -99,6 +99,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+_AWKWARD_ITEMS = ['a,"b"\\\n c ', "gain =3.1; rf gain;;Lens", "épaisseur"]
 _DIRT = {
     "dt": [None, 20250601, 20250811],
     "insp_dt": [None, "", "20250732010101", "20250710250000", "20000101000000", "20250812000000"],
@@ -109,7 +110,7 @@ _DIRT = {
     "jig": [None, "", "null"],
     "test_name": [None, "renamed µ"],
     "result": [None, "", "pass", "Fail", "PASS ", "ABORT"],
-    "failitem": [None, "", "null", "TOP20", 'a,"b"\\\n c ', "gain =3.1; rf gain;;Lens", "épaisseur"],
+    "failitem": [None, "", "null", "TOP20", *_AWKWARD_ITEMS],
     "testcode": [None, "", "top42"],
     "error_code": [None, "", "null", "NULL", "e034", "E034", "E033"],
     "test_time": [None, "N/A", "12,5", " 7.25 ", "1e2", "0", "-3", "90000", "NaN"],

@@ -34,7 +34,8 @@ def expected(data_dir: str, name: str, where: str = "true") -> pa.Table:
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result in Arrow form, with times as UTC without zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    kinds = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    zoneless = pa.timestamp("us")
+    kinds = (zoneless if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
@@ -73,7 +74,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _exact_first(row: tuple) -> tuple:
     exact = tuple(None if isinstance(value, float) else value for value in row)
-    return _sort_key(exact), _sort_key(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
+    rounded = tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+    return _sort_key(exact), _sort_key(rounded)
 
 
 def _close(one: tuple, other: tuple) -> bool:

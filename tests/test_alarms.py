@@ -24,7 +24,8 @@ CLASSES = {
 
 def group(p_n, *results, **others):
     """One retry group with these results."""
-    return [run(p_n, "TOP10", n, result, error_code="E034", **others) for n, result in enumerate(results)]
+    others |= {"error_code": "E034"}
+    return [run(p_n, "TOP10", n, result, **others) for n, result in enumerate(results)]
 
 
 def judged(spark, rows, *columns):
@@ -48,7 +49,8 @@ def test_each_run_of_results_falls_in_its_class_or_in_none(spark):
 
 def test_a_group_is_filed_under_its_first_row_even_if_that_passed(spark):
     rows = group("U1", "PASS", "FAIL") + group("U2", "FAIL", "PASS") + group("U3", "PASS")
-    assert dict(judged(spark, rows, "p_n", "first_failitem")) == {"U1": "", "U2": "GAIN", "U3": "TOP10"}
+    items = dict(judged(spark, rows, "p_n", "first_failitem"))
+    assert items == {"U1": "", "U2": "GAIN", "U3": "TOP10"}
 
 
 def test_a_run_without_result_adds_time_and_equipment_but_is_not_counted(spark):
@@ -79,13 +81,14 @@ def test_a_station_without_trouble_free_groups_has_null_beside_its_items(spark):
 def test_items_come_once_for_each_row_on_the_passing_side(spark):
     rows = group("U1", "FAIL", "PASS") + group("U2", "PASS") + group("U3", "PASS")
     rows += group("U4", "FAIL", "FAIL", failitem="TOP10", test_name="renamed")
-    assert reported(spark, rows, "first_failitem", "no_alram_inputnum") == [("GAIN", 0), ("GAIN", 2)]
+    items = reported(spark, rows, "first_failitem", "no_alram_inputnum")
+    assert items == [("GAIN", 0), ("GAIN", 2)]
 
 
 def test_a_failure_can_hold_through_a_retry_and_not_through_the_session(spark):
-    rows = unit("U1") + [run("U2", "TOP10", 0, "FAIL"), run("U2", "TOP10", 1, "FAIL", error_code="")]
+    rows = [run("U2", "TOP10", 0, "FAIL"), run("U2", "TOP10", 1, "FAIL", error_code="")]
     rows += [run("U2", "TOP10", 2, "FAIL"), run("U2", "TOP10", 3)]
-    retry, retest = alarms.alarm_reports(cleaned(spark, rows))
+    retry, retest = alarms.alarm_reports(cleaned(spark, unit("U1") + rows))
     columns = ("true_alram_inputnum", "false_alram_inputnum", "true_alram_rate", "no_alram_testnum")
     assert rows_of(retry, *columns) == [(1, 1, 0.5, 1)]
     assert rows_of(retest, *columns) == [(0, 1, 0.0, 1)]

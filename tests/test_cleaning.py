@@ -32,8 +32,10 @@ def test_only_real_times_of_fourteen_digits_are_read(spark, ansi):
         for month in range(14)
         for day in (0, 1, 10, 28, 29, 30, 31, 32)
     }
-    texts |= {f"20250710{clock}" for clock in ("240000", "236000", "235960", "", "1200000", "12000")}
-    texts |= {odd + "0250710120000" for odd in " +-\t."} | {"1250710120000" + odd for odd in " \n.d"}
+    texts |= {f"20250710{clock}" for clock in ("240000", "236000", "235960")}
+    texts |= {"20250710", "2025071012000", "202507101200000"}
+    texts |= {odd + "0250710120000" for odd in " +-\t."}
+    texts |= {"1250710120000" + odd for odd in " \n.d"}
     texts |= {"", "null", "2025-07-10 120", "２０２５0710120000", "2025071012e000", "2025071012.000"}
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)

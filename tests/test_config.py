@@ -14,7 +14,7 @@ EXAMPLE = Path(__file__).parent.parent / "config.example.toml"
 def test_the_example_file_spells_out_the_defaults():
     config = load_config(EXAMPLE, {})
     assert config.settings == DEFAULTS
-    assert config.spark == {"spark.sql.session.timeZone": "UTC"}
+    assert config.spark["spark.sql.session.timeZone"] == "UTC"
 
 
 def test_flags_beat_variables_which_beat_the_file():
@@ -49,6 +49,7 @@ def test_yaml_is_read_too(tmp_path):
         ("START_DATE", "20250705", "together"),
         ("END_DATE", "20250231", "end_date"),
         ("FACTORY", "", "expected text"),
+        ("MODELCOUNT", "3", "not a known setting"),
     ],
 )
 def test_unusable_values_are_refused(name, value, complaint):

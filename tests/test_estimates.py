@@ -49,8 +49,8 @@ def test_units_of_the_last_seven_work_days(spark, data_dir):
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
-    runs = records(expected(data_dir, "station_verdicts"))
-    timed = split_by([run for run in runs if run.test_time is not None], "model", "testcode", "result")
+    runs = records(expected(data_dir, "station_verdicts", where="test_time IS NOT NULL"))
+    timed = split_by(runs, "model", "testcode", "result")
     estimated = records(estimates.approx_test_time_quantiles(spark, data_dir))
     assert len(estimated) == len(timed)
     for row in estimated:
@@ -62,9 +62,10 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
 
 
 def test_heavy_serials_stand_out_among_more_serials_than_counters(spark):
-    serial = """CASE WHEN id % 3 = 0 THEN 'CHECK' WHEN id % 900 = 1 THEN '' WHEN id % 900 = 2 THEN NULL
-        WHEN id % 2100 = 4 THEN 'light' ELSE string(id) END AS p_n"""
-    heavy = rows_of(sketches.heavy_serials(spark.range(630_000, numPartitions=9).selectExpr(serial)))
+    serial = """CASE WHEN id % 3 = 0 THEN 'CHECK' WHEN id % 900 = 1 THEN ''
+        WHEN id % 900 = 2 THEN NULL WHEN id % 2100 = 4 THEN 'light' ELSE string(id) END AS p_n"""
+    log = spark.range(630_000, numPartitions=9).selectExpr(serial)
+    heavy = rows_of(sketches.heavy_serials(log))
     total = 630_000 - 700
     assert [(p_n, rows) for p_n, _, rows in heavy] == [("", total), ("CHECK", total)]
     assert [count for _, count, _ in heavy] == pytest.approx([700, 210_000], abs=total / 2000)
@@ -84,7 +85,8 @@ def test_the_sample_size_covers_units_of_every_usual_length(spark):
 def test_a_small_sample_finds_the_clear_winners(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     runs = inputs.runs(spark, data_dir, DEFAULTS)
-    positions = split_by(records(expected(data_dir, "pure_pass_units")), "model", "testcode_sequence")
+    passes = records(expected(data_dir, "pure_pass_units"))
+    positions = split_by(passes, "model", "testcode_sequence")
     sampled = records(sampling.sampled_station_sequence(runs, units_per_model=100))
     assert len(sampled) == len(positions)
     for row in sampled:

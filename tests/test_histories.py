@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -66,9 +67,8 @@ def test_more_long_keys_than_can_be_listed_are_all_sliced(spark):
     session = spark.newSession()
     session.conf.set(histories.ROWS_PER_TASK, "1")
     rows = session.range(3300).selectExpr("id % 1100 AS key", "id")
-    numbered = histories.per_history(
-        rows, ["key"], ["id"], lambda part: histories.follow(part, ["key"], ["id"], {}, {"n": F.lit(1)})
-    )
+    number = partial(histories.follow, keys=["key"], order=["id"], totals={"n": F.lit(1)})
+    numbered = histories.per_history(rows, ["key"], ["id"], number)
     assert rows_of(numbered, "id", "n") == [(n, n // 1100 + 1) for n in range(3300)]
 
 

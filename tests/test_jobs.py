@@ -122,7 +122,8 @@ def test_a_refresh_inserts_updates_and_deletes_and_then_has_nothing_to_do(spark,
     def summary(*items, test_time="10"):
         rows = [run(f"U{n}", "TOP10", 0, "FAIL", failitem=item) for n, item in enumerate(items)] * 2
         rows.append(run("V", "TOP20", 0, test_time=test_time))
-        return materialize(alarms.summarize_alarms(alarms.classify_both(logs.sequenced(spark, rows))))
+        groups = alarms.classify_both(logs.sequenced(spark, rows))
+        return materialize(alarms.summarize_alarms(groups))
 
     table, new = summary_table(spark, str(tmp_path)), summary(None, None, "new", test_time="11")
     refresh_summary(table, summary(None, "old"))

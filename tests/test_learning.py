@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import fmean
 
 import numpy as np
@@ -38,8 +38,8 @@ def work_day(row):
 
 
 def test_remaining_runs_equal_the_limit_of_stepping_the_chain(spark, messy_dir):
-    moves = defaultdict(Counter)
-    for history in split_by(records(expected(messy_dir, "station_verdicts")), "model", "p_n").values():
+    verdicts, moves = records(expected(messy_dir, "station_verdicts")), defaultdict(Counter)
+    for history in split_by(verdicts, "model", "p_n").values():
         states = [(row.model, row.testcode, row.result) for row in in_event_order(history)]
         for state, following in pairwise([*states, None]):
             moves[state][following] += 1
@@ -50,8 +50,9 @@ def test_remaining_runs_equal_the_limit_of_stepping_the_chain(spark, messy_dir):
             outlook[state] = np.dot(list(counts.values()), ends) / counts.total()
 
     solved = records(models.expected_remaining_runs(spark, messy_dir))
-    assert {row[:3]: row.verdict_count for row in solved} == {s: c.total() for s, c in moves.items()}
+    assert len(solved) == len(moves)
     for row in solved:
+        assert row.verdict_count == moves[row[:3]].total()
         assert [row.remaining_runs, row.pass_chance] == pytest.approx(outlook[row[:3]], abs=1e-6)
 
 
@@ -59,7 +60,8 @@ def test_jig_factors_solve_their_equations(spark, messy_dir):
     verdicts = records(expected(messy_dir, "station_verdicts"))
     jigs = split_by(verdicts, "testcode", "bcr_ip", "jig")
     fitted = {row[:3]: row for row in records(models.jig_and_lot_effects(spark, messy_dir))}
-    assert {jig: row.run_count for jig, row in fitted.items()} == {j: len(r) for j, r in jigs.items()}
+    assert fitted.keys() == jigs.keys()
+    assert all(fitted[jig].run_count == len(rows) for jig, rows in jigs.items())
 
     stations, lots = defaultdict(list), defaultdict(list)
     for row in (row for rows in jigs.values() for row in rows):
@@ -103,8 +105,8 @@ def test_the_reproduction_classifier_beats_the_training_share(spark, data_dir):
 
 
 def test_retest_risk_beats_the_training_share(spark, data_dir):
-    training, later = {}, {}
-    for unit, rows in split_by(records(expected(data_dir, "retest_sessions")), "model", "p_n").items():
+    runs, training, later = records(expected(data_dir, "retest_sessions")), {}, {}
+    for unit, rows in split_by(runs, "model", "p_n").items():
         sessions = sorted(row.retest_gid for row in rows)
         if len(rows) >= 5:
             is_early = min(row.insp_dt for row in rows) < CUTOFF
@@ -118,8 +120,8 @@ def test_retest_risk_beats_the_training_share(spark, data_dir):
 
 def test_chances_cover_unseen_values_and_ignore_the_labels_they_predict(spark):
     training = [(True, item, item == "always") for item in ("always", "never") * 20]
-    later = [(False, item, label) for item in ("always", "never", "new", None) for label in (True, False)]
-    examples = table(spark, "is_early item label", training + later)
+    later = product([False], ("always", "never", "new", None), (True, False))
+    examples = table(spark, "is_early item label", [*training, *later])
     scored = predict_chance(examples, F.col("is_early"), [["item"]], "label")
     chances = set(rows_of(scored, "item", "chance"))
     assert len(chances) == 4
@@ -164,7 +166,8 @@ def test_predicted_times_beat_each_stations_typical_time(spark, data_dir):
     assert len(predicted) == len(passes) - len(training)
     timed = [row for row in predicted if (row.test_time or 0) > 0 and row.testcode in typical]
     error = fmean(abs(math.log(row.predicted_time / row.test_time)) for row in timed)
-    assert error <= 0.7 * fmean(abs(typical[row.testcode] - math.log(row.test_time)) for row in timed)
+    plain_error = fmean(abs(typical[row.testcode] - math.log(row.test_time)) for row in timed)
+    assert error <= 0.7 * plain_error
 
 
 def test_unseen_equipment_gets_a_time_unless_nothing_was_learnt(spark):
@@ -190,7 +193,8 @@ def test_each_jig_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
 
 def test_there_are_no_more_clusters_than_distinct_patterns(spark):
     names = "testcode ipjig is_true_alram is_false_alram is_changed_ipjig"
-    groups = table(spark, names, [("TOP10", jig, jig == "C", False, False) for jig in "ABC" * 10 + "D"])
+    jigs = "ABC" * 10 + "D"
+    groups = table(spark, names, [("TOP10", jig, jig == "C", False, False) for jig in jigs])
     clustered = rows_of(jig_behaviour_clusters(groups), "ipjig", "cluster_id", "distance")
     assert clustered == [("A", 0, 0.0), ("B", 0, 0.0), ("C", 1, 0.0)]
 
@@ -198,8 +202,10 @@ def test_there_are_no_more_clusters_than_distinct_patterns(spark):
 def test_the_retry_forecast_beats_each_lines_mean(spark, data_root):
     data_dir, first_day = f"{data_root}/sf0.1", date(2025, 8, 2)
     retries = records(expected(data_dir, "clean_inspections", where="error_code = 'E034'"))
-    lines = {line: Counter(map(work_day, rows)) for (line,), rows in split_by(retries, "line_code").items()}
-    mean = {line: sum(n for day, n in days.items() if day < first_day) / 26 for line, days in lines.items()}
+    lines, mean = {}, {}
+    for (line,), rows in split_by(retries, "line_code").items():
+        lines[line] = Counter(map(work_day, rows))
+        mean[line] = sum(work_day(row) < first_day for row in rows) / 26
     forecast = records(models.retry_load_forecast(spark, data_dir))
     assert len(forecast) == 7 * sum(map(bool, mean.values()))
     assert all(row.actual_retries == lines[row.line_code][row.work_day] for row in forecast)
@@ -240,16 +246,16 @@ def test_a_steady_factory_has_no_causes(spark):
 
 
 def test_the_policy_fits_the_action_to_the_kind_of_fault(spark):
-    passes = {"GLITCH": lambda moved: True, "CONTACT": lambda moved: moved, "DEAD": lambda moved: False}
+    passes_if_moved = {"GLITCH": (False, True), "CONTACT": (True,), "DEAD": ()}
     chance, rows = random.Random(5), []
-    for n, item in enumerate(list(passes) * 300):
+    for n, item in enumerate(list(passes_if_moved) * 300):
         jig, result = 0, "FAIL"
         for attempt in range(4):
             rows.append(run(f"U{n}", "TOP10", attempt, result, failitem=item, jig=str(jig)))
             if result == "PASS":
                 break
             moved = chance.random() < 0.5
-            jig, result = jig + moved, "PASS" if passes[item](moved) else "FAIL"
+            jig, result = jig + moved, "PASS" if moved in passes_if_moved[item] else "FAIL"
     policy = learn_retry_policy(number_attempts(sequenced(spark, rows)))
     first_choices = [row for row in records(policy) if row.failures == 1]
     actions = {row.item: row.action for row in first_choices}

@@ -18,6 +18,7 @@ ORDER_DEPENDENT = (
     "repeat_unit_histories",
     "retest_gap_sensitivity",
     "same_item_reproduction",
+    "check_piece_effect_on_rates",
     "recovery_by_attempt",
     "third_failure_code_audit",
     "repeat_time_rollup",
@@ -70,7 +71,6 @@ def test_an_empty_log_gives_no_rows(results, data, name):
 
 
 def test_the_messy_log_has_the_awkward_cases(messy_dir):
-    positions = {count for (count,) in rows_of(expected(messy_dir, "route_conflicts"), "position_count")}
-    assert {0, 2} <= positions
+    assert {(0,), (2,)} <= set(rows_of(expected(messy_dir, "route_conflicts"), "position_count"))
     assert (True,) in rows_of(expected(messy_dir, "shared_serials"), "is_concurrent")
     assert len(set(rows_of(expected(messy_dir, "unclassified_groups"), "reason"))) == 4

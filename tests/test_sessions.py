@@ -40,7 +40,8 @@ def test_session_totals_find_the_same_retests_without_ordering_runs(spark):
 
 
 def test_a_retry_group_opens_only_after_a_run_without_error_code(spark):
-    codes = ["E034", "E034", "", "E034", "E033", "E034", "null", "E034", None, "E034", "NULL", "E034"]
+    before_each_retry_code = ["E034", "", "E033", "null", None, "NULL"]
+    codes = [code for before in before_each_retry_code for code in (before, "E034")]
     rows = [run("U1", "TOP10", n, error_code=code) for n, code in enumerate(codes)]
     assert [group for _, group in numbers(spark, rows)] == [0, 0, 0, 1, 1, 1, 1, 2, 2, 3, 3, 3]
 

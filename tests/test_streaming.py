@@ -96,7 +96,8 @@ def test_ingest_files_runs_by_day_and_sets_bad_rows_aside(spark, tmp_path):
     assert rows_of(runs, "testcode") == [("TOP10",), ("TOP20",)]
     days = sorted(path.name for path in inbox.output.glob("runs/day=*"))
     assert days == ["day=2025-07-08", "day=2025-07-09"]
-    assert rows_of(spark.read.parquet(f"{inbox.output}/quarantine"), "reason") == [("blank_serial",)]
+    quarantine = spark.read.parquet(f"{inbox.output}/quarantine")
+    assert rows_of(quarantine, "reason") == [("blank_serial",)]
 
 
 def test_late_passes_withdraw_an_alert(spark, tmp_path):
