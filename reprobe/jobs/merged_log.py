@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reprobe.operators import uploads as versions
 from reprobe.operators.cleaning import rejected_rows
+from reprobe.operators.joins import join_null_safe
 from reprobe.sources import files
 from reprobe.sources.day_store import day_folders, days_of, finish_rewrites, on_days, rewrite_days
 from reprobe.sources.tables import LOG_COLUMNS, UPLOAD_SCHEMA
@@ -40,9 +41,10 @@ def merge_uploads(filed: DataFrame, uploads: DataFrame, table: str, quarantine:
 def _update(table: str, winners: DataFrame) -> None:
     stored = read_merged_log(winners.sparkSession, table)
     stored_versions = stored.select("dt", *versions.RUN_KEY, *versions.VERSION)
-    held = materialize(versions.rows_of_runs(stored_versions, winners))
+    held = materialize(versions.rows_near(stored_versions, winners).distinct())
     fresh = materialize(versions.not_yet_merged(winners, held))
-    days = days_of(fresh.select("dt").union(versions.rows_of_runs(held, fresh).select("dt")))
+    replaced = join_null_safe(held, fresh.select(*versions.RUN_KEY), versions.RUN_KEY, "semi")
+    days = days_of(fresh.select("dt").union(replaced.select("dt")))
     if days:
         rewrite_days(versions.replace_runs(stored.where(on_days(days)), fresh), table, days)
 

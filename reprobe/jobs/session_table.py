@@ -55,7 +55,7 @@ def _add_slices(table: KeyedTable, sequenced: DataFrame, starts: range, settings
     sliced = materialize_table(summed, "session-fragments", "slice")
     for index, start in enumerate(starts):
         fragments = sliced.where(F.col("slice") == index).drop("slice")
-        stored = table.read(matching=fragments.select(*UNIT)).drop("retest_gid")
+        stored = table.read(at_least=fragments.select(*UNIT)).drop("retest_gid")
         sessions = join_fragments(stored.unionByName(fragments), settings)
         last_second = min(start + starts.step, starts.stop) - 1
         table.commit(last_second, sessions.where(F.unix_seconds("ended_at") >= start))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reprobe.operators.cleaning import accepted_rows
 from reprobe.operators.joins import join_null_safe
 from reprobe.sources.tables import LOG_COLUMNS
-from reprobe.sources.workspace import lookup
+from reprobe.sources.workspace import lookup, sieve
 
 RUN_KEY = ("p_n", "testcode", "insp_dt", "bcr_ip", "jig")
 
@@ -38,9 +38,9 @@ def without_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of a log that belong to the given runs. Only their keys are sent to the log."""
-    return join_null_safe(log, lookup(runs.select(*RUN_KEY)), RUN_KEY, "semi")
+def rows_near(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """All rows of a log that belong to the given runs, and few others. The log is only scanned."""
+    return log.transform(sieve(runs.select(*RUN_KEY)))
 
 
 def not_yet_merged(winners: DataFrame, merged_rows: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def replace_runs(merged_log: DataFrame, winners: DataFrame) -> DataFrame:
 
 def triage(winners: DataFrame, raw: DataFrame) -> DataFrame:
     """Mark each winner as ``new`` to the filed log, as a ``resend`` or as a ``correction``."""
-    filed = rows_of_runs(raw, winners).select(*RUN_KEY, F.struct(*FINDINGS).alias("filed"))
+    filed = rows_near(raw, winners).select(*RUN_KEY, F.struct(*FINDINGS).alias("filed"))
     kind = (
         F.when(F.count("filed") == 0, "new")
         .when(F.bool_or(F.col("filed") == F.struct(*FINDINGS)), "resend")

@@ -1,9 +1,10 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results: kept where they outlive any executor, and broadcast within a limit."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ BROADCAST_BYTES = "spark.reprobe.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 16
+_SIEVE_WORD_BYTES = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,5 +66,24 @@ def lookup(rows: DataFrame) -> DataFrame:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
     stored = materialize(rows)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if size <= _broadcast_limit(rows.sparkSession) else stored
+
+
+def sieve(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps every row equal to one of ``wanted`` in its columns, and a few others.
+
+    It is a Bloom filter, as a table of 64-bit words that cannot outgrow the broadcast limit. Unlike
+    a semi-join it never shuffles the filtered rows, however many keys are wanted; it only lets more
+    others through. Rows with equal keys, null or not, are kept or dropped together.
+    """
+    word_count = max(1, _broadcast_limit(wanted.sparkSession) // _SIEVE_WORD_BYTES)
+    fingerprint = f"xxhash64({', '.join(wanted.columns)})"
+    word = f"pmod(shiftright({fingerprint}, 6), {word_count})"
+    bit = f"shiftleft(1L, int({fingerprint} & 63))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    words, is_set = F.broadcast(materialize(words)), f"_word = {word} AND _bits & {bit} != 0"
+    return lambda rows: rows.join(words, F.expr(is_set), "semi")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))

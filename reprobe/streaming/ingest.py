@@ -8,7 +8,7 @@ from reprobe.operators.cleaning import parse_runs, rejected_rows
 from reprobe.operators.uploads import RUN_KEY, triage, winning_versions
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
 from reprobe.sources.day_store import days_of, on_days
-from reprobe.sources.workspace import lookup, materialize
+from reprobe.sources.workspace import materialize, sieve
 from reprobe.streaming.feed import catch_up, maintain
 
 _RUN_COLUMNS = (
@@ -22,6 +22,25 @@ _TRIAGE_COLUMNS = (
 )
 
 
+def _unseen(runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct runs that are not stored yet."""
+    hour = stretch_number(HOUR).alias("hour")
+    nearby = (
+        stored.where(on_days(days_of(runs, "day"), "day"))
+        .select("*", hour)
+        .transform(sieve(runs.select("p_n", hour)))
+        .drop("hour")
+    )
+    return (
+        runs.withColumn("is_new", F.lit(True))
+        .unionByName(nearby.withColumn("is_new", F.lit(False)))
+        .groupBy(*runs.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def ingest_clean_runs(log: DataFrame, folder: str) -> DataFrame:
     """Keep ``runs``, the distinct cleaned runs by day, and a ``quarantine`` of unusable rows.
 
@@ -33,17 +52,7 @@ def ingest_clean_runs(log: DataFrame, folder: str) -> DataFrame:
     def add_new_runs(raw: DataFrame, batch: int) -> None:
         rejected_rows(raw).write.parquet(f"{folder}/quarantine/batch={batch}", mode="overwrite")
         runs = parse_runs(raw).drop("dt").withColumn("day", calendar_day())
-        hour = stretch_number(HOUR).alias("hour")
-        touched = lookup(runs.select("p_n", "day", hour).distinct())
-        stored = table.read(last=batch - 1).where(on_days(days_of(touched, "day"), "day"))
-        seen = stored.select("*", hour).join(touched, ["p_n", "hour"], "semi").drop("hour")
-        new_runs = (
-            runs.withColumn("is_new", F.lit(True))
-            .unionByName(seen.withColumn("is_new", F.lit(False)))
-            .groupBy(*runs.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        table.append(batch, new_runs.where("is_new").drop("is_new"))
+        table.append(batch, _unseen(runs, table.read(last=batch - 1)) if batch else runs.distinct())
 
     catch_up(log, folder, add_new_runs)
     return table.read().drop("day")

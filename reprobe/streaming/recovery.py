@@ -13,7 +13,7 @@ from reprobe.functions.times import DAY, seconds_between, stretch_number
 from reprobe.operators.cleaning import parse_runs
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
 from reprobe.sources.day_store import days_of, on_days
-from reprobe.sources.workspace import lookup
+from reprobe.sources.workspace import materialize, sieve
 from reprobe.streaming.feed import maintain
 
 # Time is cut into stretches as long as the limit. A failure can only be cleared in its own
@@ -65,29 +65,31 @@ def track_failure_recovery(log: DataFrame, folder: str, limit_seconds: int = 360
     pass_log = BatchLog(spark, f"{folder}/passes", _PASS_COLUMNS, by_day=True)
     table = KeyedTable(spark, f"{folder}/failures", _FAILURE_COLUMNS, [*_SCENE, "failed_at"])
 
-    def day_of(stretch: Column) -> Column:
-        return F.date_from_unix_date(F.floor(stretch * limit_seconds / DAY).cast("int"))
+    def day(shift: int = 0) -> Column:
+        """The date on which a row's stretch begins, or the one so many stretches later."""
+        begins = (F.col("stretch") + shift) * limit_seconds
+        return F.date_from_unix_date(F.floor(begins / DAY).cast("int"))
 
     def rematch(raw: DataFrame, batch: int) -> None:
-        stretch = F.col("stretch")
         verdicts = (
             parse_runs(raw)
             .where(is_verdict() & filled(*STATION))
             .withColumn("stretch", stretch_number(limit_seconds))
         )
+        new_failures = verdicts.where(failed()).select(*_SCENE, "insp_dt")
         new_passes = verdicts.where(passed()).select(*_SCENE, "insp_dt")
-        pass_log.append(batch, new_passes.withColumn("day", day_of(stretch)))
-
-        reopened = table.read(matching=_offered(new_passes).select("p_n", "stretch"))
-        failures = lookup(
-            verdicts.where(failed())
-            .select(*_SCENE, "insp_dt")
-            .union(reopened.select(*_SCENE, "failed_at"))
-            .distinct()
+        pass_log.append(batch, new_passes.withColumn("day", day()))
+
+        nearby = F.explode(F.array(day(-1), day(), day(1))).alias("day")
+        days = days_of(verdicts.select("stretch").distinct().select(nearby), "day")
+        reopened = (
+            table.read(at_least=_offered(new_passes).select("p_n", "stretch"))
+            .where(day().isin(days) & day(1).isin(days))
+            .select(*_SCENE, "failed_at")
         )
-        days = F.explode(F.array(day_of(stretch), day_of(stretch + 1))).alias("day")
-        stored_passes = pass_log.read().where(on_days(days_of(failures.select(days), "day"), "day"))
-        passes = _offered(stored_passes).join(failures, _SCENE, "semi")
+        failures = materialize(new_failures.union(reopened))
+        passes = _offered(pass_log.read().where(on_days(days, "day")))
+        passes = passes.transform(sieve(failures.select(*_SCENE)))
         table.commit(batch, _match(failures, passes, limit_seconds))
 
     return maintain(log, folder, table, rematch).drop("stretch")

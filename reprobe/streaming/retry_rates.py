@@ -15,7 +15,7 @@ from reprobe.operators.sessions import slim_runs
 from reprobe.operators.station_order import attach_sequence
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
-from reprobe.sources.workspace import lookup
+from reprobe.sources.workspace import sieve
 from reprobe.streaming.feed import maintain
 
 _RUN_COLUMNS = (
@@ -70,9 +70,9 @@ def track_retry_rates(
         runs = attach_sequence(clean_inspections(raw, settings), order, settings)
         run_log.append(batch, slim_runs(runs, "test_name"))
 
-        serials = lookup(run_log.read(first=batch).select("p_n").distinct())
-        histories = run_log.read().join(serials, "p_n", "semi")
-        booked = ledger.read(last=batch - 1).join(serials, "p_n", "semi")
+        of_touched_serials = sieve(run_log.read(first=batch).select("p_n"))
+        histories = of_touched_serials(run_log.read())
+        booked = of_touched_serials(ledger.read(last=batch - 1))
         ledger.append(batch, _corrections(histories, booked, settings))
 
         corrected = _corrected_rates(rates.read(), ledger.read(first=batch))

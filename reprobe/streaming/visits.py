@@ -64,7 +64,7 @@ def track_unit_visits(log: DataFrame, folder: str, gap_seconds: int = 3600) -> D
 
     def merge(raw: DataFrame, batch: int) -> None:
         fragments = materialize(_fragments(parse_runs(raw).where(filled("model")), gap_seconds))
-        visits = _join_up(table.read(matching=fragments.select(*UNIT)), fragments, gap_seconds)
+        visits = _join_up(table.read(at_least=fragments.select(*UNIT)), fragments, gap_seconds)
         # A visit is stored under its start, and removed under every start that it had before.
         starts = F.explode(F.array_union("old_starts", F.array("new_start")))
         is_absorbed = F.col("started_at") != F.col("new_start")

@@ -34,7 +34,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A session in which a few rows take the paths of huge tables: slices, and no broadcasts."""
+    """A session in which a few rows take the paths of huge tables: slices, no broadcast room."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, "400")
     session.conf.set(BROADCAST_BYTES, "-1")

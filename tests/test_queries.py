@@ -11,7 +11,7 @@ from tests.support import assert_same, expected, rows_of
 STATED = [name for name in QUERIES if has_statement(name)]
 
 # Between them, these take every path that differs for long histories and large lookups.
-ORDER_DEPENDENT = (
+SIZE_DEPENDENT = (
     "retest_sessions",
     "classify_retry",
     "alarm_summary",
@@ -31,6 +31,12 @@ ORDER_DEPENDENT = (
     "jig_failure_streaks",
     "test_time_outliers",
     "merge_late_uploads",
+    "incremental_session_table",
+    "stream_clean_ingest",
+    "stream_upload_triage",
+    "stream_retry_rates",
+    "stream_unit_visits",
+    "stream_failure_recovery",
 )
 
 
@@ -58,7 +64,7 @@ def results(request, spark, cramped_spark, folders):
 @pytest.mark.parametrize(
     ("data", "name"),
     [(data, name) for data in ("supplied", "messy") for name in STATED]
-    + [("cramped", name) for name in ORDER_DEPENDENT],
+    + [("cramped", name) for name in SIZE_DEPENDENT],
 )
 def test_query_equals_its_statement(results, folders, data, name):
     assert_same(results[data, name].result(), expected(folders[data], name))

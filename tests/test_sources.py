@@ -80,6 +80,14 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp
     assert rows_of(stored.read()) == [(0,)]
 
 
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 10 = 0")
+    kept = set(rows_of(workspace.sieve(wanted)(rows)))
+    assert kept >= set(rows_of(wanted))
+    assert len(kept) < 2020
+
+
 def test_lines_can_be_narrowed(spark, messy_dir):
     assert rows_of(read_lines(spark, messy_dir, "plant1", ltype="cell"), "line_code") == [("L1",)]
 
