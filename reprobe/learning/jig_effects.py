@@ -12,7 +12,7 @@ from reprobe.functions.runs import JIG, STATION, failed, is_verdict
 from reprobe.functions.text import filled
 from reprobe.functions.times import work_day
 from reprobe.learning.solvers import balance_factors
-from reprobe.sources.workspace import lookup, materialize
+from reprobe.sources.workspace import broadcast_if_small, materialize
 
 _JIG = ["testcode", *JIG]
 _LOT = ["testcode", "model", "work_day"]
@@ -37,13 +37,13 @@ def jig_and_lot_effects(
         .groupBy(*_JIG, "model", work_day().alias("work_day"))
         .agg(F.count("*").alias("run_count"), F.count_if(failed()).alias("fail_count"))
     )
-    stations = lookup(
+    stations = materialize(
         counts.groupBy("testcode").agg(
             (F.sum("fail_count") / F.sum("run_count")).alias("base"),
             (F.count("*") > cells_per_task).alias("is_large"),
         )
     )
-    cells = counts.join(stations, "testcode").withColumns(
+    cells = counts.join(broadcast_if_small(stations), "testcode").withColumns(
         {"exposure": F.col("run_count") * F.col("base"), "prior": F.lit(float(prior))}
     )
     small = cells.where("NOT is_large").groupBy("testcode")

@@ -13,7 +13,7 @@ from reprobe.operators.histories import overall
 from reprobe.operators.unit_routes import listed_stations, unit_routes
 from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import lookup, materialize_table
+from reprobe.sources.workspace import materialize, materialize_table
 
 
 def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -21,7 +21,7 @@ def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     The reports lose the runs of the first kind and multiply those of the other two.
     """
-    lists = lookup(station_order.retry_station_lists(runs, settings))
+    lists = materialize(station_order.retry_station_lists(runs, settings))
     positions = (
         station_order.station_sequence(unit_routes(runs.where(passed()), lists), settings)
         .groupBy(*STATION)

@@ -12,14 +12,14 @@ from reprobe.operators.sessions import follow_units, per_serial, slim_runs
 from reprobe.operators.station_order import attach_sequence, interlock_offset
 from reprobe.operators.unit_routes import station_lists, unit_routes
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import lookup
+from reprobe.sources.workspace import lookup, materialize
 
 
 def route_variants(runs: DataFrame) -> DataFrame:
     """The distinct routes of each model, stations in order of first visit, most common first."""
     route = F.array_join("route.testcode", ">").alias("route")
     variants = (
-        unit_routes(runs, lookup(station_lists(runs.where(filled(*STATION)))))
+        unit_routes(runs, materialize(station_lists(runs.where(filled(*STATION)))))
         .groupBy("model", route)
         .agg(F.count("*").alias("unit_count"))
     )

@@ -27,7 +27,7 @@ def sampled_station_sequence(
     How many units qualify is settled by counting alone. The lots are then drawn during a second
     scan, so only the runs of drawn units are shuffled and put in time order.
     """
-    passes, lists = runs.where(passed()), lookup(retry_station_lists(runs, settings))
+    passes, lists = runs.where(passed()), materialize(retry_station_lists(runs, settings))
     qualifying = F.sum("pure_units").over(Window.partitionBy("model"))
     counted = usual_lengths(unit_routes(passes, lists), settings)
     lengths = lookup(counted.withColumn("qualifying", qualifying))

@@ -67,7 +67,7 @@ def pass_records(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def pass_routes(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """That evidence as one route per unit; see ``unit_routes``."""
-    return unit_routes(runs.where(passed()), lookup(retry_station_lists(runs, settings)))
+    return unit_routes(runs.where(passed()), materialize(retry_station_lists(runs, settings)))
 
 
 def _most_units(counts: DataFrame) -> DataFrame:

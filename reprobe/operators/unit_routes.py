@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION, UNIT
+from reprobe.sources.workspace import broadcast_if_small
 
 # A model with more stations than this takes several rows per unit, which are then joined up.
 _STATIONS_PER_ROW = 32
@@ -33,10 +34,10 @@ def unit_routes(runs: DataFrame, lists: DataFrame) -> DataFrame:
     """Per unit with runs at listed stations: ``run_count``, ``station_count`` and ``route``.
 
     A route is an array of ``insp_dt`` and ``testcode``, sorted by both. ``lists`` is read several
-    times and should come from ``workspace.lookup``.
+    times and should be materialised.
     """
     longest = lists.select(F.size("stations").alias("size")).orderBy(F.desc("size")).first()
-    slots = max(longest.size if longest else 0, 1)
+    slots, lists = max(longest.size if longest else 0, 1), broadcast_if_small(lists)
     # A visit is one number: its time, and as the last digit in base `slots` its station.
     seconds, slot = f"(visit - pmod(visit, {slots})) div {slots}", f"int(pmod(visit, {slots}))"
     step = f"struct(timestamp_seconds({seconds}) AS insp_dt, stations[{slot}] AS testcode)"

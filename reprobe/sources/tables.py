@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reprobe.sources import files
-
 
 class SchemaError(ValueError):
     """An input is absent, lacks a declared column or has it in another type."""
@@ -95,9 +94,10 @@ def read_lines(
 
 def require_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Refuse a table that doesn't fit, which Spark would otherwise read as columns of nulls."""
-    if not files.exists(spark, path):
-        raise SchemaError(f"{path} does not exist")
-    found = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    try:
+        found = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    except AnalysisException as error:
+        raise SchemaError(f"{path} holds no Parquet table") from error
     problems = []
     for field in declared:
         if field.name not in found:

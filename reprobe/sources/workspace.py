@@ -56,17 +56,20 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.createDataFrame([], columns).limit(0)
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: computed once, and broadcast only if it proves small.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure materialised rows, and have joins broadcast them if they prove small.
 
-    Above ``spark.reprobe.broadcastBytes`` the rows get no hint, so the join shuffles and adaptive
+    Above ``spark.reprobe.broadcastBytes`` the rows get no hint, so a join shuffles and adaptive
     execution splits its skewed keys.
     """
-    overhead = _FIELD_OVERHEAD_BYTES * len(rows.columns)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
-    stored = materialize(rows)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= _broadcast_limit(rows.sparkSession) else stored
+    overhead = _FIELD_OVERHEAD_BYTES * len(stored.columns)
+    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").first()[0] or 0
+    return F.broadcast(stored) if size <= _broadcast_limit(stored.sparkSession) else stored
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the smaller side of a join: computed once, and broadcast only if it proves small."""
+    return broadcast_if_small(materialize(rows))
 
 
 def sieve(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:

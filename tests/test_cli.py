@@ -65,6 +65,11 @@ def test_a_log_with_the_wrong_columns_is_refused(reprobe, tmp_path, capsys):
     assert not (tmp_path / "validated").exists()
 
 
+def test_an_absent_log_is_refused(reprobe, tmp_path, capsys):
+    assert reprobe("reports", data=tmp_path) == REFUSED
+    assert "holds no Parquet table" in capsys.readouterr().err
+
+
 def test_a_live_job_takes_in_only_the_files_that_are_new(reprobe, tmp_path):
     arrivals = tmp_path / "in/inspections.parquet"
     arrivals.mkdir(parents=True)

@@ -6,7 +6,6 @@ from reprobe import DEFAULTS
 from reprobe.operators import station_order
 from reprobe.operators.routes import precedence_station_order
 from reprobe.operators.unit_routes import station_lists, unit_routes
-from reprobe.sources.workspace import lookup
 from tests.logs import ROUTE, cleaned, run, sequenced, unit
 from tests.support import rows_of
 
@@ -76,7 +75,7 @@ def test_interlocked_followers_share_the_step_before_them(spark):
 def test_a_route_may_have_more_stations_than_one_row_holds(spark):
     stations = [f"S{(n * 37) % 70:02}" for n in range(70)]
     runs = cleaned(spark, unit("U1", stations) + unit("U1", stations[::-1], seconds=9000))
-    routes = unit_routes(runs, lookup(station_lists(runs)))
+    routes = unit_routes(runs, station_lists(runs))
     assert rows_of(routes.select("run_count", "station_count", "route.testcode")) == [
         (140, 70, stations)
     ]

@@ -89,6 +89,17 @@ def test_a_replayed_table_arrives_whole_in_several_batches(spark, messy_dir, tmp
     assert sum(sizes) == len(logs.messy_log())
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    for n in range(6):
+        pq.write_table(logs.arrow([run(f"U{n}", "TOP10", 0)]), tmp_path / f"log/{n}.parquet")
+    stream, batches = feed.replay(spark, f"{tmp_path}/log", SCHEMAS["inspections"]), []
+    origins = stream.select("_metadata.file_name")
+    feed.catch_up(origins, str(tmp_path), lambda rows, batch: batches.append(rows_of(rows)))
+    assert [len(batch) for batch in batches] == [2, 2, 2]
+    assert sorted(sum(batches, [])) == [(f"{n}.parquet",) for n in range(6)]
+
+
 def test_ingest_files_runs_by_day_and_sets_bad_rows_aside(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ingest.ingest_clean_runs)
     inbox.receive([run("U1", "TOP10", 0), run("", "TOP10", 0)])
