@@ -17,8 +17,8 @@ from reprobe.jobs.session_table import session_table, update_session_table
 from reprobe.jobs.stored_order import stored_station_order
 from reprobe.jobs.summary_table import refresh_summary, summary_table
 from reprobe.jobs.unit_sketches import store_unit_sketches
-from reprobe.operators.alarms import alarm_summary
 from reprobe.operators.cleaning import clean_inspections
+from reprobe.operators.reporting import alarm_summary
 from reprobe.plans import inputs
 from reprobe.plans.catalog import QUERIES
 from reprobe.sources.day_store import store_partitions

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reprobe.config import parse_settings
 from reprobe.jobs.reports import read_reports, write_reports
-from reprobe.operators.alarms import REPORT_SCHEMA
+from reprobe.operators.reporting import REPORT_SCHEMA
 from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings, SettingsError
 from reprobe.sources import files

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.operators import alarms
+from reprobe.operators import alarms, reporting
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.settings import Settings
 from reprobe.sources.report_csv import csv_name, read_csv, write_csv_file, write_csv_folder
@@ -16,7 +16,7 @@ UNNAMED = "0"
 
 def _summarize_log(spark: SparkSession, log_path: str, settings: Settings) -> DataFrame:
     raw = read_log(spark, log_path, settings.start_date, settings.end_date)
-    return alarms.alarm_summary(clean_inspections(raw, settings), settings)
+    return reporting.alarm_summary(clean_inspections(raw, settings), settings)
 
 
 def _report_name(report: str, settings: Settings, time_format: str) -> str:
@@ -36,15 +36,16 @@ def analyst_file_name(report: str, settings: Settings) -> str:
 
 def write_reports(spark: SparkSession, log_path: str, base: str, settings: Settings) -> None:
     """Analyse the log once and write both reports as CSV folders, replacing earlier ones."""
-    reports = alarms.pair_with_passing(_summarize_log(spark, log_path, settings))
+    reports = reporting.pair_with_passing(_summarize_log(spark, log_path, settings))
     for report in alarms.REPORTS:
-        write_csv_folder(alarms.one_report(reports, report), report_folder(base, report, settings))
+        rows = reporting.one_report(reports, report)
+        write_csv_folder(rows, report_folder(base, report, settings))
 
 
 def read_reports(spark: SparkSession, base: str, settings: Settings) -> DataFrame:
     """What :func:`write_reports` wrote, with a ``report`` column to tell the two apart."""
     retry, retest = (
-        read_csv(spark, report_folder(base, report, settings), alarms.REPORT_SCHEMA).select(
+        read_csv(spark, report_folder(base, report, settings), reporting.REPORT_SCHEMA).select(
             F.lit(report).alias("report"), "*"
         )
         for report in alarms.REPORTS
@@ -62,10 +63,10 @@ def export_analyst_reports(
     """
     summary = _summarize_log(spark, log_path, settings)
     named = summary.fillna(UNNAMED, subset=["first_failitem", "test_name"])
-    reports = materialize(alarms.pair_with_passing(named))
+    reports = materialize(reporting.pair_with_passing(named))
     exports = {
-        "retry": alarms.one_report(reports, "retry").orderBy(*alarms.reading_order()),
-        "retest": alarms.one_report(reports, "retest"),
+        "retry": reporting.one_report(reports, "retry").orderBy(*reporting.reading_order()),
+        "retest": reporting.one_report(reports, "retest"),
     }
     for report, rows in exports.items():
         write_csv_file(rows, folder, analyst_file_name(report, settings))

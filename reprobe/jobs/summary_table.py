@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.operators.alarms import CLASSES, REPORT_SCHEMA, SUMMARY_KEYS
+from reprobe.operators.alarms import CLASSES
+from reprobe.operators.reporting import REPORT_SCHEMA, SUMMARY_KEYS
 from reprobe.sources.batch_tables import KeyedTable
 from reprobe.sources.workspace import materialize
 

@@ -1,4 +1,4 @@
-"""Classifying groups of repeated runs, and the two reports built from them.
+"""Classifying groups of repeated runs.
 
 A *true alarm* failed at least twice and did nothing else: the repeat reproduced the failure.
 A *false alarm* both failed and passed. *No alarm* only passed. The column names spell the word
@@ -8,19 +8,15 @@ A *false alarm* both failed and passed. *No alarm* only passed. The column names
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import STATION
-from reprobe.functions.stats import report_ratio
 from reprobe.functions.text import filled
 from reprobe.operators.histories import narrow, reduce_to_least
-from reprobe.operators.ranking import rank_within
 from reprobe.operators.sessions import per_session, retry_groups
-from reprobe.operators.station_order import sequence_runs
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import materialize
 
 REPORTS = ("retry", "retest")
 CLASSES = ("true", "false", "no")
@@ -54,38 +50,6 @@ GROUP_COLUMNS = (
     "test_time_sum",
 )
 
-# The columns of the written reports, in order, with their types.
-_LABELS = {
-    "model": "string",
-    "testcode": "string",
-    "test_name": "string",
-    "first_failitem": "string",
-}
-_FAILURE_FIGURES = {
-    "true_alram_inputnum": "bigint",
-    "false_alram_inputnum": "bigint",
-    "true_alram_testnum": "bigint",
-    "false_alram_testnum": "bigint",
-    "true_alram_testtime_sum": "double",
-    "false_alram_testtime_sum": "double",
-    "changed_ipjig_sum": "bigint",
-    "true_alram_testtime_avg": "double",
-    "false_alram_testtime_avg": "double",
-    "true_alram_rate": "double",
-}
-_PASSING_FIGURES = {
-    "no_alram_inputnum": "bigint",
-    "no_alram_testnum": "bigint",
-    "no_alram_testtime_sum": "double",
-    "no_alram_testtime_avg": "double",
-}
-_REPORT_TYPES = _LABELS | _FAILURE_FIGURES | _PASSING_FIGURES
-REPORT_COLUMNS = tuple(_REPORT_TYPES)
-REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _REPORT_TYPES.items())
-
-SUMMARY_KEYS = ("report", "model", "test_name", "testcode", "first_failitem")
-READING_ORDER = ("model", "test_name", "true_alram_rate")
-
 # What is counted per group. The state is a few counters and extremes whatever the group's size.
 _TALLIES = {
     "row_count": "count(*)",
@@ -164,7 +128,8 @@ def judge_retries(
     runs: DataFrame, settings: Settings = DEFAULTS, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """All retry groups of sequenced runs, as :func:`judge_groups` describes them."""
-    return retry_groups(runs, settings, lambda part: judge_groups(part, RETRY_KEYS, keep), keep)
+    judge = partial(judge_groups, keys=RETRY_KEYS, keep=keep)
+    return retry_groups(runs, settings, judge, keep=keep)
 
 
 def classify_retries(
@@ -174,94 +139,30 @@ def classify_retries(
     return judge_retries(runs, settings, keep).where(is_classified())
 
 
-def classify_retests(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The same for all of a serial's runs at one station within one session."""
-    judged = per_session(runs, settings, lambda part: judge_groups(part, RETEST_KEYS))
-    return judged.where(is_classified())
+def retry_alarms(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The retry groups that are a true or a false alarm. This is less work than all classes."""
+    judge = partial(judge_groups, keys=RETRY_KEYS)
+    return retry_groups(runs, settings, judge, failures_only=True).where(is_alarm())
 
 
-def classify_both(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The classified groups of both levels, told apart by ``report``, from a single shuffle."""
+def classify_retests(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The classes of the wider groups: all of a serial's runs at one station within one session."""
+    judge = partial(judge_groups, keys=RETEST_KEYS)
+    return per_session(runs, settings, judge).where(is_classified())
 
-    def judge(numbered: DataFrame) -> DataFrame:
-        # Each run counts once in its retry group and once, without a number, in its session.
-        doubled = numbered.withColumn("retry_gid", F.explode(F.array(F.lit(None), "retry_gid")))
-        return judge_groups(doubled, RETRY_KEYS)
 
+def _judge_both(numbered: DataFrame) -> DataFrame:
+    """Each run counts once in its retry group and once, without a number, in its session."""
+    doubled = numbered.withColumn("retry_gid", F.explode(F.array(F.lit(None), "retry_gid")))
     report = F.when(F.col("retry_gid").isNull(), "retest").otherwise("retry")
-    return retry_groups(runs, settings, judge).where(is_classified()).withColumn("report", report)
-
-
-def summarize_alarms(groups: DataFrame) -> DataFrame:
-    """Groups, runs and test time of each class, and the reproduction rate, per failing item.
-
-    ``groups`` are classified groups with a ``report`` column. No figure is null.
-    """
-    sums = ["count_if(is_changed_ipjig) AS changed_ipjig_sum"]
-    alarm_count = "true_alram_inputnum + false_alram_inputnum"
-    ratios = {"true_alram_rate": report_ratio("true_alram_inputnum", alarm_count)}
-    for kind in (f"{name}_alram" for name in CLASSES):
-        sums += [
-            f"count_if(is_{kind}) AS {kind}_inputnum",
-            f"sum(if(is_{kind}, test_num, 0)) AS {kind}_testnum",
-            f"sum(if(is_{kind}, coalesce(test_time_sum, 0), 0)) AS {kind}_testtime_sum",
-        ]
-        ratios[f"{kind}_testtime_avg"] = report_ratio(f"{kind}_testtime_sum", f"{kind}_testnum")
-    summary = groups.groupBy(*SUMMARY_KEYS).agg(*map(F.expr, sums)).withColumns(ratios)
-    return summary.select(*SUMMARY_KEYS, *_FAILURE_FIGURES, *_PASSING_FIGURES)
-
-
-def alarm_summary(
-    runs: DataFrame, settings: Settings = DEFAULTS, report: str | None = None
-) -> DataFrame:
-    """The whole analysis from cleaned runs to the summary, for one report or for both."""
-    sequenced = sequence_runs(runs, settings)
-    if report is None:
-        return summarize_alarms(classify_both(sequenced, settings))
-    classify = {"retry": classify_retries, "retest": classify_retests}[report]
-    return summarize_alarms(classify(sequenced, settings).withColumn("report", F.lit(report)))
+    return judge_groups(doubled, RETRY_KEYS).withColumn("report", report)
 
 
-def pair_with_passing(summary: DataFrame) -> DataFrame:
-    """Turn a summary into report rows: each failing item beside its station's trouble-free runs.
-
-    A station that went by several names has several trouble-free rows, and its items come once
-    for each. Rows without an item belong to neither side.
-    """
-    summary = materialize(summary)
-    is_passing = F.col("first_failitem") == F.col("testcode")
-    on = ["report", *STATION]
-    failing = summary.where(~is_passing).drop(*_PASSING_FIGURES)
-    passing = summary.where(is_passing).select(*on, *_PASSING_FIGURES)
-    return failing.join(passing, on, "left").select("report", *REPORT_COLUMNS)
-
-
-def one_report(reports: DataFrame, report: str) -> DataFrame:
-    """The rows of one report, with exactly the columns that are written."""
-    return reports.where(F.col("report") == report).select(*REPORT_COLUMNS)
-
-
-def alarm_report(runs: DataFrame, report: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``retry`` or the ``retest`` report of cleaned runs."""
-    return one_report(pair_with_passing(alarm_summary(runs, settings, report)), report)
-
-
-def alarm_reports(runs: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
-    """The retry report and the retest report of cleaned runs, computed together."""
-    reports = pair_with_passing(alarm_summary(runs, settings))
-    return one_report(reports, "retry"), one_report(reports, "retest")
-
-
-def reading_order() -> list[Column]:
-    """The order in which analysts read a report: by station, best reproduced items first."""
-    return [F.desc(name) for name in READING_ORDER]
+def classify_both(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The classified groups of both levels, told apart by ``report``, from a single shuffle."""
+    return retry_groups(runs, settings, _judge_both).where(is_classified())
 
 
-def with_sort_rank(report: DataFrame) -> DataFrame:
-    """Add ``sort_rank``, the dense rank in reading order, without sorting in a single task."""
-    keyed = report.withColumn("sort_key", F.struct(*READING_ORDER))
-    places = keyed.groupBy("report", "sort_key").count()
-    ranks = rank_within(places, ["report"], [F.desc("sort_key")], "count").select(
-        "report", "sort_key", F.col("position").cast("int").alias("sort_rank")
-    )
-    return keyed.join(ranks, ["report", "sort_key"]).select("report", "sort_rank", *REPORT_COLUMNS)
+def both_alarms(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The true and false alarms of both levels, told apart by ``report``."""
+    return retry_groups(runs, settings, _judge_both, failures_only=True).where(is_alarm())

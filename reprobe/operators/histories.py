@@ -8,6 +8,13 @@ shuffled once and stay *whole*, so that no later window or aggregation by the ke
 Longer histories are cut into consecutive *slices* by a range shuffle. The other functions here
 give the same answers on either part: on slices, they compute each slice on its own and pass one
 row of carried values from slice to slice.
+
+To give every run its number in the serial's history and the result of the run before it::
+
+    def number(part):
+        return follow(part, ["p_n"], ["insp_dt"], {"before": "result"}, {"run_no": F.lit(1)})
+
+    numbered = per_history(runs, ["p_n"], ["insp_dt"], number)
 """
 
 from __future__ import annotations
@@ -63,9 +70,14 @@ def per_history(rows: DataFrame, keys: Sequence[str], order: Order, work: Step)
     return whole.unionByName(sliced)
 
 
+def is_sliced(part: DataFrame) -> bool:
+    """Whether this is the part with the long histories."""
+    return _SLICE in part.columns
+
+
 def reorder(part: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Prepare a part for :func:`follow` in another order. Whole histories need nothing."""
-    return _cut(part.drop(_SLICE), keys, order) if _SLICE in part.columns else part
+    return _cut(part.drop(_SLICE), keys, order) if is_sliced(part) else part
 
 
 def narrow(part: DataFrame, *expressions: str) -> DataFrame:
@@ -89,7 +101,7 @@ def follow(
         totals: New columns, each holding a running sum that includes the row itself. The summed
             expressions may read the ``previous`` columns and must not be null.
     """
-    walk = _follow_slices if _SLICE in part.columns else _follow_whole
+    walk = _follow_slices if is_sliced(part) else _follow_whole
     return walk(part, _in_place(part, keys), order, previous or {}, totals or {})
 
 
@@ -100,7 +112,7 @@ def grouped(part: DataFrame, *keys: str) -> GroupedData:
 
 def overall(part: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Give each row of a part aggregates over all the rows of its key."""
-    if _SLICE in part.columns:
+    if is_sliced(part):
         return join_null_safe(part, lookup(part.groupBy(*keys).agg(*_named(aggregates))), keys)
     history = Window.partitionBy(*_in_place(part, keys))
     return part.withColumns({name: value.over(history) for name, value in aggregates.items()})
@@ -114,7 +126,7 @@ def reduce_to_least(
     Spark takes the minimum of a struct or a text in two sort-based passes, even over rows that are
     already together. For whole histories one window does the same in far less time.
     """
-    if _SLICE in part.columns:
+    if is_sliced(part):
         return part.groupBy(*keys).agg(F.min(least).alias(least), *_named(aggregates))
     ascending = Window.partitionBy(*_in_place(part, keys)).orderBy(least)
     all_rows = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

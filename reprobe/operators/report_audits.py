@@ -67,8 +67,8 @@ def duplicate_effect_on_rates(runs: DataFrame, settings: Settings = DEFAULTS) ->
 
     def alarms_in(side: str) -> DataFrame:
         log = runs if side == "logged" else materialize_table(runs.drop("dt").distinct(), side)
-        groups = alarms.classify_retries(station_order.sequence_runs(log, settings), settings)
-        return groups.where(alarms.is_alarm()).withColumn("side", F.lit(side))
+        groups = alarms.retry_alarms(station_order.sequence_runs(log, settings), settings)
+        return groups.withColumn("side", F.lit(side))
 
     sides = ("logged", "distinct")
     logged, distinct = run_together(runs.sparkSession, (partial(alarms_in, side) for side in sides))

@@ -15,11 +15,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import EVENT_ORDER, UNIT, UNIT_BY_SERIAL, event_order
+from reprobe.functions.runs import EVENT_ORDER, UNIT, UNIT_BY_SERIAL, event_order, failed
 from reprobe.functions.stats import one_if
 from reprobe.functions.text import is_blank
 from reprobe.functions.times import seconds_between
-from reprobe.operators.histories import Step, follow, narrow, overall, per_history
+from reprobe.operators.histories import Step, follow, is_sliced, narrow, overall, per_history
 from reprobe.settings import DEFAULTS, Settings
 
 RETRY_GROUP_COLUMNS = (
@@ -126,20 +126,40 @@ def retest_sessions(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
+def _at_failing_stations(part: DataFrame) -> DataFrame:
+    """Drop most runs at stations where their serial never failed. Long histories fail everywhere.
+
+    A serial's failing stations are kept as bits of one number, which two stations may share.
+    """
+    if is_sliced(part):
+        return part
+    station_bit = F.expr("shiftleft(1L, hash(testcode) & 63)")
+    failing = F.bit_or(F.when(failed("detail.result"), station_bit))
+    marked = overall(part, ["p_n"], {"failing": failing})
+    return marked.where(F.col("failing").bitwiseAND(station_bit) != 0)
+
+
 def retry_groups(
     runs: DataFrame,
     settings: Settings = DEFAULTS,
     then: Step = lambda numbered: numbered,
+    *,
     keep: tuple[str, ...] = (),
+    failures_only: bool = False,
 ) -> DataFrame:
     """Every run with its session and retry group numbers: the base table of the reports.
 
-    ``keep`` lists further columns of the runs to carry along.
+    Args:
+        keep: Further columns of the runs to carry along.
+        failures_only: Whether groups without a failure may be left out, which saves most sorting.
     """
 
     def number(part: DataFrame) -> DataFrame:
-        numbered = _number_retries(number_retests(part, settings), settings)
-        return then(narrow(unpack_runs(numbered), *RETRY_GROUP_COLUMNS, *keep))
+        sessions = number_retests(part, settings)
+        if failures_only:
+            sessions = _at_failing_stations(sessions)
+        numbered = unpack_runs(_number_retries(sessions, settings))
+        return then(narrow(numbered, *RETRY_GROUP_COLUMNS, *keep))
 
     return per_serial(pack_runs(runs, *keep), number)
 

@@ -55,7 +55,7 @@ def retry_station_lists(runs: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def retry_stations(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The same as one row per model and station."""
+    """The retry stations of the top models, as one row per model and station."""
     return listed_stations(retry_station_lists(runs, settings))
 
 
@@ -66,7 +66,7 @@ def pass_records(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def pass_routes(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """That evidence as one route per unit; see ``unit_routes``."""
+    """The retry stations that each unit passed, as a route; see ``unit_routes``."""
     return unit_routes(runs.where(passed()), materialize(retry_station_lists(runs, settings)))
 
 
@@ -97,7 +97,7 @@ def pure_pass_routes(routes: DataFrame, lengths: DataFrame) -> DataFrame:
 
 
 def pure_pass_units(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The passes of those units, numbered in time order."""
+    """The passes of the units with a pure route, numbered in time order."""
     routes = materialize(routes)
     return (
         pure_pass_routes(routes, lookup(usual_lengths(routes, settings)))

@@ -66,7 +66,7 @@ def repeat_unit_histories(
 
 
 def route_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stations whose runs the reports drop or multiply."""
+    """Stations with no position, several positions or several names, which distort the reports."""
     return report_audits.route_conflicts(inputs.runs(spark, data_dir, settings), settings)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reprobe.operators.alarms import classify_both, classify_retries
+from reprobe.operators import alarms
 from reprobe.operators.attempts import number_attempts
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.station_order import pass_routes, sequence_runs
@@ -42,9 +42,14 @@ def attempts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
 
 def retry_classes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The classified retry groups."""
-    return classify_retries(sequenced(spark, data_dir, settings), settings)
+    return alarms.classify_retries(sequenced(spark, data_dir, settings), settings)
 
 
-def both_classes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The classified groups of both reports."""
-    return classify_both(sequenced(spark, data_dir, settings), settings)
+def retry_alarms(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The retry groups that are a true or a false alarm."""
+    return alarms.retry_alarms(sequenced(spark, data_dir, settings), settings)
+
+
+def both_alarms(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The true and false alarms of both reports."""
+    return alarms.both_alarms(sequenced(spark, data_dir, settings), settings)

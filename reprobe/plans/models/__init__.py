@@ -39,7 +39,7 @@ def reproduction_classifier(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each later alarm, the chance at its first run that a retry reproduces it."""
-    groups = inputs.retry_classes(spark, data_dir, settings)
+    groups = inputs.retry_alarms(spark, data_dir, settings)
     return chances.reproduction_chances(groups, settings.training_end)
 
 
@@ -55,7 +55,7 @@ def smoothed_reproduction_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Usable rates for rare items, pulled towards the rate of their station."""
-    return smoothing.smoothed_reproduction_rates(inputs.retry_classes(spark, data_dir, settings))
+    return smoothing.smoothed_reproduction_rates(inputs.retry_alarms(spark, data_dir, settings))
 
 
 def test_time_predictions(

@@ -10,36 +10,36 @@ from reprobe.sources.tables import read_lines
 
 def skip_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The items that reproduce reliably enough to skip the repeat, with gain and risk."""
-    return skip_rules.skip_candidates(inputs.both_classes(spark, data_dir, settings))
+    return skip_rules.skip_candidates(inputs.both_alarms(spark, data_dir, settings))
 
 
 def skip_rule_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Skip rules chosen on the training weeks and scored on the weeks after them."""
-    groups = inputs.retry_classes(spark, data_dir, settings)
+    groups = inputs.retry_alarms(spark, data_dir, settings)
     return skip_rules.skip_rule_backtest(groups, settings.training_end)
 
 
 def retry_versus_retest_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rates of the two reports side by side."""
-    return skip_rules.retry_versus_retest_rates(inputs.both_classes(spark, data_dir, settings))
+    """Both reports' rates side by side, to find items that fail a retry but pass later."""
+    return skip_rules.retry_versus_retest_rates(inputs.both_alarms(spark, data_dir, settings))
 
 
 def same_item_reproduction(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How often every repeat failed with the very same item."""
-    return skip_rules.same_item_reproduction(inputs.retry_classes(spark, data_dir, settings))
+    return skip_rules.same_item_reproduction(inputs.retry_alarms(spark, data_dir, settings))
 
 
 def merged_item_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rates per single item, with item lists split and spellings merged."""
-    return skip_rules.merged_item_rates(inputs.retry_classes(spark, data_dir, settings))
+    return skip_rules.merged_item_rates(inputs.retry_alarms(spark, data_dir, settings))
 
 
 def recovery_by_attempt(
@@ -75,9 +75,9 @@ def weekly_rate_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Items whose reproduction rate has moved away from its history."""
-    return trends.weekly_rate_drift(inputs.retry_classes(spark, data_dir, settings))
+    return trends.weekly_rate_drift(inputs.retry_alarms(spark, data_dir, settings))
 
 
 def failitem_pareto(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per model, the items that cause the most false alarms, with their cumulative share."""
-    return trends.failitem_pareto(inputs.retry_classes(spark, data_dir, settings))
+    return trends.failitem_pareto(inputs.retry_alarms(spark, data_dir, settings))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reprobe.jobs import reports
 from reprobe.jobs.backfill import backfill_reports
-from reprobe.operators import alarms, sessions, station_order
+from reprobe.operators import alarms, reporting, sessions, station_order
 from reprobe.plans import inputs
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.tables import read_table
@@ -32,7 +32,7 @@ def retry_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def pass_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The passed runs at those stations: the evidence for the usual station order."""
+    """The passed runs at retry stations: the evidence for the usual station order."""
     return station_order.pass_records(inputs.runs(spark, data_dir, settings), settings)
 
 
@@ -44,7 +44,7 @@ def modal_station_count(
 
 
 def pure_pass_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The numbered passes of the units that passed that many stations once each."""
+    """The numbered passes of the units that passed the usual number of stations once each."""
     return station_order.pure_pass_units(inputs.routes(spark, data_dir, settings), settings)
 
 
@@ -77,35 +77,35 @@ def classify_retry(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def classify_retest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The same classes for all of a serial's runs at one station within one session."""
+    """The alarm class of all of a serial's runs at one station within one retest session."""
     groups = alarms.classify_retests(inputs.sequenced(spark, data_dir, settings), settings)
     return alarms.group_listing(groups, alarms.RETEST_KEYS)
 
 
 def alarm_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups, runs, time and reproduction rate per first failing item, for both reports."""
-    return alarms.alarm_summary(inputs.runs(spark, data_dir, settings), settings)
+    return reporting.alarm_summary(inputs.runs(spark, data_dir, settings), settings)
 
 
 def retry_alarm_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per failing item, how often an immediate retry reproduced the failure."""
-    return alarms.alarm_report(inputs.runs(spark, data_dir, settings), "retry", settings)
+    return reporting.alarm_report(inputs.runs(spark, data_dir, settings), "retry", settings)
 
 
 def retest_alarm_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per failing item, how often the failure held through a whole retest session."""
-    return alarms.alarm_report(inputs.runs(spark, data_dir, settings), "retest", settings)
+    return reporting.alarm_report(inputs.runs(spark, data_dir, settings), "retest", settings)
 
 
 def ordered_retry_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The retry report sorted for reading: by station, the best reproduced items first."""
-    return retry_alarm_report(spark, data_dir, settings).orderBy(*alarms.reading_order())
+    return retry_alarm_report(spark, data_dir, settings).orderBy(*reporting.reading_order())
 
 
 def all_models_retry_report(
@@ -131,7 +131,7 @@ def analyst_reports_job(
     folder, settings = new_work_folder(spark, "analyst-reports"), settings.with_day_range()
     rows = reports.export_analyst_reports(spark, inputs.log_path(data_dir), folder, settings)
     is_sorted = F.col("report") == "retry"
-    ranked = alarms.with_sort_rank(rows.where(is_sorted))
+    ranked = reporting.with_sort_rank(rows.where(is_sorted))
     return ranked.unionByName(rows.where(~is_sorted), allowMissingColumns=True)
 
 

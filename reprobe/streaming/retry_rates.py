@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM
-from reprobe.operators.alarms import classify_retries, is_alarm
+from reprobe.operators.alarms import retry_alarms
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.sessions import slim_runs
 from reprobe.operators.station_order import attach_sequence
@@ -35,7 +35,7 @@ def _totals() -> list[Column]:
 
 def _corrections(histories: DataFrame, booked: DataFrame, settings: Settings) -> DataFrame:
     """Per serial and item, the alarms in the histories less those already booked for them."""
-    groups = classify_retries(histories, settings).where(is_alarm())
+    groups = retry_alarms(histories, settings)
     due = groups.selectExpr("p_n", *ITEM, "bigint(is_true_alram)", "bigint(is_false_alram)")
     return (
         booked.select("p_n", *ITEM, *((-F.col(name)).alias(name) for name in _COUNTS))

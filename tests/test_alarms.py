@@ -3,7 +3,7 @@
 import pytest
 
 from reprobe.functions.stats import report_ratio
-from reprobe.operators import alarms
+from reprobe.operators import alarms, reporting
 from tests.logs import cleaned, run, sequenced, table, unit
 from tests.support import rows_of
 
@@ -33,8 +33,8 @@ def judged(spark, rows, *columns):
 
 
 def reported(spark, rows, *columns):
-    summary = alarms.summarize_alarms(alarms.classify_both(sequenced(spark, rows)))
-    return rows_of(alarms.one_report(alarms.pair_with_passing(summary), "retry"), *columns)
+    summary = reporting.summarize_alarms(alarms.classify_both(sequenced(spark, rows)))
+    return rows_of(reporting.one_report(reporting.pair_with_passing(summary), "retry"), *columns)
 
 
 def test_each_run_of_results_falls_in_its_class_or_in_none(spark):
@@ -88,7 +88,7 @@ def test_items_come_once_for_each_row_on_the_passing_side(spark):
 def test_a_failure_can_hold_through_a_retry_and_not_through_the_session(spark):
     rows = [run("U2", "TOP10", 0, "FAIL"), run("U2", "TOP10", 1, "FAIL", error_code="")]
     rows += [run("U2", "TOP10", 2, "FAIL"), run("U2", "TOP10", 3)]
-    retry, retest = alarms.alarm_reports(cleaned(spark, unit("U1") + rows))
+    retry, retest = reporting.alarm_reports(cleaned(spark, unit("U1") + rows))
     columns = ("true_alram_inputnum", "false_alram_inputnum", "true_alram_rate", "no_alram_testnum")
     assert rows_of(retry, *columns) == [(1, 1, 0.5, 1)]
     assert rows_of(retest, *columns) == [(0, 1, 0.0, 1)]

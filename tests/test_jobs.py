@@ -11,7 +11,7 @@ from reprobe import DEFAULTS
 from reprobe.jobs import backfill, merged_log, reports
 from reprobe.jobs.session_table import session_table, update_session_table
 from reprobe.jobs.summary_table import refresh_summary, summary_table
-from reprobe.operators import alarms
+from reprobe.operators import alarms, reporting
 from reprobe.plans import inputs
 from reprobe.sources import files
 from reprobe.sources.batch_tables import KeyedTable
@@ -25,7 +25,7 @@ def test_a_rerun_replaces_the_reports_even_with_empty_ones(spark, messy_dir, emp
     for data_dir in (messy_dir, empty_dir):
         reports.write_reports(spark, inputs.log_path(data_dir), str(tmp_path), DEFAULTS)
     headers = [part.read_text() for part in tmp_path.glob("output/*/*.csv")]
-    assert headers == [",".join(alarms.REPORT_COLUMNS).upper() + "\n"] * 2
+    assert headers == [",".join(reporting.REPORT_COLUMNS).upper() + "\n"] * 2
 
 
 def test_the_analysts_retry_file_is_in_reading_order(spark, messy_dir, tmp_path):
@@ -123,7 +123,7 @@ def test_a_refresh_inserts_updates_and_deletes_and_then_has_nothing_to_do(spark,
         rows = [run(f"U{n}", "TOP10", 0, "FAIL", failitem=item) for n, item in enumerate(items)] * 2
         rows.append(run("V", "TOP20", 0, test_time=test_time))
         groups = alarms.classify_both(logs.sequenced(spark, rows))
-        return materialize(alarms.summarize_alarms(groups))
+        return materialize(reporting.summarize_alarms(groups))
 
     table, new = summary_table(spark, str(tmp_path)), summary(None, None, "new", test_time="11")
     refresh_summary(table, summary(None, "old"))

@@ -1,6 +1,7 @@
 """Every query against its SQL restatement: on supplied data, on a messy log and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from reprobe.plans.catalog import QUERIES
 from reprobe.plans.statements import has_statement
 from tests.support import assert_same, expected, rows_of
 
+DOCUMENTATION = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
 STATED = [name for name in QUERIES if has_statement(name)]
 
 # Between them, these take every path that differs for long histories and large lookups.
@@ -71,9 +73,12 @@ def test_query_equals_its_statement(results, folders, data, name):
 
 
 @pytest.mark.parametrize(("data", "name"), [("empty", name) for name in QUERIES])
-def test_an_empty_log_gives_no_rows(results, data, name):
+def test_an_empty_log_gives_the_documented_columns_and_no_rows(results, data, name):
+    result = results[data, name].result()
+    (entry,) = (line for line in DOCUMENTATION.splitlines() if line.startswith(f"| `{name}` |"))
+    assert entry.endswith(f"| {', '.join(result.column_names)} |")
     thresholds = 6 if name == "skip_rule_backtest" else 0
-    assert results[data, name].result().num_rows == thresholds
+    assert result.num_rows == thresholds
 
 
 def test_the_messy_log_has_the_awkward_cases(messy_dir):
