@@ -71,6 +71,11 @@ def calendar_day(name: str = "insp_dt") -> Column:
     return F.date_from_unix_date(stretch_number(DAY, name).cast("int"))
 
 
+def day_label(day: Column) -> Column:
+    """A date as the number yyyyMMdd, like a filing day. Any year's days can be listed that way."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before the date."""
     return F.date_sub(day, F.weekday(day))

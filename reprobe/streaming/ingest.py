@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.functions.times import HOUR, calendar_day, stretch_number
+from reprobe.functions.times import HOUR, calendar_day, day_label, stretch_number
 from reprobe.operators.cleaning import parse_runs, rejected_rows
 from reprobe.operators.uploads import RUN_KEY, triage, winning_versions
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
@@ -14,7 +14,7 @@ from reprobe.streaming.feed import catch_up, maintain
 _RUN_COLUMNS = (
     "insp_dt timestamp, unix_insp_dt bigint, p_n string, model string, line_code string, "
     "bcr_ip string, jig string, test_name string, result string, failitem string, "
-    "testcode string, error_code string, test_time double, day date"
+    "testcode string, error_code string, test_time double, day int"
 )
 _TRIAGE_COLUMNS = (
     "p_n string, testcode string, insp_dt string, bcr_ip string, jig string, "
@@ -51,7 +51,7 @@ def ingest_clean_runs(log: DataFrame, folder: str) -> DataFrame:
 
     def add_new_runs(raw: DataFrame, batch: int) -> None:
         rejected_rows(raw).write.parquet(f"{folder}/quarantine/batch={batch}", mode="overwrite")
-        runs = parse_runs(raw).drop("dt").withColumn("day", calendar_day())
+        runs = parse_runs(raw).drop("dt").withColumn("day", day_label(calendar_day()))
         table.append(batch, _unseen(runs, table.read(last=batch - 1)) if batch else runs.distinct())
 
     catch_up(log, folder, add_new_runs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION, UNIT, failed, is_verdict, passed
 from reprobe.functions.text import filled
-from reprobe.functions.times import DAY, seconds_between, stretch_number
+from reprobe.functions.times import DAY, day_label, seconds_between, stretch_number
 from reprobe.operators.cleaning import parse_runs
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
 from reprobe.sources.day_store import days_of, on_days
@@ -21,7 +21,7 @@ from reprobe.streaming.feed import maintain
 _SCENE = [*UNIT, "testcode", "stretch"]
 
 _PASS_COLUMNS = (
-    "model string, p_n string, testcode string, stretch bigint, insp_dt timestamp, day date"
+    "model string, p_n string, testcode string, stretch bigint, insp_dt timestamp, day int"
 )
 _FAILURE_COLUMNS = (
     "model string, p_n string, testcode string, stretch bigint, "
@@ -66,9 +66,9 @@ def track_failure_recovery(log: DataFrame, folder: str, limit_seconds: int = 360
     table = KeyedTable(spark, f"{folder}/failures", _FAILURE_COLUMNS, [*_SCENE, "failed_at"])
 
     def day(shift: int = 0) -> Column:
-        """The date on which a row's stretch begins, or the one so many stretches later."""
+        """The day on which a row's stretch begins, or the one so many stretches later."""
         begins = (F.col("stretch") + shift) * limit_seconds
-        return F.date_from_unix_date(F.floor(begins / DAY).cast("int"))
+        return day_label(F.date_from_unix_date(F.floor(begins / DAY).cast("int")))
 
     def rematch(raw: DataFrame, batch: int) -> None:
         verdicts = (

@@ -99,10 +99,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+_WRONG_CLOCKS = ["00010101120000", "15821010000000", "20000101000000", "99991231235959"]
 _AWKWARD_ITEMS = ['a,"b"\\\n c ', "gain =3.1; rf gain;;Lens", "épaisseur"]
 _DIRT = {
     "dt": [None, 20250601, 20250811],
-    "insp_dt": [None, "", "20250732010101", "20250710250000", "20000101000000", "20250812000000"],
+    "insp_dt": [None, "", "20250732010101", "20250710250000", "20250812000000", *_WRONG_CLOCKS],
     "p_n": [None, "", "null", "NULL", "NO READ", "U1", "U2", "u3"],
     "model": [None, "", "m1", "M2"],
     "line_code": [None, "", "L9"],

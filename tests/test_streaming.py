@@ -106,7 +106,7 @@ def test_ingest_files_runs_by_day_and_sets_bad_rows_aside(spark, tmp_path):
     runs = inbox.receive([run("U1", "TOP10", 0, "pass", dt=20250801), run("U1", "TOP20", 86400)])
     assert rows_of(runs, "testcode") == [("TOP10",), ("TOP20",)]
     days = sorted(path.name for path in inbox.output.glob("runs/day=*"))
-    assert days == ["day=2025-07-08", "day=2025-07-09"]
+    assert days == ["day=20250708", "day=20250709"]
     quarantine = spark.read.parquet(f"{inbox.output}/quarantine")
     assert rows_of(quarantine, "reason") == [("blank_serial",)]
 
