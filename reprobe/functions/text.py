@@ -43,6 +43,6 @@ def item_names(name: str) -> Column:
     return F.array_remove(F.array_distinct(F.transform(F.split(name, ";"), standard)), "")
 
 
-def leading_item(name: str) -> Column:
-    """The first of :func:`item_names`; null for a blank text."""
-    return F.when(filled(name), F.get(item_names(name), 0))
+def standard_items(name: str) -> Column:
+    """All :func:`item_names` of a text, sorted and joined again; null for a blank text."""
+    return F.when(filled(name), F.array_join(F.sort_array(item_names(name)), ";"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import UNIT, UNIT_BY_SERIAL, failed
-from reprobe.functions.text import leading_item
+from reprobe.functions.text import standard_items
 from reprobe.functions.times import instant
 from reprobe.operators import sessions
 from reprobe.operators.alarms import RETRY_KEYS, is_alarm
@@ -63,7 +63,7 @@ def reproduction_chances(groups: DataFrame, cutoff: datetime) -> DataFrame:
         "ipjig",
         "first.result",
         "first.error_code",
-        leading_item("first_failitem").alias("item"),
+        standard_items("first_failitem").alias("item"),
         (F.col("retest_gid") > 0).alias("is_retest"),
         (F.col("retry_gid") > 0).alias("is_later_group"),
         # No real unit gets this far; the check pieces do.
@@ -102,7 +102,7 @@ def retest_risk_scores(
     units = (
         sessions.per_serial(sessions.slim_runs(sequenced, "failitem"), describe)
         .where(F.col("state").isNotNull())
-        .select("*", "state.*", leading_item("state.failitem").alias("item"))
+        .select("*", "state.*", standard_items("state.failitem").alias("item"))
         .drop("state", "failitem")
     )
     traits = (

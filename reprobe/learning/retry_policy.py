@@ -8,11 +8,11 @@ experiment: where operators moved only the promising units, moving looks better
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import passed
-from reprobe.functions.text import leading_item
+from reprobe.functions.text import filled, item_names
 from reprobe.sources.workspace import lookup, materialize
 
 _ITEM = ["testcode", "item"]
@@ -32,19 +32,39 @@ class Costs:
 
 
 def _count_repeats(attempts: DataFrame, costs: Costs) -> DataFrame:
+    """Repeats and their passes per failing-item text, choice and duration in whole seconds.
+
+    Repeats after more failures than the policy allows count towards its last state.
+    """
+    failures = F.least(F.col("attempt") - 1, F.lit(costs.max_retries)).cast("int")
     return (
-        attempts.where(f"earlier_passes = 0 AND attempt BETWEEN 2 AND {costs.max_retries + 1}")
+        attempts.where("earlier_passes = 0 AND attempt > 1")
         .groupBy(
             "testcode",
-            F.coalesce(leading_item("pre_failitem"), F.lit("")).alias("item"),
-            (F.col("attempt") - 1).cast("int").alias("failures"),
+            "pre_failitem",
+            failures.alias("failures"),
             (F.col("ipjig") != F.col("pre_ipjig")).alias("moves"),
+            F.when(F.col("test_time") > 0, F.round("test_time")).alias("seconds"),
         )
-        .agg(
-            F.count("*").alias("repeats"),
-            F.count_if(passed()).alias("passes"),
-            F.expr("percentile_approx(if(test_time > 0, test_time, NULL), 0.5, 100) AS seconds"),
-        )
+        .agg(F.count("*").alias("repeats"), F.count_if(passed()).alias("passes"))
+    )
+
+
+def _per_item(counts: DataFrame, costs: Costs) -> DataFrame:
+    """The counts of every single item and every choice. Failures without an item go by ``''``."""
+    names = F.when(filled("pre_failitem"), item_names("pre_failitem"))
+    tried = (
+        counts.withColumn("item", F.explode_outer(names))
+        .fillna({"item": ""})
+        .groupBy(*_ITEM, *_CHOICE)
+        .agg(F.sum("repeats").alias("repeats"), F.sum("passes").alias("passes"))
+    )
+    return (
+        tried.select(*_ITEM)
+        .distinct()
+        .withColumn("failures", F.explode(F.sequence(F.lit(1), F.lit(costs.max_retries))))
+        .withColumn("moves", F.explode(F.lit([False, True])))
+        .join(tried, [*_ITEM, *_CHOICE], "left")
     )
 
 
@@ -56,7 +76,7 @@ def _pass_chances(counts: DataFrame, costs: Costs) -> DataFrame:
     """
     stations = counts.groupBy("testcode").agg(
         F.expr("(sum(passes) + 1) / (sum(repeats) + 2) AS station_chance"),
-        F.expr("coalesce(percentile(round(seconds, 1), 0.5, repeats), 0) AS run_seconds"),
+        F.expr("coalesce(percentile(seconds, 0.5, repeats), 0) AS run_seconds"),
     )
     choices = counts.groupBy("testcode", *_CHOICE).agg(
         F.sum("repeats").alias("all_repeats"), F.sum("passes").alias("all_passes")
@@ -65,11 +85,7 @@ def _pass_chances(counts: DataFrame, costs: Costs) -> DataFrame:
     pooled = F.expr(f"(all_passes + {weight} * station_chance) / (all_repeats + {weight})")
     fares = (F.sum("passes").over(item) + 1) / (F.sum(F.col("repeats") * pooled).over(item) + 1)
     return (
-        counts.select(*_ITEM)
-        .distinct()
-        .withColumn("failures", F.explode(F.sequence(F.lit(1), F.lit(costs.max_retries))))
-        .withColumn("moves", F.explode(F.lit([False, True])))
-        .join(counts, [*_ITEM, *_CHOICE], "left")
+        _per_item(counts, costs)
         .join(lookup(choices), ["testcode", *_CHOICE], "left")
         .join(lookup(stations), "testcode")
         .fillna(0, subset=["repeats", "passes", "all_repeats", "all_passes"])
@@ -95,7 +111,7 @@ def learn_retry_policy(attempts: DataFrame, costs: Costs = Costs()) -> DataFrame
     )
     run, repair = F.col("run_seconds"), F.lit(float(costs.repair_seconds))
 
-    def step_back(after, state):
+    def step_back(after: Column, state: Column) -> Column:
         stay = run + (1 - state["stay_chance"]) * after["best"]
         move = run + costs.move_seconds + (1 - state["move_chance"]) * after["best"]
         best = F.least(repair, stay, move)
@@ -113,6 +129,7 @@ def learn_retry_policy(attempts: DataFrame, costs: Costs = Costs()) -> DataFrame
             *_ITEM,
             "failures",
             "repeats",
+            "run_seconds",
             "stay_chance",
             "move_chance",
             "plan.action",

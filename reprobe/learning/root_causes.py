@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION
-from reprobe.functions.text import leading_item
+from reprobe.functions.text import standard_items
 from reprobe.functions.times import instant, work_day
 from reprobe.sources.workspace import materialize, no_rows
 
@@ -45,7 +45,7 @@ def _grouping_sets() -> list[list[str]]:
 def _cells(groups: DataFrame, lines: DataFrame, since: datetime) -> DataFrame:
     """Groups and false alarms per place. Only false alarms have an ``item``."""
     is_false = F.col("is_false_alram")
-    item = F.when(is_false, F.coalesce(leading_item("first_failitem"), F.lit(UNKNOWN)))
+    item = F.when(is_false, F.coalesce(standard_items("first_failitem"), F.lit(UNKNOWN)))
     return (
         groups.groupBy(
             *STATION,

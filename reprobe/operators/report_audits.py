@@ -1,9 +1,9 @@
 """Checks on the reports themselves: what they drop, what they double, what they hinge on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM, STATION, passed
@@ -117,6 +117,25 @@ def check_piece_effect_on_rates(
     )
 
 
+def _retests_by_limit(numbered: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """Runs per model, counted as ``retests`` under the ``limits`` at which they open one."""
+    limits = F.array(*(F.when(sessions.opens_retest(gap), gap) for gap in gaps))
+    return numbered.groupBy("model", limits.alias("limits")).agg(F.count("*").alias("retests"))
+
+
+def _classes_by_limit(numbered: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """Groups per model and class, with the ``limits`` under which they are formed.
+
+    A serial's only run at a station is the same group under every limit, so it is judged once.
+    """
+    cases = ", ".join(f"struct({gap} AS gap, session_{gap} AS retest_gid)" for gap in gaps)
+    sized = overall(numbered, ["p_n", "testcode"], {"station_runs": F.count("*")})
+    repeated = sized.selectExpr("*", f"inline_outer(if(station_runs > 1, array({cases}), NULL))")
+    limits = F.nvl2("gap", F.array("gap"), F.lit(list(gaps)))
+    groups = alarms.judge_groups(repeated, [*alarms.RETEST_KEYS, "gap"])
+    return groups.groupBy("model", "gap").agg(*alarms.class_counts()).withColumn("limits", limits)
+
+
 def retest_gap_sensitivity(
     sequenced: DataFrame, gaps: Sequence[int] = (900, 1800, 3600, 7200, 14400)
 ) -> DataFrame:
@@ -124,33 +143,18 @@ def retest_gap_sensitivity(
 
     The histories are shuffled once, and numbered under all the limits side by side.
     """
-    opens = {gap: sessions.opens_retest(gap) for gap in gaps}
-
-    def under_each_limit(name: str, value: Callable[[int], Column]) -> Column:
-        cases = (F.struct(F.lit(gap).alias("gap_seconds"), value(gap).alias(name)) for gap in opens)
-        return F.inline(F.array(*cases))
 
     def count(part: DataFrame) -> DataFrame:
-        totals = {f"session_{gap}": one_if(started) for gap, started in opens.items()}
+        totals = {f"session_{gap}": one_if(sessions.opens_retest(gap)) for gap in gaps}
         numbered = sessions.unpack_runs(sessions.follow_units(part, totals=totals))
-        retests = (
-            numbered.groupBy("model")
-            .agg(*(F.count_if(started).alias(f"retests_{gap}") for gap, started in opens.items()))
-            .select("model", under_each_limit("retests", lambda gap: F.col(f"retests_{gap}")))
-        )
-        cases = numbered.select(
-            "*", under_each_limit("retest_gid", lambda gap: F.col(f"session_{gap}"))
-        )
-        classes = (
-            alarms.judge_groups(cases, [*alarms.RETEST_KEYS, "gap_seconds"])
-            .groupBy("gap_seconds", "model")
-            .agg(*alarms.class_counts())
-        )
+        retests, classes = _retests_by_limit(numbered, gaps), _classes_by_limit(numbered, gaps)
         return retests.unionByName(classes, allowMissingColumns=True)
 
     figures = ("retests", "true_alarms", "false_alarms", "no_alarms")
+    applies = F.array_contains("limits", F.col("gap_seconds"))
     return (
         sessions.per_serial(sessions.pack_runs(sequenced), count)
+        .withColumn("gap_seconds", F.explode(F.lit(list(gaps))))
         .groupBy("gap_seconds", "model")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+        .agg(*(sum_if(applies, F.col(name)).alias(name) for name in figures))
     )

@@ -46,7 +46,8 @@ def precedence_station_order(routes: DataFrame) -> DataFrame:
         .groupBy("model", "stations", F.expr(takes_time).alias("takes_time"))
         .count()
         .withColumn("steps", F.expr(steps))
-        .selectExpr("model", "steps", "count", "inline(steps)")
+        # For a plain inline, Spark would work out the steps of every unit to see if it has any.
+        .selectExpr("model", "steps", "count", "inline_outer(steps)")
         .groupBy(
             *STATION,
             F.expr("sort_array(filter(steps, step -> step.place < place).testcode) AS before"),

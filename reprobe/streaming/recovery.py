@@ -1,32 +1,33 @@
 """Matching each failure with the pass that clears it.
 
 Either may arrive first, and arbitrarily late, which rules out a join of two streams. Both are
-stored instead, and a batch revisits only the stretches of time that its own verdicts can affect.
+stored by day instead, and a batch revisits only the days that its own verdicts can affect.
+
+Time is cut into stretches as long as the limit, and a *scene* is one unit at one station in one
+stretch. A failure can only be cleared in its own stretch or the next, so a pass is offered to its
+own scene and to the one before.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION, UNIT, failed, is_verdict, passed
 from reprobe.functions.text import filled
 from reprobe.functions.times import DAY, day_label, seconds_between, stretch_number
 from reprobe.operators.cleaning import parse_runs
-from reprobe.sources.batch_tables import BatchLog, KeyedTable
+from reprobe.sources.batch_tables import BatchLog
 from reprobe.sources.day_store import days_of, on_days
 from reprobe.sources.workspace import materialize, sieve
-from reprobe.streaming.feed import maintain
+from reprobe.streaming.feed import catch_up
 
-# Time is cut into stretches as long as the limit. A failure can only be cleared in its own
-# stretch or the next, so a pass is offered to its own stretch and the one before.
 _SCENE = [*UNIT, "testcode", "stretch"]
+_SCENE_COLUMNS = "model string, p_n string, testcode string, stretch bigint"
+_PASS_COLUMNS = f"{_SCENE_COLUMNS}, insp_dt timestamp, day int"
+_FAILURE_COLUMNS = f"{_SCENE_COLUMNS}, failed_at timestamp, recovered_at timestamp, day int"
+
 
-_PASS_COLUMNS = (
-    "model string, p_n string, testcode string, stretch bigint, insp_dt timestamp, day int"
-)
-_FAILURE_COLUMNS = (
-    "model string, p_n string, testcode string, stretch bigint, "
-    "failed_at timestamp, recovered_at timestamp, recovery_seconds bigint"
-)
+def _failure_log(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, f"{folder}/failures", _FAILURE_COLUMNS, by_day=True)
 
 
 def _offered(passes: DataFrame) -> DataFrame:
@@ -46,24 +47,37 @@ def _match(failures: DataFrame, passes: DataFrame, limit_seconds: int) -> DataFr
     )
     backwards = Window.partitionBy(*_SCENE).orderBy(F.desc("insp_dt"), "is_pass")
     next_pass = F.min(F.when(F.col("is_pass"), F.col("insp_dt"))).over(backwards)
-    wait = seconds_between("insp_dt", "next_pass")
+    is_soon = seconds_between("insp_dt", "next_pass") <= limit_seconds
     return (
         verdicts.withColumn("next_pass", next_pass)
         .where(~F.col("is_pass"))
         .select(
             *_SCENE,
             F.col("insp_dt").alias("failed_at"),
-            F.when(wait <= limit_seconds, F.col("next_pass")).alias("recovered_at"),
-            F.when(wait <= limit_seconds, wait).alias("recovery_seconds"),
+            F.when(is_soon, F.col("next_pass")).alias("recovered_at"),
         )
     )
 
 
+def read_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored failures with their recoveries.
+
+    A failure is stored again whenever a batch revisits it. Late passes can only bring its recovery
+    forward, so the earliest stored one is the current one.
+    """
+    return (
+        _failure_log(spark, folder)
+        .read()
+        .groupBy(*UNIT, "testcode", "failed_at")
+        .agg(F.min("recovered_at").alias("recovered_at"))
+        .withColumn("recovery_seconds", seconds_between("failed_at", "recovered_at"))
+    )
+
+
 def track_failure_recovery(log: DataFrame, folder: str, limit_seconds: int = 3600) -> DataFrame:
     """Keep ``failures``: each with the unit's next pass at that station, if within the limit."""
-    spark = log.sparkSession
-    pass_log = BatchLog(spark, f"{folder}/passes", _PASS_COLUMNS, by_day=True)
-    table = KeyedTable(spark, f"{folder}/failures", _FAILURE_COLUMNS, [*_SCENE, "failed_at"])
+    pass_log = BatchLog(log.sparkSession, f"{folder}/passes", _PASS_COLUMNS, by_day=True)
+    failure_log = _failure_log(log.sparkSession, folder)
 
     def day(shift: int = 0) -> Column:
         """The day on which a row's stretch begins, or the one so many stretches later."""
@@ -76,20 +90,22 @@ def track_failure_recovery(log: DataFrame, folder: str, limit_seconds: int = 360
             .where(is_verdict() & filled(*STATION))
             .withColumn("stretch", stretch_number(limit_seconds))
         )
-        new_failures = verdicts.where(failed()).select(*_SCENE, "insp_dt")
+        failures = verdicts.where(failed()).select(*_SCENE, "insp_dt")
         new_passes = verdicts.where(passed()).select(*_SCENE, "insp_dt")
         pass_log.append(batch, new_passes.withColumn("day", day()))
 
         nearby = F.explode(F.array(day(-1), day(), day(1))).alias("day")
         days = days_of(verdicts.select("stretch").distinct().select(nearby), "day")
-        reopened = (
-            table.read(at_least=_offered(new_passes).select("p_n", "stretch"))
-            .where(day().isin(days) & day(1).isin(days))
-            .select(*_SCENE, "failed_at")
-        )
-        failures = materialize(new_failures.union(reopened))
+        if batch > 0:
+            is_within_days = on_days(days, "day") & day(1).isin(days)
+            stored = failure_log.read(last=batch - 1).where(is_within_days)
+            reopened = stored.transform(sieve(_offered(new_passes).select("p_n", "stretch")))
+            failures = failures.union(reopened.select(*_SCENE, "failed_at"))
+
+        failures = materialize(failures)
         passes = _offered(pass_log.read().where(on_days(days, "day")))
         passes = passes.transform(sieve(failures.select(*_SCENE)))
-        table.commit(batch, _match(failures, passes, limit_seconds))
+        failure_log.append(batch, _match(failures, passes, limit_seconds).withColumn("day", day()))
 
-    return maintain(log, folder, table, rematch).drop("stretch")
+    catch_up(log, folder, rematch)
+    return read_failures(log.sparkSession, folder)

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 from statistics import fmean
 
 import numpy as np
@@ -16,7 +16,7 @@ from reprobe.learning.chances import predict_chance
 from reprobe.learning.durations import predict_durations
 from reprobe.learning.jig_clusters import jig_behaviour_clusters
 from reprobe.learning.jig_effects import jig_and_lot_effects
-from reprobe.learning.retry_policy import learn_retry_policy
+from reprobe.learning.retry_policy import Costs, learn_retry_policy
 from reprobe.learning.root_causes import false_alarm_root_causes
 from reprobe.operators.alarms import classify_retries
 from reprobe.operators.attempts import number_attempts
@@ -261,3 +261,24 @@ def test_the_policy_fits_the_action_to_the_kind_of_fault(spark):
     actions = {row.item: row.action for row in first_choices}
     assert actions == {"GLITCH": "retry", "CONTACT": "move", "DEAD": "repair"}
     assert all(row.saved_seconds >= 0 for row in first_choices)
+
+
+def test_no_sequence_of_actions_is_cheaper_than_the_policy(spark, messy_dir):
+    costs = Costs()
+
+    def cost(states, actions):
+        if not states or actions[0] == "repair":
+            return costs.repair_seconds
+        state, moves = states[0], actions[0] == "move"
+        fails = 1 - (state.move_chance if moves else state.stay_chance)
+        now = state.run_seconds + moves * costs.move_seconds
+        return now + fails * cost(states[1:], actions[1:])
+
+    policy = sorted(records(models.retry_policy_learning(spark, messy_dir)))
+    assert {"", "GAIN", "RF_GAIN"} <= {row.item for row in policy}
+    for _, rows in groupby(policy, key=lambda row: (row.testcode, row.item)):
+        states = list(rows)
+        sequences = product(["retry", "move", "repair"], repeat=costs.max_retries)
+        cheapest = min(cost(states, actions) for actions in sequences)
+        assert cost(states, [state.action for state in states]) == pytest.approx(cheapest)
+        assert states[0].expected_seconds == pytest.approx(cheapest)

@@ -5,8 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reprobe.sources.tables import SCHEMAS, read_lines, read_table
-from reprobe.streaming import boards, feed, ingest
-from reprobe.streaming.recovery import track_failure_recovery
+from reprobe.streaming import boards, feed, ingest, recovery
 from reprobe.streaming.retry_rates import track_retry_rates
 from reprobe.streaming.visits import track_unit_visits
 from tests import logs
@@ -41,7 +40,7 @@ def jobs(spark, messy_dir):
         "stream_jig_alerts": boards.track_jig_alerts,
         "stream_unit_status": boards.track_unit_status,
         "stream_unit_visits": track_unit_visits,
-        "stream_failure_recovery": track_failure_recovery,
+        "stream_failure_recovery": recovery.track_failure_recovery,
     }
 
 
@@ -75,7 +74,7 @@ def test_a_batch_stored_just_before_a_crash_is_not_counted_twice(
 
     inbox.receive(rows[::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        for module in (feed, ingest):
+        for module in (feed, ingest, recovery):
             patch.setattr(module, "catch_up", catch_up_and_crash)
         inbox.receive(rows[1::3])
     assert_same(inbox.receive(rows[2::3]), expected(messy_dir, name))
@@ -125,7 +124,7 @@ def test_a_late_run_joins_two_visits(spark, tmp_path):
 
 
 def test_an_earlier_pass_that_comes_late_takes_over_a_recovery(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, track_failure_recovery)
+    inbox = Inbox(spark, tmp_path, recovery.track_failure_recovery)
     rows = [run("U1", "TOP10", seconds, "FAIL") for seconds in (99, 100)]
     failures = inbox.receive([*rows, run("U1", "TOP10", 99), run("U1", "TOP10", 3700)])
     assert rows_of(failures, "failed_at", "recovery_seconds") == [(at(99), None), (at(100), 3600)]
