@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
-
 
 def whole_text() -> Column:
     """The document's text, with null read as empty."""
@@ -15,10 +13,7 @@ def whole_text() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    # Splitting at one plain character spares the regular expression engine.
-    for character in _OTHER_WHITE_SPACE:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

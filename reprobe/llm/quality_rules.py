@@ -4,14 +4,14 @@ Statistics and verdicts are plain Spark expressions. The list is fitted by seque
 incremental reduced-error pruning (Fuernkranz and Widmer, 1994) on the statistics of a bounded sample.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.llm.columns import labelled_texts, let, whole_text, with_fields, words_of
+from reprobe.llm.columns import labelled_texts, let, spare_name, whole_text, with_fields, words_of
 
 # What a rule may test, in terms of the counts of :func:`text_statistics`.
 FEATURES = {
@@ -24,30 +24,49 @@ FEATURES = {
 }
 
 _WINDOW_WORDS = 3
+_PLACE_BITS = (1 << 32) - 1
 _PRUNING_STRIDE = 3
 _LEAST_COVERED = 2
 _LEAST_PRECISION = 0.8
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings those together."""
-    places = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    steps = range(_WINDOW_WORDS)
+def _twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The elements of a sorted array that are alike a neighbour."""
 
-    def window(place: Column) -> Column:
-        content = F.xxhash64(*(words[place + step] for step in steps))
+    def has_twin(own: Column, rank: Column) -> Column:
+        return alike(own, F.get(ordered, rank - 1)) | alike(own, F.get(ordered, rank + 1))
+
+    return F.filter(ordered, has_twin)
+
+
+def _sorted_windows(words: Column) -> Column:
+    """A number per window, its hash above its place. Sorting brings equal windows together."""
+
+    def number(place: Column) -> Column:
+        content = (F.get(words, place + step).cast("binary") for step in range(_WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(*content), 32) + place
+
+    count = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(1))
+    return F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), number))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a repeated window. Only windows that share a hash are spelled out."""
+
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(_PLACE_BITS).cast("int")
+        content = F.concat_ws(" ", F.slice(words, place + 1, _WINDOW_WORDS))
         return F.struct(content.alias("content"), place.alias("place"))
 
-    def repeats(ordered: Column) -> Column:
-        def has_twin(own: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["content"] for step in (-1, 1))
-            return (own["content"] == before) | (own["content"] == after)
+    def repeated(ordered: Column) -> Column:
+        return _twins(ordered, lambda one, other: one["content"] == other["content"])["place"]
 
-        return F.filter(ordered, has_twin)["place"]
+    def places(start: Column) -> Column:
+        return F.array(*(start + step for step in range(_WINDOW_WORDS)))
 
-    starts = let(F.sort_array(F.transform(places, window)), repeats)
-    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + s for s in steps))))
-    return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
+    suspects = _twins(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    starts = let(F.sort_array(F.transform(suspects, spelled)), repeated)
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, places))))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -59,26 +78,26 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     of three that the text has twice or more).
     """
     text = whole_text()
-
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
-
-    def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
-        named = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": characters("[#*$%&|<>]"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
-            "n_capitals": characters("[A-Z]"),
-            "n_lines": F.size(lines),
-        }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
-
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
-    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"))
-    return with_fields(docs, let(parts, counts))
+    working = [spare_name(docs, name) for name in ("words", "lines", "windows")]
+    words, lines, windows = map(F.col, working)
+
+    def has_word(line: Column) -> Column:
+        return line.rlike(r"[^\x20\x09-\x0D]")
+
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_words(words, windows),
+        "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
+        "n_lines": F.size(lines),
+    }
+    parts = (words_of(text), F.filter(F.split(text, "\n"), has_word), _sorted_windows(words))
+    for name, part in zip(working, parts):
+        docs = docs.withColumn(name, part)
+    record = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return with_fields(docs, record).drop(*working)
 
 
 @dataclass(frozen=True)

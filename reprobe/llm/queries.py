@@ -1,14 +1,32 @@
 """The corpus operators with their production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.llm import embedding_dedup, minhash, mixing, quality_rules, sharding
+from reprobe.llm import (
+    embedding_dedup,
+    language_model,
+    licenses,
+    minhash,
+    mixing,
+    pii,
+    quality_rules,
+    segmentation,
+    sharding,
+    toxicity,
+)
 from reprobe.llm.columns import whole_text
+from reprobe.llm.pieces import Vocabulary
+from reprobe.llm.pii_examples import made_up_examples
+from reprobe.llm.pii_patterns import PATTERNS
 from reprobe.sources.tables import table_path
 from reprobe.sources.workspace import materialize
 
 SHARD_COUNT = 24
+TOXIC_FROM = 0.7
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # Large sources and topics are damped more than large languages.
 MIX_TARGETS = {
@@ -23,6 +41,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The production SentencePiece model, from a folder or the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds).eqNullSafe(fold)
+
+
+def _listed(spans: str, name: str) -> Column:
+    """Spans as one text: ``name:start:end``, with commas between."""
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span[name], span.start, span.end))
+    return F.array_join(parts, ",")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base test and the learned rules keep it."""
     docs = read_corpus_table(spark, data_dir)
@@ -32,6 +66,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license notices: how many, the best covered one, and where they all stand."""
+    best = F.expr("array_max(transform(licenses, found -> struct(found.coverage, found.license)))")
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.size("licenses").cast("bigint").alias("n_matches"),
+        best["license"].alias("license"),
+        best["coverage"].alias("coverage"),
+        _listed("licenses", "license").alias("spans"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of near equal bytes, equal texts together."""
     measured = sharding.measure(read_corpus_table(spark, data_dir))
@@ -42,12 +88,38 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' spans, and all spans."""
+    tagger = pii.fit_tagger(made_up_examples(spark))
+    counts = (f"bigint(size(filter(base_spans, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERNS)
+    return pii.find_personal_data(read_corpus_table(spark, data_dir), tagger).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(_listed("base_spans", "kind"), 256).alias("base_sha256"),
+        _listed("spans", "kind").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out third."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, 3)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
+
+
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: 85 percent alike in their three-word shingles."""
     likeness = minhash.Likeness(shingle_words=3, threshold=0.85)
     return minhash.near_duplicates(read_corpus_table(spark, data_dir), likeness)
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different sequences of piece ids for each document, with their probabilities."""
+    return segmentation.encode(read_corpus_table(spark, data_dir), read_vocabulary())
+
+
 def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group of near duplicates: a cosine of 0.98 within its label."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
@@ -58,3 +130,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance and fate in a balanced sample of half the corpus's tokens."""
     mixed = mixing.mix(mixing.profile(read_corpus_table(spark, data_dir)), MIX_TARGETS)
     return mixed.select("doc_id", *MIX_TARGETS, "n_tokens", "probability", "sampled")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw the held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, 7)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.token_count).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.lit(model.ngrams.floor).cast("bigint").alias("least_ngram_count"),
+    )
