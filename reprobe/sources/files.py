@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -64,7 +66,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[str] = ()) -> None:
-    """Write a file from a short text and, after it, the content of other files.
+    """:func:`write_bytes` for a text."""
+    write_bytes(spark, path, text.encode(), followed_by)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes, followed_by: Iterable[str] = ()) -> None:
+    """Write a file from a few bytes and, after them, the content of other files.
 
     It gets its name only once it is complete, and takes the place of an earlier file of that name.
     """
@@ -72,7 +79,7 @@ def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[
     system, target = _locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft)) as output:
-        output.write(bytearray(text.encode()))
+        output.write(bytearray(data))
         for other in followed_by:
             with closing(system.open(hadoop.fs.Path(other))) as content:
                 content.transferTo(output)
@@ -81,6 +88,16 @@ def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[
         hadoop.fs.FileUtil.copy(system, draft, system, target, True, True, system.getConf())
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file, or ``None`` if there is none."""
+    return json.loads(read_text(spark, path) or "null")
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """:func:`write_text` for a value that JSON can hold."""
+    write_text(spark, path, json.dumps(value))
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new, uniquely named folder that lasts as long as the block."""
