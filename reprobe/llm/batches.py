@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.llm.columns import whole_text
+from reprobe.llm.shipping import ship_code
 
 CHUNK_BYTES = 1 << 20
 
@@ -100,6 +101,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, size: int = CHU
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, size)])
 
+    ship_code()
     return F.arrow_udf(over_texts, kind)(F.make_valid_utf8(whole_text()))
 
 
@@ -115,6 +117,7 @@ def per_chunk(
         for batch in batches:
             yield from (compute(batch[chunk]) for chunk in chunks(batch["text"], size))
 
+    ship_code()
     return rows.mapInArrow(over_chunks, columns)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reprobe.llm import batches, tiles
 from reprobe.llm.columns import with_fields
+from reprobe.llm.shipping import ship_code
 from reprobe.operators.identity import connect
 from reprobe.sources.workspace import materialize, materialize_table
 
@@ -94,6 +95,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
+    ship_code()
 
     def tile_links(tile: pa.Table) -> pa.Table:
         return _tile_links(threshold, tile)

@@ -20,6 +20,7 @@ from reprobe.llm.columns import with_fields
 from reprobe.llm.pii_features import ANCHOR, segments, tokenize
 from reprobe.llm.pii_patterns import PATTERNS, SPANS, SPANS_TYPE, Span, pattern_spans
 from reprobe.llm.semi_crf import SemiCrf
+from reprobe.llm.shipping import ship_code
 from reprobe.sources.workspace import materialize
 
 KINDS = (*PATTERNS, "account", "national_id", "secret", "person", "address")
@@ -70,6 +71,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 100_000, epochs: int = 3
         weights[len(model.rows) :] = model.transitions
         return pa.table([[*model.rows, *_TRANSITIONS], *weights.T], ["feature", "outside", *KINDS])
 
+    ship_code()
     drawn = examples.select("text", "spans").dropna(subset="text").distinct()
     drawn = drawn.withColumn("draw", F.xxhash64("text", "spans"))
     drawn = materialize(drawn.orderBy("draw").limit(max_examples))
@@ -77,7 +79,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 100_000, epochs: int = 3
     columns = ", ".join(["feature string", *(f"{name} double" for name in types)])
     # Decimals add up the same in any order, so the model doesn't depend on which task ends first.
     means = ((F.sum(F.col(name).cast("decimal(20, 9)")) / tasks).cast("double") for name in types)
-    trained = drawn.groupBy(F.pmod("draw", F.lit(tasks))).applyInArrow(train, columns)
+    dealt = drawn.withColumn("task", F.pmod("draw", F.lit(tasks)).cast("int"))
+    trained = dealt.repartitionById(tasks, "task").groupBy("task").applyInArrow(train, columns)
     weights = defaultdict(lambda: [0.0] * len(types))
     weights.update((row[0], row[1:]) for row in trained.groupBy("feature").agg(*means).collect())
     transitions = np.array([weights[name] for name in _TRANSITIONS])

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reprobe.llm.pii_patterns import SPANS, SPANS_TYPE, Span, is_card_number
+from reprobe.llm.shipping import ship_code
 
 FORMATS = {
     "email": (
@@ -39,7 +40,11 @@ FORMATS = {
         "<call> {0# ## ## ## ##}",
         "<call> {0## #### ####}",
     ),
-    "account": ("{<country>## #### #### #### #### ##}", "{<country>####################}"),
+    "account": (
+        "{<country>## #### #### #### #### ##}",
+        "{<country>## <bank> #### #### #### ##}",
+        "{<country>####################}",
+    ),
     "national_id": ("{###-##-####}",),
     "secret": (
         '<key> = "{<hash>}"',
@@ -75,6 +80,7 @@ _PARTS = {
     "capitals": lambda draw: _letters(draw, string.ascii_uppercase + string.digits, 16),
     "domain": lambda draw: draw.choice(("com", "org", "net", "edu", "de", "fr", "es", "io")),
     "country": lambda draw: draw.choice(("DE", "GB", "IE", "BG", "RS")),
+    "bank": lambda draw: _letters(draw, string.ascii_uppercase, 4),
     "call": lambda draw: draw.choice(("call", "phone", "Phone:", "Tel.", "tel:", "fax", "mobile")),
     "key": lambda draw: draw.choice(("token", "api_key", "secret", "password", "TOKEN")),
     "title": lambda draw: draw.choice(("Mr", "Mrs", "Ms", "Dr", "Prof")) + draw.choice((".", "")),
@@ -134,4 +140,5 @@ def made_up_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
             texts, spans = zip(*map(made_up_line, batch["id"].to_pylist()))
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, SPANS)})
 
+    ship_code()
     return spark.range(count).mapInArrow(annotate, f"text string, spans {SPANS_TYPE}")

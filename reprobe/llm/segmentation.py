@@ -14,6 +14,7 @@ from reprobe.llm import batches
 from reprobe.llm.columns import whole_text
 from reprobe.llm.lattice import Lattice, log_inclusion
 from reprobe.llm.pieces import Vocabulary
+from reprobe.llm.shipping import ship_code
 
 _COLUMNS = (
     "doc_id long, sample int, piece_ids array<int>, "
@@ -69,6 +70,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def surfaces(piece_ids: pa.Array) -> pa.Array:
         return shared.value.decode(piece_ids).cast(pa.binary())
 
+    ship_code()
     known = F.filter("piece_ids", lambda piece: piece.between(0, len(vocabulary.surfaces) - 1))
     text = F.make_valid_utf8(F.arrow_udf(surfaces, "binary")(known).cast("string"))
     return rows.withColumn("text", F.when(F.col("piece_ids").isNotNull(), text))

@@ -75,14 +75,19 @@ def best_labelling(bounds: np.ndarray, scores: np.ndarray, transitions: np.ndarr
 def expectations(
     bounds: np.ndarray, scores: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each segment and type, and the expected number of each change of type."""
+    """The chance of each segment and type, and the expected number of each change of type.
+
+    Staying outside of entities is no change: it is free, however many nodes it passes.
+    """
     edges = _nodes(bounds)[1]
     ended, entering = _sweep(edges, scores, transitions, np.logaddexp)
     mirrored = _sweep(edges.max() - edges[:, ::-1], scores, transitions.T, np.logaddexp)
     begun, leaving = (table[::-1] for table in mirrored)
     total = entering[-1, 0]
     picked = np.exp(entering[edges[:, 0], 1:] + scores + leaving[edges[:, 1], 1:] - total)
-    return picked, np.exp(ended[:, :, None] + transitions + begun[:, None] - total).sum(axis=0)
+    changes = np.exp(ended[:, :, None] + transitions + begun[:, None] - total).sum(axis=0)
+    changes[0, 0] = 0
+    return picked, changes
 
 
 @dataclass(frozen=True)
@@ -116,7 +121,7 @@ class SemiCrf:
         return best_labelling(*map(np.concatenate, zip(*kept)), self.transitions) if kept else []
 
 
-def _observed(bounds: np.ndarray, entities: list[Entity], types: int) -> tuple[np.ndarray, ...]:
+def observed(bounds: np.ndarray, entities: list[Entity], types: int) -> tuple[np.ndarray, ...]:
     """What :func:`expectations` would be if the labelling were certain."""
     picked, changes = np.zeros((len(bounds), types)), np.zeros((types + 1, types + 1))
     last_end, last_kind = 0, 0
@@ -130,6 +135,7 @@ def _observed(bounds: np.ndarray, entities: list[Entity], types: int) -> tuple[n
             changes[last_kind, kind] += 1
             last_end, last_kind = end, kind
     changes[last_kind, 0] += 1
+    changes[0, 0] = 0
     return picked, changes
 
 
@@ -147,7 +153,7 @@ def train(
     for segments, entities in (example for example in examples if example[0]):
         bounds, rows = model.encode(segments)
         used, places = np.unique(rows, return_inverse=True)
-        prepared.append((bounds, used, places.reshape(rows.shape), _observed(bounds, entities, types)))
+        prepared.append((bounds, used, places.reshape(rows.shape), observed(bounds, entities, types)))
 
     weight_squares, transition_squares = weights + 1e-2, transitions + 1e-2
     for bounds, used, places, (picked, changes) in prepared * epochs:
@@ -157,8 +163,6 @@ def train(
         weight_squares[used] += slope**2
         weights[used] += _LEARNING_RATE * slope / np.sqrt(weight_squares[used])
         slope = changes - expected[1]
-        # Staying outside of entities is free, however many nodes it passes.
-        slope[0, 0] = 0
         transition_squares += slope**2
         transitions += _LEARNING_RATE * slope / np.sqrt(transition_squares)
     return model

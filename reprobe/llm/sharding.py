@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reprobe.llm.bins import Bin, Bins
 from reprobe.llm.columns import spare_name, whole_text
+from reprobe.llm.shipping import ship_code
 from reprobe.sources.workspace import lookup, materialize
 
 ROW_OVERHEAD_BYTES = 8
@@ -103,6 +104,7 @@ class _Packing:
             shards = [bins.place(size) for size in part["size"].to_pylist()]
             return pa.table([part["group_key"], part["size"], shards], _PLACED)
 
+        ship_code()
         columns = "group_key bigint, size bigint, shard int"
         tried = materialize(lanes.applyInArrow(best_fit_decreasing, columns))
         for shard, size in tried.dropna().groupBy("shard").sum("size").collect():
