@@ -25,6 +25,7 @@ DISCOUNT = 0.75
 
 # A stem is a word's first bytes, as a number that is tagged with how many were taken.
 _STEMS = [((1 << 8 * length) - 1, length << 56) for length in (4, 6)]
+_STEM_STRIDE = 8
 _RIDGE = np.array([1e-4, 1e-2])
 _SETTLED_LOSS = 1e-9
 
@@ -87,19 +88,23 @@ def _find_markers(examples: DataFrame, min_contexts: int, min_ratio: float, limi
     return np.sort(strongest.select("form").toArrow()["form"].to_numpy())
 
 
-def _bigrams(markers: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its text, the symbol before it and its own symbol."""
+def _bigrams(markers: np.ndarray, texts: pa.Array, training: bool = False) -> tuple[np.ndarray, ...]:
+    """For each word: its text, the symbol before it and its own symbol, that of its longest marker.
+
+    In training, a few contexts stop at a shorter one, so that stems have counts for unseen words.
+    """
     words = batches.split_words(texts, batches.AT_PUNCTUATION)
     stems = (words.heads.view(np.int64) & mask | tag for mask, tag in _STEMS)
+    reach = _preceding(words.hashes, words.offsets) % _STEM_STRIDE if training else len(_STEMS)
     symbols = np.zeros(len(words.hashes), np.int64)
-    for form in (*stems, words.hashes.view(np.int64)):
+    for length, form in enumerate((*stems, words.hashes.view(np.int64))):
         marker = batches.find(markers, form)
-        symbols = np.where(marker >= 0, marker + 1, symbols)
+        symbols = np.where((marker >= 0) & ((symbols == 0) | (length <= reach)), marker + 1, symbols)
     return batches.owners_of(words.offsets), _preceding(symbols, words.offsets), symbols
 
 
 def _count_bigrams(markers: np.ndarray, examples: pa.RecordBatch) -> pa.RecordBatch:
-    text, before, symbol = _bigrams(markers, examples["text"])
+    text, before, symbol = _bigrams(markers, examples["text"], training=True)
     size = len(markers) + 1
     cells = np.ravel_multi_index((examples["label"].to_numpy()[text], before, symbol), (2, size, size))
     return pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
