@@ -1,8 +1,8 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007): counts in a few bits each.
 
 A count is quantised to its number of doublings above a floor, and the key is entered once for each
-of those levels. Reading probes level after level until one is missing. No count is ever read too
-low by more than the quantisation, and each level too many is about 200 times less likely.
+of those levels. Reading probes level after level until one is missing. A level is never missed,
+and each level too many is about 200 times less likely. It stands for the mean of its keys' counts.
 """
 
 from dataclasses import dataclass
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.llm.batches import mix
+from reprobe.llm.shipping import ship_code
 
 _BYTES_PER_ENTRY = 2
 _BITS_PER_PROBE = 5
 _SEGMENT_BYTES = 1 << 18
-_LEVELS = 63
 
 
 def _probe(keys: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,44 +30,60 @@ def _probe(keys: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.nda
     return ((hashes >> np.uint64(32)).view(np.int64) * width) >> 32, bits
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """How some counts are quantised.
+
+    Attributes:
+        floor: The least count of level 1. Lower ones are entered as this.
+        means: The count that each level stands for, from level 0 for an absent key.
+        size: The bytes that a filter needs for them.
+    """
+
+    floor: int
+    means: np.ndarray
+    size: int
+
+
 @dataclass(frozen=True)
 class CountFilter:
-    """A row of 64-bit words per segment, and the count that the first level stands for."""
+    """A row of 64-bit words per segment, and what the levels in them stand for."""
 
     segments: np.ndarray
-    floor: int
+    codebook: Codebook
 
     def counts(self, keys: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
-        """The middle of each key's range of counts; 0 if it is absent or not ``wanted``."""
+        """Each key's count to within a factor of two; 0 if it is absent or not ``wanted``."""
         height, width = self.segments.shape
         levels = np.zeros(len(keys), np.int8)
         places = np.arange(len(keys)) if wanted is None else np.flatnonzero(wanted)
         keys = keys[places]
         first_word, keys = (keys ^ keys >> 32) % height * width, mix(keys)
-        for level in range(_LEVELS):
+        for level in range(len(self.codebook.means) - 1):
             if not len(places):
                 break
             word, bits = _probe(keys, level, width)
             found = np.flatnonzero(self.segments.take(first_word + word) & bits == bits)
             places, keys, first_word = places[found], keys[found], first_word[found]
             levels[places] = level + 1
-        least = self.floor * 2.0 ** np.arange(_LEVELS)
-        return np.concatenate([[0], np.sqrt(least * (2 * least - 1))])[levels]
+        return self.codebook.means[levels]
 
 
-def bytes_needed(counts: DataFrame, floor: int) -> int:
-    """The size of a filter for these rows of ``key`` and ``count``."""
-    levels = F.length(F.bin(F.expr(f"count DIV {floor}")))
-    return _BYTES_PER_ENTRY * (counts.agg(F.sum(levels)).first()[0] or 1)
+def codebook_for(counts: DataFrame, floor: int) -> Codebook:
+    """The quantisation of rows of ``key`` and ``count``."""
+    level = F.length(F.bin(F.expr(f"count DIV {floor}")))
+    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect())
+    means = floor * (2 ** np.arange(levels[-1][0] + 1 if levels else 1) // 2).astype(float)
+    for number, keys, total in levels:
+        means[number] = max(total / keys, floor)
+    entries = sum(number * keys for number, keys, _ in levels)
+    return Codebook(floor, means, _BYTES_PER_ENTRY * max(entries, 1))
 
 
-def build_filter(counts: DataFrame, floor: int, size: int) -> CountFilter:
-    """A filter of about ``size`` bytes, each segment of which a task fills from its own keys.
-
-    A count below the floor is entered as the floor.
-    """
-    height = ceil(size / _SEGMENT_BYTES)
-    width = ceil(size / height / 8)
+def build_filter(counts: DataFrame, codebook: Codebook) -> CountFilter:
+    """The filter of the counts, each segment of which a task fills from its own keys."""
+    floor, height = codebook.floor, ceil(codebook.size / _SEGMENT_BYTES)
+    width = ceil(codebook.size / height / 8)
 
     def fill(entries: pa.Table) -> pa.Table:
         words = np.zeros(width, np.uint64)
@@ -78,6 +94,7 @@ def build_filter(counts: DataFrame, floor: int, size: int) -> CountFilter:
             keys, left, level = keys[left > 1], left[left > 1] // 2, level + 1
         return pa.table({"segment": entries["segment"][:1], "words": [words.tobytes()]})
 
+    ship_code()
     segment = F.pmod(F.col("key").bitwiseXOR(F.shiftright("key", 32)), F.lit(height))
     by_segment = counts.select("key", "count", segment.alias("segment")).groupBy("segment")
     segments = np.zeros((height, width), np.uint64)

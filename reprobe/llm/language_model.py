@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reprobe.llm import batches
 from reprobe.llm.columns import whole_text, with_fields
-from reprobe.llm.count_filter import CountFilter, build_filter, bytes_needed
+from reprobe.llm.count_filter import CountFilter, build_filter, codebook_for
 from reprobe.sources.workspace import materialize, materialize_table
 
 _CHUNK_BYTES = 4 << 20
@@ -95,7 +95,7 @@ def fit_language_model(
     Args:
         min_count: N-grams seen less often stay out of the filter and are backed off from.
         max_filter_bytes: Bound on the broadcast filter. If the n-grams need more, the least count
-            is raised until they fit; the model's ``ngrams.floor`` tells how far.
+            is raised until they fit; ``ngrams.codebook.floor`` tells how far.
         max_frequent: Bound on the exact token counts that are broadcast. The others are joined, so
             it never changes a result.
     """
@@ -113,8 +113,8 @@ def fit_language_model(
 
     floor = min_count
     entries = _filter_entries(counts, floor)
-    while (size := bytes_needed(entries, floor)) > max_filter_bytes:
-        floor *= ceil((size / max_filter_bytes) ** 0.5)
+    while (codebook := codebook_for(entries, floor)).size > max_filter_bytes:
+        floor *= ceil((codebook.size / max_filter_bytes) ** 0.5)
         entries = _filter_entries(counts, floor)
 
     vocabulary = counts.where("NOT is_bigram").select("key", "count")
@@ -127,7 +127,7 @@ def fit_language_model(
     is_rare = F.col("count") < rare_below
     frequent = vocabulary.where(~is_rare).toArrow().sort_by("key")
     return LanguageModel(
-        build_filter(entries, floor, size),
+        build_filter(entries, codebook),
         token_count,
         vocabulary_size,
         (frequent["key"].to_numpy(), frequent["count"].to_numpy()),

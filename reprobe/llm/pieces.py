@@ -63,12 +63,13 @@ class Vocabulary:
     Attributes:
         surfaces: The bytes that each piece stands for; none for control pieces.
         lengths: Their number.
-        scores: Each piece's log probability. A byte piece has the lowest of any.
+        scores: Each piece's log probability, times ``alpha``: the lower that is, the more varied
+            the sampled segmentations. A byte piece has the lowest score of any.
         shorter: The longest piece that is a proper prefix of each, or -1.
         joinable: By 256 times a byte plus the next, whether any piece holds the two.
     """
 
-    def __init__(self, model_file: str) -> None:
+    def __init__(self, model_file: str, alpha: float = 1.0) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         surfaces, ordinary, fallback = [b""] * model.get_piece_size(), {}, {}
         for piece in range(len(surfaces)):
@@ -84,7 +85,7 @@ class Vocabulary:
 
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.lengths = np.array([len(surface) for surface in surfaces])
-        known = _log_probabilities(np.array(model.get_score(list(ordinary.values()))))
+        known = alpha * _log_probabilities(np.array(model.get_score(list(ordinary.values()))))
         self.scores = np.full(len(surfaces), known.min())
         self.scores[list(ordinary.values())] = known
         self.joinable = np.zeros(1 << 16, bool)

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, over the tables of a data folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_vocabulary(folder: str | None = None) -> Vocabulary:
+def read_vocabulary(folder: str | None = None, alpha: float = 1.0) -> Vocabulary:
     """The production SentencePiece model, from a folder or the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), alpha)
+
+
+def statement(name: str) -> str:
+    """The brute-force DuckDB SQL that lies beside a query of this name."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -144,5 +150,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.token_count).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
-        F.lit(model.ngrams.floor).cast("bigint").alias("least_ngram_count"),
+        F.lit(model.ngrams.codebook.floor).cast("bigint").alias("least_ngram_count"),
     )
