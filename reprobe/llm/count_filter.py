@@ -100,4 +100,4 @@ def build_filter(counts: DataFrame, codebook: Codebook) -> CountFilter:
     segments = np.zeros((height, width), np.uint64)
     for number, words in by_segment.applyInArrow(fill, "segment long, words binary").collect():
         segments[number] = np.frombuffer(words, np.uint64)
-    return CountFilter(segments, floor)
+    return CountFilter(segments, codebook)
