@@ -3,8 +3,9 @@
 1. A text's sketch is the k smallest hashes of its shingles. Equal sets become one *node*.
 2. Each retained value has an inverted list of nodes. Two sketches that overlap enough must share
    one of their rarest values, so only those are listed, and boilerplate makes no long lists.
-3. Every node of a list faces the list's leader. This joins a flood of near copies at linear cost.
-4. Whatever a list still holds in different components is compared in tiles, so no link is lost.
+3. Each list elects a leader, and the lists of one leader form a *neighbourhood*. Every node faces
+   its leaders, which joins a flood of near copies at linear cost.
+4. What a neighbourhood still holds in different components is compared in tiles, so no link is lost.
 
 In steps 3 and 4 the union sketch estimates the similarity first, and only the nodes that pass fetch
 their texts. Shingles are compared by 64-bit hashes.
@@ -29,7 +30,8 @@ from reprobe.sources.workspace import lookup, materialize, materialize_table, si
 # A block of a tile holds about this many nodes, and fewer if their texts are long.
 _BLOCK_NODES = 128
 _BLOCK_SHINGLES = 1_000_000
-_PADDING = np.iinfo(np.int64).max
+_PADDING = np.iinfo(np.int32).max
+_NODE = ["node", "n_shingles"]
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,8 @@ def _intersections(offsets: np.ndarray, values: np.ndarray, pairs: tiles.Pairs)
     return shared
 
 
-def _likely_pairs(likeness: Likeness, tile: pa.Table) -> tiles.Pairs:
-    """The pairs that this tile answers for and whose union sketch speaks for a link."""
+def _due_pairs(likeness: Likeness, tile: pa.Table) -> tiles.Pairs:
+    """The pairs that this tile answers for, less those already joined or too unequal in size."""
     left, right, due = tiles.facing(tile)
     component, size = tile["component"].to_numpy(), tile["n_shingles"].to_numpy()
     due &= component[left, None] != component[right]
@@ -118,29 +120,34 @@ def _likely_pairs(likeness: Likeness, tile: pa.Table) -> tiles.Pairs:
     due &= likeness.reached(np.minimum(*sizes), np.maximum(*sizes))
     rows, columns = np.nonzero(due)
     left, right = left[rows], right[columns]
-    first_meeting = _intersections(*batches.from_lists(tile["earlier_lists"]), (left, right)) == 0
-    left, right = left[first_meeting], right[first_meeting]
+    met_before = _intersections(*batches.from_lists(tile["earlier_leaders"]), (left, right)) > 0
+    return left[~met_before], right[~met_before]
+
 
-    k = likeness.sketch_size
-    sketches = np.full((len(tile), k), _PADDING)
-    sketches[np.arange(k) < size[:, None]] = batches.from_lists(tile["sketch"])[1]
+def _likely_pairs(likeness: Likeness, tile: pa.Table) -> tiles.Pairs:
+    """The due pairs that agree on enough of the k smallest values of their sketches' union."""
+    left, right = _due_pairs(likeness, tile)
+    k, size = likeness.sketch_size, tile["n_shingles"].to_numpy()
+    ranks = np.unique(batches.from_lists(tile["sketch"])[1], return_inverse=True)[1]
+    sketches = np.full((len(tile), k), _PADDING, np.int32)
+    sketches[np.arange(k) < size[:, None]] = ranks
     merged = np.sort(np.hstack([sketches[left], sketches[right]]), axis=1)
     real = merged != _PADDING
     twice = np.zeros_like(real)
     twice[:, 1:] = (merged[:, 1:] == merged[:, :-1]) & real[:, 1:]
-    rank = np.cumsum(real & ~twice, axis=1, dtype=np.int32)
-    agreeing = (twice & (rank <= k)).sum(axis=1)
-    likely = agreeing * k >= likeness.least_agreement * np.minimum(rank[:, -1], k)
+    place = np.cumsum(real & ~twice, axis=1, dtype=np.int32)
+    agreeing = np.count_nonzero(twice & (place <= k), axis=1)
+    likely = agreeing * k >= likeness.least_agreement * np.minimum(place[:, -1], k)
     return left[likely], right[likely]
 
 
 def _merges(
     members: DataFrame, settled: Column, nodes: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """Compare the members of each ``list``; return the components (``high``) that join another."""
+    """Compare the members under each ``leader``; return the components that join a ``low`` one."""
 
     def confirm(tile: pa.Table) -> pa.Table:
-        left, right = _likely_pairs(likeness, tile)
+        left, right = _due_pairs(likeness, tile)
         offsets, values = _shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
         shared, size = _intersections(offsets, values, (left, right)), np.diff(offsets)
         linked = (shared > 0) & likeness.reached(shared, size[left] + size[right] - shared)
@@ -149,71 +156,71 @@ def _merges(
         return pa.table({"high": high[high != low], "low": low[high != low]})
 
     load = 1 / _BLOCK_NODES + F.col("n_shingles") / _BLOCK_SHINGLES
-    dealt = tiles.deal_into_tiles(materialize(members), ["list"], load, settled)
-    sketched = dealt.join(nodes.select("node", "sketch"), "node")
-    suspects = materialize(tiles.screen(sketched, ["list"], partial(_likely_pairs, likeness)))
+    dealt = tiles.deal_into_tiles(members, ["leader"], load, settled)
+    sketched = dealt.join(nodes.select(*_NODE, "sketch"), _NODE)
+    suspects = tiles.screen(sketched, ["leader"], partial(_likely_pairs, likeness))
+    suspects = materialize(suspects.drop("sketch"))
     with_texts = suspects.join(sieve(suspects.select("node"))(texts), "node")
-    by_tile = with_texts.groupBy("list", *tiles.TILE)
+    by_tile = with_texts.groupBy("leader", *tiles.TILE)
     return connect(by_tile.applyInArrow(confirm, "high bigint, low bigint"))
 
 
 def _inverted_lists(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each node under its rarest retained values (``list``), beside the ``leader`` of that list.
-
-    The leader is the node with the fewest values of its own, which is most likely the original.
-    """
-    postings = nodes.select("node", "n_shingles", F.explode("sketch").alias("list"))
-    lengths = postings.groupBy("list").count().where("count > 1")
+    """Each node under each rare ``value`` that it must be listed by, and its number of ``own`` ones."""
+    postings = nodes.select(*_NODE, F.explode("sketch").alias("value"))
+    lengths = materialize(postings.groupBy("value").count().where("count > 1"))
     retained = F.least("n_shingles", F.lit(likeness.sketch_size))
     needed = F.ceil(retained * likeness.least_agreement / likeness.sketch_size)
     listed = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
-    lists = materialize(
-        postings.join(lengths, "list")
-        .groupBy("node", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "list"))).alias("shared"))
+    return materialize(
+        postings.join(lengths, "value")
+        .groupBy(*_NODE)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
         .select(
-            "node",
-            "n_shingles",
+            *_NODE,
             (retained - F.size("shared")).alias("own"),
-            F.explode(F.slice("shared.list", 1, listed)).alias("list"),
+            F.explode(F.slice("shared.value", 1, listed)).alias("value"),
         )
     )
-    leaders = lists.groupBy("list").agg(F.min(F.struct("own", "node", "n_shingles")).alias("leader"))
-    return materialize(lists.join(leaders, "list").where("node != leader.node").drop("own"))
 
 
-def _around_leaders(lists: DataFrame) -> DataFrame:
-    """One list per leader, named after it: the leader, and each of its followers once."""
-    both = F.array(F.struct("node", "n_shingles"), F.struct("leader.node", "leader.n_shingles"))
-    return (
-        lists.select(F.col("leader.node").alias("list"), F.inline(both))
-        .distinct()
-        .withColumns({"component": F.col("node"), "earlier_lists": F.array().cast("array<bigint>")})
+def _neighbourhoods(lists: DataFrame) -> DataFrame:
+    """Each ``leader`` with itself and the other nodes of its lists, each a component of its own.
+
+    A list's leader is the node with the fewest values of its own: most likely the original.
+    """
+    leaders = materialize(lists.groupBy("value").agg(F.min(F.struct("own", *_NODE)).alias("first")))
+    both = F.array(F.struct(*_NODE), F.struct("first.node", "first.n_shingles"))
+    members = (
+        lists.join(leaders, "value")
+        .where("node != first.node")
+        .select(F.col("first.node").alias("leader"), F.inline(both))
     )
+    alone = {"component": F.col("node"), "earlier_leaders": F.array().cast("array<bigint>")}
+    return materialize(members.distinct()).withColumns(alone)
 
 
-def _still_divided(lists: DataFrame, merges: DataFrame) -> DataFrame:
-    """The followers in lists that span several components, with each list's ``largest`` one.
+def _still_divided(neighbourhoods: DataFrame, merges: DataFrame) -> DataFrame:
+    """The followers of each leader if they span several components, with the ``largest`` of those.
 
-    A pair is left to the first list that holds both, hence each member's ``earlier_lists``.
+    A pair is left to the first leader that both follow, hence each one's ``earlier_leaders``.
     """
-    members = lists.select("list", "node", "n_shingles", F.col("node").alias("component"))
-    members = materialize(tiles.relabel(members, "component", merges))
+    members = materialize(tiles.relabel(neighbourhoods.where("node != leader"), "component", merges))
     divided = (
-        members.groupBy("list", "component")
+        members.groupBy("leader", "component")
         .count()
-        .groupBy("list")
+        .groupBy("leader")
         .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
         .where("components > 1")
-        .select("list", F.col("top.component").alias("largest"))
+        .select("leader", F.col("top.component").alias("largest"))
     )
-    return (
-        members.join(divided, "list")
-        .groupBy("node", "n_shingles", "component")
-        .agg(F.sort_array(F.collect_set(F.struct("list", "largest"))).alias("lists"))
-        .select("*", F.posexplode("lists").alias("place", "entry"))
-        .withColumn("earlier_lists", F.slice("lists.list", 1, F.col("place")))
-        .select("entry.*", "node", "n_shingles", "component", "earlier_lists")
+    return materialize(
+        members.join(lookup(divided), "leader")
+        .groupBy(*_NODE, "component")
+        .agg(F.sort_array(F.collect_list(F.struct("leader", "largest"))).alias("followed"))
+        .select("*", F.posexplode("followed").alias("place", "entry"))
+        .withColumn("earlier_leaders", F.slice("followed.leader", 1, F.col("place")))
+        .select("entry.*", *_NODE, "component", "earlier_leaders")
     )
 
 
@@ -238,10 +245,10 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     )
     nodes = materialize_table(nodes, "distinct-sketches")
 
-    lists = _inverted_lists(nodes, likeness)
+    near = _neighbourhoods(_inverted_lists(nodes, likeness))
     compare = partial(_merges, nodes=nodes, texts=texts, likeness=likeness)
-    first = compare(_around_leaders(lists), F.col("node") != F.col("list"))
-    second = compare(_still_divided(lists, first), F.col("component") == F.col("largest"))
+    first = compare(near, F.col("node") != F.col("leader"))
+    second = compare(_still_divided(near, first), F.col("component") == F.col("largest"))
 
     components = nodes.select(*same_set, F.col("node").alias("component"))
     for merges in (first, second):

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reprobe.sources.workspace import lookup
+
 TILE = ("left_block", "right_block")
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -22,7 +24,7 @@ def deal_into_tiles(
     """Copy rows into tiles, so that any two of a group face each other in exactly one.
 
     Args:
-        rows: They are spread evenly by their column ``node``.
+        rows: Materialised rows, which are spread evenly by their column ``node``.
         group: Columns without nulls; with :data:`TILE` they identify a tile.
         load: The share of a block that a row fills.
         settled: Rows that need not face each other. A group of mostly such rows costs little.
@@ -37,7 +39,7 @@ def deal_into_tiles(
     faced = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
     sides = (F.least("block", "faced"), F.greatest("block", "faced"))
     return (
-        rows.join(sizes.where(opened > 0), list(group))
+        rows.join(lookup(sizes.where(opened > 0)), list(group))
         .select(*rows.columns, block.alias("block"), F.explode(faced).alias("faced"))
         .withColumns(dict(zip(TILE, sides)))
         .drop("faced")
