@@ -2,12 +2,14 @@
 
 The file has three sections. ``[analysis]`` holds the fields of :class:`Settings`, ``[paths]``
 holds ``input`` and ``output``, and ``[spark]`` is handed to the Spark session as it stands.
-Any entry of the first two can be replaced by a variable such as ``REPROBE_MODEL_COUNT``.
+Any entry of the first two can be replaced by a variable such as ``REPROBE_MODEL_COUNT``, and
+entries of the third by ``REPROBE_SPARK="spark.executor.memory=8g spark.executor.cores=4"``.
 """
 
 from __future__ import annotations
 
 import re
+import shlex
 import tomllib
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -18,6 +20,7 @@ from typing import Any
 from reprobe.settings import DEFAULTS, Settings, SettingsError
 
 ENV_PREFIX = "REPROBE_"
+_SPARK_VARIABLE = f"{ENV_PREFIX}SPARK"
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,12 @@ def _whole_number(value: Any) -> int:
     return int(value)
 
 
+def _number(value: Any) -> float:
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", str(value)):
+        raise ValueError("expected a number")
+    return float(value)
+
+
 def _model_count(value: Any) -> int | None:
     return None if value == "all" else _whole_number(value)
 
@@ -81,6 +90,14 @@ _ANALYSIS_FIELDS = {
     "retest_gap_seconds": _whole_number,
     "interlocked_followers": _codes,
     "training_days": _whole_number,
+    "skip_threshold": _number,
+    "move_seconds": _number,
+    "repair_seconds": _number,
+    "max_retries": _whole_number,
+    "review_days": _whole_number,
+    "review_min_alarms": _whole_number,
+    "grant_percent": _whole_number,
+    "withdraw_percent": _whole_number,
 }
 _PATH_FIELDS = {"input": _text, "output": _text}
 _REQUIRED_ANALYSIS_FIELDS = ("factory", "start_duration", "end_duration")
@@ -149,13 +166,20 @@ def _dotted(section: Mapping[str, Any], prefix: str = "") -> dict[str, Any]:
 
 
 def _read_variables(environment: Mapping[str, str]) -> dict[str, str]:
-    fields = {ENV_PREFIX + name.upper(): name for name in FIELD_NAMES}
+    fields = {ENV_PREFIX + name.upper(): name for name in (*FIELD_NAMES, "spark")}
     unknown = [name for name in environment if name.startswith(ENV_PREFIX) and name not in fields]
     if unknown:
         raise SettingsError("; ".join(f"{name} is not a known setting" for name in unknown))
     return {fields[name]: value for name, value in environment.items() if name in fields}
 
 
+def _spark_options(text: str) -> dict[str, str]:
+    try:
+        return dict(entry.split("=", 1) for entry in shlex.split(text))
+    except ValueError as error:
+        raise SettingsError(f"{_SPARK_VARIABLE} must list entries as name=value") from error
+
+
 def load_config(
     path: str | Path | None,
     environment: Mapping[str, str],
@@ -174,6 +198,6 @@ def load_config(
 
     return JobConfig(
         settings=parse_settings(section("analysis", _ANALYSIS_FIELDS), _REQUIRED_ANALYSIS_FIELDS),
-        spark=_dotted(sections.get("spark", {})),
+        spark=_dotted(sections.get("spark", {})) | _spark_options(replaced.get("spark", "")),
         **_convert(section("paths", _PATH_FIELDS), _PATH_FIELDS, required=_PATH_FIELDS),
     )

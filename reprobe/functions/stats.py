@@ -1,6 +1,7 @@
 """Small statistical formulas as column expressions."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ def one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where one of any number of conditions holds, in a form that scans can still use."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 def sum_if(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of the value over rows that meet the condition, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))

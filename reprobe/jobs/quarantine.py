@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reprobe.operators.cleaning import accepted_rows, rejected_rows
 from reprobe.session import run_together
-from reprobe.sources.tables import LOG_SCHEMA, read_log, require_schema
+from reprobe.sources.tables import LOG_SCHEMA, read_log, replace_table, require_schema
 
 
 def quarantine_log(spark: SparkSession, log_path: str, folder: str) -> DataFrame:
@@ -21,12 +21,8 @@ def quarantine_log(spark: SparkSession, log_path: str, folder: str) -> DataFrame
     require_schema(spark, log_path, LOG_SCHEMA)
     raw = read_log(spark, log_path)
     parts = {"accepted": accepted_rows(raw), "rejected": rejected_rows(raw)}
-
-    def store(name: str) -> DataFrame:
-        parts[name].write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(parts[name].schema).parquet(f"{folder}/{name}")
-
-    accepted, rejected = run_together(spark, (partial(store, name) for name in parts))
+    writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in parts.items())
+    accepted, rejected = run_together(spark, writes)
     counts = rejected.agg(
         F.lit(raw.count()).alias("read"),
         F.lit(accepted.count()).alias("accepted"),

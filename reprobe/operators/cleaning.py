@@ -61,10 +61,12 @@ def parse_runs(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_inspections(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The typed runs of the analysis window.
-
-    The window is applied to the raw text, so Parquet skips the row groups that lie outside it.
-    """
+def in_window(settings: Settings = DEFAULTS) -> Column:
+    """The analysis window as a test of the raw text, so that Parquet skips what lies outside it."""
     first, last = log_time_text(settings.start_duration), log_time_text(settings.end_duration)
-    return parse_runs(raw.where(F.col("insp_dt").between(first, last)))
+    return F.col("insp_dt").between(first, last)
+
+
+def clean_inspections(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The typed runs of the analysis window."""
+    return parse_runs(raw.where(in_window(settings)))

@@ -27,6 +27,13 @@ class Settings:
         retest_gap_seconds: A unit must be away for longer than this to come back as a retest.
         interlocked_followers: Stations that form one step with the station before them.
         training_days: How much of the window rules and models learn from; the rest judges them.
+        skip_threshold: The reproduction rate that an item must surely reach to skip its repeats.
+        move_seconds, repair_seconds: What moving a unit to another jig, and repairing it, cost.
+        max_retries: The most repeats that a retry policy may spend on one failure.
+        review_days: How many days of alarms the weekly review of skip rules counts.
+        review_min_alarms: With fewer alarms than this, a review leaves an item as it is.
+        grant_percent: An item gets a skip rule if at least this share of its alarms are true.
+        withdraw_percent: It loses the rule if less than this share are.
     """
 
     factory: str = "plant1"
@@ -42,6 +49,14 @@ class Settings:
     retest_gap_seconds: int = 3600
     interlocked_followers: tuple[str, ...] = ("TOP31", "TOP51")
     training_days: int = 21
+    skip_threshold: float = 0.7
+    move_seconds: float = 20.0
+    repair_seconds: float = 300.0
+    max_retries: int = 4
+    review_days: int = 14
+    review_min_alarms: int = 5
+    grant_percent: int = 80
+    withdraw_percent: int = 70
 
     def __post_init__(self) -> None:
         if self.start_duration > self.end_duration:
@@ -52,24 +67,30 @@ class Settings:
             raise SettingsError("start_date lies after end_date")
         if self.model_count is not None and self.model_count < 1:
             raise SettingsError("model_count must be at least 1")
-        if self.min_stations < 1:
-            raise SettingsError("min_stations must be at least 1")
-        if self.retest_gap_seconds < 0:
-            raise SettingsError("retest_gap_seconds must not be negative")
+        for name in ("min_stations", "max_retries", "review_days", "review_min_alarms"):
+            if getattr(self, name) < 1:
+                raise SettingsError(f"{name} must be at least 1")
+        for name in ("retest_gap_seconds", "move_seconds", "repair_seconds"):
+            if getattr(self, name) < 0:
+                raise SettingsError(f"{name} must not be negative")
+        if not 0 <= self.skip_threshold <= 1:
+            raise SettingsError("skip_threshold must lie between 0 and 1")
+        if not 0 <= self.withdraw_percent <= self.grant_percent <= 100:
+            raise SettingsError("withdraw_percent and grant_percent must rise from 0 to 100")
 
     @property
     def training_end(self) -> datetime:
         """The first moment that rules and models must not learn from."""
         return self.start_duration + timedelta(days=self.training_days)
 
-    def with_day_range(self) -> Settings:
+    def with_day_range(self, days_after: int = 1) -> Settings:
         """These settings with a range of filing days.
 
-        Unless one is set, it runs from two days before the window to the day after it.
+        Unless one is set, it runs from two days before the window to ``days_after`` it.
         """
         if self.start_date is not None:
             return self
-        first, last = self.start_duration - timedelta(days=2), self.end_duration + timedelta(days=1)
+        first, last = self.start_duration - timedelta(2), self.end_duration + timedelta(days_after)
         return replace(self, start_date=int(f"{first:%Y%m%d}"), end_date=int(f"{last:%Y%m%d}"))
 
 

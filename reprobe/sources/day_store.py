@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,17 @@ def days_of(rows: DataFrame, day: str = "dt") -> set:
     return {value for (value,) in rows.select(day).distinct().collect()}
 
 
+def day_signatures(rows: DataFrame, *checked: str) -> dict[int | None, str]:
+    """Per ``dt``, a text that changes with its number of rows and their ``checked`` values."""
+    checksum = F.sum(F.xxhash64("dt", *checked).cast("decimal(28, 0)"))
+    return dict(rows.groupBy("dt").agg(F.concat_ws(":", F.count("*"), checksum)).collect())
+
+
+def changed_days(signatures: Mapping, earlier: Mapping) -> set:
+    """The days whose :func:`day_signatures` are new or differ from earlier ones."""
+    return {day for day, signature in signatures.items() if earlier.get(day) != signature}
+
+
 def on_days(days: Collection, day: str = "dt") -> Column:
     """A filter that reads only the folders of these days, of which one may be ``None``."""
     listed = F.col(day).isin([value for value in days if value is not None])

@@ -70,7 +70,9 @@ def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[
     write_bytes(spark, path, text.encode(), followed_by)
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes, followed_by: Iterable[str] = ()) -> None:
+def write_bytes(
+    spark: SparkSession, path: str, data: bytes, followed_by: Iterable[str] = ()
+) -> None:
     """Write a file from a few bytes and, after them, the content of other files.
 
     It gets its name only once it is complete, and takes the place of an earlier file of that name.

@@ -40,6 +40,9 @@ SCHEMAS = {
     "late_uploads": UPLOAD_SCHEMA,
     "line_info": T.StructType(_texts("line_code", "factory", "ltype", "maker")),
     "error_codes": T.StructType(_texts("error_code", "meaning")),
+    "check_pieces": T.StructType(
+        [T.StructField("piece_id", T.LongType()), *_texts("p_n", "line_code")]
+    ),
     "report_periods": T.StructType(
         [
             T.StructField("period_id", T.LongType()),
@@ -61,6 +64,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a job's result in place of its earlier one, and read it from there."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def filed_between(log: DataFrame, start_date: int | None, end_date: int | None) -> DataFrame:
     """The rows of a range of filing days, both ends included; without a range, all rows."""
     return log if start_date is None else log.where(F.col("dt").between(start_date, end_date))

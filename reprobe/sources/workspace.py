@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reprobe.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.reprobe.broadcastBytes"
 
@@ -16,6 +20,8 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_OVERHEAD_BYTES = 16
 _SIEVE_WORD_BYTES = 32
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it.
@@ -35,11 +41,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """A block whose intermediate results go to a new folder, which is removed at its end."""
+    with files.staging_folder(spark, shared_folder(spark), "scratch-") as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    """Compute the rows once and cut their lineage with a reliable checkpoint.
+
+    In a :func:`scratch_space` it is a table instead, since a checkpoint's place cannot be chosen.
+    """
+    if _scratch_folder.get():
+        return materialize_table(rows, "step")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -56,15 +78,19 @@ def no_rows(spark: SparkSession, columns: str) -> DataFrame:
     return spark.createDataFrame([], columns).limit(0)
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Measure whether materialised rows fit ``spark.reprobe.broadcastBytes``."""
+    overhead = _FIELD_OVERHEAD_BYTES * len(stored.columns)
+    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").first()[0] or 0
+    return size <= _broadcast_limit(stored.sparkSession)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure materialised rows, and have joins broadcast them if they prove small.
 
-    Above ``spark.reprobe.broadcastBytes`` the rows get no hint, so a join shuffles and adaptive
-    execution splits its skewed keys.
+    Others get no hint, so a join shuffles and adaptive execution splits its skewed keys.
     """
-    overhead = _FIELD_OVERHEAD_BYTES * len(stored.columns)
-    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").first()[0] or 0
-    return F.broadcast(stored) if size <= _broadcast_limit(stored.sparkSession) else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -72,12 +98,13 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def sieve(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def sieve(wanted: DataFrame) -> Callable[..., DataFrame]:
     """A filter that keeps every row equal to one of ``wanted`` in its columns, and a few others.
 
     It is a Bloom filter, as a table of 64-bit words that cannot outgrow the broadcast limit. Unlike
     a semi-join it never shuffles the filtered rows, however many keys are wanted; it only lets more
-    others through. Rows with equal keys, null or not, are kept or dropped together.
+    others through. Rows with equal keys, null or not, are kept or dropped together. Called with
+    ``"anti"``, the filter gives the rows that it would drop.
     """
     word_count = max(1, _broadcast_limit(wanted.sparkSession) // _SIEVE_WORD_BYTES)
     fingerprint = f"xxhash64({', '.join(wanted.columns)})"
@@ -85,7 +112,7 @@ def sieve(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     bit = f"shiftleft(1L, int({fingerprint} & 63))"
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     words, is_set = F.broadcast(materialize(words)), f"_word = {word} AND _bits & {bit} != 0"
-    return lambda rows: rows.join(words, F.expr(is_set), "semi")
+    return lambda rows, how="semi": rows.join(words, F.expr(is_set), how)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -18,6 +18,7 @@ _OPTIONS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
+    "spark.sql.maxMetadataStringLength": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the session's zone, so the tests run in an awkward one.
@@ -45,6 +46,8 @@ def cramped_spark(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -21,6 +21,10 @@ _REGISTERS = {
         {"line_code": "L1", "factory": "plant1", "ltype": "cell", "maker": "Ärmel"},
         {"line_code": "L2", "factory": "plant1", "ltype": None, "maker": None},
     ],
+    "check_pieces": [
+        {"piece_id": number, "p_n": p_n, "line_code": "L1"}
+        for number, p_n in enumerate(["CHECK", "CHECK", "U7", "SPARE", None])
+    ],
     "error_codes": [
         {"error_code": "E034", "meaning": "repeat"},
         {"error_code": "E033", "meaning": None},
@@ -91,7 +95,7 @@ def sequenced(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Make a data folder. Registers that are not given get two rows, other tables none."""
+    """Make a data folder. Registers that are not given get a few rows, other tables none."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         rows = tables.get(name, _REGISTERS.get(name, []))

@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter, defaultdict, namedtuple
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reprobe.functions.runs import EVENT_ORDER
 from reprobe.plans.statements import statement
@@ -99,6 +101,30 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
 
+@contextmanager
+def scans(spark: SparkSession) -> Iterator[list[tuple[str, int, int]]]:
+    """A list that gets the description, files and rows of each Parquet scan run in the block."""
+    store, found = spark._jsparkSession.sharedState().statusStore(), []
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def latest_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first = latest_execution() + 1
+    yield found
+    for execution in range(first, latest_execution() + 1):
+        entries = listed(store.executionMetrics(execution).toSeq())
+        values = {entry._1(): entry._2() for entry in entries}
+        for node in listed(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                ids = {metric.name(): metric.accumulatorId() for metric in listed(node.metrics())}
+                wanted = (ids[f"number of {what}"] for what in ("files read", "output rows"))
+                counts = (int(values.get(own, "0").replace(",", "")) for own in wanted)
+                found.append((node.desc(), *counts))
+
+
 class Stop(Exception):
     """Stands for whatever ends a job halfway."""
 

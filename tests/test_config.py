@@ -25,6 +25,12 @@ def test_flags_beat_variables_which_beat_the_file():
     assert (config.input, config.output) == ("in", "results")
 
 
+def test_a_variable_overrides_spark_settings():
+    variables = {"REPROBE_SPARK": "spark.sql.session.timeZone=CET a='b=c d'"}
+    options = load_config(EXAMPLE, variables).spark
+    assert (options["spark.sql.session.timeZone"], options["a"]) == ("CET", "b=c d")
+
+
 def test_yaml_is_read_too(tmp_path):
     pytest.importorskip("yaml")
     path = tmp_path / "job.yml"
@@ -48,6 +54,11 @@ def test_yaml_is_read_too(tmp_path):
         ("START_DURATION", "2026-01-01 00:00:00", "lies after"),
         ("START_DATE", "20250705", "together"),
         ("END_DATE", "20250231", "end_date"),
+        ("SKIP_THRESHOLD", "1.5", "between 0 and 1"),
+        ("REPAIR_SECONDS", "NaN", "expected a number"),
+        ("MAX_RETRIES", "0", "at least 1"),
+        ("WITHDRAW_PERCENT", "90", "must rise"),
+        ("SPARK", "spark.executor.cores", "name=value"),
         ("FACTORY", "", "expected text"),
         ("MODELCOUNT", "3", "not a known setting"),
     ],

@@ -5,7 +5,7 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
-from reprobe.sources import workspace
+from reprobe.sources import files, workspace
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
 from reprobe.sources.day_store import store_partitions
 from reprobe.sources.report_csv import csv_name, read_csv, write_csv_file, write_csv_folder
@@ -92,6 +92,14 @@ def test_lines_can_be_narrowed(spark, messy_dir):
     assert rows_of(read_lines(spark, messy_dir, "plant1", ltype="cell"), "line_code") == [("L1",)]
 
 
+def test_a_scratch_space_frees_what_was_stored_in_it(spark):
+    with workspace.scratch_space(spark):
+        stored = workspace.materialize(spark.range(3))
+        (path, *_) = stored.inputFiles()
+        assert stored.count() == 3
+    assert not files.exists(spark, path)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = workspace.shared_folder(spark)
     assert workspace.new_work_folder(spark, "step").startswith(f"{shared}/step-")
