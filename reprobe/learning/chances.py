@@ -19,7 +19,8 @@ from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import materialize
 
 _HASHED_FEATURES = 2**15
-_MAX_ITERATIONS = 30
+_TOLERANCE = 1e-6
+_MAX_ITERATIONS = 5000
 
 
 def predict_chance(
@@ -31,6 +32,9 @@ def predict_chance(
     vocabulary, and a standard normal prior leaves rare and unseen ones without much effect. Equal
     examples are fitted as one weighted row. If only one label occurs, or none, all get the
     smoothed training share, which is 0.5 without training examples.
+
+    Raises:
+        RuntimeError: if the loss doesn't stop falling.
     """
     categories = {f"_trait_{n}": F.struct(*names).cast("string") for n, names in enumerate(traits)}
     examples = materialize(examples).withColumns(categories)
@@ -47,10 +51,16 @@ def predict_chance(
     hasher = FeatureHasher(
         numFeatures=_HASHED_FEATURES, inputCols=list(categories), outputCol="features"
     )
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, maxIter=_MAX_ITERATIONS
-    )
-    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(others))
+    model = LogisticRegression(
+        weightCol="count",
+        regParam=1 / total,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_MAX_ITERATIONS,
+    ).fit(hasher.transform(training))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the fit of {label} has not settled after {_MAX_ITERATIONS} iterations")
+    scored = model.transform(hasher.transform(others))
     return scored.withColumn("chance", vector_to_array(F.col("probability"))[1])
 
 

@@ -1,14 +1,17 @@
 """The normal duration of a passed run."""
 
+import math
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import JIG, STATION, passed
 from reprobe.functions.text import filled
 from reprobe.functions.times import instant
-from reprobe.sources.workspace import lookup, materialize
+from reprobe.operators.joins import join_null_safe
+from reprobe.sources.workspace import lookup, materialize, materialize_table
 
 # The terms that add up to the logarithm of a duration, from coarse to fine.
 _TERMS = {
@@ -17,7 +20,9 @@ _TERMS = {
     "tester_term": ("bcr_ip",),
     "slot_term": JIG,
 }
-_SWEEPS = 2
+
+# The polish ends with the first sweep that takes less than this share off the absolute residuals.
+_TOLERANCE = 0.002
 
 # A refinement that rests on this many runs is believed halfway.
 _PRIOR_RUNS = 3
@@ -26,18 +31,33 @@ _PRIOR_RUNS = 3
 _LOG_LIMIT = 700.0
 
 
+def _refit(cells: DataFrame, name: str) -> DataFrame:
+    """Make a term the weighted median of what the other terms leave unexplained.
+
+    That is first binned to a thousandth, so a median's input doesn't grow with the testers.
+    """
+    keys, unexplained = _TERMS[name], F.col("residual") + F.col(name)
+    median = F.percentile("value", 0.5, F.col("runs"))
+    if name != "station_term":
+        median *= 1 - _PRIOR_RUNS / (F.sum("runs") + _PRIOR_RUNS)
+    term = (
+        cells.groupBy(*keys, F.round(unexplained, 3))
+        .agg(F.avg(unexplained).alias("value"), F.sum("runs").alias("runs"))
+        .groupBy(*keys)
+        .agg(median.alias("term"))
+    )
+    refitted = {name: F.col("term"), "residual": unexplained - F.col("term")}
+    return join_null_safe(cells, materialize(term), keys).withColumns(refitted).drop("term")
+
+
 def _polish(cells: DataFrame) -> DataFrame:
-    """Median polish: move the weighted median of the cells' ``residual`` into each term in turn."""
-    cells = cells.withColumns(dict.fromkeys(_TERMS, F.lit(0.0)))
-    for name, keys in list(_TERMS.items()) * _SWEEPS:
-        alike = Window.partitionBy(*keys)
-        step = F.percentile("residual", 0.5, F.col("runs")).over(alike)
-        if name != "station_term":
-            step *= 1 - _PRIOR_RUNS / (F.sum("runs").over(alike) + _PRIOR_RUNS)
-        cells = cells.withColumn("step", step).withColumns(
-            {name: F.expr(f"{name} + step"), "residual": F.expr("residual - step")}
-        )
-    return cells
+    """Median polish: refit the terms in turn for as long as the cells' ``residual`` shrinks."""
+    cells, loss = materialize(cells.withColumns(dict.fromkeys(_TERMS, F.lit(0.0)))), math.inf
+    while True:
+        cells = materialize_table(reduce(_refit, _TERMS, cells), "polished")
+        earlier_loss, loss = loss, cells.selectExpr("sum(runs * abs(residual))").first()[0] or 0.0
+        if not 0 < loss < earlier_loss * (1 - _TOLERANCE) - _TOLERANCE:
+            return cells
 
 
 def predict_durations(runs: DataFrame, cutoff: datetime) -> DataFrame:
@@ -58,7 +78,7 @@ def predict_durations(runs: DataFrame, cutoff: datetime) -> DataFrame:
             F.log(F.percentile_approx("test_time", 0.5, accuracy=200)).alias("residual"),
         )
     )
-    fitted = materialize(_polish(cells))
+    fitted = _polish(cells)
     typical = fitted.agg(F.avg("station_term")).first()[0]
 
     predicted = passes.where(~is_training)

@@ -13,10 +13,11 @@ _SHARES = {
     "changed_share": "is_changed_ipjig",
 }
 _ATTEMPTS = 20
+_MAX_ITERATIONS = 5000
 
 
 def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Give distinct, weighted points a ``cluster_id``, leaving no cluster empty."""
+    """Give weighted points a ``cluster_id``, from a fit that settled with no cluster empty."""
     if points.count() <= clusters:
         numbered = points.agg(F.sort_array(F.collect_list("point")).alias("points"))
         return numbered.select(F.posexplode("points").alias("cluster_id", "point"))
@@ -24,12 +25,12 @@ def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     for attempt in range(_ATTEMPTS):
         # The default start can come up short of centres; distinct random points never do.
         start = "random" if attempt else "k-means||"
-        means = KMeans(k=clusters, weightCol="count", maxIter=200, initMode=start)
+        means = KMeans(k=clusters, weightCol="count", maxIter=_MAX_ITERATIONS, initMode=start)
         model = means.setSeed(seed + attempt).fit(vectors)
         assigned = model.transform(vectors).selectExpr("prediction AS cluster_id", "point")
-        if assigned.select("cluster_id").distinct().count() == clusters:
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
             return assigned
-    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+    raise RuntimeError(f"k-means did not settle on {clusters} clusters in {_ATTEMPTS} attempts")
 
 
 def jig_behaviour_clusters(

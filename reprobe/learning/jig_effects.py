@@ -3,91 +3,76 @@
 A verdict fails with its station's base rate, times a factor of its jig, times a factor of its
 lot, which is one model on one work day. Each factor is its failures plus a prior, divided by the
 failures that the other factors lead one to expect plus the same prior.
+
+Given the lots' factors, each jig's follows from its own row. So only those of the lots, whose
+number the calendar bounds, are searched for; the jigs, of which there can be any number, stay in
+their partitions and are summed over once per step.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import JIG, STATION, failed, is_verdict
 from reprobe.functions.text import filled
 from reprobe.functions.times import work_day
-from reprobe.learning.solvers import balance_factors
-from reprobe.sources.workspace import broadcast_if_small, materialize
+from reprobe.learning.solvers import balance
+from reprobe.sources.workspace import materialize
 
 _JIG = ["testcode", *JIG]
 _LOT = ["testcode", "model", "work_day"]
-_RESULT_COLUMNS = (
-    "testcode string, bcr_ip string, jig string, "
-    "run_count bigint, fail_count bigint, jig_factor double"
-)
-_TOLERANCE = 1e-10
-_MAX_SWEEPS = 1000
-
-
-def jig_and_lot_effects(
-    runs: DataFrame, prior: float = 10.0, cells_per_task: int = 2_000_000
-) -> DataFrame:
-    """Per jig, its verdicts, its failures and its factor.
-
-    Verdicts are reduced to one cell per jig and lot. Stations are independent: one with at most
-    ``cells_per_task`` cells is solved in a task, and larger ones by repeated joins.
-    """
-    counts = materialize(
+_COUNTS = ("run_count", "fail_count")
+
+
+def _exposures(jigs: DataFrame, lot_factors: np.ndarray, prior: float) -> np.ndarray:
+    """The failures to expect of each lot at factor 1, once the jigs are fitted to these factors."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(lot_factors))
+        for batch in batches:
+            jig = batch["cells"].value_parent_indices().to_numpy()
+            lot, exposure = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            expected = np.bincount(jig, exposure * lot_factors[lot])
+            factors = (batch["fail_count"].to_numpy() + prior) / (expected + prior)
+            sums += np.bincount(lot, exposure * factors[jig], len(sums))
+        yield pa.record_batch({"lot": np.flatnonzero(sums), "exposure": sums[sums > 0]})
+
+    parts = jigs.select("fail_count", "cells").mapInArrow(add_up, "lot long, exposure double")
+    lots, sums = parts.groupBy("lot").sum("exposure").toArrow().columns
+    return np.bincount(lots.to_numpy(), sums.to_numpy(), len(lot_factors))
+
+
+def jig_factors(counts: DataFrame, prior: float = 10.0) -> DataFrame:
+    """Each jig's totals and factor, from the ``run_count`` and ``fail_count`` per jig and lot."""
+    spark, totals = counts.sparkSession, [F.sum(name).alias(name) for name in _COUNTS]
+    lots = counts.groupBy(*_LOT).agg(*totals).toArrow()
+    runs, failures = (lots[name].to_numpy() for name in _COUNTS)
+    station = np.unique(lots["testcode"].to_numpy(), return_inverse=True)[1]
+    base = (np.bincount(station, failures) / np.bincount(station, runs))[station]
+
+    def per_jig(**of_lots: np.ndarray):
+        described = pa.table({**{name: lots[name] for name in _LOT}, **of_lots})
+        return counts.join(spark.createDataFrame(described), _LOT).groupBy(*_JIG)
+
+    cells = F.expr("collect_list(struct(lot, run_count * base AS exposure)) AS cells")
+    jigs = materialize(per_jig(lot=np.arange(len(lots)), base=base).agg(*totals, cells))
+
+    def expect(lot_factors: np.ndarray) -> np.ndarray:
+        return lot_factors * (_exposures(jigs, lot_factors, prior) + prior)
+
+    factor = (F.sum("fail_count") + prior) / (F.expr("sum(run_count * rate)") + prior)
+    rates = base * balance(expect, failures + prior, station)
+    return per_jig(rate=rates).agg(*totals, factor.alias("jig_factor"))
+
+
+def jig_and_lot_effects(runs: DataFrame, prior: float = 10.0) -> DataFrame:
+    """Per jig, its verdicts, its failures and its factor."""
+    counts = (
         runs.where(is_verdict() & filled(*STATION, *JIG))
         .groupBy(*_JIG, "model", work_day().alias("work_day"))
         .agg(F.count("*").alias("run_count"), F.count_if(failed()).alias("fail_count"))
     )
-    stations = materialize(
-        counts.groupBy("testcode").agg(
-            (F.sum("fail_count") / F.sum("run_count")).alias("base"),
-            (F.count("*") > cells_per_task).alias("is_large"),
-        )
-    )
-    cells = counts.join(broadcast_if_small(stations), "testcode").withColumns(
-        {"exposure": F.col("run_count") * F.col("base"), "prior": F.lit(float(prior))}
-    )
-    small = cells.where("NOT is_large").groupBy("testcode")
-    factors = small.applyInPandas(balance_factors, _RESULT_COLUMNS)
-    if stations.where("is_large").isEmpty():
-        return factors
-    return factors.unionByName(_alternate(cells.where("is_large")))
-
-
-def _refit(
-    cells: DataFrame, keys: list[str], others: DataFrame, other_keys: list[str]
-) -> DataFrame:
-    """The factors of one side, given those of the other."""
-    factor = F.expr("(sum(fail_count) + max(prior)) / (sum(exposure * factor) + max(prior))")
-    return cells.join(others, other_keys).groupBy(*keys).agg(factor.alias("factor"))
-
-
-def _rescale(jigs: DataFrame, lots: DataFrame) -> DataFrame:
-    """Move each station's jigs to the best common level.
-
-    Doubling all jigs and halving all lots changes nothing but the priors' share of the fit, so
-    alternating alone would creep along that line. The best point on it solves a quadratic.
-    """
-
-    def totals(factors: DataFrame, side: str) -> DataFrame:
-        return factors.groupBy("testcode").agg(
-            F.count("*").alias(f"{side}s"), F.sum("factor").alias(f"{side}_sum")
-        )
-
-    root = "(jigs - lots + sqrt(pow(jigs - lots, 2) + 4 * jig_sum * lot_sum)) / (2 * jig_sum)"
-    sums = totals(jigs, "jig").join(totals(lots, "lot"), "testcode")
-    return jigs.join(sums, "testcode").selectExpr(*_JIG, f"factor * {root} AS factor")
-
-
-def _alternate(cells: DataFrame) -> DataFrame:
-    """Fit lots and jigs in turn until no jig's factor moves any more."""
-    cells = materialize(cells)
-    counts = cells.groupBy(*_JIG).agg(*(F.sum(n).alias(n) for n in ("run_count", "fail_count")))
-    jigs = counts.select(*_JIG, F.lit(1.0).alias("factor"))
-    for _ in range(_MAX_SWEEPS):
-        lots = materialize(_refit(cells, _LOT, jigs, _JIG))
-        refitted = materialize(_refit(cells, _JIG, lots, _LOT))
-        compared = refitted.join(jigs.withColumnRenamed("factor", "earlier"), _JIG)
-        if compared.where(F.expr("abs(factor / earlier - 1)") > _TOLERANCE).isEmpty():
-            return counts.join(refitted.withColumnRenamed("factor", "jig_factor"), _JIG)
-        jigs = materialize(_rescale(refitted, lots))
-    raise RuntimeError(f"jig factors have not settled after {_MAX_SWEEPS} sweeps")
+    return jig_factors(materialize(counts), prior)

@@ -6,13 +6,12 @@ backwards from the last allowed failure gives each state its cheapest action. Th
 experiment: where operators moved only the promising units, moving looks better than it is.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import passed
 from reprobe.functions.text import filled, item_names
+from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize
 
 _ITEM = ["testcode", "item"]
@@ -22,21 +21,12 @@ _CHOICE = ["failures", "moves"]
 _PRIOR_ATTEMPTS = 20
 
 
-@dataclass(frozen=True)
-class Costs:
-    """Costs in seconds of tester time. That of a run is the station's median from the log."""
-
-    move_seconds: float = 20.0
-    repair_seconds: float = 300.0
-    max_retries: int = 4
-
-
-def _count_repeats(attempts: DataFrame, costs: Costs) -> DataFrame:
+def _count_repeats(attempts: DataFrame, settings: Settings) -> DataFrame:
     """Repeats and their passes per failing-item text, choice and duration in whole seconds.
 
     Repeats after more failures than the policy allows count towards its last state.
     """
-    failures = F.least(F.col("attempt") - 1, F.lit(costs.max_retries)).cast("int")
+    failures = F.least(F.col("attempt") - 1, F.lit(settings.max_retries)).cast("int")
     return (
         attempts.where("earlier_passes = 0 AND attempt > 1")
         .groupBy(
@@ -50,7 +40,7 @@ def _count_repeats(attempts: DataFrame, costs: Costs) -> DataFrame:
     )
 
 
-def _per_item(counts: DataFrame, costs: Costs) -> DataFrame:
+def _per_item(counts: DataFrame, settings: Settings) -> DataFrame:
     """The counts of every single item and every choice. Failures without an item go by ``''``."""
     names = F.when(filled("pre_failitem"), item_names("pre_failitem"))
     tried = (
@@ -62,13 +52,13 @@ def _per_item(counts: DataFrame, costs: Costs) -> DataFrame:
     return (
         tried.select(*_ITEM)
         .distinct()
-        .withColumn("failures", F.explode(F.sequence(F.lit(1), F.lit(costs.max_retries))))
+        .withColumn("failures", F.explode(F.sequence(F.lit(1), F.lit(settings.max_retries))))
         .withColumn("moves", F.explode(F.lit([False, True])))
         .join(tried, [*_ITEM, *_CHOICE], "left")
     )
 
 
-def _pass_chances(counts: DataFrame, costs: Costs) -> DataFrame:
+def _pass_chances(counts: DataFrame, settings: Settings) -> DataFrame:
     """Each item's ``chance`` for every choice, also those never tried on it.
 
     The station's chance for the choice, scaled by how the item fares over all choices, is the
@@ -85,7 +75,7 @@ def _pass_chances(counts: DataFrame, costs: Costs) -> DataFrame:
     pooled = F.expr(f"(all_passes + {weight} * station_chance) / (all_repeats + {weight})")
     fares = (F.sum("passes").over(item) + 1) / (F.sum(F.col("repeats") * pooled).over(item) + 1)
     return (
-        _per_item(counts, costs)
+        _per_item(counts, settings)
         .join(lookup(choices), ["testcode", *_CHOICE], "left")
         .join(lookup(stations), "testcode")
         .fillna(0, subset=["repeats", "passes", "all_repeats", "all_passes"])
@@ -94,14 +84,15 @@ def _pass_chances(counts: DataFrame, costs: Costs) -> DataFrame:
     )
 
 
-def learn_retry_policy(attempts: DataFrame, costs: Costs = Costs()) -> DataFrame:
+def learn_retry_policy(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per station, item and number of failures so far: the cheapest ``action``.
 
     ``expected_seconds`` is the cost of following the policy from there on, and ``saved_seconds``
-    what that saves against always retrying in place until the retries are used up.
+    what that saves against always retrying in place until the retries are used up. A run costs
+    its station's median test time; the other costs are settings.
     """
     states = (
-        _pass_chances(materialize(_count_repeats(attempts, costs)), costs)
+        _pass_chances(materialize(_count_repeats(attempts, settings)), settings)
         .groupBy(*_ITEM, "run_seconds", "failures")
         .agg(
             F.sum("repeats").alias("repeats"),
@@ -109,11 +100,11 @@ def learn_retry_policy(attempts: DataFrame, costs: Costs = Costs()) -> DataFrame
             F.expr("max(if(moves, chance, NULL)) AS move_chance"),
         )
     )
-    run, repair = F.col("run_seconds"), F.lit(float(costs.repair_seconds))
+    run, repair = F.col("run_seconds"), F.lit(float(settings.repair_seconds))
 
     def step_back(after: Column, state: Column) -> Column:
         stay = run + (1 - state["stay_chance"]) * after["best"]
-        move = run + costs.move_seconds + (1 - state["move_chance"]) * after["best"]
+        move = run + settings.move_seconds + (1 - state["move_chance"]) * after["best"]
         best = F.least(repair, stay, move)
         action = F.when(best == repair, "repair").when(best == stay, "retry").otherwise("move")
         habit = run + (1 - state["stay_chance"]) * after["habit"]

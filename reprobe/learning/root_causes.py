@@ -1,29 +1,30 @@
 """Explaining a rise in false alarms by a few combinations of circumstances.
 
 The earlier part of the window sets what to expect of every model, station, jig and item. In the
-later part, each combination's false alarms are scored against that expectation. The best one is
-reported, its excess is taken out of the data, and the search is repeated. So one fault is named
-once, at the level where it lives, and not again as its line, its station and its day.
+later part, each combination's false alarms are scored against that expectation. A pass reports all
+combinations that explain their own false alarms best, takes their excess out of the data, and the
+search is repeated until none scores enough. So one fault is named once, at the level where it
+lives, and not again as its line, its station and its day.
 """
 
 from datetime import datetime
-from functools import reduce
 from itertools import product
-from operator import and_
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION
 from reprobe.functions.text import standard_items
 from reprobe.functions.times import instant, work_day
-from reprobe.sources.workspace import materialize, no_rows
+from reprobe.operators.ranking import rank_within
+from reprobe.sources.workspace import materialize, materialize_table, no_rows
 
 UNKNOWN = "(unknown)"
 
 _PLACE = ("model", "testcode", "maker", "line_code", "ipjig", "work_day")
+_CIRCUMSTANCES = (*_PLACE, "item")
 _CAUSE_COLUMNS = (
-    "cause_rank int, model string, testcode string, maker string, line_code string, ipjig string, "
+    "model string, testcode string, maker string, line_code string, ipjig string, "
     "work_day date, item string, group_count bigint, false_alarms double, expected_false double, "
     "excess_false double, score double"
 )
@@ -86,8 +87,8 @@ def _with_expectations(recent: DataFrame, earlier: DataFrame, usual_rate: float)
     )
 
 
-def _strongest(cells: DataFrame) -> DataFrame:
-    """The combination whose excess has the best Poisson likelihood ratio, net of its cost."""
+def _candidates(cells: DataFrame, min_score: float) -> DataFrame:
+    """Each ``cause`` whose excess has a high enough Poisson likelihood ratio, net of its cost."""
     sums = ("groups", "seen", "expected")
     place = Window.partitionBy(*_PLACE)
     by_item = (
@@ -101,54 +102,94 @@ def _strongest(cells: DataFrame) -> DataFrame:
         "all_groups",
         "stack(2, NULL, all_seen, all_expected, item, seen, all_expected * share) AS (item, o, e)",
     ).where("o > e AND (item IS NULL OR testcode IS NOT NULL)")
-    named = " + ".join(f"int({name} IS NOT NULL)" for name in (*_PLACE, "item"))
+    named = " + ".join(f"int({name} IS NOT NULL)" for name in _CIRCUMSTANCES)
     scored = candidates.selectExpr(
-        *_PLACE,
-        "item",
-        "all_groups",
-        "o AS seen",
-        "e AS expected",
-        "o - e AS excess",
+        f"struct({', '.join(_CIRCUMSTANCES)}) AS cause",
+        "all_groups AS group_count",
+        "o AS false_alarms",
+        "e AS expected_false",
+        "o - e AS excess_false",
         f"o * ln(o / e) - (o - e) - {_CIRCUMSTANCE_COST} * ({named}) AS score",
     )
-    return scored.orderBy(F.round("score", 6).desc(), *_PLACE, "item").limit(1)
+    return scored.where(F.col("score") >= min_score).distinct()
+
+
+def _claims(cells: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``cell`` of false alarms with the candidates that cover it, at most one per ``kind``.
+
+    A candidate's score is divided among its cells, as their ``claim``.
+    """
+
+    def cause(names: list[str]) -> str:
+        parts = (f"if({name in names}, {name}, NULL) AS {name}" for name in _CIRCUMSTANCES)
+        return f"struct({', '.join(parts)})"
+
+    kinds = _grouping_sets()
+    kinds += [[*names, "item"] for names in kinds if "testcode" in names]
+    return (
+        cells.where("seen > 0")
+        .selectExpr("*", f"posexplode(array({', '.join(map(cause, kinds))})) AS (kind, cause)")
+        .join(candidates, "cause")
+        .selectExpr("cell", "kind", "cause", "score", "score * seen / false_alarms AS claim")
+    )
+
+
+def _winners(claims: DataFrame) -> DataFrame:
+    """The causes that lead in all their cells, so that no two of them share a false alarm.
+
+    A cause stands the higher, the less any other kind of cause makes of the same false alarms.
+    Twenty worn jigs thus come before their station, though it scores more than each of them.
+    """
+    cell = Window.partitionBy("cell")
+    rivals = (
+        claims.select("cause", F.collect_list(F.struct("kind", "claim")).over(cell).alias("all"))
+        .select("cause", F.inline("all"))
+        .groupBy("cause", "kind")
+        .agg(F.sum("claim").alias("claimed"))
+        .groupBy("cause")
+        .agg(F.max("claimed").alias("best"))
+    )
+    standing = F.expr("struct(round(score / best, 6) AS share, round(score, 6) AS score, cause)")
+    return (
+        claims.join(rivals, "cause")
+        .withColumn("leads", standing == F.max(standing).over(cell))
+        .groupBy("cause")
+        .agg(F.bool_and("leads").alias("wins"))
+        .where("wins")
+    )
 
 
-def _explain_away(cells: DataFrame, cause: Row) -> DataFrame:
-    """Scale the false alarms that a cause covers down to what was expected of them."""
-    named = [name for name in (*_PLACE, "item") if cause[name] is not None]
-    is_covered = reduce(and_, (F.col(name) == cause[name] for name in named), F.lit(True))
-    remainder = F.when(is_covered, cause.expected / cause.seen).otherwise(1.0)
-    return cells.withColumn("seen", F.col("seen") * remainder)
+def _explain_away(cells: DataFrame, claims: DataFrame, causes: DataFrame) -> DataFrame:
+    """Scale the false alarms that the causes cover down to what was expected of them."""
+    rest = F.col("expected_false") / F.col("false_alarms")
+    covered = claims.join(causes, "cause").select("cell", rest.alias("rest"))
+    remaining = F.expr("seen * coalesce(rest, 1)")
+    return cells.join(covered, "cell", "left").withColumn("seen", remaining).drop("rest")
 
 
 def false_alarm_root_causes(
-    groups: DataFrame,
-    lines: DataFrame,
-    since: datetime,
-    max_causes: int = 8,
-    min_score: float = 2.0,
+    groups: DataFrame, lines: DataFrame, since: datetime, min_score: float = 5.0
 ) -> DataFrame:
-    """The causes of surplus false alarms from ``since`` on, strongest first.
+    """All causes of surplus false alarms from ``since`` on that reach ``min_score``, ranked by it.
 
     ``groups`` are classified retry groups that kept ``line_code``. A null circumstance means
-    "any". ``false_alarms`` are those that stronger causes have left unexplained, so the
+    "any". ``false_alarms`` are those that earlier passes have left unexplained, so the
     ``excess_false`` of all rows adds up. Without a rise, or without earlier data, there is no row.
     """
+    if min_score <= 0:
+        raise ValueError("min_score must be positive")
     cells = materialize(_cells(groups, lines, since))
     earlier = cells.where("NOT is_recent")
     usual_rate = earlier.selectExpr("(sum(seen) + 1) / (sum(groups) + 1)").first()[0]
-    causes = no_rows(groups.sparkSession, _CAUSE_COLUMNS)
-    if usual_rate is None:
-        return causes
-
-    cells = _with_expectations(cells.where("is_recent"), earlier, usual_rate)
-    for rank in range(1, max_causes + 1):
-        cells = materialize(cells)
-        strongest = materialize(_strongest(cells).where(F.col("score") >= min_score))
-        cause = strongest.first()
-        if cause is None:
-            break
-        causes = causes.union(strongest.select(F.lit(rank), "*"))
-        cells = _explain_away(cells, cause)
-    return causes
+    found = no_rows(groups.sparkSession, _CAUSE_COLUMNS)
+    if usual_rate is not None:
+        cells = _with_expectations(cells.where("is_recent"), earlier, usual_rate)
+        cells = materialize_table(cells.withColumn("cell", F.struct(*_CIRCUMSTANCES)), "cells")
+        while not (candidates := materialize(_candidates(cells, min_score))).isEmpty():
+            claims = materialize(_claims(cells, candidates))
+            causes = materialize(candidates.join(_winners(claims), "cause", "semi"))
+            found = found.union(causes.select("cause.*", *causes.columns[1:]))
+            cells = materialize_table(_explain_away(cells, claims, causes), "cells")
+    order = [F.desc("score"), *_CIRCUMSTANCES]
+    ranked = rank_within(found.withColumn("all", F.lit(0)), ["all"], order, "excess_false")
+    return ranked.selectExpr("int(position) AS cause_rank", *found.columns)

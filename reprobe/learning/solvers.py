@@ -1,6 +1,8 @@
-"""The two small equation solvers that run inside tasks, on counts that Spark has aggregated."""
+"""Two small equation solvers, for counts that Spark has aggregated."""
 
 import sys
+from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -9,6 +11,9 @@ from pyspark import cloudpickle
 # Tasks get these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_REMEMBERED_STEPS = 100
+_MAX_STEPS = 2000
+
 
 def absorb_chain(moves: pd.DataFrame) -> pd.DataFrame:
     """Solve one model's absorbing Markov chain from its counted moves between states."""
@@ -29,46 +34,50 @@ def absorb_chain(moves: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _conjugate_gradient(multiply, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    size = first_size = residual @ direction
-    while size > 1e-12 * first_size:
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        size, earlier_size = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / earlier_size * direction
-    return solution
-
+def balance(
+    expect: Callable[[np.ndarray], np.ndarray],
+    observed: np.ndarray,
+    problem: np.ndarray,
+    tolerance: float = 1e-11,
+) -> np.ndarray:
+    """The positive factors at which ``expect`` gives the ``observed`` counts.
 
-def balance_factors(cells: pd.DataFrame) -> pd.DataFrame:
-    """Solve one station's jig and lot factors from its cells, and return those of the jigs.
+    Their difference must be the gradient of a convex function of the factors' logarithms. L-BFGS
+    finds its minimum in a few dozen calls, also where plain rescaling takes thousands. Factors
+    with different ``problem`` numbers are independent, and are solved side by side.
 
-    The factors' logarithms minimise a strictly convex function. Newton's method finds them in a
-    dozen steps, even where jigs and lots are so entangled that alternating takes thousands.
+    Raises:
+        RuntimeError: if the counts cannot be matched to the relative ``tolerance``.
     """
-    by_jig = cells.groupby(["testcode", "bcr_ip", "jig"], as_index=False)
-    jig = by_jig.ngroup().to_numpy()
-    lot = cells.groupby(["model", "work_day"]).ngroup().to_numpy() + by_jig.ngroups
-    size, prior, exposure = lot.max() + 1, cells["prior"].iat[0], cells["exposure"].to_numpy()
 
-    def gather(for_jigs, for_lots):
-        return np.bincount(jig, for_jigs, size) + np.bincount(lot, for_lots, size)
+    def dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.bincount(problem, one * other)[problem]
+
+    def largest(values: np.ndarray) -> np.ndarray:
+        most = np.zeros(len(values))
+        np.maximum.at(most, problem, np.abs(values))
+        return most[problem]
 
-    def newton_step(logs):
-        expected = exposure * np.exp(logs[jig] + logs[lot])
-        load = gather(expected, expected) + prior * np.exp(logs)
-        return _conjugate_gradient(
-            lambda v: load * v + gather(expected * v[lot], expected * v[jig]), load, observed - load
-        )
+    logs, memory = np.zeros(len(observed)), deque(maxlen=_REMEMBERED_STEPS)
+    expected = expect(np.exp(logs))
+    for _ in range(_MAX_STEPS):
+        slope = expected - observed
+        unsettled = largest(slope / observed) > tolerance
+        if not unsettled.any():
+            return np.exp(logs)
+        step, weights = -slope, []
+        for move, change, inverse in reversed(memory):
+            weights.append(inverse * dot(move, step))
+            step -= weights[-1] * change
+        step /= expected
+        for move, change, inverse in memory:
+            step += (weights.pop() - inverse * dot(change, step)) * move
+        step *= unsettled / np.maximum(largest(step), 1)
 
-    observed = gather(cells["fail_count"], cells["fail_count"]) + prior
-    logs, longest = np.zeros(size), np.inf
-    while longest > 1e-7:
-        step = newton_step(logs)
-        longest = np.abs(step).max()
-        logs += step / max(1.0, 2 * longest)
-    jigs = by_jig[["run_count", "fail_count"]].sum()
-    return jigs.assign(jig_factor=np.exp(logs[: by_jig.ngroups]))
+        reached = expect(np.exp(logs + step))
+        curvature = dot(step, reached - expected)
+        memory.append((step, reached - expected, 1 / np.where(curvature > 0, curvature, np.inf)))
+        # A step that overshoots is only learnt from.
+        taken = curvature < -2 * dot(step, slope)
+        logs, expected = logs + taken * step, np.where(taken, reached, expected)
+    raise RuntimeError(f"the factors have not settled after {_MAX_STEPS} steps")

@@ -94,4 +94,4 @@ def retry_policy_learning(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per failing item, whether to retry in place, move to another jig or send to repair."""
-    return retry_policy.learn_retry_policy(inputs.attempts(spark, data_dir, settings))
+    return retry_policy.learn_retry_policy(inputs.attempts(spark, data_dir, settings), settings)

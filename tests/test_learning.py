@@ -3,26 +3,28 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import groupby, pairwise, product
 from statistics import fmean
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reprobe import DEFAULTS
+from reprobe.learning import chances, jig_effects, root_causes
 from reprobe.learning.chances import predict_chance
 from reprobe.learning.durations import predict_durations
 from reprobe.learning.jig_clusters import jig_behaviour_clusters
-from reprobe.learning.jig_effects import jig_and_lot_effects
-from reprobe.learning.retry_policy import Costs, learn_retry_policy
-from reprobe.learning.root_causes import false_alarm_root_causes
+from reprobe.learning.jig_effects import jig_factors
+from reprobe.learning.retry_policy import learn_retry_policy
 from reprobe.operators.alarms import classify_retries
 from reprobe.operators.attempts import number_attempts
 from reprobe.plans import models
 from tests.logs import at, cleaned, run, sequenced, table
-from tests.support import assert_same, expected, in_event_order, records, rows_of, split_by
+from tests.support import expected, in_event_order, records, rows_of, split_by
 
 CUTOFF = DEFAULTS.training_end
 DAY = 86400
@@ -81,14 +83,18 @@ def test_jig_factors_solve_their_equations(spark, messy_dir):
         assert fitted[jig].jig_factor == pytest.approx(refitted, rel=1e-9)
 
 
-def test_stations_too_large_for_a_task_get_the_same_jig_factors(spark):
-    rows = [
-        run(f"U{n}", testcode, n % 3 * DAY, "FAIL" if n % 10 == 0 else "PASS", jig="AB"[n % 2])
-        for testcode, count in (("TOP10", 24), ("TOP20", 2))
-        for n in range(count)
-    ]
-    runs = cleaned(spark, rows)
-    assert_same(jig_and_lot_effects(runs, cells_per_task=2), jig_and_lot_effects(runs))
+def test_entangled_jigs_and_lots_with_large_counts_settle_in_few_steps(spark):
+    # Each jig shares a lot with only its neighbours; alternating would take thousands of sweeps.
+    runs = 10**6 * (np.eye(12, 13, dtype=int) + np.eye(12, 13, 1, dtype=int))
+    failures = (runs * np.random.default_rng(0).uniform(0.01, 0.2, runs.shape)).astype(int)
+    cells = [("T", "ip", j, "M", k, runs[j, k], failures[j, k]) for j, k in zip(*runs.nonzero())]
+    counts = table(spark, "testcode bcr_ip jig model work_day run_count fail_count", cells)
+    with mock.patch.object(jig_effects, "_exposures", wraps=jig_effects._exposures) as step:
+        jigs = np.array(rows_of(jig_factors(counts), "jig", "jig_factor"))[:, 1]
+    exposure = runs * failures.sum() / runs.sum()
+    lots = (failures.sum(axis=0) + 10) / (jigs @ exposure + 10)
+    assert jigs == pytest.approx((failures.sum(axis=1) + 10) / (exposure @ lots + 10), rel=1e-10)
+    assert step.call_count < 100
 
 
 def squared_error(pairs):
@@ -123,15 +129,22 @@ def test_chances_cover_unseen_values_and_ignore_the_labels_they_predict(spark):
     later = product([False], ("always", "never", "new", None), (True, False))
     examples = table(spark, "is_early item label", [*training, *later])
     scored = predict_chance(examples, F.col("is_early"), [["item"]], "label")
-    chances = set(rows_of(scored, "item", "chance"))
-    assert len(chances) == 4
+    by_item = set(rows_of(scored, "item", "chance"))
+    assert len(by_item) == 4
     wanted = {"always": 0.9, "never": 0.1, "new": 0.5, None: 0.5}
-    assert dict(chances) == pytest.approx(wanted, abs=0.05)
+    assert dict(by_item) == pytest.approx(wanted, abs=0.05)
 
     untrained = predict_chance(examples, F.lit(False), [["item"]], "label")
     assert set(rows_of(untrained, "chance")) == {(0.5,)}
 
 
+def test_a_fit_that_is_cut_short_is_an_error(spark, monkeypatch):
+    examples = table(spark, "item label", [(n % 7, n % 7 < n % 5) for n in range(100)])
+    monkeypatch.setattr(chances, "_MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        predict_chance(examples, F.lit(True), [["item"]], "label")
+
+
 def test_the_prior_weight_is_about_the_most_likely_one(spark, data_dir):
     items = records(models.smoothed_reproduction_rates(spark, data_dir))
 
@@ -213,20 +226,20 @@ def test_the_retry_forecast_beats_each_lines_mean(spark, data_root):
     assert error <= 0.9 * fmean(abs(mean[row.line_code] - row.actual_retries) for row in forecast)
 
 
-def causes_of(spark, false_alarm_chance):
+def causes_of(spark, false_alarm_chance, jigs="ABCD", units=8000):
     """The causes found in the last four of ten days, given each run's item and its chance."""
     chance, rows = random.Random(4), []
-    for n in range(8000):
+    for n in range(units):
         day, testcode = chance.randrange(10), chance.choice(["TOP10", "TOP20"])
-        place = {"model": chance.choice(["M1", "M2"]), "jig": chance.choice("ABCD")}
+        place = {"model": chance.choice(["M1", "M2"]), "jig": chance.choice(jigs)}
         item = chance.choice(["GAIN", "LENS"])
         if chance.random() < false_alarm_chance(day, testcode, item, **place):
             rows.append(run(f"U{n}", testcode, day * DAY, "FAIL", failitem=item, **place))
         rows.append(run(f"U{n}", testcode, day * DAY + 30, **place))
     groups = classify_retries(sequenced(spark, rows), keep=("line_code",))
     lines = table(spark, "line_code maker", [("L1", "maker")])
-    causes = false_alarm_root_causes(groups, lines, at(6 * DAY), min_score=5)
-    return set(rows_of(causes, "model", "testcode", "ipjig", "work_day", "item"))
+    causes = root_causes.false_alarm_root_causes(groups, lines, at(6 * DAY))
+    return rows_of(causes, "model", "testcode", "ipjig", "work_day", "item")
 
 
 def test_planted_faults_are_each_named_once_at_their_own_level(spark):
@@ -235,14 +248,26 @@ def test_planted_faults_are_each_named_once_at_their_own_level(spark):
         is_bad_lot = (day, testcode, model, item) == (8, "TOP20", "M2", "LENS")
         return 0.6 if is_worn or is_bad_lot else 0.05
 
-    assert causes_of(spark, with_faults) == {
+    assert causes_of(spark, with_faults) == [
         (None, "TOP10", "ip-TOP10_C", None, None),
         ("M2", "TOP20", None, at(8 * DAY).date(), "LENS"),
-    }
+    ]
+
+
+def test_twenty_faulty_jigs_are_each_named_once_in_a_few_passes(spark):
+    jigs = [f"{n:02}" for n in range(30)]
+
+    def with_faults(day, testcode, item, model, jig):
+        return 0.6 if day >= 6 and testcode == "TOP10" and jig in jigs[:20] else 0.05
+
+    with mock.patch.object(root_causes, "_winners", wraps=root_causes._winners) as one_pass:
+        causes = causes_of(spark, with_faults, jigs, units=24_000)
+    assert causes == [(None, "TOP10", f"ip-TOP10_{jig}", None, None) for jig in jigs[:20]]
+    assert one_pass.call_count <= 3
 
 
 def test_a_steady_factory_has_no_causes(spark):
-    assert causes_of(spark, lambda *circumstances, **place: 0.05) == set()
+    assert causes_of(spark, lambda *circumstances, **place: 0.05) == []
 
 
 def test_the_policy_fits_the_action_to_the_kind_of_fault(spark):
@@ -264,7 +289,7 @@ def test_the_policy_fits_the_action_to_the_kind_of_fault(spark):
 
 
 def test_no_sequence_of_actions_is_cheaper_than_the_policy(spark, messy_dir):
-    costs = Costs()
+    costs = replace(DEFAULTS, move_seconds=5, repair_seconds=60, max_retries=5)
 
     def cost(states, actions):
         if not states or actions[0] == "repair":
@@ -274,7 +299,7 @@ def test_no_sequence_of_actions_is_cheaper_than_the_policy(spark, messy_dir):
         now = state.run_seconds + moves * costs.move_seconds
         return now + fails * cost(states[1:], actions[1:])
 
-    policy = sorted(records(models.retry_policy_learning(spark, messy_dir)))
+    policy = sorted(records(models.retry_policy_learning(spark, messy_dir, costs)))
     assert {"", "GAIN", "RF_GAIN"} <= {row.item for row in policy}
     for _, rows in groupby(policy, key=lambda row: (row.testcode, row.item)):
         states = list(rows)
