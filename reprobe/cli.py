@@ -8,15 +8,17 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from reprobe.commands import COMMANDS, export_query
+from reprobe.commands import COMMANDS, DATED_COMMANDS, NEED_DEVICE_NUMBERS, export_query
 from reprobe.config import ENV_PREFIX, FIELD_NAMES, JobConfig, load_config
 from reprobe.plans.catalog import QUERIES
 from reprobe.session import job_session
 from reprobe.settings import SettingsError
-from reprobe.sources.tables import RUN_SCHEMA, SchemaError, require_schema, table_path
+from reprobe.sources import files
+from reprobe.sources.tables import RUN_SCHEMA, SCHEMAS, SchemaError, require_schema, table_path
 
 # The exit status for settings or input that a job refuses, as argparse has it for bad flags.
 REFUSED = 2
@@ -41,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         commands.add_parser(name, parents=[shared], help=_summary(command))
+    for name, command in DATED_COMMANDS.items():
+        dated = commands.add_parser(name, parents=[shared], help=_summary(command))
+        dated.add_argument("day", type=date.fromisoformat, metavar="YYYY-MM-DD")
     query = commands.add_parser("query", parents=[shared], help=_summary(export_query))
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -48,10 +53,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check_input(spark: SparkSession, folder: str, task: str) -> None:
+    """Refuse a folder in which the log, or any other table that is there, has the wrong columns."""
+    for name, schema in SCHEMAS.items():
+        path = table_path(folder, name)
+        if name == "inspections":
+            require_schema(spark, path, schema if task in NEED_DEVICE_NUMBERS else RUN_SCHEMA)
+        elif files.children(spark, path):
+            require_schema(spark, path, schema)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace, config: JobConfig) -> None:
-    require_schema(spark, table_path(config.input, "inspections"), RUN_SCHEMA)
+    _check_input(spark, config.input, getattr(options, "name", options.command))
     if options.command == "query":
         export_query(spark, config, options.name, options.format)
+    elif options.command in DATED_COMMANDS:
+        DATED_COMMANDS[options.command](spark, config, options.day)
     else:
         COMMANDS[options.command](spark, config)
 

@@ -5,20 +5,25 @@ own under ``output``. Run again with the same folders, they replace or continue
 """
 
 import inspect
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reprobe.config import JobConfig
 from reprobe.jobs import merged_log
 from reprobe.jobs.backfill import backfill_reports
+from reprobe.jobs.editions import publish_edition
 from reprobe.jobs.quarantine import quarantine_log
+from reprobe.jobs.recall import store_recall_list
 from reprobe.jobs.reports import export_analyst_reports, write_reports
-from reprobe.jobs.session_table import session_table, update_session_table
+from reprobe.jobs.restored_log import restore_serials
+from reprobe.jobs.session_table import SessionTable, update_session_table
+from reprobe.jobs.skip_register import review_skip_rules
 from reprobe.jobs.stored_order import stored_station_order
 from reprobe.jobs.summary_table import refresh_summary, summary_table
 from reprobe.jobs.unit_sketches import store_unit_sketches
-from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.reporting import alarm_summary
+from reprobe.operators.station_order import learn_station_order
 from reprobe.plans import inputs
 from reprobe.plans.catalog import QUERIES
 from reprobe.sources.day_store import store_partitions
@@ -30,6 +35,9 @@ from reprobe.streaming.recovery import track_failure_recovery
 from reprobe.streaming.retry_rates import track_retry_rates
 from reprobe.streaming.visits import track_unit_visits
 
+# Runs are filed up to a week after the day on which they took place.
+_FILING_DAYS = 7
+
 
 def export_query(spark: SparkSession, config: JobConfig, name: str, file_format: str) -> None:
     """Run a named query and write its rows to a folder of that name."""
@@ -49,10 +57,40 @@ def reports(spark: SparkSession, config: JobConfig) -> None:
 
 def analyst_reports(spark: SparkSession, config: JobConfig) -> None:
     """Export both reports as single CSV files, with the failures that name no item."""
-    folder, settings = f"{config.output}/analyst", config.settings.with_day_range()
+    folder, settings = f"{config.output}/analyst", config.settings.with_day_range(_FILING_DAYS)
     export_analyst_reports(spark, inputs.log_path(config.input), folder, settings)
 
 
+def edition(spark: SparkSession, config: JobConfig, day: date, is_final: bool = False) -> None:
+    """Take in what had arrived by a date, and publish that date's edition of both reports."""
+    filed = read_table(spark, config.input, "inspections")
+    late = read_table(spark, config.input, "late_uploads")
+    publish_edition(filed, late, f"{config.output}/scheduled", day, config.settings, is_final)
+
+
+def final_edition(spark: SparkSession, config: JobConfig, day: date) -> None:
+    """Take in every row, also those without a filing day, and publish an edition under a date."""
+    edition(spark, config, day, is_final=True)
+
+
+def review_rules(spark: SparkSession, config: JobConfig, day: date) -> None:
+    """Hold the weekly reviews of the skip rules that are due by a date."""
+    groups = inputs.both_alarms(spark, config.input, config.settings)
+    review_skip_rules(groups, f"{config.output}/skip-rules", config.settings, until=day)
+
+
+def recall(spark: SparkSession, config: JobConfig) -> None:
+    """List the units whose standing verdict a jig gave around a check that it failed."""
+    runs = inputs.runs(spark, config.input, config.settings)
+    pieces = read_table(spark, config.input, "check_pieces")
+    store_recall_list(runs, pieces, f"{config.output}/recall")
+
+
+def restore(spark: SparkSession, config: JobConfig) -> None:
+    """Write the log with its unread serials restored from case and device numbers."""
+    restore_serials(read_table(spark, config.input, "inspections"), f"{config.output}/restored")
+
+
 def backfill(spark: SparkSession, config: JobConfig) -> None:
     """Write both reports for every requested period that is not finished yet."""
     periods, folder = read_table(spark, config.input, "report_periods"), f"{config.output}/periods"
@@ -71,7 +109,7 @@ def store_by_day(spark: SparkSession, config: JobConfig) -> None:
 
 
 def merge_uploads(spark: SparkSession, config: JobConfig) -> None:
-    """Upsert the late records into the stored log, and refresh the stored alarm summary."""
+    """Take new days and late records into the stored log, and refresh the stored alarm summary."""
     folder, settings = f"{config.output}/merged", config.settings
     filed = read_table(spark, config.input, "inspections")
     late = read_table(spark, config.input, "late_uploads")
@@ -82,11 +120,10 @@ def merge_uploads(spark: SparkSession, config: JobConfig) -> None:
 
 
 def sessions(spark: SparkSession, config: JobConfig) -> None:
-    """Continue the stored table of retest sessions up to the end of the window."""
-    folder, settings = f"{config.output}/sessions", config.settings
-    raw = inputs.raw(spark, config.input, settings)
-    order = stored_station_order(clean_inspections(raw, settings), f"{folder}/order", settings)
-    update_session_table(session_table(spark, f"{folder}/sessions"), raw, order, settings)
+    """Bring the stored table of retest sessions up to date with the log."""
+    table, settings = SessionTable(spark, f"{config.output}/sessions"), config.settings
+    order = learn_station_order(inputs.runs(spark, config.input, settings), settings)
+    update_session_table(table, inputs.raw(spark, config.input, settings), order, settings)
 
 
 def unit_sketches(spark: SparkSession, config: JobConfig) -> None:
@@ -150,6 +187,8 @@ COMMANDS = {
     "analyst-reports": analyst_reports,
     "backfill": backfill,
     "validate": validate,
+    "restore-serials": restore,
+    "recall": recall,
     "store-by-day": store_by_day,
     "merge-uploads": merge_uploads,
     "sessions": sessions,
@@ -163,3 +202,14 @@ COMMANDS = {
     "live-visits": live_visits,
     "live-recovery": live_recovery,
 }
+
+# These take a date as well.
+DATED_COMMANDS = {"edition": edition, "final-edition": final_edition, "review-rules": review_rules}
+
+# The commands and queries that are meaningless on a log without case and device numbers.
+NEED_DEVICE_NUMBERS = {
+    "restore-serials",
+    "restore_serials_job",
+    "device_identity_groups",
+    "serial_changes",
+}

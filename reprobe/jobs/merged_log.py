@@ -1,7 +1,8 @@
 """The stored log, kept up to date with late and corrected records.
 
 It is a plain Parquet table with one folder per filing day. A row that came from an upload keeps
-that upload's version, so uploads can be merged in any order and any number of times.
+that upload's version, so uploads can be merged in any order and any number of times. A checksum
+of each day as it was filed tells which days must be taken in again when the log has grown.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reprobe.operators import uploads as versions
 from reprobe.operators.cleaning import rejected_rows
 from reprobe.operators.joins import join_null_safe
+from reprobe.session import run_together
 from reprobe.sources import files
-from reprobe.sources.day_store import day_folders, days_of, finish_rewrites, on_days, rewrite_days
+from reprobe.sources.day_store import (
+    changed_days,
+    day_folders,
+    day_signatures,
+    days_of,
+    finish_rewrites,
+    on_days,
+    rewrite_days,
+)
 from reprobe.sources.tables import LOG_COLUMNS, UPLOAD_SCHEMA
 from reprobe.sources.workspace import materialize
 
@@ -22,31 +32,43 @@ def read_merged_log(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_uploads(filed: DataFrame, uploads: DataFrame, table: str, quarantine: str) -> None:
-    """Upsert uploads into the table.
+    """Take the new and changed days of the ``filed`` log into the table, and upsert the uploads.
 
-    The first merge fills the table from the ``filed`` log in the same write. Later ones don't read
-    that, and rewrite only the days that gain or lose a row. Uploads without a serial or a readable
-    time are added to ``quarantine``, each of them once.
+    Only days that gain or lose a row are rewritten, and a day that the filed log no longer holds
+    stays. Uploads that won earlier also replace rows filed after them. Uploads without a serial or
+    a readable time are added to ``quarantine``, each of them once.
     """
-    spark = uploads.sparkSession
+    spark, record = uploads.sparkSession, f"{table}/_filed_days.json"
     finish_rewrites(spark, table)
-    _set_aside(rejected_rows(uploads), quarantine)
-    winners = materialize(versions.winning_versions(uploads))
+    preparations = (
+        lambda: day_signatures(filed, *LOG_COLUMNS),
+        lambda: materialize(versions.winning_versions(uploads)),
+        lambda: _set_aside(rejected_rows(uploads), quarantine),
+    )
+    signatures, winners, _ = run_together(spark, preparations)
+    taken_in = dict(files.read_json(spark, record) or [])
+    filed = versions.without_versions(filed)
     if day_folders(spark, table):
-        _update(table, winners)
+        _update(table, winners, filed, changed_days(signatures, taken_in))
     else:
-        rewrite_days(versions.replace_runs(versions.without_versions(filed), winners), table)
+        rewrite_days(versions.replace_runs(filed, winners), table)
+    files.write_json(spark, record, list((taken_in | signatures).items()))
 
 
-def _update(table: str, winners: DataFrame) -> None:
+def _update(table: str, winners: DataFrame, filed: DataFrame, refiled_days: set) -> None:
     stored = read_merged_log(winners.sparkSession, table)
     stored_versions = stored.select("dt", *versions.RUN_KEY, *versions.VERSION)
     held = materialize(versions.rows_near(stored_versions, winners).distinct())
     fresh = materialize(versions.not_yet_merged(winners, held))
     replaced = join_null_safe(held, fresh.select(*versions.RUN_KEY), versions.RUN_KEY, "semi")
-    days = days_of(fresh.select("dt").union(replaced.select("dt")))
+    days = refiled_days | days_of(fresh.select("dt").union(replaced.select("dt")))
+    rows = stored.where(on_days(days))
+    if refiled_days:
+        refiled, was_uploaded = filed.where(on_days(refiled_days)), stored.upload_id.isNotNull()
+        refiled = versions.without_runs(refiled, stored.where(was_uploaded))
+        rows = rows.where(was_uploaded | on_days(days - refiled_days)).unionByName(refiled)
     if days:
-        rewrite_days(versions.replace_runs(stored.where(on_days(days)), fresh), table, days)
+        rewrite_days(versions.replace_runs(rows, fresh), table, days)
 
 
 def _set_aside(rejected: DataFrame, quarantine: str) -> None:

@@ -1,9 +1,15 @@
-"""A table of retest sessions that is continued slice by slice instead of being redone."""
+"""A table of retest sessions that is continued slice by slice instead of being redone.
 
+Each slice of time adds a folder with the sessions that it closed and, apart from them, the open
+session of each unit that it touched. ``progress.json`` lists the finished slices and how many rows
+had been filed per day, so that a later run can tell which slices late rows have spoilt.
+"""
+
+import uuid
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import UNIT
@@ -12,8 +18,9 @@ from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.session_totals import join_fragments, session_fragments
 from reprobe.operators.station_order import attach_sequence
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.batch_tables import KeyedTable
-from reprobe.sources.workspace import materialize_table
+from reprobe.sources import files
+from reprobe.sources.day_store import changed_days, day_signatures, on_days
+from reprobe.sources.workspace import materialize_table, no_rows, scratch_space, sieve
 
 _SESSION_COLUMNS = (
     "model string, p_n string, retest_gid bigint, started_at timestamp, ended_at timestamp, "
@@ -21,41 +28,90 @@ _SESSION_COLUMNS = (
 )
 
 
-def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored sessions. A batch is numbered by the last epoch second that it covers."""
-    return KeyedTable(spark, path, _SESSION_COLUMNS, (*UNIT, "retest_gid"))
+class SessionTable:
+    """The stored sessions. ``slices`` holds each finished slice's last epoch second and folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        progress = files.read_json(spark, f"{path}/progress.json") or {}
+        self.basis = progress.get("basis")
+        self.filed = dict(progress.get("filed", []))
+        self.slices = progress.get("slices", [])
+
+    def read(self) -> DataFrame:
+        """All sessions."""
+        return self._stored(is_open=False).union(self.open_sessions()).drop("first_seq", "last_seq")
+
+    def open_sessions(self, at_least: DataFrame | None = None) -> DataFrame:
+        """The last session of every unit, or of ``at_least`` some. Closed ones are not read."""
+        versions = self._stored(is_open=True)
+        if at_least is not None and self.slices:
+            versions = versions.transform(sieve(at_least))
+        newest = F.row_number().over(Window.partitionBy(*UNIT).orderBy(F.desc("ended_at")))
+        return versions.withColumn("age", newest).where("age = 1").drop("age")
+
+    def add_slice(self, last_second: int, sessions: DataFrame) -> None:
+        """Store the sessions that a slice has continued or begun, and only then record it."""
+        folder = f"slice={last_second}-{uuid.uuid4().hex}"
+        is_open = F.col("retest_gid") == F.max("retest_gid").over(Window.partitionBy(*UNIT))
+        writer = sessions.withColumn("is_open", is_open).write.partitionBy("is_open")
+        writer.parquet(f"{self.path}/{folder}")
+        slices = [*self.slices, (last_second, folder)]
+        progress = {"basis": self.basis, "filed": list(self.filed.items()), "slices": slices}
+        files.write_json(self.spark, f"{self.path}/progress.json", progress)
+        self.slices = slices
+
+    def _stored(self, is_open: bool) -> DataFrame:
+        folders = (f"{self.path}/{name}/is_open={str(is_open).lower()}" for _, name in self.slices)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return no_rows(self.spark, _SESSION_COLUMNS)
+        return self.spark.read.schema(_SESSION_COLUMNS).parquet(*present)
+
+
+def _reopen(table: SessionTable, raw: DataFrame, order: DataFrame, settings: Settings) -> None:
+    """Forget the slices from the first run of a day with new rows on; under new rules, all."""
+    steps = order.selectExpr("bit_xor(xxhash64(model, test_seq, testcode))").first()[0]
+    rules = (settings.start_duration, settings.start_date, settings.retest_gap_seconds)
+    basis = str((steps, *rules, settings.interlocked_followers))
+    filed = day_signatures(raw)
+    spoilt_from = epoch_seconds(settings.end_duration) + 1
+    if table.slices and (grown := changed_days(filed, table.filed)):
+        arrivals = clean_inspections(raw.where(on_days(grown)), settings)
+        spoilt_from = arrivals.agg(F.least(F.min("unix_insp_dt"), F.lit(spoilt_from))).first()[0]
+    table.slices = [done for done in table.slices if done[0] < spoilt_from and basis == table.basis]
+    table.basis, table.filed = basis, table.filed | filed
 
 
 def update_session_table(
-    table: KeyedTable,
+    table: SessionTable,
     raw: DataFrame,
     order: DataFrame,
     settings: Settings = DEFAULTS,
     slice_length: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Bring the table up to the end of the window, and return its sessions.
+    """Bring the table up to date with a log that only grows, and return its sessions.
 
-    The log is read once, from where the last finished slice ended. Each slice then takes only its
-    own fragments and the stored sessions of their units, and writes the sessions that grew.
+    The log is read once, from where the last slice that still holds ended. Each slice then takes
+    only its own fragments and the open sessions of their units.
     """
+    _reopen(table, raw, order, settings)
     window_start, end = epoch_seconds(settings.start_duration), epoch_seconds(settings.end_duration)
-    covered = table.last_batch()
-    start = window_start if covered is None else covered + 1
+    start = table.slices[-1][0] + 1 if table.slices else window_start
     if start <= end:
         resumed = settings.start_duration + timedelta(seconds=start - window_start)
         runs = clean_inspections(raw, replace(settings, start_duration=resumed))
         starts = range(start, end + 1, int(slice_length.total_seconds()))
-        _add_slices(table, attach_sequence(runs, order, settings), starts, settings)
-    return table.read().drop("first_seq", "last_seq")
+        with scratch_space(table.spark):
+            _add_slices(table, attach_sequence(runs, order, settings), starts, settings)
+    return table.read()
 
 
-def _add_slices(table: KeyedTable, sequenced: DataFrame, starts: range, settings: Settings) -> None:
+def _add_slices(table: SessionTable, runs: DataFrame, starts: range, settings: Settings) -> None:
     number = F.floor((F.col("unix_insp_dt") - starts.start) / starts.step)
-    summed = session_fragments(sequenced.withColumn("slice", number), settings, ("slice",))
+    summed = session_fragments(runs.withColumn("slice", number), settings, ("slice",))
     sliced = materialize_table(summed, "session-fragments", "slice")
     for index, start in enumerate(starts):
         fragments = sliced.where(F.col("slice") == index).drop("slice")
-        stored = table.read(at_least=fragments.select(*UNIT)).drop("retest_gid")
-        sessions = join_fragments(stored.unionByName(fragments), settings)
-        last_second = min(start + starts.step, starts.stop) - 1
-        table.commit(last_second, sessions.where(F.unix_seconds("ended_at") >= start))
+        sessions = join_fragments(fragments, settings, table.open_sessions(fragments.select(*UNIT)))
+        table.add_slice(min(start + starts.step, starts.stop) - 1, sessions)

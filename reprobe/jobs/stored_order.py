@@ -1,20 +1,47 @@
-"""A station order that stays fixed while incremental jobs build on it."""
+"""A station order that stays fixed while a live job builds on it."""
 
 from pyspark.sql import DataFrame
 
 from reprobe.operators.station_order import pass_routes, station_sequence
-from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.batch_tables import KeyedTable
-from reprobe.sources.workspace import lookup
+from reprobe.settings import DEFAULTS, Settings, SettingsError
+from reprobe.sources import files
+from reprobe.sources.tables import replace_table
+from reprobe.sources.workspace import broadcast_if_small
 
+_ORDER_COLUMNS = "model string, test_seq int, testcode string, sequence_count bigint"
 
-def stored_station_order(runs: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+# The settings that decide which runs are taken and how they are numbered.
+_BINDING_SETTINGS = (
+    "start_duration",
+    "end_duration",
+    "model_count",
+    "final_test",
+    "retry_code",
+    "min_stations",
+    "retest_gap_seconds",
+    "interlocked_followers",
+)
+
+
+def stored_station_order(
+    runs: DataFrame, path: str, settings: Settings = DEFAULTS, is_complete: bool = False
+) -> DataFrame:
     """The order stored at ``path``, ready to be joined. The first call learns it from ``runs``.
 
     Sessions numbered under one order cannot be continued under another, so it is never relearnt.
+
+    Raises:
+        SettingsError: if the settings conflict with those stored beside the order. Also if the runs
+            yield no order, which would drop all that arrives later, unless the log ``is_complete``.
     """
-    columns = "model string, test_seq int, testcode string, sequence_count bigint"
-    table = KeyedTable(runs.sparkSession, path, columns, ("model", "test_seq"))
-    if not table.has(0):
-        table.commit(0, station_sequence(pass_routes(runs, settings), settings))
-    return lookup(table.read())
+    spark, record = runs.sparkSession, f"{path}/_settings.json"
+    wanted = {name: str(getattr(settings, name)) for name in _BINDING_SETTINGS}
+    stored, reader = files.read_json(spark, record), spark.read.schema(_ORDER_COLUMNS)
+    if stored is None:
+        learnt = station_sequence(pass_routes(runs, settings), settings)
+        if replace_table(learnt, path).isEmpty() and not is_complete:
+            raise SettingsError("the window holds too few runs for a station order; start later")
+        files.write_json(spark, record, wanted)
+    elif conflicts := [f"{name} was {was}" for name, was in stored.items() if was != wanted[name]]:
+        raise SettingsError(f"{path} was begun with other settings: {'; '.join(conflicts)}")
+    return broadcast_if_small(reader.parquet(path))

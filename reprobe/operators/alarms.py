@@ -64,16 +64,22 @@ _TALLIES = {
     "greatest_item": "max(if(run.result = 'FAIL', struct(run.failitem), NULL))",
 }
 
+# The two kinds of alarm, in terms of a group's counts.
+IS_TRUE_ALARM = "fail_count > 1 AND fail_count = test_num"
+IS_FALSE_ALARM = "fail_count > 0 AND pass_count > 0"
 
-def judge_groups(numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+
+def judge_groups(
+    numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), **more: str
+) -> DataFrame:
     """One row per group of a part's numbered runs, those in no class too.
 
     Beside :data:`GROUP_COLUMNS` it has the group's ``first`` run (with the ``keep`` columns),
     ``row_count``, ``pass_count``, ``fail_count`` and ``is_same_item``, which tells whether all
-    failures name the first run's item.
+    failures name the first run's item. ``more`` are further aggregates over the column ``run``.
     """
     runs = narrow(numbered, *keys, f"struct({', '.join((*GROUP_ORDER, *keep))}) AS run")
-    tallies = {name: F.expr(tally) for name, tally in _TALLIES.items()}
+    tallies = {name: F.expr(tally) for name, tally in (_TALLIES | more).items()}
     only_passed = "pass_count > 0 AND pass_count = test_num"
     return reduce_to_least(runs, keys, "run", tallies).selectExpr(
         *keys,
@@ -81,8 +87,8 @@ def judge_groups(numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] =
         *(f"run.{name}" for name in ("model", "test_name", "insp_dt", "ipjig")),
         # A group without trouble is filed under its station's own code.
         f"if({only_passed}, testcode, run.failitem) AS first_failitem",
-        "fail_count > 1 AND fail_count = test_num AS is_true_alram",
-        "fail_count > 0 AND pass_count > 0 AS is_false_alram",
+        f"{IS_TRUE_ALARM} AS is_true_alram",
+        f"{IS_FALSE_ALARM} AS is_false_alram",
         f"{only_passed} AS is_no_alram",
         "least_ipjig != greatest_ipjig AS is_changed_ipjig",
         "least_item <=> greatest_item AND least_item.failitem <=> run.failitem AS is_same_item",
@@ -91,6 +97,7 @@ def judge_groups(numbered: DataFrame, keys: Sequence[str], keep: Sequence[str] =
         "pass_count",
         "fail_count",
         "test_time_sum",
+        *more,
     )
 
 

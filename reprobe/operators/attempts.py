@@ -18,10 +18,10 @@ from reprobe.settings import DEFAULTS, Settings
 def number_attempts(sequenced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The verdicts of each serial at one station within one session, as numbered attempts.
 
-    Adds ``attempt`` (from 1), ``earlier_passes``, and the ``pre_insp_dt``, ``pre_result``,
-    ``pre_ipjig`` and ``pre_failitem`` of the attempt before.
+    Adds ``attempt`` (from 1), ``earlier_passes``, and the columns of the attempt before as
+    ``pre_insp_dt``, ``pre_result`` and so on.
     """
-    previous = {f"pre_{name}": name for name in ("insp_dt", "result", "ipjig", "failitem")}
+    previous = {f"pre_{name}": name for name in GROUP_ORDER}
     totals = {"attempt": F.lit(1), "passes": one_if(passed())}
 
     def number(part: DataFrame) -> DataFrame:
@@ -59,14 +59,18 @@ def jig_change_effect(attempts: DataFrame) -> DataFrame:
 def retry_wait_effect(
     attempts: DataFrame, bounds: Sequence[int] = (30, 60, 120, 300, 900, 3600)
 ) -> DataFrame:
-    """Per station, how often the attempt after a failure passes, by how much later it started.
+    """Per station, how often the attempt after a failure passes, by the pause between the two.
 
     If a pause helps, faults such as heat or charge are at work and a retry should wait for them.
-    ``min_wait`` is the largest of the ``bounds``, in seconds, that the wait reached, else 0.
+    The pause begins when the failed run ends. ``min_wait`` is the largest of the ``bounds``, in
+    seconds, that it reached, else 0; it is null if the failed run has no positive test time. A row
+    that was logged twice is no repeat of itself.
     """
-    wait = seconds_between("pre_insp_dt", "insp_dt")
-    min_wait = F.greatest(F.lit(0), *(F.when(wait >= bound, bound) for bound in bounds))
-    return _pass_rate_of_repeats(attempts, min_wait.alias("min_wait"))
+    is_copy = F.expr(" AND ".join(f"{name} <=> pre_{name}" for name in GROUP_ORDER))
+    wait = seconds_between("pre_insp_dt", "insp_dt") - F.col("pre_test_time")
+    reached = F.greatest(F.lit(0), *(F.when(wait >= bound, bound) for bound in bounds))
+    min_wait = F.when(F.col("pre_test_time") > 0, reached)
+    return _pass_rate_of_repeats(attempts.where(~is_copy), min_wait.alias("min_wait"))
 
 
 def repeat_time_rollup(runs: DataFrame, lines: DataFrame) -> DataFrame:

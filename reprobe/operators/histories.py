@@ -19,6 +19,7 @@ To give every run its number in the serial's history and the result of the run b
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 
@@ -37,6 +38,9 @@ Step = Callable[[DataFrame], DataFrame]
 _TASK = "_task"
 _SLICE = "_slice"
 
+# The entry of a key column's metadata that holds the sizes of its largest values.
+_KEY_SIZES = "reprobe.keySizes"
+
 _DEFAULT_ROWS_PER_TASK = 1_000_000
 _SAMPLED_ROWS_PER_TASK = 2000
 _MIN_SAMPLED_ROWS_PER_KEY = 40
@@ -55,7 +59,13 @@ def per_history(rows: DataFrame, keys: Sequence[str], order: Order, work: Step)
     """
     spark, fingerprint = rows.sparkSession, F.xxhash64(*keys)
     task_rows = _rows_per_task(spark)
-    total, sizes = _estimate_sizes(rows, fingerprint)
+    noted = rows.schema[keys[0]].metadata.get(_KEY_SIZES) if len(keys) == 1 else None
+    if noted:
+        sizes, rows = dict(json.loads(noted)), rows.withMetadata(keys[0], {})
+    else:
+        sample = rows.select(sampled_key(spark, *keys).alias("key"), F.lit(1).alias("count"))
+        sizes = dict(_largest_keys(sample))
+    total = sizes.pop(None, 0)
     limit = min(task_rows, max(task_rows / 10, 2 * total / spark.sparkContext.defaultParallelism))
     long_keys = [key for key, size in sizes.items() if size > limit]
     if not long_keys:
@@ -70,6 +80,19 @@ def per_history(rows: DataFrame, keys: Sequence[str], order: Order, work: Step)
     return whole.unionByName(sliced)
 
 
+def sampled_key(spark: SparkSession, *keys: str) -> Column:
+    """The keys' fingerprint in the few rows that are drawn to estimate their sizes; else null."""
+    return F.when(F.rand(0) < _sampled_share(spark), F.xxhash64(*keys))
+
+
+def with_key_sizes(rows: DataFrame, key: str, sample: DataFrame) -> DataFrame:
+    """Note sizes on a key column, so that :func:`per_history` by it needs no scan to sample them.
+
+    ``sample`` holds a ``count`` of rows for values of :func:`sampled_key` in the column ``key``.
+    """
+    return rows.withMetadata(key, {_KEY_SIZES: json.dumps(_largest_keys(sample))})
+
+
 def is_sliced(part: DataFrame) -> bool:
     """Whether this is the part with the long histories."""
     return _SLICE in part.columns
@@ -153,22 +176,25 @@ def _most_tasks(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def _estimate_sizes(rows: DataFrame, fingerprint: Column) -> tuple[float, dict[int, float]]:
-    """The number of all rows, and those of the largest keys by fingerprint, largest first.
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_TASK / _rows_per_task(spark))
+
+
+def _largest_keys(sample: DataFrame) -> list[tuple[int | None, float]]:
+    """The number of all rows under None, and those of the largest keys by fingerprint.
 
     One key more than can be listed is fetched, which tells the caller to slice everything.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / _rows_per_task(rows.sparkSession))
+    share = _sampled_share(sample.sparkSession)
     largest = (
-        rows.sample(fraction, seed=0)
-        .rollup(fingerprint.alias("key"))
-        .count()
-        .where(F.col("count") >= (_MIN_SAMPLED_ROWS_PER_KEY if fraction < 1 else 1))
+        sample.where("key IS NOT NULL")
+        .rollup("key")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= (_MIN_SAMPLED_ROWS_PER_KEY if share < 1 else 1))
         .orderBy(F.desc("count"), "key")
         .take(_MAX_LISTED_KEYS + 2)
     )
-    sizes = {key: count / fraction for key, count in largest}
-    return sizes.pop(None, 0), sizes
+    return [(key, count / share) for key, count in largest]
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], total: float, sizes: dict[int, float]) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from reprobe.functions.runs import UNIT, failed
 from reprobe.functions.text import filled
 from reprobe.functions.times import seconds_between
+from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.histories import follow, per_history
+from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import materialize
 
 # What scanners log when they cannot read a serial. These would link unrelated devices.
@@ -86,13 +88,15 @@ def device_identity_groups(raw: DataFrame) -> DataFrame:
     )
 
 
-def serial_changes(runs: DataFrame, identities: DataFrame) -> DataFrame:
+def serial_changes(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Devices that left the line on a failure and came back under a new serial.
 
     These are repairs that swapped the board. The retest report misses them, since it follows
-    serials. ``identities`` are the rows of :func:`device_identity_groups`; within a group and
-    model, each serial is compared with the one first seen before it.
+    serials. Within a group of :func:`device_identity_groups` and a model, each serial is compared
+    with the one first seen before it. Serials that differ only in case or outer spaces are one.
     """
+    respelt = raw.withColumn("p_n", F.upper(F.trim("p_n")))
+    runs, identities = clean_inspections(respelt, settings), device_identity_groups(respelt)
     spans = runs.groupBy(*UNIT).agg(
         F.min("insp_dt").alias("returned_at"),
         F.max("insp_dt").alias("last_at"),

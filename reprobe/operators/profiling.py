@@ -131,8 +131,9 @@ def third_failure_code_audit(runs: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
     def look_two_back(part: DataFrame) -> DataFrame:
-        part = follow(part, keys, order, previous={"passed_one_back": "run.is_pass"})
-        return follow(part, keys, order, previous={"passed_two_back": "passed_one_back"})
+        # Tied rows differ after the first look, so the second must keep them as they were.
+        part = follow(part, keys, order, {"passed_one_back": "run.is_pass"}, {"run_no": F.lit(1)})
+        return follow(part, keys, ["run_no"], {"passed_two_back": "passed_one_back"})
 
     is_due = F.expr("(run.is_pass OR passed_one_back OR passed_two_back) IS FALSE")
     is_marked = F.col("is_marked")

@@ -10,10 +10,11 @@ from reprobe.functions.runs import ITEM, STATION, passed
 from reprobe.functions.stats import one_if, sum_if
 from reprobe.operators import alarms, sessions, station_order
 from reprobe.operators.histories import overall
+from reprobe.operators.identity import PLACEHOLDER_SERIALS
 from reprobe.operators.unit_routes import listed_stations, unit_routes
 from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import materialize, materialize_table
+from reprobe.sources.workspace import lookup, materialize, materialize_table
 
 
 def route_conflicts(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,23 +86,17 @@ def duplicate_effect_on_rates(runs: DataFrame, settings: Settings = DEFAULTS) ->
     return items.withColumn("alarms_differ", differ)
 
 
-def check_piece_effect_on_rates(
-    sequenced: DataFrame, settings: Settings = DEFAULTS, max_unit_runs: int = 200
-) -> DataFrame:
+def check_piece_effect_on_rates(retry_alarms: DataFrame, check_pieces: DataFrame) -> DataFrame:
     """The retry alarms that check pieces add to each item, and the item's rate without them.
 
-    Pieces that check the testers, and units whose label was unreadable, share a few serials. The
-    reports take each of those for one unit. A serial with over ``max_unit_runs`` runs is none.
+    The reports take the pieces that check the testers for units, and all units whose label was
+    unreadable for one. Neither the registered serials nor the placeholders are real units.
     """
-
-    def judge(numbered: DataFrame) -> DataFrame:
-        sized = overall(numbered, ["p_n"], {"serial_runs": F.count("*")})
-        return alarms.judge_groups(sized, alarms.RETRY_KEYS, ["serial_runs"])
-
-    is_check, is_true = F.col("first.serial_runs") > max_unit_runs, F.col("is_true_alram")
+    pieces = lookup(check_pieces.select("p_n", F.lit(True).alias("is_piece")).distinct())
+    is_check = F.col("is_piece").isNotNull() | F.col("p_n").isin(*PLACEHOLDER_SERIALS)
+    is_true = F.col("is_true_alram")
     return (
-        sessions.retry_groups(sequenced, settings, judge)
-        .where(alarms.is_alarm())
+        retry_alarms.join(pieces, "p_n", "left")
         .groupBy(*ITEM)
         .agg(
             *alarms.alarm_counts(),
@@ -117,23 +112,28 @@ def check_piece_effect_on_rates(
     )
 
 
-def _retests_by_limit(numbered: DataFrame, gaps: Sequence[int]) -> DataFrame:
-    """Runs per model, counted as ``retests`` under the ``limits`` at which they open one."""
-    limits = F.array(*(F.when(sessions.opens_retest(gap), gap) for gap in gaps))
-    return numbered.groupBy("model", limits.alias("limits")).agg(F.count("*").alias("retests"))
-
-
-def _classes_by_limit(numbered: DataFrame, gaps: Sequence[int]) -> DataFrame:
-    """Groups per model and class, with the ``limits`` under which they are formed.
+def _counts_by_limit(numbered: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """Retests and groups per model and class, with the ``limits`` under which they arise.
 
     A serial's only run at a station is the same group under every limit, so it is judged once.
+    A group brings along the runs in it that open a retest, of which each model has at most one.
     """
     cases = ", ".join(f"struct({gap} AS gap, session_{gap} AS retest_gid)" for gap in gaps)
-    sized = overall(numbered, ["p_n", "testcode"], {"station_runs": F.count("*")})
-    repeated = sized.selectExpr("*", f"inline_outer(if(station_runs > 1, array({cases}), NULL))")
     limits = F.nvl2("gap", F.array("gap"), F.lit(list(gaps)))
-    groups = alarms.judge_groups(repeated, [*alarms.RETEST_KEYS, "gap"])
-    return groups.groupBy("model", "gap").agg(*alarms.class_counts()).withColumn("limits", limits)
+    opens_under = F.array(*(F.when(sessions.opens_retest(gap), gap) for gap in gaps))
+    opened = F.when(sessions.opens_retest(min(gaps)), F.array_intersect(limits, opens_under))
+    repeated = (
+        overall(numbered, ["p_n", "testcode"], {"station_runs": F.count("*")})
+        .selectExpr("*", f"inline_outer(if(station_runs > 1, array({cases}), NULL))")
+        .withColumn("opened", opened)
+    )
+    opener = "struct(run.model, run.opened AS limits, 'retests' AS figure)"
+    more = {"openers": f"collect_list(if(run.opened IS NULL, NULL, {opener}))"}
+    groups = alarms.judge_groups(repeated, [*alarms.RETEST_KEYS, "gap"], ["opened"], **more)
+    figure = F.coalesce(*(F.when(F.col(f"is_{c}_alram"), f"{c}_alarms") for c in alarms.CLASSES))
+    itself = F.struct("model", limits.alias("limits"), figure.alias("figure"))
+    counted = groups.select(F.inline(F.concat(F.array(itself), "openers")))
+    return counted.groupBy("model", "limits", "figure").count()
 
 
 def retest_gap_sensitivity(
@@ -147,14 +147,14 @@ def retest_gap_sensitivity(
     def count(part: DataFrame) -> DataFrame:
         totals = {f"session_{gap}": one_if(sessions.opens_retest(gap)) for gap in gaps}
         numbered = sessions.unpack_runs(sessions.follow_units(part, totals=totals))
-        retests, classes = _retests_by_limit(numbered, gaps), _classes_by_limit(numbered, gaps)
-        return retests.unionByName(classes, allowMissingColumns=True)
+        return _counts_by_limit(numbered, gaps)
 
     figures = ("retests", "true_alarms", "false_alarms", "no_alarms")
     applies = F.array_contains("limits", F.col("gap_seconds"))
+    sums = (sum_if(applies & (F.col("figure") == n), F.col("count")).alias(n) for n in figures)
     return (
         sessions.per_serial(sessions.pack_runs(sequenced), count)
         .withColumn("gap_seconds", F.explode(F.lit(list(gaps))))
         .groupBy("gap_seconds", "model")
-        .agg(*(sum_if(applies, F.col(name)).alias(name) for name in figures))
+        .agg(*sums)
     )

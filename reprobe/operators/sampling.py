@@ -1,6 +1,8 @@
 """Random samples. Lots are drawn by hashing a key with a seed, so a sample depends on neither the
 order of the rows nor their partitioning, and a recomputed task draws the same one."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,32 +12,57 @@ from reprobe.operators.station_order import (
     elect_stations,
     pure_pass_routes,
     retry_station_lists,
+    route_lengths,
     usual_lengths,
 )
 from reprobe.operators.unit_routes import unit_routes
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import lookup, materialize, materialize_table
+from reprobe.sources.workspace import broadcast_if_small, materialize, materialize_table
 
 _LOTS = 2**52
 
+# The first draw aims at this many times the wanted units, and each further one at as many more.
+_OVERDRAW = 4
+
+# A sample settles the usual route length if that leads by so many standard deviations.
+_CLEAR_LEAD = 6
+
+
+def _is_conclusive(routes: DataFrame, shares: DataFrame, wanted: int, settings: Settings) -> bool:
+    """Whether each model was drawn whole, or has a clear usual length with enough pure routes."""
+    by_votes = Window.partitionBy("model").orderBy(F.desc("unit_count"))
+    leader, runner_up = F.col("unit_count"), F.lead("unit_count", default=0).over(by_votes)
+    is_clear = leader - runner_up > _CLEAR_LEAD * F.sqrt(leader + runner_up)
+    settled = (
+        route_lengths(routes, settings)
+        .withColumn("wins", is_clear & (F.row_number().over(by_votes) == 1))
+        .where(F.col("wins") & (F.col("pure_units") >= wanted))
+    )
+    return shares.where("share < 1").join(settled, "model", "anti").isEmpty()
+
 
 def sampled_station_sequence(
     runs: DataFrame, settings: Settings = DEFAULTS, units_per_model: int = 5000, seed: int = 0
 ) -> DataFrame:
-    """The usual station order, from about ``units_per_model`` whole pure-pass units of each model.
+    """The usual station order, from the ``units_per_model`` pure-pass units with the lowest lots.
 
-    How many units qualify is settled by counting alone. The lots are then drawn during a second
-    scan, so only the runs of drawn units are shuffled and put in time order.
+    Lots are drawn during the scan, at a rate that follows from each model's production, so the
+    shuffle doesn't grow with the log. Only if that leaves a model in doubt are more drawn.
     """
-    passes, lists = runs.where(passed()), materialize(retry_station_lists(runs, settings))
-    qualifying = F.sum("pure_units").over(Window.partitionBy("model"))
-    counted = usual_lengths(unit_routes(passes, lists), settings)
-    lengths = lookup(counted.withColumn("qualifying", qualifying))
+    lists = materialize(retry_station_lists(runs, settings))
     lot = F.pmod(F.xxhash64(F.lit(seed), *UNIT), F.lit(_LOTS)) / _LOTS
-    is_drawn = (F.col("model") == F.col("of_model")) & (lot * F.col("qualifying") < units_per_model)
-    drawn = passes.join(lengths.withColumnRenamed("model", "of_model"), is_drawn, "semi")
+    for attempt in count(1):
+        share = f"{units_per_model * _OVERDRAW**attempt} / greatest(final_test_number, 1) AS share"
+        shares = broadcast_if_small(lists.selectExpr("model", share))
+        drawn = runs.where(passed()).join(shares, "model").where(lot < F.col("share"))
+        routes = materialize(unit_routes(drawn, lists))
+        if _is_conclusive(routes, shares, units_per_model, settings):
+            break
+    by_lot = Window.partitionBy("model").orderBy(lot, "p_n")
     votes = materialize(
-        pure_pass_routes(unit_routes(drawn, lists), lengths)
+        pure_pass_routes(routes, usual_lengths(routes, settings))
+        .withColumn("place", F.row_number().over(by_lot))
+        .where(F.col("place") <= units_per_model)
         .select("model", F.posexplode("route.testcode").alias("index", "testcode"))
         .groupBy("model", (F.col("index") + 1).alias("test_seq"), "testcode")
         .agg(F.count("*").alias("sequence_count"))

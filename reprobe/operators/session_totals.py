@@ -35,17 +35,23 @@ def session_fragments(
     )
 
 
-def join_fragments(fragments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def join_fragments(
+    fragments: DataFrame, settings: Settings = DEFAULTS, latest: DataFrame | None = None
+) -> DataFrame:
     """Join each unit's fragments into numbered sessions.
 
-    A session has the columns of a fragment, so it can be passed in again with later fragments.
+    A session has the columns of a fragment, so the fragments can continue the units' ``latest``
+    sessions, which are then returned as well.
     """
+    fragments = fragments.withColumn("retest_gid", F.lit(0).cast("bigint"))
+    if latest is not None:
+        fragments = fragments.unionByName(latest)
     timeline = Window.partitionBy(*UNIT).orderBy("started_at")
     absence = seconds_between(F.lag("ended_at").over(timeline), "started_at")
     goes_back = F.col("first_seq") <= F.lag("last_seq").over(timeline)
     return (
         fragments.withColumn("opens", one_if(goes_back & (absence > settings.retest_gap_seconds)))
-        .withColumn("retest_gid", F.sum("opens").over(timeline))
+        .withColumn("retest_gid", F.sum(F.col("retest_gid") + F.col("opens")).over(timeline))
         .groupBy(*UNIT, "retest_gid")
         .agg(
             F.min("started_at").alias("started_at"),

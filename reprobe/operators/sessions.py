@@ -95,15 +95,21 @@ def number_retests(
     return follow_units(part, previous, {"retest_gid": started})
 
 
-def _number_retries(sessions: DataFrame, settings: Settings) -> DataFrame:
+def opens_retry(settings: Settings) -> Column:
+    """1 for a run that starts a new retry group at its station in its session, else 0."""
     has_predecessor = F.col("pre_test_seq").isNotNull()
     asks_retry = F.col("detail.error_code") == settings.retry_code
+    return one_if(has_predecessor & asks_retry & is_blank("pre_error_code"))
+
+
+def number_retries(sessions: DataFrame, opened: Column) -> DataFrame:
+    """Add ``retry_gid``, the number of groups ``opened`` so far at the station in the session."""
     return follow(
         sessions,
         keys=["p_n", "testcode", "retest_gid", "model", "test_seq"],
         order=["insp_dt", "detail"],
         previous={"pre_error_code": "detail.error_code", "pre_test_seq": "test_seq"},
-        totals={"retry_gid": one_if(has_predecessor & asks_retry & is_blank("pre_error_code"))},
+        totals={"retry_gid": opened},
     )
 
 
@@ -158,7 +164,7 @@ def retry_groups(
         sessions = number_retests(part, settings)
         if failures_only:
             sessions = _at_failing_stations(sessions)
-        numbered = unpack_runs(_number_retries(sessions, settings))
+        numbered = unpack_runs(number_retries(sessions, opens_retry(settings)))
         return then(narrow(numbered, *RETRY_GROUP_COLUMNS, *keep))
 
     return per_serial(pack_runs(runs, *keep), number)

@@ -13,7 +13,7 @@ from reprobe.functions.times import instant
 from reprobe.operators.alarms import REPORTS, alarm_counts, is_alarm, named_alarms
 
 
-def skip_candidates(groups: DataFrame, threshold: float = 0.7) -> DataFrame:
+def skip_candidates(groups: DataFrame, threshold: float) -> DataFrame:
     """Items that reproduce so reliably that repeating the test can be skipped.
 
     ``groups`` are the classified groups of both reports. An item is judged by the lower end of

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import STATION, UNIT, passed
 from reprobe.functions.stats import one_if
+from reprobe.operators.histories import sampled_key, with_key_sizes
 from reprobe.operators.unit_routes import listed_stations, unit_routes
+from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize
 
@@ -34,24 +36,34 @@ def top_models(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return most_produced(finals.agg(F.count("*").alias("final_test_number")), settings)
 
 
-def retry_station_lists(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per top model, the sorted ``stations`` that have ever asked for a run to be repeated.
-
-    One scan yields both the production of every model and its set of such stations.
-    """
+def _tally(runs: DataFrame, settings: Settings, key: Column) -> DataFrame:
+    """Count final tests and requests for a repeat, and in the same scan all runs with a ``key``."""
     is_final = F.col("testcode") == settings.final_test
     asks_retry = F.col("error_code") == settings.retry_code
-    models = (
-        runs.where(is_final | asks_retry)
-        .groupBy("model")
-        .agg(
-            F.count_if(is_final).alias("final_test_number"),
-            # The struct keeps a null station, which a set of plain values would drop.
-            F.collect_set(F.when(asks_retry, F.struct("testcode"))).alias("stations"),
-        )
+    return (
+        runs.withColumn("key", key)
+        .where(is_final | asks_retry | F.col("key").isNotNull())
+        .groupBy(*STATION, asks_retry.alias("asks_retry"), "key")
+        .agg(F.count("*").alias("count"), F.count_if(is_final).alias("finals"))
+    )
+
+
+def _station_lists(tally: DataFrame, settings: Settings) -> DataFrame:
+    models = tally.groupBy("model").agg(
+        F.sum("finals").alias("final_test_number"),
+        # The struct keeps a null station, which a set of plain values would drop.
+        F.collect_set(F.when(F.col("asks_retry"), F.struct("testcode"))).alias("stations"),
     )
     named = most_produced(models, settings).where("model IS NOT NULL")
-    return named.selectExpr("model", "sort_array(stations.testcode) AS stations")
+    return named.withColumn("stations", F.sort_array("stations.testcode"))
+
+
+def retry_station_lists(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per top model, the sorted ``stations`` that have ever asked for a run to be repeated.
+
+    The same scan yields every model's production, its ``final_test_number``.
+    """
+    return _station_lists(_tally(runs, settings, F.lit(None)), settings)
 
 
 def retry_stations(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,15 +88,20 @@ def _most_units(counts: DataFrame) -> DataFrame:
     return counts.withColumn("wins", wins).where("wins").drop("wins")
 
 
-def usual_lengths(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each model's most common ``station_count``, with its ``unit_count`` and ``pure_units``."""
-    return _most_units(
+def route_lengths(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per model and telling ``station_count``, the ``unit_count`` and the ``pure_units``."""
+    return (
         routes.where(F.col("station_count") >= settings.min_stations)
         .groupBy("model", "station_count")
         .agg(F.count("*").alias("unit_count"), F.expr(f"count_if({_IS_PURE}) AS pure_units"))
     )
 
 
+def usual_lengths(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each model's most common :func:`route_lengths`."""
+    return _most_units(route_lengths(routes, settings))
+
+
 def modal_station_count(routes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many retry stations most units of each model passed."""
     lengths = usual_lengths(routes, settings)
@@ -166,5 +183,16 @@ def attach_sequence(runs: DataFrame, order: DataFrame, settings: Settings = DEFA
 
 
 def sequence_runs(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn the station order from cleaned runs and attach it to them."""
-    return attach_sequence(runs, learn_station_order(runs, settings), settings)
+    """Learn the station order from cleaned runs and attach it to them.
+
+    The scan that finds the top models also samples the serials, for the work per serial to come.
+    """
+    spark = runs.sparkSession
+    tally = materialize(_tally(runs, settings, sampled_key(spark, "p_n")))
+    lists = materialize(_station_lists(tally, settings))
+    sample = tally.join(lists, "model", "semi")
+    steps = (
+        lambda: with_key_sizes(runs, "p_n", sample),
+        lambda: lookup(station_sequence(unit_routes(runs.where(passed()), lists), settings)),
+    )
+    return attach_sequence(*run_together(spark, steps), settings)

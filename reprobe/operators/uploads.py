@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reprobe.functions.stats import any_of
 from reprobe.operators.cleaning import accepted_rows
 from reprobe.operators.joins import join_null_safe
+from reprobe.sources.day_store import days_of
 from reprobe.sources.tables import LOG_COLUMNS
-from reprobe.sources.workspace import lookup, sieve
+from reprobe.sources.workspace import is_small, materialize, sieve
 
 RUN_KEY = ("p_n", "testcode", "insp_dt", "bcr_ip", "jig")
 
@@ -54,15 +56,33 @@ def not_yet_merged(winners: DataFrame, merged_rows: DataFrame) -> DataFrame:
     return join_null_safe(winners, held, RUN_KEY, "left").where(is_newer).drop("held")
 
 
+def without_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of a log that belong to none of the given runs.
+
+    If those are too many to broadcast, only the rows that a sieve finds near them are shuffled.
+    """
+    keys = materialize(runs.select(*RUN_KEY))
+    if is_small(keys):
+        return join_null_safe(log, F.broadcast(keys), RUN_KEY, "anti")
+    near = sieve(keys)
+    return near(log, "anti").union(join_null_safe(near(log), keys, RUN_KEY, "anti"))
+
+
 def replace_runs(merged_log: DataFrame, winners: DataFrame) -> DataFrame:
     """The log with every row of a winner's run replaced by that winner, and new runs added."""
-    untouched = join_null_safe(merged_log, lookup(winners.select(*RUN_KEY)), RUN_KEY, "anti")
-    return untouched.unionByName(winners.select(*merged_log.columns))
+    return without_runs(merged_log, winners).unionByName(winners.select(*merged_log.columns))
+
+
+def _on_days_of(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows timed on the days of some runs; the scan skips row groups that hold none."""
+    days = days_of(runs.select(F.substring("insp_dt", 1, 8).alias("day")), "day")
+    return raw.where(any_of([F.col("insp_dt").startswith(day) for day in sorted(days)]))
 
 
 def triage(winners: DataFrame, raw: DataFrame) -> DataFrame:
     """Mark each winner as ``new`` to the filed log, as a ``resend`` or as a ``correction``."""
-    filed = rows_near(raw, winners).select(*RUN_KEY, F.struct(*FINDINGS).alias("filed"))
+    nearby = rows_near(_on_days_of(raw, winners), winners)
+    filed = nearby.select(*RUN_KEY, F.struct(*FINDINGS).alias("filed"))
     kind = (
         F.when(F.count("filed") == 0, "new")
         .when(F.bool_or(F.col("filed") == F.struct(*FINDINGS)), "resend")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import JIG, STATION, UNIT, UNIT_AT_STATION, failed, is_verdict, passed
 from reprobe.functions.text import filled
+from reprobe.operators.neighbours import with_neighbours
 from reprobe.settings import DEFAULTS, Settings
-from reprobe.sources.workspace import lookup, materialize
+from reprobe.sources.workspace import lookup, materialize, sieve
 
 
 def _per_unit_and_station(verdicts: DataFrame, *details: Column) -> GroupedData:
@@ -21,56 +22,60 @@ def _per_unit_and_station(verdicts: DataFrame, *details: Column) -> GroupedData:
 def station_yield(runs: DataFrame) -> DataFrame:
     """First-pass and final yield per station, and each model's share of units that never failed."""
     verdicts = runs.where(is_verdict() & filled(*STATION))
-    stations = (
+    unit, model = Window.partitionBy(*UNIT), Window.partitionBy("model")
+    # One of a unit's stations counts the unit for its model.
+    speaks_for_unit = F.col("testcode") == F.min("testcode").over(unit)
+    straight_share = F.sum("straight").over(model) / F.sum("units").over(model)
+    return (
         _per_unit_and_station(verdicts)
-        .agg(F.expr("min(verdict).is_pass AS first"), F.expr("max(verdict).is_pass AS last"))
+        .agg(
+            F.expr("min(verdict).is_pass AS first"),
+            F.expr("max(verdict).is_pass AS last"),
+            F.bool_and(passed()).alias("always"),
+        )
+        .withColumns({"speaks": speaks_for_unit, "straight": F.bool_and("always").over(unit)})
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("unit_count"),
             F.count_if("first").alias("first_pass_units"),
             F.count_if("last").alias("final_pass_units"),
+            F.count_if("speaks").alias("units"),
+            F.expr("count_if(speaks AND straight) AS straight"),
         )
         .withColumn("first_pass_yield", F.col("first_pass_units") / F.col("unit_count"))
         .withColumn("final_yield", F.col("final_pass_units") / F.col("unit_count"))
+        .withColumn("model_straight_yield", straight_share)
+        .drop("units", "straight")
     )
-    models = (
-        verdicts.groupBy(*UNIT)
-        .agg(F.bool_and(passed()).alias("straight"))
-        .groupBy("model")
-        .agg((F.count_if("straight") / F.count("*")).alias("model_straight_yield"))
-    )
-    return stations.join(models, "model")
 
 
 def escaped_failures(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Failures that were never cleared, of units that went on to pass the final test.
 
     A unit's timeline is reduced first, to at most one failure per station and one final pass per
-    second, and then walked backwards once.
+    second. Passes of units without such a failure are left out during the scan.
     """
     verdicts = runs.where(is_verdict() & filled(*STATION))
     failure = F.struct("error_code", "failitem", "test_time", "test_name", "line_code")
-    standing = (
+    standing = materialize(
         _per_unit_and_station(verdicts, F.when(failed(), failure).alias("failure"))
         .agg(F.max("verdict").alias("last"))
         .where("NOT last.is_pass")
         .select(*UNIT, "testcode", "last.insp_dt", "last.failure")
     )
     is_final_pass = passed() & (F.col("testcode") == settings.final_test)
-    final_passes = verdicts.where(is_final_pass).select(*UNIT, "insp_dt").distinct()
-    is_pass = F.col("failure").isNull()
-    backwards = Window.partitionBy(*UNIT).orderBy(F.desc("insp_dt"), is_pass)
+    final_passes = verdicts.where(is_final_pass).select(*UNIT, "insp_dt")
+    final_passes = final_passes.transform(sieve(standing.select(*UNIT))).distinct()
     return (
-        standing.unionByName(final_passes, allowMissingColumns=True)
-        .withColumn("final_pass_at", F.min(F.when(is_pass, F.col("insp_dt"))).over(backwards))
-        .where(~is_pass & F.col("final_pass_at").isNotNull())
+        with_neighbours(standing, final_passes, UNIT, "insp_dt")
+        .where("after IS NOT NULL")
         .selectExpr(
             *UNIT,
             "testcode",
             "insp_dt AS failed_at",
             "failure.failitem",
             "failure.line_code",
-            "final_pass_at",
+            "after.insp_dt AS final_pass_at",
         )
     )
 

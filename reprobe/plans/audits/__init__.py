@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reprobe.operators import identity, profiling, report_audits, sessions
+from reprobe.operators import identity, profiling, report_audits, sessions, silences
 from reprobe.plans import inputs
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.tables import read_table
@@ -33,6 +33,14 @@ def filing_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return profiling.filing_delays(inputs.runs(spark, data_dir, settings))
 
 
+def silent_tester_days(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Days on which a tester logged nothing while its line worked, and what uploads fill in."""
+    late = read_table(spark, data_dir, "late_uploads")
+    return silences.silent_tester_days(inputs.raw(spark, data_dir, settings), late, settings)
+
+
 def shared_serials(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Serials logged under several models, whose runs the classification mixes."""
     return profiling.shared_serials(inputs.runs(spark, data_dir, settings))
@@ -54,8 +62,7 @@ def device_identity_groups(
 
 def serial_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repaired devices that came back under a new serial, which no retest session records."""
-    identities = device_identity_groups(spark, data_dir, settings)
-    return identity.serial_changes(inputs.runs(spark, data_dir, settings), identities)
+    return identity.serial_changes(inputs.raw(spark, data_dir, settings), settings)
 
 
 def repeat_unit_histories(
@@ -88,8 +95,9 @@ def check_piece_effect_on_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where check pieces and placeholder serials distort the retry figures."""
-    sequenced = inputs.sequenced(spark, data_dir, settings)
-    return report_audits.check_piece_effect_on_rates(sequenced, settings)
+    alarms = inputs.retry_alarms(spark, data_dir, settings)
+    pieces = read_table(spark, data_dir, "check_pieces")
+    return report_audits.check_piece_effect_on_rates(alarms, pieces)
 
 
 def retest_gap_sensitivity(

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reprobe.jobs.recall import store_recall_list
 from reprobe.operators import attempts, equipment
 from reprobe.plans import inputs
 from reprobe.settings import DEFAULTS, Settings
+from reprobe.sources.tables import read_table
+from reprobe.sources.workspace import new_work_folder
 
 
 def jig_change_effect(
@@ -59,3 +62,12 @@ def upstream_jig_commonality(
 ) -> DataFrame:
     """Earlier jigs whose units go on to fail the final test more often than the rest."""
     return equipment.upstream_jig_commonality(inputs.runs(spark, data_dir, settings), settings)
+
+
+def failed_check_recall_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The units whose standing verdict a jig gave around a check that it failed."""
+    runs = inputs.runs(spark, data_dir, settings)
+    pieces = read_table(spark, data_dir, "check_pieces")
+    return store_recall_list(runs, pieces, new_work_folder(spark, "recall"))

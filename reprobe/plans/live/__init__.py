@@ -35,7 +35,7 @@ def stream_retry_rates(
 ) -> DataFrame:
     """The current reproduction rate of every failing item."""
     folder, runs = new_work_folder(spark, "retry-rates"), inputs.runs(spark, data_dir, settings)
-    order = stored_station_order(runs, f"{folder}/order", settings)
+    order = stored_station_order(runs, f"{folder}/order", settings, is_complete=True)
     return track_retry_rates(_replayed(spark, data_dir), order, folder, settings)
 
 

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reprobe.jobs.skip_register import review_skip_rules
 from reprobe.operators import attempts, skip_rules, trends
 from reprobe.plans import inputs
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.tables import read_lines
+from reprobe.sources.workspace import new_work_folder
 
 
 def skip_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The items that reproduce reliably enough to skip the repeat, with gain and risk."""
-    return skip_rules.skip_candidates(inputs.both_alarms(spark, data_dir, settings))
+    groups = inputs.both_alarms(spark, data_dir, settings)
+    return skip_rules.skip_candidates(groups, settings.skip_threshold)
 
 
 def skip_rule_backtest(
@@ -21,6 +24,14 @@ def skip_rule_backtest(
     return skip_rules.skip_rule_backtest(groups, settings.training_end)
 
 
+def skip_rule_register_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Review the skip rules week by week, and return the register of all that were granted."""
+    groups = inputs.both_alarms(spark, data_dir, settings)
+    return review_skip_rules(groups, new_work_folder(spark, "skip-rules"), settings)
+
+
 def retry_versus_retest_rates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

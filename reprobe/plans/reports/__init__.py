@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reprobe.jobs import reports
+from reprobe.jobs import editions, reports
 from reprobe.jobs.backfill import backfill_reports
 from reprobe.operators import alarms, reporting, sessions, station_order
 from reprobe.plans import inputs
@@ -142,3 +142,14 @@ def period_reports_backfill(
     periods = read_table(spark, data_dir, "report_periods")
     base = new_work_folder(spark, "backfill")
     return backfill_reports(spark, inputs.log_path(data_dir), periods, base, settings)
+
+
+def scheduled_reports_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish an edition of both reports every two weeks as the log grows, and return them all."""
+    store, dates = new_work_folder(spark, "editions"), editions.edition_dates(settings)
+    filed, late = (read_table(spark, data_dir, name) for name in ("inspections", "late_uploads"))
+    for day in dates:
+        editions.publish_edition(filed, late, store, day, settings, is_final=day == dates[-1])
+    return editions.read_editions(spark, store, settings)

@@ -1,15 +1,17 @@
 """The jobs that keep stored tables, each run once into a fresh work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reprobe.jobs import merged_log
 from reprobe.jobs.quarantine import quarantine_log
-from reprobe.jobs.session_table import session_table, update_session_table
-from reprobe.jobs.stored_order import stored_station_order
+from reprobe.jobs.restored_log import restore_serials
+from reprobe.jobs.session_table import SessionTable, update_session_table
 from reprobe.jobs.summary_table import refresh_summary, summary_table
 from reprobe.operators import uploads
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.reporting import alarm_summary
+from reprobe.operators.station_order import learn_station_order
 from reprobe.plans import inputs
 from reprobe.session import run_together
 from reprobe.settings import DEFAULTS, Settings
@@ -30,6 +32,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_log(spark, inputs.log_path(data_dir), new_work_folder(spark, "quarantine"))
 
 
+def restore_serials_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log with its unread serials restored, and return the rows that lacked one."""
+    raw = read_table(spark, data_dir, "inspections")
+    return restore_serials(raw, new_work_folder(spark, "restored"))
+
+
 def merge_late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the late records into a stored copy of the log, and return that."""
     folder = new_work_folder(spark, "merged-log")
@@ -52,8 +60,10 @@ def refresh_rates_after_uploads(
         winners = materialize(uploads.winning_versions(read_table(spark, data_dir, "late_uploads")))
         merged = uploads.replace_runs(read_table(spark, data_dir, "inspections"), winners)
         in_range = filed_between(merged, settings.start_date, settings.end_date)
-        runs = materialize_table(clean_inspections(in_range, settings), "corrected-runs")
-        return alarm_summary(runs, settings)
+        needed = clean_inspections(in_range, settings).drop("dt", "line_code", "insp_dt")
+        runs = materialize_table(needed, "corrected-runs")
+        timed = runs.withColumn("insp_dt", F.timestamp_seconds("unix_insp_dt"))
+        return alarm_summary(timed, settings)
 
     _, corrected = run_together(spark, [store_as_filed, summarize_corrected])
     return refresh_summary(table, corrected)
@@ -63,6 +73,6 @@ def incremental_session_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the table of retest sessions week by week, and return it."""
-    folder, raw = new_work_folder(spark, "sessions"), inputs.raw(spark, data_dir, settings)
-    order = stored_station_order(clean_inspections(raw, settings), f"{folder}/order", settings)
-    return update_session_table(session_table(spark, f"{folder}/sessions"), raw, order, settings)
+    table = SessionTable(spark, new_work_folder(spark, "sessions"))
+    order = learn_station_order(inputs.runs(spark, data_dir, settings), settings)
+    return update_session_table(table, inputs.raw(spark, data_dir, settings), order, settings)

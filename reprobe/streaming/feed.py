@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from reprobe.sources import files
 from reprobe.sources.batch_tables import KeyedTable
-from reprobe.sources.workspace import new_work_folder
+from reprobe.sources.workspace import new_work_folder, scratch_space
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -49,13 +49,18 @@ def catch_up(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Hand all waiting input to ``handle``, batch by batch, keeping the progress in ``folder``.
 
     An aggregated stream delivers the groups that changed. After a stop, the last batch may be
-    delivered again under the same number.
+    delivered again under the same number. A batch's intermediate results are freed when it ends.
     """
+
+    def handle_and_free(rows: DataFrame, batch: int) -> None:
+        with scratch_space(stream.sparkSession):
+            handle(rows, batch)
+
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_free)
         .start()
     )
     try:

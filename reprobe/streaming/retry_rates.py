@@ -1,58 +1,105 @@
 """Reproduction rates that stay current, and right, as runs arrive.
 
-A late run can renumber all later sessions and groups of its serial, but touches no other serial.
-So each batch classifies its own serials afresh. A ledger records what every serial has added to
-the rates so far, and the rates move by the difference.
+A run can renumber the later sessions and groups of its serial, but nothing on an earlier day. So a
+batch numbers each of its serials again from the first day on which it brings a run, and the rates
+move by the difference between the old and the new groups.
+
+Runs and fragments of groups lie in day folders, of which a batch reads those that it redoes and
+those that hold a part of the same groups. An index with a row per serial and day tells which those
+are. It is the only table that every batch scans.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import ITEM
-from reprobe.operators.alarms import retry_alarms
+from reprobe.functions.times import calendar_day, day_label
+from reprobe.operators import group_fragments as groups
 from reprobe.operators.cleaning import clean_inspections
 from reprobe.operators.sessions import slim_runs
 from reprobe.operators.station_order import attach_sequence
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
-from reprobe.sources.workspace import sieve
+from reprobe.sources.day_store import days_of, on_days
+from reprobe.sources.workspace import lookup, materialize
 from reprobe.streaming.feed import maintain
 
 _RUN_COLUMNS = (
     "model string, p_n string, insp_dt timestamp, testcode string, bcr_ip string, jig string, "
     "result string, error_code string, failitem string, test_time double, test_name string, "
-    "test_seq int"
+    "test_seq int, day int"
 )
-_COUNT_COLUMNS = (
-    "model string, testcode string, first_failitem string, true_alarms bigint, false_alarms bigint"
+_FRAGMENT_COLUMNS = f"{groups.FRAGMENT_COLUMNS}, version int"
+_INDEX_COLUMNS = f"p_n string, day int, spans array<struct<{groups.SPAN_COLUMNS}>>, version int"
+_RATE_COLUMNS = (
+    "model string, testcode string, first_failitem string, "
+    "true_alarms bigint, false_alarms bigint, true_rate double"
 )
-_COUNTS = ("true_alarms", "false_alarms")
-
-
-def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _corrections(histories: DataFrame, booked: DataFrame, settings: Settings) -> DataFrame:
-    """Per serial and item, the alarms in the histories less those already booked for them."""
-    groups = retry_alarms(histories, settings)
-    due = groups.selectExpr("p_n", *ITEM, "bigint(is_true_alram)", "bigint(is_false_alram)")
+class _Histories:
+    """The stored runs and their fragments. Of a serial's day, the highest ``version`` counts."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
+        self.settings = settings
+        self.runs = BatchLog(spark, f"{folder}/runs", _RUN_COLUMNS, by_day=True)
+        self.fragments = BatchLog(spark, f"{folder}/fragments", _FRAGMENT_COLUMNS, by_day=True)
+        self.index = BatchLog(spark, f"{folder}/index", _INDEX_COLUMNS)
+
+    def add(self, batch: int, sequenced: DataFrame) -> DataFrame:
+        """Take in runs, and return the alarms that appear and, negated, those that vanish."""
+        dated = slim_runs(sequenced, "test_name").withColumn("day", day_label(calendar_day()))
+        self.runs.append(batch, dated)
+        arrived = self.runs.read(first=batch)
+        starts = lookup(arrived.groupBy("p_n").agg(F.min("day").alias("first_day")))
+        known = self._known_spans(batch, starts)
+        earlier, outdated = known.where("day < first_day"), known.where("day >= first_day")
+
+        days = days_of(arrived.select("day").union(outdated.select("day")), "day")
+        redone = self.runs.read().where(on_days(days, "day")).join(starts, "p_n")
+        new = groups.fragments_of(redone.where("day >= first_day"), earlier, self.settings)
+        self.fragments.append(batch, new.withColumn("version", F.lit(batch)))
+        new = self.fragments.read(first=batch)
+
+        changed = outdated.unionByName(self._index(batch, new), allowMissingColumns=True)
+        needed = outdated.union(groups.sharing_groups(earlier, changed))
+        needed = lookup(needed.select("p_n", "day", "version", "first_day").distinct())
+        # A fragment of an earlier day is in its group both before and after.
+        signs = "explode(if(day < first_day, array(-1, 1), array(-1))) AS sign"
+        old = (
+            self.fragments.read(last=batch - 1)
+            .where(on_days(days_of(needed, "day"), "day"))
+            .join(needed, ["p_n", "day", "version"])
+            .selectExpr(*new.columns, signs)
+        )
+        return groups.signed_alarms(old.union(new.withColumn("sign", F.lit(1))))
+
+    def _known_spans(self, batch: int, starts: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy("p_n", "day"))
+        return materialize(
+            self.index.read(last=batch - 1)
+            .join(starts, "p_n")
+            .withColumn("newest", newest)
+            .where("version = newest")
+            .select("p_n", "day", "version", "first_day", F.inline("spans"))
+        )
+
+    def _index(self, batch: int, fragments: DataFrame) -> DataFrame:
+        span = F.struct(*groups.STRAND, "last", "lowest", "highest")
+        entries = groups.spans_of(fragments).groupBy("p_n", "day")
+        version = F.lit(batch).alias("version")
+        self.index.append(batch, entries.agg(F.collect_list(span).alias("spans"), version))
+        return self.index.read(first=batch).select("p_n", F.inline("spans"))
+
+
+def _corrected_rates(rates: DataFrame, alarms: DataFrame) -> DataFrame:
+    """The new figures of the items of signed alarms. One left without alarms has no rate."""
+    totals = (F.sum(name).alias(name) for name in ("true_alarms", "false_alarms"))
     return (
-        booked.select("p_n", *ITEM, *((-F.col(name)).alias(name) for name in _COUNTS))
-        .union(due)
-        .groupBy("p_n", *ITEM)
-        .agg(*_totals())
-        .where("true_alarms != 0 OR false_alarms != 0")
-    )
-
-
-def _corrected_rates(rates: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The new figures of the corrected items. One that has lost all its alarms has no rate."""
-    return (
-        rates.unionByName(corrections, allowMissingColumns=True)
+        rates.unionByName(alarms, allowMissingColumns=True)
         .groupBy(*ITEM)
-        .agg(*_totals(), F.count("p_n").alias("corrections"))
-        .where(F.col("corrections") > 0)
+        .agg(*totals, F.bool_or(F.col("true_rate").isNull()).alias("is_touched"))
+        .where("is_touched")
         .withColumn("true_rate", F.expr("try_divide(true_alarms, true_alarms + false_alarms)"))
     )
 
@@ -61,21 +108,12 @@ def track_retry_rates(
     log: DataFrame, order: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep ``rates``: true and false retry alarms per failing item, under a fixed station order."""
-    spark = log.sparkSession
-    run_log = BatchLog(spark, f"{folder}/runs", _RUN_COLUMNS)
-    ledger = BatchLog(spark, f"{folder}/ledger", f"p_n string, {_COUNT_COLUMNS}")
-    rates = KeyedTable(spark, f"{folder}/rates", f"{_COUNT_COLUMNS}, true_rate double", ITEM)
+    histories = _Histories(log.sparkSession, folder, settings)
+    rates = KeyedTable(log.sparkSession, f"{folder}/rates", _RATE_COLUMNS, ITEM)
 
     def revise(raw: DataFrame, batch: int) -> None:
         runs = attach_sequence(clean_inspections(raw, settings), order, settings)
-        run_log.append(batch, slim_runs(runs, "test_name"))
-
-        of_touched_serials = sieve(run_log.read(first=batch).select("p_n"))
-        histories = of_touched_serials(run_log.read())
-        booked = of_touched_serials(ledger.read(last=batch - 1))
-        ledger.append(batch, _corrections(histories, booked, settings))
-
-        corrected = _corrected_rates(rates.read(), ledger.read(first=batch))
+        corrected = _corrected_rates(rates.read(), histories.add(batch, runs))
         rates.commit(batch, corrected, deleted=F.col("true_rate").isNull())
 
     return maintain(log, folder, rates, revise)

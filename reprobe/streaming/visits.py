@@ -2,23 +2,28 @@
 
 Spark's session windows need a watermark and never reopen a closed session, whereas a late run
 can join two old visits. So the stored visits are merged with each batch instead.
+
+The table is a log of visits that are added and withdrawn, in a folder for the day on which they
+end. A batch reads only the files whose visits can reach its own days, and never rewrites any.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reprobe.functions.runs import UNIT, failed
-from reprobe.functions.stats import one_if
+from reprobe.functions.stats import any_of, one_if
 from reprobe.functions.text import filled
-from reprobe.functions.times import seconds_between, stretch_number
+from reprobe.functions.times import DAY, seconds_between, stretch_number
 from reprobe.operators.cleaning import parse_runs
-from reprobe.sources.batch_tables import KeyedTable
-from reprobe.sources.workspace import materialize
-from reprobe.streaming.feed import maintain
+from reprobe.sources.batch_tables import BatchLog
+from reprobe.sources.day_store import days_of
+from reprobe.sources.workspace import materialize, sieve
+from reprobe.streaming.feed import catch_up
 
-_VISIT_COLUMNS = (
-    "model string, p_n string, started_at timestamp, ended_at timestamp, "
-    "run_count bigint, fail_count bigint"
+_FIGURES = ("started_at", "ended_at", "run_count", "fail_count")
+_CHANGE_COLUMNS = (
+    "model string, p_n string, started_at timestamp, ended_at timestamp, run_count bigint, "
+    "fail_count bigint, change int, first_day int, last_day int, day int"
 )
 
 
@@ -36,38 +41,56 @@ def _fragments(runs: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _join_up(stored: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
-    """The visits that fragments begin or extend, each with the ``old_starts`` that it absorbs."""
+def _within_reach(fragments: DataFrame, gap_seconds: int) -> Column:
+    """A filter for the stored visits on the days that fragments come within a gap of."""
+    first = f"floor((unix_seconds(started_at) - {gap_seconds}) / {DAY})"
+    last = f"floor((unix_seconds(ended_at) + {gap_seconds}) / {DAY})"
+    days = days_of(fragments.selectExpr(f"explode(sequence({first}, {last})) AS day"), "day")
+    spans_one = any_of([F.lit(day).between(F.col("first_day"), F.col("last_day")) for day in days])
+    return spans_one & (F.col("day") >= min(days, default=0))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The visits that were added and not withdrawn."""
+    net = changes.groupBy(*UNIT, *_FIGURES).agg(F.sum("change").alias("net"))
+    return net.where("net > 0").drop("net")
+
+
+def _changes(stored: DataFrame, fragments: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add the visits that fragments begin or extend, and withdraw the stored ones they absorb."""
     timeline = Window.partitionBy(*UNIT).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    added, withdrawn = (F.struct(*_FIGURES, F.lit(sign).alias("change")) for sign in (1, -1))
+    first_day, last_day = (stretch_number(DAY, name).cast("int") for name in _FIGURES[:2])
     return (
-        stored.withColumn("old_start", F.col("started_at"))
+        stored.withColumn("old", withdrawn)
         .unionByName(fragments, allowMissingColumns=True)
         .withColumn("opens", one_if(seconds_between(reached, "started_at") > gap_seconds))
         .withColumn("visit", F.sum("opens").over(timeline))
         .groupBy(*UNIT, "visit")
         .agg(
-            F.min("started_at").alias("new_start"),
+            F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("run_count").alias("run_count"),
             F.sum("fail_count").alias("fail_count"),
-            F.collect_list("old_start").alias("old_starts"),
-            F.bool_or(F.col("old_start").isNull()).alias("has_grown"),
+            F.collect_list("old").alias("absorbed"),
+            F.bool_or(F.col("old").isNull()).alias("has_grown"),
         )
         .where("has_grown")
+        .select(*UNIT, F.inline(F.concat("absorbed", F.array(added))))
+        .withColumns({"first_day": first_day, "last_day": last_day, "day": last_day})
     )
 
 
 def track_unit_visits(log: DataFrame, folder: str, gap_seconds: int = 3600) -> DataFrame:
     """Keep ``visits``: a unit's runs form one visit until it is silent for over ``gap_seconds``."""
-    table = KeyedTable(log.sparkSession, f"{folder}/visits", _VISIT_COLUMNS, (*UNIT, "started_at"))
+    table = BatchLog(log.sparkSession, f"{folder}/visits", _CHANGE_COLUMNS, by_day=True)
 
     def merge(raw: DataFrame, batch: int) -> None:
         fragments = materialize(_fragments(parse_runs(raw).where(filled("model")), gap_seconds))
-        visits = _join_up(table.read(at_least=fragments.select(*UNIT)), fragments, gap_seconds)
-        # A visit is stored under its start, and removed under every start that it had before.
-        starts = F.explode(F.array_union("old_starts", F.array("new_start")))
-        is_absorbed = F.col("started_at") != F.col("new_start")
-        table.commit(batch, visits.withColumn("started_at", starts), deleted=is_absorbed)
+        nearby = table.read(last=batch - 1).where(_within_reach(fragments, gap_seconds))
+        stored = _standing(nearby.transform(sieve(fragments.select(*UNIT))))
+        table.append(batch, _changes(stored, fragments, gap_seconds))
 
-    return maintain(log, folder, table, merge)
+    catch_up(log, folder, merge)
+    return _standing(table.read())

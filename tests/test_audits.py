@@ -4,8 +4,10 @@ import random
 
 import pytest
 
-from reprobe.operators import identity, profiling, report_audits
-from tests.logs import at, cleaned, raw, run, sequenced
+from reprobe.operators import alarms, attempts, identity, profiling, report_audits, silences
+from reprobe.operators.lost_serials import match_lost_rows
+from reprobe.operators.recall import recall_list
+from tests.logs import at, cleaned, raw, run, sequenced, table
 from tests.support import rows_of
 
 
@@ -31,11 +33,26 @@ def test_blanks_placeholders_and_numbers_of_another_kind_link_nothing(spark):
 def test_only_a_new_serial_after_a_failure_is_a_serial_change(spark):
     rows = [run("OLD", "TOP20", 0, "FAIL", cn="1"), run("NEW", "TOP10", 5000, cn="1")]
     rows += [run("GOOD", "TOP60", 0, cn="2"), run("NEXT", "TOP10", 5000, cn="2")]
-    identities = identity.device_identity_groups(raw(spark, rows))
-    changes = identity.serial_changes(cleaned(spark, rows), identities)
+    changes = identity.serial_changes(raw(spark, rows))
     assert rows_of(changes) == [("NEW", "M1", "OLD", "NEW", at(0), at(5000), 5000)]
 
 
+def test_a_misspelt_serial_neither_is_a_swap_nor_hides_one(spark):
+    rows = [run("u1", "TOP20", 0, "FAIL", cn="1"), run("U1", "TOP20", 60, cn="1")]
+    rows += [run(p_n, "TOP20", n, "FAIL", cn="2") for n, p_n in enumerate(["U2", "u2 ", "U2"])]
+    changes = identity.serial_changes(raw(spark, [*rows, run("U3", "TOP10", 5000, cn="2")]))
+    assert rows_of(changes, "old_serial", "new_serial", "left_at") == [("U2", "U3", at(2))]
+
+
+def test_a_wait_begins_when_the_failed_run_ends(spark):
+    failures = {"TOP10": "90", "TOP20": "20", "TOP60": "N/A"}
+    rows = [run("U1", code, 0, "FAIL", test_time=seconds) for code, seconds in failures.items()] * 2
+    rows += [run("U1", code, 91) for code in failures]
+    effect = attempts.retry_wait_effect(attempts.number_attempts(sequenced(spark, rows)))
+    waits = rows_of(effect, "testcode", "min_wait", "repeats")
+    assert waits == [("TOP10", 0, 1), ("TOP20", 60, 1), ("TOP60", None, 1)]
+
+
 def test_rows_that_differ_only_in_where_the_null_is_are_no_repeats(spark):
     one, other = run("U1", "TOP10", 0, cn="1"), run("U1", "TOP10", 0, imeino="1")
     quality = profiling.line_log_quality(raw(spark, [one, one, other]))
@@ -52,6 +69,44 @@ def test_runs_without_a_readable_filing_day_never_count_as_filed(spark):
 def test_the_rate_of_real_units_leaves_the_check_pieces_out(spark):
     rows = [run("U1", "TOP10", seconds, "FAIL") for seconds in (0, 30)]
     rows += [run("CHECK", "TOP10", n, "PASS" if n % 2 else "FAIL") for n in range(8)]
-    effect = report_audits.check_piece_effect_on_rates(sequenced(spark, rows), max_unit_runs=7)
+    rows += [run("NO READ", "TOP10", n, "PASS" if n == 2 else "FAIL") for n in range(3)]
+    groups = alarms.retry_alarms(sequenced(spark, rows))
+    pieces = table(spark, "p_n", [("CHECK",)] * 2)
+    effect = report_audits.check_piece_effect_on_rates(groups, pieces)
     (figures,) = rows_of(effect, "check_alarms", "reported_rate", "unit_rate")
-    assert figures == pytest.approx((4, 0.2, 1.0))
+    assert figures == pytest.approx((5, 1 / 6, 1.0))
+
+
+def test_a_failed_check_recalls_the_standing_verdicts_on_both_its_sides(spark):
+    checks = [(0, "PASS"), (100, "PASS"), (100, "FAIL"), (200, "PASS")]
+    rows = [run("CHECK", "TOP10", *check) for check in checks]
+    rows += [run("EARLY", "TOP10", -5), run("BEFORE", "TOP10", 0), run("AT", "TOP10", 100, "FAIL")]
+    rows += [run("REDONE", "TOP10", 150), run("REDONE", "TOP10", 200)]
+    rows += [run("ELSEWHERE", "TOP10", 99, jig="B")]
+    recalled = recall_list(cleaned(spark, rows), table(spark, "p_n", [("CHECK",)]))
+    assert rows_of(recalled, "p_n", "check_before_at", "check_after_at", "action") == [
+        ("AT", at(100), at(200), "review"),
+        ("BEFORE", at(0), at(100), "retest"),
+    ]
+
+
+def test_a_lost_serial_is_restored_only_if_the_nearest_rows_agree(spark):
+    rows = [run("", "TOP10", 0, cn=cn, imeino="9") for cn in ("1", "2", "3", "4")]
+    rows += [run("A", "TOP10", -3600, cn="1"), run("B", "TOP10", 3601, cn="2")]
+    rows += [run("C", "TOP10", -5, cn="3"), run("D", "TOP10", 5, cn="3")]
+    rows += [run("E", "TOP10", 0, cn="9"), run("F", "TOP10", 0, cn="4", model="M2")]
+    matched = match_lost_rows(raw(spark, rows))
+    assert rows_of(matched, "cn", "restored_p_n", "gap_seconds", "outcome") == [
+        ("1", "A", 3600, "restored"),
+        ("2", None, None, "unmatched"),
+        ("3", None, 5, "ambiguous"),
+        ("4", None, None, "unmatched"),
+    ]
+
+
+def test_a_tester_is_silent_only_between_its_days_and_while_its_line_works(spark):
+    day = 86400
+    rows = [run(f"U{n}", "TOP10", number * day) for number in (0, 1, 3, 4) for n in range(20)]
+    rows += [run("", "TOP20", number * day + n) for number in (0, 3) for n in range(20)] * 2
+    silent = silences.silent_tester_days(raw(spark, rows), raw(spark, [run("", "TOP20", day)] * 2))
+    assert rows_of(silent) == [("L1", "ip-TOP20", at(day).date(), 20, 10.0, True, 1)]

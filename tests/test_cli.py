@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from reprobe.cli import REFUSED, main
+from reprobe.jobs.merged_log import read_merged_log
+from reprobe.jobs.session_table import SessionTable
 from reprobe.plans.catalog import QUERIES
-from tests.logs import arrow, unit
-from tests.support import expected, rows_of
+from tests.logs import arrow, messy_log, messy_uploads, run, unit, write_tables
+from tests.support import assert_same, expected, rows_of
 from tests.test_config import EXAMPLE
 
 
@@ -65,6 +67,15 @@ def test_a_log_with_the_wrong_columns_is_refused(reprobe, tmp_path, capsys):
     assert not (tmp_path / "validated").exists()
 
 
+def test_device_numbers_and_other_tables_are_checked_too(reprobe, tmp_path, capsys):
+    pq.write_table(arrow(unit("U1")).drop_columns("cn"), tmp_path / "inspections.parquet")
+    assert reprobe("query", "device_identity_groups", data=tmp_path) == REFUSED
+    assert "cn is missing" in capsys.readouterr().err
+    pq.write_table(arrow(unit("U1")), tmp_path / "late_uploads.parquet")
+    assert reprobe("merge-uploads", data=tmp_path) == REFUSED
+    assert "upload_id is missing" in capsys.readouterr().err
+
+
 def test_an_absent_log_is_refused(reprobe, tmp_path, capsys):
     assert reprobe("reports", data=tmp_path) == REFUSED
     assert "holds no Parquet table" in capsys.readouterr().err
@@ -77,3 +88,51 @@ def test_a_live_job_takes_in_only_the_files_that_are_new(reprobe, tmp_path):
         pq.write_table(arrow(unit(p_n)), arrivals / f"{p_n}.parquet")
         assert reprobe("live-status", data=arrivals.parent) == 0
     assert rows_of(pq.read_table(tmp_path / "live/status/units/batch-1"), "p_n") == [("U2",)]
+
+
+@pytest.fixture
+def early_dir(tmp_path):
+    """The messy tables as they stood midway, without the rows that were filed late."""
+    log = messy_log()
+    filed = [row for row in log[100:] if (row["dt"] or 20250811) <= 20250725]
+    return write_tables(tmp_path / "early", inspections=filed, late_uploads=messy_uploads(log)[:90])
+
+
+def test_merging_again_on_a_grown_log_loses_no_rows(reprobe, spark, tmp_path, early_dir, messy_dir):
+    assert reprobe("merge-uploads", data=early_dir) == reprobe("merge-uploads") == 0
+    merged = read_merged_log(spark, f"{tmp_path}/merged/inspections.parquet").drop("received_at")
+    assert_same(merged, expected(messy_dir, "merge_late_uploads"))
+
+
+def test_sessions_of_a_grown_log_equal_a_single_run(reprobe, spark, tmp_path, early_dir, messy_dir):
+    assert reprobe("sessions", data=early_dir) == reprobe("sessions") == 0
+    sessions = SessionTable(spark, f"{tmp_path}/sessions").read()
+    assert_same(sessions, expected(messy_dir, "incremental_session_table"))
+
+
+def test_live_rates_wait_for_an_order_and_then_keep_their_settings(reprobe, tmp_path, capsys):
+    arrivals = tmp_path / "in/inspections.parquet"
+    arrivals.mkdir(parents=True)
+    pq.write_table(arrow([run("U2", "TOP10", 0, "FAIL")] * 2), arrivals / "first.parquet")
+    assert reprobe("live-rates", data=arrivals.parent) == REFUSED
+    assert "too few runs for a station order" in capsys.readouterr().err
+    pq.write_table(arrow(unit("U1")), arrivals / "second.parquet")
+    assert reprobe("live-rates", data=arrivals.parent) == 0
+    assert rows_of(pq.read_table(tmp_path / "live/rates/rates/batch-0"), "true_alarms") == [(1,)]
+    assert reprobe("live-rates", "--retest-gap-seconds=60", data=arrivals.parent) == REFUSED
+    assert "retest_gap_seconds was 3600" in capsys.readouterr().err
+
+
+def test_an_edition_takes_its_date_from_the_command_line(reprobe, tmp_path, empty_dir):
+    assert reprobe("edition", "2025-07-20", data=empty_dir) == 0
+    assert (tmp_path / "scheduled/editions/2025-07-20/PUBLISHED").exists()
+
+
+def test_restoring_again_replaces_the_mended_log_and_its_counts(reprobe, tmp_path):
+    rows = [run("U1", "TOP10", 0, cn="1"), run("NO READ", "TOP20", 60, cn="1"), run("", "TOP10", 0)]
+    data = write_tables(tmp_path / "in", inspections=rows)
+    assert reprobe("restore-serials", data=data) == reprobe("restore-serials", data=data) == 0
+    mended = rows_of(pq.read_table(tmp_path / "restored/inspections.parquet"), "p_n", "logged_p_n")
+    assert mended == [("", ""), ("U1", "NO READ"), ("U1", "U1")]
+    (part,) = (tmp_path / "restored/counts").glob("*.json")
+    assert json.loads(part.read_text()) == {"restored": 1, "ambiguous": 0, "unmatched": 1}

@@ -3,22 +3,23 @@
 import csv
 import random
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from reprobe import DEFAULTS
-from reprobe.jobs import backfill, merged_log, reports
-from reprobe.jobs.session_table import session_table, update_session_table
+from reprobe.jobs import backfill, editions, merged_log, reports, skip_register
+from reprobe.jobs.session_table import SessionTable, update_session_table
 from reprobe.jobs.summary_table import refresh_summary, summary_table
 from reprobe.operators import alarms, reporting
 from reprobe.plans import inputs
 from reprobe.sources import files
 from reprobe.sources.batch_tables import KeyedTable
+from reprobe.sources.report_csv import read_csv
 from reprobe.sources.workspace import materialize
 from tests import logs
 from tests.logs import run
-from tests.support import Stop, assert_same, expected, rows_of, stop_at
+from tests.support import Stop, assert_same, expected, rows_of, scans, stop_at
 
 
 def test_a_rerun_replaces_the_reports_even_with_empty_ones(spark, messy_dir, empty_dir, tmp_path):
@@ -107,15 +108,80 @@ def test_a_stopped_merge_has_happened_wholly_or_not_at_all(spark, tmp_path, step
     assert stored == [*of_moved, ("U2", 20250709, None)]
 
 
+def test_a_grown_log_is_taken_in_by_day_and_earlier_uploads_still_win(spark, tmp_path):
+    table, quarantine = f"{tmp_path}/log", f"{tmp_path}/quarantine"
+    first, corrected = run("U1", "TOP10", 0), run("U2", "TOP10", 0, dt=20250710)
+    late = logs.raw(spark, [logs.upload(7, 0, corrected | {"dt": 20250709})], "late_uploads")
+    merged_log.merge_uploads(logs.raw(spark, [first]), late, table, quarantine)
+    untouched = set(tmp_path.glob("log/dt=20250708/*.parquet"))
+    grown = [first, corrected, run("U3", "TOP10", 0, dt=20250709), run("U4", "TOP10", 0, dt=None)]
+    merged_log.merge_uploads(logs.raw(spark, grown), late.limit(0), table, quarantine)
+    stored = rows_of(merged_rows(spark, table), "p_n", "upload_id")
+    assert stored == [("U1", None), ("U2", 7), ("U3", None), ("U4", None)]
+    assert untouched and untouched == set(tmp_path.glob("log/dt=20250708/*.parquet"))
+
+
 def test_sessions_resume_after_a_stop_with_slices_of_another_length(spark, messy_dir, tmp_path):
-    table, raw = session_table(spark, str(tmp_path)), inputs.raw(spark, messy_dir, DEFAULTS)
+    raw = inputs.raw(spark, messy_dir, DEFAULTS)
     order = spark.createDataFrame(expected(messy_dir, "station_sequence"))
-    update_session_table(table, raw, order, replace(DEFAULTS, end_duration=datetime(2025, 7, 9, 9)))
-    with stop_at(KeyedTable, "commit", call=2), pytest.raises(Stop):
-        update_session_table(table, raw, order)
-    sessions = update_session_table(table, raw, order, slice_length=timedelta(hours=300))
+
+    def update(log=raw, **options):
+        return update_session_table(SessionTable(spark, str(tmp_path)), log, order, **options)
+
+    update(settings=replace(DEFAULTS, end_duration=datetime(2025, 7, 9, 9)))
+    with stop_at(files, "write_json", call=2), pytest.raises(Stop):
+        update()
+    with scans(spark) as done:
+        sessions = update(slice_length=timedelta(hours=300))
+    assert not [place for place, *_ in done if "is_open=false" in place]
     assert_same(sessions, expected(messy_dir, "incremental_session_table"))
-    assert_same(update_session_table(table, raw.limit(0), order), sessions)
+    assert_same(update(raw.limit(0)), sessions)
+
+
+def test_a_late_run_reopens_its_slice_but_no_earlier_one(spark, tmp_path):
+    week, order = 7 * 86400, logs.table(spark, "model testcode", [("M1", "TOP10")])
+    rows = [run("U1", "TOP10", seconds) for seconds in (0, week, week + 7200)]
+    settings = replace(DEFAULTS, end_duration=datetime(2025, 7, 20))
+    for late, counts in (([], [1, 1, 1]), ([run("U1", "TOP10", week + 3600, dt=20250730)], [1, 3])):
+        table, log = SessionTable(spark, str(tmp_path)), logs.raw(spark, rows + late)
+        sessions = update_session_table(table, log, order.selectExpr("*", "1 test_seq"), settings)
+        assert rows_of(sessions, "retest_gid", "row_count") == list(enumerate(counts))
+    assert len(list(tmp_path.glob("slice=*"))) == 3
+
+
+def test_an_edition_is_published_whole_or_not_at_all_and_then_never_changes(spark, tmp_path):
+    rows = [*logs.unit("U1"), run("U2", "TOP10", 0, "FAIL"), run("U2", "TOP10", 30, "FAIL")]
+    filed = logs.raw(spark, [*rows, run("U2", "TOP10", 60, dt=20250721)])
+    late, store, day = logs.raw(spark, [], "late_uploads"), str(tmp_path), date(2025, 7, 20)
+    with stop_at(reports, "write_csv_folder", call=2), pytest.raises(Stop):
+        editions.publish_edition(filed, late, store, day)
+    assert editions.read_editions(spark, store).isEmpty()
+    editions.publish_edition(filed, late, store, day)
+    editions.publish_edition(filed, late, store, day, is_final=True)
+    published = rows_of(editions.read_editions(spark, store), "edition", "true_alram_testnum")
+    assert published == [(day, 2)] * 2
+    with pytest.raises(ValueError, match="cannot see"):
+        editions.publish_edition(filed, late, store, date(2025, 7, 6))
+
+
+def test_a_rule_is_granted_kept_withdrawn_and_granted_again_despite_a_stop(spark, tmp_path):
+    weeks = ["TTTTF", "TTTTTTTFFF", "FFFF", "TTTFF", "TTTTT"]
+    times = (logs.at(number * 7 * 86400) for number in range(len(weeks)))
+    outcomes = [(time, alarm == "T") for time, week in zip(times, weeks) for alarm in week]
+    groups = logs.table(spark, "insp_dt is_true_alram", outcomes).selectExpr(
+        "*",
+        "NOT is_true_alram AS is_false_alram",
+        *(f"'x' AS {name}" for name in ("report", "model", "testcode", "first_failitem")),
+    )
+    settings = replace(DEFAULTS, review_days=7)
+    with stop_at(KeyedTable, "commit", call=4), pytest.raises(Stop):
+        skip_register.review_skip_rules(groups, str(tmp_path), settings)
+    register = skip_register.review_skip_rules(groups, str(tmp_path), settings)
+    first, *_, fourth, fifth = reviews = skip_register.review_times(settings)
+    rules = rows_of(register, "rule_no", "valid_from", "valid_to", "true_alarms")
+    assert rules == [(1, first, fourth, 4), (2, fifth, None, 5)]
+    lists = (f"{tmp_path}/in-force/{review.date()}.csv" for review in reviews)
+    assert [read_csv(spark, path, "report string").count() for path in lists] == [1, 1, 1, 0, 1]
 
 
 def test_a_refresh_inserts_updates_and_deletes_and_then_has_nothing_to_do(spark, tmp_path):

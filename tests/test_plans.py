@@ -6,15 +6,16 @@ from dataclasses import replace
 import pytest
 
 from reprobe import DEFAULTS
+from reprobe.operators.uploads import without_runs
+from reprobe.plans import inputs
 from reprobe.plans.catalog import QUERIES
+from tests.support import scans
 
 
 @pytest.fixture
 def plan(spark, messy_dir, capsys):
     def explain(name, *settings, session=spark):
-        roomy = session.newSession() if session is spark else session
-        roomy.conf.set("spark.sql.maxMetadataStringLength", "2000")
-        QUERIES[name](roomy, messy_dir, *settings).explain()
+        QUERIES[name](session, messy_dir, *settings).explain()
         return capsys.readouterr().out
 
     return explain
@@ -49,6 +50,30 @@ def test_routes_are_combined_before_their_only_shuffle(plan):
     assert "collect_list" not in text
 
 
+def test_a_report_scans_the_log_three_times(spark, messy_dir):
+    with scans(spark) as done:
+        QUERIES["retry_alarm_report"](spark, messy_dir).collect()
+    assert len(done) == 3
+
+
+def test_all_gaps_share_one_scan_and_one_shuffle_by_serial(plan):
+    text = plan("retest_gap_sensitivity")
+    assert text.count("FileScan") == shuffles(text).count("hashpartitioning(p_n") == 1
+
+
+def test_station_and_model_yields_share_one_scan(plan):
+    assert plan("station_yield").count("FileScan") == 1
+
+
+def test_only_sieved_rows_are_shuffled_against_too_many_uploads(cramped_spark, messy_dir, capsys):
+    log = inputs.raw(cramped_spark, messy_dir, DEFAULTS)
+    without_runs(log, log.limit(5)).explain()
+    text = capsys.readouterr().out
+    steps = re.findall(r"FileScan|BroadcastHashJoin|\bExchange|ExistingRDD", text)
+    sieved = ["BroadcastHashJoin", "FileScan", "ExistingRDD"]
+    assert steps == [*sieved, "Exchange", *sieved, "Exchange", "ExistingRDD"]
+
+
 def test_a_lookup_over_the_size_limit_is_not_broadcast(plan, cramped_spark):
     assert "Broadcast" not in plan("attach_sequence", session=cramped_spark)
 

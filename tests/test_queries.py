@@ -1,5 +1,6 @@
 """Every query against its SQL restatement: on supplied data, on a messy log and on no rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 
 from reprobe.plans.catalog import QUERIES
 from reprobe.plans.statements import has_statement
-from tests.support import assert_same, expected, rows_of
+from tests.support import assert_same, expected, records, rows_of
 
 DOCUMENTATION = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -24,6 +25,9 @@ SIZE_DEPENDENT = (
     "recovery_by_attempt",
     "third_failure_code_audit",
     "repeat_time_rollup",
+    "escaped_failures",
+    "failed_check_recall_job",
+    "restore_serials_job",
     "route_variants",
     "route_conformance",
     "station_transitions",
@@ -43,9 +47,10 @@ SIZE_DEPENDENT = (
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, messy_dir, empty_dir):
-    supplied = f"{data_root}/sf0.001"
-    return {"supplied": supplied, "messy": messy_dir, "cramped": messy_dir, "empty": empty_dir}
+def folders(messy_dir, empty_dir):
+    made = {"messy": messy_dir, "cramped": messy_dir, "empty": empty_dir}
+    root = os.environ.get("TEST_DATA_DIR")
+    return made | {"supplied": f"{root}/sf0.001"} if root else made
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +64,7 @@ def results(request, spark, cramped_spark, folders):
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compute, *case) for case in cases}
+    yield {case: pool.submit(compute, *case) for case in dict.fromkeys(cases) if case[0] in folders}
     pool.shutdown(cancel_futures=True)
 
 
@@ -69,6 +74,8 @@ def results(request, spark, cramped_spark, folders):
     + [("cramped", name) for name in SIZE_DEPENDENT],
 )
 def test_query_equals_its_statement(results, folders, data, name):
+    if data not in folders:
+        pytest.skip("TEST_DATA_DIR is not set")
     assert_same(results[data, name].result(), expected(folders[data], name))
 
 
@@ -81,6 +88,16 @@ def test_an_empty_log_gives_the_documented_columns_and_no_rows(results, data, na
     assert result.num_rows == thresholds
 
 
+@pytest.mark.parametrize(("data", "name"), [("messy", "ordered_retry_report")])
+def test_the_ordered_report_is_in_reading_order(results, data, name):
+    keys = [
+        (row.model, row.test_name is not None, row.test_name, row.true_alram_rate)
+        for row in records(results[data, name].result())
+    ]
+    assert len(set(keys)) > 10
+    assert keys == sorted(keys, reverse=True)
+
+
 def test_the_messy_log_has_the_awkward_cases(messy_dir):
     assert {(0,), (2,)} <= set(rows_of(expected(messy_dir, "route_conflicts"), "position_count"))
     assert (True,) in rows_of(expected(messy_dir, "shared_serials"), "is_concurrent")

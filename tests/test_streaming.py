@@ -4,13 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reprobe.sources.tables import SCHEMAS, read_lines, read_table
-from reprobe.streaming import boards, feed, ingest, recovery
+from reprobe.sources.tables import SCHEMAS, read_lines, read_log, read_table
+from reprobe.streaming import boards, feed, ingest, recovery, visits
 from reprobe.streaming.retry_rates import track_retry_rates
-from reprobe.streaming.visits import track_unit_visits
 from tests import logs
 from tests.logs import at, run
-from tests.support import Stop, assert_same, expected, rows_of
+from tests.support import Stop, assert_same, expected, rows_of, scans
 
 
 class Inbox:
@@ -39,7 +38,7 @@ def jobs(spark, messy_dir):
         "stream_hourly_fail_rates": lambda log, to: boards.track_hourly_fail_rates(log, lines, to),
         "stream_jig_alerts": boards.track_jig_alerts,
         "stream_unit_status": boards.track_unit_status,
-        "stream_unit_visits": track_unit_visits,
+        "stream_unit_visits": visits.track_unit_visits,
         "stream_failure_recovery": recovery.track_failure_recovery,
     }
 
@@ -74,7 +73,7 @@ def test_a_batch_stored_just_before_a_crash_is_not_counted_twice(
 
     inbox.receive(rows[::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        for module in (feed, ingest, recovery):
+        for module in (feed, ingest, recovery, visits):
             patch.setattr(module, "catch_up", catch_up_and_crash)
         inbox.receive(rows[1::3])
     assert_same(inbox.receive(rows[2::3]), expected(messy_dir, name))
@@ -117,10 +116,10 @@ def test_late_passes_withdraw_an_alert(spark, tmp_path):
 
 
 def test_a_late_run_joins_two_visits(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, track_unit_visits)
+    inbox = Inbox(spark, tmp_path, visits.track_unit_visits)
     assert inbox.receive([run("U1", "TOP10", 0), run("U1", "TOP42", 7200)]).count() == 2
-    visits = inbox.receive([run("U1", "TOP20", 3600, "FAIL")])
-    assert rows_of(visits) == [("M1", "U1", at(0), at(7200), 3, 1)]
+    spells = inbox.receive([run("U1", "TOP20", 3600, "FAIL")])
+    assert rows_of(spells) == [("M1", "U1", at(0), at(7200), 3, 1)]
 
 
 def test_an_earlier_pass_that_comes_late_takes_over_a_recovery(spark, tmp_path):
@@ -138,3 +137,40 @@ def test_a_late_run_moves_an_alarm_to_another_item_and_class(spark, tmp_path, jo
     assert rows_of(rates, "first_failitem", "true_rate") == [("GAIN", 1.0)]
     rates = inbox.receive([run("U1", "TOP60", 0, "FAIL", failitem="LENS"), run("U1", "TOP60", 30)])
     assert rows_of(rates, "first_failitem", "true_rate") == [("LENS", 0.0)]
+
+
+def test_the_history_read_for_a_flooding_serial_does_not_grow(spark, tmp_path, jobs):
+    inbox, rows_read = Inbox(spark, tmp_path, jobs["stream_retry_rates"]), []
+    results = ["FAIL", "PASS"] * 72
+    for day in range(6):
+        rows = [run("CHECK", "TOP60", day * 86400 + n * 600, own) for n, own in enumerate(results)]
+        with scans(spark) as done:
+            rates = inbox.receive(rows)
+        of_history = (read for place, _, read in done if "/runs" in place or "/fragments" in place)
+        rows_read.append(sum(of_history))
+    assert rows_read[2] == rows_read[-1] > 0
+    assert rows_of(rates, "false_alarms") == [(6 * 72,)]
+
+
+def test_a_days_runs_read_only_the_visits_that_reach_that_day(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, visits.track_unit_visits)
+    inbox.receive([run("U1", "TOP10", day * 86400) for day in range(9)])
+    with scans(spark) as done:
+        spells = inbox.receive([run("U1", "TOP20", 4 * 86400 + 60)])
+    assert [counts for place, *counts in done if "output/visits" in place] == [[5, 1]]
+    assert rows_of(spells, "run_count") == [(1,)] * 8 + [(2,)]
+
+
+def test_a_days_uploads_read_only_that_days_row_groups_of_the_log(spark, tmp_path):
+    rows = [run("U1", "TOP10", day * 86400 + n) for day in range(9) for n in range(10)]
+    pq.write_table(logs.arrow(rows), tmp_path / "filed.parquet", row_group_size=10)
+    filed = read_log(spark, f"{tmp_path}/filed.parquet")
+
+    def triage(uploads, folder):
+        return ingest.triage_uploads(uploads, filed, folder)
+
+    inbox = Inbox(spark, tmp_path, triage, "late_uploads")
+    with scans(spark) as done:
+        winners = inbox.receive([logs.upload(1, 0, rows[42])])
+    assert [read for place, _, read in done if "filed.parquet" in place] == [10]
+    assert rows_of(winners, "kind") == [("resend",)]
