@@ -118,9 +118,9 @@ def fit_language_model(
         entries = _filter_entries(counts, floor)
 
     vocabulary = counts.where("NOT is_bigram").select("key", "count")
-    by_magnitude = vocabulary.groupBy(F.length(F.bin("count")))
+    magnitudes = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count"))
     token_count, vocabulary_size, rare_below = 0, 0, 0
-    for bits, types, tokens in sorted(by_magnitude.agg(F.count("*"), F.sum("count")).collect())[::-1]:
+    for bits, types, tokens in sorted(magnitudes.collect(), reverse=True):
         token_count, vocabulary_size = token_count + tokens, vocabulary_size + types
         if vocabulary_size > max_frequent:
             rare_below = max(rare_below, 1 << bits)
@@ -174,9 +174,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     fields = "n_tokens long, score double, base_score double, unlisted array<long>"
-    scored = with_fields(docs.select("doc_id", "text"), batches.per_text(score, fields, _CHUNK_BYTES))
-    scored = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
-    scored = materialize_table(scored, "text-scores")
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    scored = with_fields(numbered, batches.per_text(score, fields, _CHUNK_BYTES))
+    scored = materialize_table(scored.drop("text"), "text-scores")
     rare_tokens = (
         scored.select("row", F.explode("unlisted").alias("key"))
         .join(model.rare, "key")

@@ -16,7 +16,7 @@ from reprobe.llm import batches
 from reprobe.llm.pieces import SEPARATOR, Vocabulary
 
 # Once a path's log probability has fallen by this much, all its later turns together would be drawn
-# less than once in 10^13 times, so they are not put on the agenda. The path itself goes on to the end.
+# less than once in 10^13 times, so they stay off the agenda. The path itself goes on to the end.
 _OUT_OF_REACH = -30.0
 _FIXED_POINT = 2.0**32
 _TURN = np.dtype([("text", int), ("key", float), ("path", int), ("place", int), ("piece", int)])
@@ -52,8 +52,8 @@ def _derived(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
 class Lattice:
     """The pieces that can start at each byte of some texts, which are laid end to end.
 
-    A text falls into *units*, mostly words, between bytes that no piece joins. Each distinct unit is
-    analysed once: it has a node per byte and one more at its end.
+    A text falls into *units*, mostly words, between bytes that no piece joins. Each distinct unit
+    is analysed once: it has a node per byte and one more at its end.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array) -> None:
@@ -88,9 +88,12 @@ class Lattice:
             nodes = ends - distance
             rest, pieces = np.arange(len(nodes)), self.longest.take(nodes)
             total = self._weights(nodes, pieces)
-            while len(more := np.flatnonzero((pieces := self.vocabulary.shorter.take(pieces)) >= 0)):
+            while len(rest):
+                pieces = self.vocabulary.shorter.take(pieces)
+                more = np.flatnonzero(pieces >= 0)
                 rest, pieces = rest.take(more), pieces.take(more)
-                total[rest] = np.logaddexp(total.take(rest), self._weights(nodes.take(rest), pieces))
+                weights = self._weights(nodes.take(rest), pieces)
+                total[rest] = np.logaddexp(total.take(rest), weights)
             self.ahead[nodes] = total
 
     def _weights(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -161,7 +164,7 @@ class Lattice:
         return _Steps(places[steps], pieces[steps]), owners, before
 
     def _other_pieces(self, nodes: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces that start at nodes besides the taken ones, with the position of their node."""
+        """The positions of nodes, and the pieces that start there besides the taken ones."""
         rest, offered = np.arange(len(nodes)), self.longest.take(nodes)
         found = [(rest[:0], offered[:0])]
         while len(rest):

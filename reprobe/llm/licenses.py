@@ -61,7 +61,8 @@ def align(template: Sequence[int], words: Sequence[int], shifts: range) -> Align
                 current[place] = (score + _MATCH_SCORE, matched + 1, start)
                 best = max(best, Alignment(*current[place], place + 1))
                 continue
-            score, matched, start = max(diagonal, above.get(place, fresh), current.get(place - 1, fresh))
+            gaps = above.get(place, fresh), current.get(place - 1, fresh)
+            score, matched, start = max(diagonal, *gaps)
             if score > _EDIT_COST:
                 current[place] = (score - _EDIT_COST, matched, start)
         above = current
@@ -69,7 +70,7 @@ def align(template: Sequence[int], words: Sequence[int], shifts: range) -> Align
 
 
 class _TemplateIndex:
-    """The templates' words, and for each fingerprint the templates and places that it comes from."""
+    """The templates' words, and the templates and places that each fingerprint comes from."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float) -> None:
         texts = pa.array([text for _, text in templates], pa.string())
@@ -105,13 +106,14 @@ class _TemplateIndex:
                     yield template, range(first - drift, covered_to + drift + 1)
 
     def matches(self, words: list[int], hits: list[tuple[int, int]]) -> Iterator[tuple]:
-        """The start, end, license and coverage of a text's matches; of overlapping ones, the best."""
+        """Start, end, license and coverage of a text's matches; of overlapping ones, the best."""
         aligned = []
         for template, shifts in self.candidates(hits):
             found = align(self.words[template].tolist(), words, shifts)
             coverage = found.matched / len(self.words[template])
             if coverage >= self.min_coverage:
-                aligned.append((found.score, coverage, self.names[template], found.start, found.end))
+                name = self.names[template]
+                aligned.append((found.score, coverage, name, found.start, found.end))
         taken = np.zeros(len(words), bool)
         for _, coverage, name, start, end in sorted(aligned, reverse=True):
             if not taken[start:end].any():

@@ -5,7 +5,7 @@
    one of their rarest values, so only those are listed, and boilerplate makes no long lists.
 3. Each list elects a leader, and the lists of one leader form a *neighbourhood*. Every node faces
    its leaders, which joins a flood of near copies at linear cost.
-4. What a neighbourhood still holds in different components is compared in tiles, so no link is lost.
+4. Neighbours that are still in different components are compared in tiles, so no link is lost.
 
 In steps 3 and 4 the union sketch estimates the similarity first, and only the nodes that pass fetch
 their texts. Shingles are compared by 64-bit hashes.
@@ -166,7 +166,7 @@ def _merges(
 
 
 def _inverted_lists(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each node under each rare ``value`` that it must be listed by, and its number of ``own`` ones."""
+    """Each node under each rare ``value`` that lists it, with its number of ``own`` values."""
     postings = nodes.select(*_NODE, F.explode("sketch").alias("value"))
     lengths = materialize(postings.groupBy("value").count().where("count > 1"))
     retained = F.least("n_shingles", F.lit(likeness.sketch_size))
@@ -205,7 +205,8 @@ def _still_divided(neighbourhoods: DataFrame, merges: DataFrame) -> DataFrame:
 
     A pair is left to the first leader that both follow, hence each one's ``earlier_leaders``.
     """
-    members = materialize(tiles.relabel(neighbourhoods.where("node != leader"), "component", merges))
+    followers = neighbourhoods.where("node != leader")
+    members = materialize(tiles.relabel(followers, "component", merges))
     divided = (
         members.groupBy("leader", "component")
         .count()

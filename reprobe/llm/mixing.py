@@ -98,7 +98,7 @@ def rake(
 
     Null is a value like any other. Targets are scaled over the values that occur. Documents are
     never repeated, so a value with too few tokens for its target gives all it has, and targets that
-    contradict each other are met as nearly as raking can; :func:`achieved_shares` shows the outcome.
+    contradict each other are met as nearly as raking can; see :func:`achieved_shares`.
 
     Args:
         docs: Rows with ``n_tokens`` and the dimensions. Those without tokens don't count.

@@ -111,4 +111,5 @@ class Vocabulary:
         offsets = ends[batches.offsets_of(counts)]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         texts = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)

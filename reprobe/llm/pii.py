@@ -91,8 +91,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 100_000, epochs: int = 3
 def tagged_spans(line: str, tagger: SemiCrf) -> list[Span]:
     """The entities that the field alone finds in one line."""
     tokens = tokenize(line)
-    entities = tagger.label(segments(line, tokens))
-    return [(KINDS[kind - 1], tokens[start][0], tokens[end - 1][1]) for start, end, kind in entities]
+    found = tagger.label(segments(line, tokens))
+    return [(KINDS[kind - 1], tokens[start][0], tokens[end - 1][1]) for start, end, kind in found]
 
 
 def _spans(text: str, tagger: SemiCrf) -> tuple[list[Span], list[Span]]:

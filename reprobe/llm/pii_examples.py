@@ -111,7 +111,8 @@ def _fill(draw: random.Random, form: str, kind: str | None = None) -> str:
 def _trailer(draw: random.Random) -> str:
     """What follows a word: mostly a space, at times punctuation or a run of symbols before it."""
     noise = draw.choice("#*$%&!") * draw.randint(2, 3)
-    return draw.choices(("", ".", ",", draw.choice(";!?)"), noise, " |"), (12, 3, 2, 1, 2, 1))[0] + " "
+    marks = ("", ".", ",", draw.choice(";!?)"), noise, " |")
+    return draw.choices(marks, (12, 3, 2, 1, 2, 1))[0] + " "
 
 
 def made_up_line(seed: int) -> tuple[str, list[Span]]:

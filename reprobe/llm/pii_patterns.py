@@ -49,6 +49,6 @@ PATTERNS = {
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
-    """Kind by kind, the leftmost matches that don't overlap, without those that fail their check."""
+    """Kind by kind, the leftmost matches that don't overlap, less those that fail their check."""
     for kind, (pattern, check) in PATTERNS.items():
         yield from ((kind, *found.span()) for found in pattern.finditer(text) if check(found[0]))

@@ -1,7 +1,7 @@
 """Quality filtering by a decision list that is learned from labelled documents.
 
 Statistics and verdicts are plain Spark expressions. The list is fitted by sequential covering with
-incremental reduced-error pruning (Fuernkranz and Widmer, 1994) on the statistics of a bounded sample.
+incremental reduced-error pruning (Fuernkranz and Widmer, 1994), on a bounded sample.
 """
 
 from collections.abc import Callable, Sequence
@@ -73,9 +73,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Add counts over each whole text; all are 0 for a null or empty one.
 
     They are ``n_words`` (runs between ASCII white space), ``word_chars`` (their code points),
-    ``n_symbols`` (characters among ``#*$%&|<>``), ``n_capitals`` (A to Z), ``n_lines`` (lines with a
-    word), ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words`` (words in a window
-    of three that the text has twice or more).
+    ``n_symbols`` (characters among ``#*$%&|<>``), ``n_capitals`` (A to Z), ``n_lines`` (lines with
+    a word), ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words`` (words in a
+    window of three that the text has twice or more).
     """
     text = whole_text()
     working = [spare_name(docs, name) for name in ("words", "lines", "windows")]
@@ -176,14 +176,14 @@ def cover(examples: np.ndarray) -> list[Rule]:
     """
     rules = []
     while examples["bad"].any():
-        rank_in_class = np.where(examples["bad"], *np.cumsum([examples["bad"], ~examples["bad"]], 1))
-        held_back = rank_in_class % _PRUNING_STRIDE == 0
+        is_bad = examples["bad"]
+        held_back = np.where(is_bad, is_bad.cumsum(), (~is_bad).cumsum()) % _PRUNING_STRIDE == 0
         grown = _grow(examples[~held_back])
         if not grown:
             break
         rule = _prune(grown, examples[held_back])
         covered = _covers(rule, examples)
-        bad, unseen = examples["bad"][covered], examples["bad"][covered & held_back]
+        bad, unseen = is_bad[covered], is_bad[covered & held_back]
         sound = bad.sum() >= _LEAST_COVERED * len(rule) and bad.mean() >= _LEAST_PRECISION
         if not sound or 2 * unseen.sum() < len(unseen):
             break

@@ -89,9 +89,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = sharding.measure(read_corpus_table(spark, data_dir))
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     rows = materialize(measured.select("doc_id", "size", "group_key", checksum))
-    return sharding.even_shards(rows, SHARD_COUNT).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    placed = sharding.even_shards(rows, SHARD_COUNT)
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

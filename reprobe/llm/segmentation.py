@@ -1,6 +1,6 @@
 """Encoding texts as sampled sequences of SentencePiece ids, and decoding such sequences.
 
-Several different segmentations of each text regularise a model that is trained on them (Kudo, 2018).
+Different segmentations of each text regularise a model that is trained on them (Kudo, 2018).
 They are drawn without replacement by :mod:`reprobe.llm.lattice`. Nothing is shuffled.
 """
 
@@ -43,13 +43,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 3, seed: int
         texts, parts = rows["text"].cast(pa.large_binary()), []
         drawn, thresholds = Lattice(shared.value, texts).sample(rows["seed"].to_numpy(), samples)
         for number, sample in enumerate(drawn):
+            decoded = shared.value.decode(sample.pieces)
             columns = {
                 "doc_id": rows["doc_id"].take(sample.texts),
                 "sample": np.full(len(sample.texts), number, np.int32),
                 "piece_ids": sample.pieces,
                 "log_probability": sample.log_probability,
                 "log_inclusion": log_inclusion(sample.log_probability, thresholds[sample.texts]),
-                "round_trip": pc.equal(shared.value.decode(sample.pieces), texts.take(sample.texts)),
+                "round_trip": pc.equal(decoded, texts.take(sample.texts)),
             }
             parts.append(pa.record_batch(columns))
         return pa.concat_batches(parts)

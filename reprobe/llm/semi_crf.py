@@ -153,7 +153,8 @@ def train(
     for segments, entities in (example for example in examples if example[0]):
         bounds, rows = model.encode(segments)
         used, places = np.unique(rows, return_inverse=True)
-        prepared.append((bounds, used, places.reshape(rows.shape), observed(bounds, entities, types)))
+        truth = observed(bounds, entities, types)
+        prepared.append((bounds, used, places.reshape(rows.shape), truth))
 
     weight_squares, transition_squares = weights + 1e-2, transitions + 1e-2
     for bounds, used, places, (picked, changes) in prepared * epochs:

@@ -2,7 +2,7 @@
 
 Best fit is sequential, but only the order of the large groups matters to how well it packs. A
 bounded number of the largest is therefore placed first, in one place. The room that they leave is
-shared out among *lanes*, each of which packs its part of the other groups, largest first, in a task.
+shared out among *lanes*, each a task that packs its part of the other groups, largest first.
 The few groups that fit none of their lane's rooms go through the same steps again.
 """
 
@@ -117,7 +117,7 @@ def _groups(rows: DataFrame) -> DataFrame:
 
 
 def _with_slots(rows: DataFrame, shards: DataFrame) -> DataFrame:
-    """Add ``shard`` and ``slot``. Rows are numbered in small runs, so no task sorts a whole shard."""
+    """Add ``shard`` and ``slot``. Rows are numbered in small runs, so no task sorts a shard."""
     run, before = spare_name(rows, "run"), spare_name(rows, "rows_before")
     run_count = max(1, ceil(rows.count() / _NUMBERED_ROWS))
     placed = rows.drop("shard", "slot").join(shards, "group_key")
@@ -162,6 +162,6 @@ def even_shards(rows: DataFrame, shard_count: int) -> DataFrame:
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder per shard, whose files in order of name hold the slots in order."""
+    """Write a new Parquet folder per shard, with the slots in order from file to file."""
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

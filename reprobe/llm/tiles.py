@@ -54,7 +54,7 @@ def facing(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return left, right, (left[:, None] < right) | (first != second)
 
 
-def screen(tiles: DataFrame, group: Sequence[str], likely: Callable[[pa.Table], Pairs]) -> DataFrame:
+def screen(rows: DataFrame, group: Sequence[str], likely: Callable[[pa.Table], Pairs]) -> DataFrame:
     """The rows of each tile that are in a ``likely`` pair; only they need their full content."""
 
     def suspects(tile: pa.Table) -> pa.Table:
@@ -63,7 +63,7 @@ def screen(tiles: DataFrame, group: Sequence[str], likely: Callable[[pa.Table],
             involved[side] = True
         return tile.filter(involved)
 
-    return tiles.groupBy(*group, *TILE).applyInArrow(suspects, tiles.schema)
+    return rows.groupBy(*group, *TILE).applyInArrow(suspects, rows.schema)
 
 
 def least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ than the other does. A word too rare to tell backs off to its stem. All other wo
 within which both classes share a distribution that cancels from the likelihood ratio.
 
 Each model backs off from its bigrams to its continuation counts, and from those to the continuation
-counts of both classes together. The score is a logistic function of the log-likelihood ratio per word.
+counts that both classes share. The score is logistic in the log-likelihood ratio per word.
 """
 
 from dataclasses import dataclass, replace
@@ -66,7 +66,7 @@ def _contexts(examples: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _find_markers(examples: DataFrame, min_contexts: int, min_ratio: float, limit: int) -> np.ndarray:
+def _markers(examples: DataFrame, min_contexts: int, min_ratio: float, limit: int) -> np.ndarray:
     """Compare the classes' continuation counts, which copied passages don't inflate."""
     contexts = batches.per_chunk(examples, _contexts, "label int, before int, word long, head long")
     stems = (F.col("head").bitwiseAND(mask).bitwiseOR(tag) for mask, tag in _STEMS)
@@ -88,7 +88,7 @@ def _find_markers(examples: DataFrame, min_contexts: int, min_ratio: float, limi
     return np.sort(strongest.select("form").toArrow()["form"].to_numpy())
 
 
-def _bigrams(markers: np.ndarray, texts: pa.Array, training: bool = False) -> tuple[np.ndarray, ...]:
+def _bigrams(markers: np.ndarray, texts: pa.Array, training: bool) -> tuple[np.ndarray, ...]:
     """For each word: its text, the symbol before it and its own symbol, that of its longest marker.
 
     In training, a few contexts stop at a shorter one, so that stems have counts for unseen words.
@@ -99,14 +99,15 @@ def _bigrams(markers: np.ndarray, texts: pa.Array, training: bool = False) -> tu
     symbols = np.zeros(len(words.hashes), np.int64)
     for length, form in enumerate((*stems, words.hashes.view(np.int64))):
         marker = batches.find(markers, form)
-        symbols = np.where((marker >= 0) & ((symbols == 0) | (length <= reach)), marker + 1, symbols)
+        applies = (marker >= 0) & ((symbols == 0) | (length <= reach))
+        symbols = np.where(applies, marker + 1, symbols)
     return batches.owners_of(words.offsets), _preceding(symbols, words.offsets), symbols
 
 
 def _count_bigrams(markers: np.ndarray, examples: pa.RecordBatch) -> pa.RecordBatch:
     text, before, symbol = _bigrams(markers, examples["text"], training=True)
-    size = len(markers) + 1
-    cells = np.ravel_multi_index((examples["label"].to_numpy()[text], before, symbol), (2, size, size))
+    label, size = examples["label"].to_numpy()[text], len(markers) + 1
+    cells = np.ravel_multi_index((label, before, symbol), (2, size, size))
     return pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
 
 
@@ -133,7 +134,8 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     inputs = np.column_stack([ratios, np.ones(len(ratios))])
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (inputs @ weights)).sum() + _RIDGE @ weights**2 / 2
+        surprise = np.logaddexp(0, (1 - 2 * labels) * (inputs @ weights))
+        return surprise.sum() + _RIDGE @ weights**2 / 2
 
     weights, gain = np.zeros(2), np.inf
     while gain > _SETTLED_LOSS:
@@ -167,7 +169,7 @@ def fit_toxicity(
     """
     examples = labelled_texts(docs, labels, "toxic", max_examples).select("text", "label")
     examples = materialize(examples.distinct())
-    markers = _find_markers(examples, min_contexts, min_ratio, max_markers)
+    markers = _markers(examples, min_contexts, min_ratio, max_markers)
 
     counted = batches.per_chunk(examples, partial(_count_bigrams, markers), "cell long, count long")
     cells, totals = counted.groupBy("cell").sum("count").toArrow().columns
@@ -191,7 +193,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> pa.Array:
         model = shared.value
-        text, before, symbol = _bigrams(model.markers, texts)
+        text, before, symbol = _bigrams(model.markers, texts, training=False)
         lengths = np.bincount(text, minlength=len(texts))
         ratios = np.bincount(text, model.log_ratios[before, symbol], len(texts)) / lengths.clip(1)
         scores = _sigmoid(model.slope * ratios + model.intercept) * (lengths > 0)
