@@ -18,6 +18,9 @@ from reprobe.llm.pieces import SEPARATOR, Vocabulary
 # Once a path's log probability has fallen by this much, all its later turns together would be drawn
 # less than once in 10^13 times, so they stay off the agenda. The path itself goes on to the end.
 _OUT_OF_REACH = -30.0
+
+# Units are worked through byte by byte, so a run without a break is cut after each so many.
+_LONGEST_UNIT_BYTES = 1024
 _FIXED_POINT = 2.0**32
 _TURN = np.dtype([("text", int), ("key", float), ("path", int), ("place", int), ("piece", int)])
 
@@ -49,6 +52,19 @@ def _derived(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return batches.mix(batches.mix(seeds).view(np.int64) + salt).view(np.int64)
 
 
+def _unit_bounds(vocabulary: Vocabulary, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cut[text_bounds] = True
+    cuts = np.flatnonzero(cut)
+    long = np.flatnonzero(np.diff(cuts) > _LONGEST_UNIT_BYTES)
+    counts = (cuts[long + 1] - cuts[long] - 1) // _LONGEST_UNIT_BYTES
+    forced = np.repeat(cuts[long], counts) + _LONGEST_UNIT_BYTES * batches.ranges(1, counts)
+    while (inside_character := data[forced] & 0xC0 == 0x80).any():
+        forced -= inside_character
+    return np.insert(cuts, np.repeat(long + 1, counts), forced)
+
+
 class Lattice:
     """The pieces that can start at each byte of some texts, which are laid end to end.
 
@@ -63,10 +79,7 @@ class Lattice:
         data = np.insert(data, bounds[:-1][filled], ord(" "))
         self.bounds = bounds + batches.offsets_of(filled)
 
-        cut = np.ones(len(data) + 1, bool)
-        cut[1:-1] = ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        cut[self.bounds] = True
-        self.cuts = np.flatnonzero(cut)
+        self.cuts = _unit_bounds(vocabulary, data, self.bounds)
         buffers = [None, pa.py_buffer(self.cuts), pa.py_buffer(data)]
         units = pa.Array.from_buffers(pa.large_binary(), len(self.cuts) - 1, buffers)
         units = units.dictionary_encode()

@@ -149,7 +149,8 @@ def scan_licenses(
     Coverage is the share of the template's words that are matched; case, ASCII punctuation and
     line breaks don't count. Spans are in code points, from the first matched word to the end of
     the last. Where matches overlap the best aligned one stays, then the better covered, then the
-    last by name. A null or empty text has no matches. Each row is scanned by itself.
+    last by name. A null or empty text has no matches. Each row, repeated or not, is scanned by
+    itself. A column of that name is replaced, and an empty table stays empty.
 
     Args:
         templates: Pairs of a license and a wording. They are broadcast, hence the bound

@@ -55,23 +55,22 @@ def _cell(targets: Mapping[str, Target]) -> Column:
     return F.struct(*targets)
 
 
+def _weight(value: Column, target: Target) -> Column:
+    """What a target gives to a cell's value of its dimension, before scaling."""
+    if isinstance(target, Tempered):
+        return F.pow(F.sum("tokens").over(Window.partitionBy(value)), target.exponent)
+    weight = F.when(F.lit(False), 0.0)
+    for named, share in target.items():
+        weight = weight.when(value.eqNullSafe(named), float(share))
+    return weight.otherwise(0.0)
+
+
 def _with_quotas(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
     """Add ``quota_N``, the tokens due to the cell's value of dimension N."""
     for number, (dimension, target) in enumerate(targets.items()):
         value = F.col("cell")[dimension]
-        same_value = Window.partitionBy(value)
-        if isinstance(target, Tempered):
-            weight = F.pow(F.sum("tokens").over(same_value), target.exponent)
-        else:
-            named = (F.lit(x) for item in target.items() if item[0] is not None for x in item)
-            weight = F.try_element_at(F.create_map(*named), value) if set(target) - {None} else None
-            weight = F.when(value.isNull(), target.get(None)).otherwise(weight)
-        cells = cells.withColumns(
-            {
-                f"quota_{number}": F.coalesce(weight.cast("double"), F.lit(0.0)),
-                f"cells_{number}": F.count("*").over(same_value),
-            }
-        )
+        cells = cells.withColumn(f"quota_{number}", _weight(value, target))
+        cells = cells.withColumn(f"cells_{number}", F.count("*").over(Window.partitionBy(value)))
     cells, numbers = materialize(cells), range(len(targets))
     totals = cells.selectExpr(*(f"sum(quota_{n} / cells_{n})" for n in numbers)).first()
     quotas = (F.col(f"quota_{n}") * (budget / totals[n] if totals[n] else 0) for n in numbers)
@@ -134,7 +133,8 @@ def mix(
     """Add each document's ``probability`` by :func:`rake`, and whether it is ``sampled``.
 
     The draw depends on the seed and ``doc_id`` alone, so rows with one id and cell share their
-    fate, as do rows without an id. A document without tokens has probability 0.
+    fate, as do rows without an id. A document without tokens has probability 0. Columns of those
+    two names are replaced, and an empty table stays empty.
     """
     cell, chance = spare_name(docs, "cell"), spare_name(docs, "chance")
     chances = rake(docs, targets, token_share).select("cell", "probability").toDF(cell, chance)

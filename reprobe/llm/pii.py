@@ -5,7 +5,6 @@ numbers, and their spans always stay. The field weighs each candidate stretch as
 checksums, neighbours and cue word) and adds what patterns miss or would overmatch.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
 
@@ -26,7 +25,8 @@ from reprobe.sources.workspace import materialize
 KINDS = (*PATTERNS, "account", "national_id", "secret", "person", "address")
 
 _EXAMPLES_PER_TASK = 1000
-_TRANSITIONS = [f"transition {kind}" for kind in ("outside", *KINDS)]
+_TYPES = ("outside", *KINDS)
+_TRANSITIONS = [f"transition {name}" for name in _TYPES]
 
 
 def _anchored_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -66,26 +66,24 @@ def fit_tagger(examples: DataFrame, max_examples: int = 100_000, epochs: int = 3
         rows = part.sort_by("draw").to_pylist()
         lines = [own for row in rows for own in _training_lines(row["text"], row["spans"] or [])]
         model = semi_crf.train(lines, len(KINDS), epochs)
-        weights = np.vstack([model.weights[:-1], np.zeros((len(_TRANSITIONS), len(KINDS)))])
-        weights = np.hstack([np.zeros((len(weights), 1)), weights])
-        weights[len(model.rows) :] = model.transitions
-        return pa.table([[*model.rows, *_TRANSITIONS], *weights.T], ["feature", "outside", *KINDS])
+        weights = np.vstack([np.pad(model.weights[:-1], [(0, 0), (1, 0)]), model.transitions])
+        return pa.table([[*model.rows, *_TRANSITIONS], *weights.T], ["feature", *_TYPES])
 
     ship_code()
     drawn = examples.select("text", "spans").dropna(subset="text").distinct()
     drawn = drawn.withColumn("draw", F.xxhash64("text", "spans"))
     drawn = materialize(drawn.orderBy("draw").limit(max_examples))
-    tasks, types = max(1, ceil(drawn.count() / _EXAMPLES_PER_TASK)), ["outside", *KINDS]
-    columns = ", ".join(["feature string", *(f"{name} double" for name in types)])
+    tasks = max(1, ceil(drawn.count() / _EXAMPLES_PER_TASK))
+    columns = ", ".join(["feature string", *(f"{name} double" for name in _TYPES)])
     # Decimals add up the same in any order, so the model doesn't depend on which task ends first.
-    means = ((F.sum(F.col(name).cast("decimal(20, 9)")) / tasks).cast("double") for name in types)
+    means = ((F.sum(F.col(name).cast("decimal(20, 9)")) / tasks).cast("double") for name in _TYPES)
     dealt = drawn.withColumn("task", F.pmod("draw", F.lit(tasks)).cast("int"))
     trained = dealt.repartitionById(tasks, "task").groupBy("task").applyInArrow(train, columns)
-    weights = defaultdict(lambda: [0.0] * len(types))
-    weights.update((row[0], row[1:]) for row in trained.groupBy("feature").agg(*means).collect())
-    transitions = np.array([weights[name] for name in _TRANSITIONS])
+    weights = {row[0]: row[1:] for row in trained.groupBy("feature").agg(*means).collect()}
+    unknown = np.zeros(len(_TYPES))
+    transitions = np.array([weights.pop(name, unknown) for name in _TRANSITIONS])
     rows = {name: row for row, name in enumerate(weights)}
-    return SemiCrf(rows, np.array([*weights.values(), weights[None]])[:, 1:], transitions)
+    return SemiCrf(rows, np.array([*weights.values(), unknown])[:, 1:], transitions)
 
 
 def tagged_spans(line: str, tagger: SemiCrf) -> list[Span]:
@@ -122,7 +120,8 @@ def find_personal_data(docs: DataFrame, tagger: SemiCrf) -> DataFrame:
     """Add each whole text's ``base_spans``, from the patterns, and ``spans``, with the field's too.
 
     Both hold kind, start and exclusive end in code points, ordered as the :data:`KINDS` and then
-    by start. A null or empty text has none. Each row is searched by itself.
+    by start. A null or empty text has none. Each row, repeated or not, is searched by itself, and
+    an empty table stays empty. Columns of those two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 

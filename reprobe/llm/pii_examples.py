@@ -65,6 +65,7 @@ DECOYS = (
     *("################", "################", "#### #### #### ####", "####-####-####-####"),
     *("978-#-###-#####-#", "## ## ## ## ##", "<hash>", "commit <hash>", 'id = "<hash>"'),
     *("@<word>", "<number> @ #.##", "<word>#", "<number> <Word>", "<number> <Word> <Word>"),
+    *(" ".join([column] * 10) for column in ("##", "###", "<number>")),
 )
 
 _PLAIN_WORDS = "the of and to in is at on for by with from or was my our please see".split()

@@ -1,7 +1,10 @@
 """The stretches of a line that could be personal data, and features of each as a whole."""
 
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 from reprobe.llm.pii_patterns import digits_of, is_card_number, is_ip_address
 from reprobe.llm.semi_crf import Segment
@@ -13,8 +16,9 @@ MAX_WORDS = 7
 ANCHOR = re.compile(r"[0-9@]|[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof)\b", re.ASCII)
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
-_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{10,29}[0-9]")
 _LONG_TOKEN = 16
+_REMEMBERED_TOKENS = 4096
 
 
 def tokenize(line: str) -> list[tuple[int, int]]:
@@ -34,6 +38,8 @@ def _shape(token: str) -> str:
 
 
 def _checksum(text: str) -> str:
+    if not text[-1].isdigit():
+        return "none"
     compact = text.replace(" ", "").replace("-", "")
     if compact.isdigit() and is_card_number(compact):
         return "card"
@@ -43,51 +49,85 @@ def _checksum(text: str) -> str:
     return "address" if is_ip_address(text) else "none"
 
 
+@lru_cache(maxsize=1 << 14)
+def _inner_features(shape: str, outline: str, digits: int, checksum: str) -> tuple[str, ...]:
+    return (
+        "bias",
+        f"shape {shape}",
+        f"outline {outline}",
+        f"classes {''.join(sorted(set(outline)))} {checksum}",
+        f"checksum {checksum}",
+        f"digits {min(digits, 30)} {checksum}",
+        f"words {outline.count(' ')} {'@' in outline}",
+        f"opening {outline[:2]}",
+        f"closing {outline[-2:]}",
+    )
+
+
+class _Token(NamedTuple):
+    """A token, its class, and a space unless it touches the one before it."""
+
+    text: str
+    shape: str
+    gap: str
+
+
 class _Line:
-    """A line's tokens, described only where a segment needs them."""
+    """A line's tokens, described only where a segment needs them, and remembered for a while."""
 
     def __init__(self, text: str, tokens: list[tuple[int, int]]) -> None:
         self.text, self.tokens = text, tokens
-
-    def word(self, place: int) -> str:
-        """A token, or nothing beyond the line's ends."""
-        return self.text[slice(*self.tokens[place])] if 0 <= place < len(self.tokens) else ""
-
-    def gap(self, place: int) -> str:
-        """A space, unless the token touches the one before it."""
-        inside = 0 < place < len(self.tokens)
-        return "" if inside and self.tokens[place - 1][1] == self.tokens[place][0] else " "
+        self._described: dict[int, _Token] = {}
+        self._closings: dict[int, tuple[str, ...]] = {}
+
+    def __getitem__(self, place: int) -> _Token:
+        if not 0 <= place < len(self.tokens):
+            return _Token("", "", " ")
+        if place not in self._described:
+            if len(self._described) > _REMEMBERED_TOKENS:
+                self._described, self._closings = {}, {}
+            start, end = self.tokens[place]
+            gap = "" if place and self.tokens[place - 1][1] == start else " "
+            self._described[place] = _Token(self.text[start:end], _shape(self.text[start:end]), gap)
+        return self._described[place]
 
     def is_prose(self, place: int) -> bool:
         """Whether a plain word follows another here, which never happens inside an entity."""
-        return self.word(place).isalpha() and _shape(self.word(place - 1)) == "w"
-
-    def features(self, first: int, end: int, shape: str, outline: str) -> tuple[str, ...]:
-        """What the model knows about the tokens from ``first`` up to ``end``."""
-        text = self.text[self.tokens[first][0] : self.tokens[end - 1][1]]
-        classes, checksum = "".join(sorted(set(outline))), _checksum(text)
-        earlier = (self.word(place) for place in range(first - 1, first - 5, -1))
-        cue = next((word for word in earlier if word.isalnum()), "").lower()
-        before = self.gap(first) or self.gap(first - 1) + _shape(self.word(first - 1))[0]
-        after = self.gap(end) or _shape(self.word(end))[0]
-        continues = not (self.gap(end) or self.gap(end + 1)) and self.word(end + 1).isalnum()
+        return self[place].text.isalpha() and self[place - 1].shape == "w"
+
+    def segments_from(self, start: int, anchor: int) -> Iterator[Segment]:
+        """The segments that begin at a token and reach an anchor."""
+        shape, outline, opening = "", "", self._opening(start)
+        for place in range(start, min(start + MAX_TOKENS, len(self.tokens))):
+            token = self[place]
+            gap = token.gap if shape else ""
+            if gap and (outline.count(" ") + 1 == MAX_WORDS or self.is_prose(place)):
+                return
+            shape, outline = shape + gap + token.shape, outline + gap + token.shape[0]
+            if place >= anchor and token.text.isalnum():
+                text = self.text[self.tokens[start][0] : self.tokens[place][1]]
+                inner = _inner_features(shape, outline, len(digits_of(text)), _checksum(text))
+                yield Segment(start, place + 1, inner + opening + self._closing(place))
+
+    def _opening(self, place: int) -> tuple[str, ...]:
+        first, before = self[place], self[place - 1]
+        earlier = (self[back].text for back in range(place - 1, place - 5, -1))
         return (
-            "bias",
-            f"shape {shape}",
-            f"outline {outline}",
-            f"classes {classes} {checksum}",
-            f"checksum {checksum}",
-            f"digits {min(len(digits_of(text)), 30)} {checksum}",
-            f"words {outline.count(' ')} {'@' in outline}",
-            f"cue {cue}",
-            f"before {before}",
-            f"after {after} {continues}",
-            f"opening {outline[:2]}",
-            f"closing {outline[-2:]}",
-            f"first {outline[0]} {self.word(first)[:4].lower().strip('0123456789')}",
-            f"last {outline[-1]} {self.word(end - 1)[-4:].lower().strip('0123456789')}",
+            f"cue {next(filter(str.isalnum, earlier), '').lower()}",
+            f"before {first.gap or before.gap + before.shape[0]}",
+            f"first {first.shape[0]} {first.text[:4].lower().strip(string.digits)}",
         )
 
+    def _closing(self, place: int) -> tuple[str, ...]:
+        if place not in self._closings:
+            last, after, further = self[place], self[place + 1], self[place + 2]
+            continues = not (after.gap or further.gap) and further.text.isalnum()
+            self._closings[place] = (
+                f"after {after.gap or after.shape[0]} {continues}",
+                f"last {last.shape[0]} {last.text[-4:].lower().strip(string.digits)}",
+            )
+        return self._closings[place]
+
 
 def segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[Segment]:
     """Every stretch of at most :data:`MAX_TOKENS` and :data:`MAX_WORDS` that holds an anchor."""
@@ -96,19 +136,8 @@ def segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[Segment]:
         while tokens[anchor][1] <= mark.start():
             anchor += 1
         for start in range(anchor, max(first - 1, anchor - MAX_TOKENS), -1):
-            if line.word(start).isalnum() or line.word(start) in "+(":
-                yield from _segments_from(line, start, anchor)
+            if line[start].text.isalnum() or line[start].text in "+(":
+                yield from line.segments_from(start, anchor)
             if line.is_prose(start):
                 break
         first = anchor + 1
-
-
-def _segments_from(line: _Line, start: int, anchor: int) -> Iterator[Segment]:
-    shape = outline = ""
-    for place in range(start, min(start + MAX_TOKENS, len(line.tokens))):
-        gap, own = line.gap(place) if shape else "", _shape(line.word(place))
-        if gap and (outline.count(" ") + 1 == MAX_WORDS or line.is_prose(place)):
-            return
-        shape, outline = shape + gap + own, outline + gap + own[0]
-        if place >= anchor and line.word(place).isalnum():
-            yield Segment(start, place + 1, line.features(start, place + 1, shape, outline))

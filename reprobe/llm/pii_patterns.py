@@ -10,7 +10,7 @@ Span = tuple[str, int, int]
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 SPANS_TYPE = "array<struct<kind string, start int, end int>>"
 
-_NOT_DIGIT = re.compile("[^0-9]")
+_NOT_DIGIT = re.compile("[^0-9]+")
 
 
 def digits_of(text: str) -> str:

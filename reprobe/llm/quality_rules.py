@@ -225,7 +225,8 @@ def judge_quality(
     """Add the :func:`text_statistics`, ``base_failed``, ``kept`` and the rejecting ``rule``.
 
     A text fails the base test if it is too short or too much of it is repeated, as a null or empty
-    one always does. It is kept if it passes and meets no rule. Each row is judged by itself.
+    one always does. It is kept if it passes and meets no rule. Each row, repeated or not, is
+    judged by itself. Columns of the new names are replaced, and an empty table stays empty.
     """
     words, rule = F.col("n_words"), first_match(rules)
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)

@@ -32,8 +32,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, samples: int = 3, seed: int
 
     The draws depend on the seed, ``doc_id`` and the text alone, so repeated rows and retried tasks
     repeat them; a null id is a key like any other. Texts are not normalised, and characters without
-    a piece become bytes. A null or empty text has one segmentation, without pieces. Other columns
-    are ignored.
+    a piece become bytes. A word of over 1,024 bytes is treated as several. A null or empty text has
+    one segmentation, without pieces. Other columns are ignored, and no rows give none.
     """
     if samples < 1:
         raise ValueError("there must be a sample")

@@ -137,7 +137,8 @@ def fewest_shards(rows: DataFrame, capacity: int) -> DataFrame:
 
     Slots count from 0 in each shard without gaps; repeated rows and rows without an id get one
     each. A group larger than the capacity gets a shard to itself. Groups of equal size are taken
-    in order of their keys, so the result doesn't depend on the order of the rows.
+    in order of their keys, so the result doesn't depend on the order of the rows. Columns of those
+    two names are replaced, and an empty table stays empty.
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")

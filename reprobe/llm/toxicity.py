@@ -188,6 +188,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``log_ratio`` per word and its ``score``, the chance that it is toxic.
 
     Only the text counts, so equal texts score alike. Without a word, as when null, both are 0.
+    Columns of those two names are replaced, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -56,7 +56,7 @@ ODD_TEXTS = (
     "ONE\ntwo\n",
     "É é   ▁x 😀\x00 \x85  ",
     "a b c a b c a b c\n\n \n \na b c a b c a b c\r\nx\nx",
-    "x" * 20_000,
+    "x" * 20_001 + "ла" * 3000,
     prose(99, 30_000),
 )
 
