@@ -1,16 +1,20 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. All
-but the last return documents. A stage's output is written as Parquet and read again, so the loss of
-an executor never reaches back beyond it.
+but the last return documents, with any further columns as they were, and no rows give none. A
+stage's output is written as Parquet and read again, so the loss of an executor never reaches back
+beyond it. Run it as ``corpus_pipeline.py DATA_FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reprobe.llm import minhash, mixing, pii, quality_rules, segmentation
 from reprobe.llm.pii_examples import made_up_examples
 from reprobe.llm.queries import MIX_TARGETS, read_corpus_table, read_vocabulary
+from reprobe.session import job_session
 from reprobe.sources.workspace import materialize_table
 
 
@@ -66,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to create")
+    options = parser.parse_args()
+    with job_session({}) as spark:
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
