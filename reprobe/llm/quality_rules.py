@@ -203,9 +203,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     sample = text_statistics(labelled_texts(docs, labels, "quality", max_examples))
     # Copies of a text have the same statistics and count once.
     rows = sample.selectExpr(*FEATURES.values(), "label = 0").toDF(*FEATURES, "bad").distinct()
-    drawn = sorted(rows.select(F.xxhash64("*"), "*").collect())
+    drawn = rows.orderBy(F.xxhash64(*rows.columns)).head(max_examples)
     record = [*((feature, float) for feature in FEATURES), ("bad", bool)]
-    return cover(np.array([row[1:] for row in drawn], record))
+    return cover(np.array([tuple(row) for row in drawn], record))
 
 
 def first_match(rules: Sequence[Rule]) -> Column:

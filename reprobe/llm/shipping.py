@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -9,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from reprobe.sources import files
-from reprobe.sources.workspace import new_work_folder
+from reprobe.sources.workspace import shared_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _served = weakref.WeakSet()
@@ -22,7 +23,7 @@ def ship_code() -> None:
     with _lock:
         if spark.sparkContext in _served or not _PACKAGE.is_dir():
             return
-        content, path = io.BytesIO(), f"{new_work_folder(spark, 'code')}.zip"
+        content, path = io.BytesIO(), f"{shared_folder(spark)}/code-{uuid.uuid4().hex}.zip"
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))

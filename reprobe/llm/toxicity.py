@@ -178,8 +178,8 @@ def fit_toxicity(
     ordinary, toxic = kneser_ney(counts)
     model = ToxicityModel(markers, np.log(toxic / ordinary))
 
-    fitted = score_toxicity(examples, model).select("log_ratio", "label").toArrow()
-    fitted = fitted.sort_by([("log_ratio", "ascending"), ("label", "ascending")])
+    drawn = score_toxicity(examples, model).withColumn("draw", F.xxhash64("text", "label"))
+    fitted = drawn.orderBy("draw").limit(max_examples).select("log_ratio", "label").toArrow()
     slope, intercept = _calibrate(*(column.to_numpy() for column in fitted.columns))
     return replace(model, slope=slope, intercept=intercept)
 

@@ -1,12 +1,25 @@
-"""The folder of the tokenizers' vocabulary files."""
+"""The tokenizers' folder, and a tagger of personal data that is trained once for all tests."""
 
 import os
 
 import pytest
 
+from reprobe.llm import pii
+from reprobe.llm.pii_examples import made_up_examples
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tagger(spark):
+    return pii.fit_tagger(made_up_examples(spark))
+
+
+@pytest.fixture
+def no_retraining(tagger, monkeypatch):
+    monkeypatch.setattr(pii, "fit_tagger", lambda examples: tagger)

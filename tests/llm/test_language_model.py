@@ -42,8 +42,8 @@ class ExactModel:
 def score_error(row, wanted):
     """How far a score is from the exact model's, once the other figures are known to be equal."""
     assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(wanted[:3], rel=1e-12)
-    # A text that repeats one bigram also repeats the error of its quantisation.
-    assert row.score == pytest.approx(wanted[3], abs=row.n_tokens * math.log10(2) / 2 + 2)
+    # Counts come back within a factor of two, and a text can repeat the same one throughout.
+    assert row.score == pytest.approx(wanted[3], abs=row.n_tokens * math.log10(2) + 2)
     return abs(row.score - wanted[3])
 
 

@@ -26,11 +26,6 @@ PLAIN_PATTERNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def tagger(spark):
-    return pii.fit_tagger(made_up_examples(spark))
-
-
 def test_the_linear_patterns_match_what_the_plain_ones_do():
     draw, kinds = random.Random(0), set()
     parts = ["a", "@", "@b.c", ".", ".1", "_", "-", " ", "+", "(", "0", "25", "256", "4242", "é"]
@@ -98,6 +93,7 @@ def test_the_field_adds_what_patterns_miss_and_spares_harmless_numbers(spark, ta
         "both 4242424242424242 5555555555554444\n😀 10.0.0.1": "both [CARD] [CARD]\n😀 [IP]",
     }
     harmless = [
+        " ".join(map(str, range(120))),
         "Version 2.0 came out on 2024-03-01 at 10:30:00 and cost $1,299.50, up 15%.",
         "Order 4242424242424241 is in commit 00112233445566778899aabbccddeeff00112233.",
     ]
@@ -118,8 +114,7 @@ def test_without_examples_only_the_patterns_find_anything(spark):
     assert rows_of(redacted, "text") == [("[EMAIL] (212) 555-0147",)]
 
 
-def test_the_query_reads_long_texts_to_their_end(spark, tmp_path, tagger, monkeypatch):
-    monkeypatch.setattr(pii, "fit_tagger", lambda examples: tagger)
+def test_the_query_reads_long_texts_to_their_end(spark, tmp_path, no_retraining):
     texts = [None, f"{prose(1, 30_000)} {'9' * 50_000} and 10.0.0.1 or a@b.org, (212) 555-0147"]
     found = queries.personal_data(spark, write_corpus(tmp_path, documents=table_of(texts)))
     end = len(texts[1])

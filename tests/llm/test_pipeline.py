@@ -8,7 +8,7 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, labels_of, prose, table_of, write_corpus
 from tests.support import rows_of
 
-pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+pytestmark = pytest.mark.usefixtures("tokenizer_dir", "no_retraining")
 
 GOOD = [prose(seed) for seed in range(100, 300)]
 # Deliberately corrupted texts, and an address that is made up for the test.
