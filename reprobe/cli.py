@@ -19,6 +19,7 @@ from reprobe.session import job_session
 from reprobe.settings import SettingsError
 from reprobe.sources import files
 from reprobe.sources.tables import RUN_SCHEMA, SCHEMAS, SchemaError, require_schema, table_path
+from reprobe.sources.workspace import scratch_space
 
 # The exit status for settings or input that a job refuses, as argparse has it for bad flags.
 REFUSED = 2
@@ -85,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     flags = {name: value for name, value in vars(options).items() if name in FIELD_NAMES}
     try:
         config = load_config(options.config, os.environ, flags)
-        with job_session(config.spark) as spark:
+        with job_session(config.spark) as spark, scratch_space(spark):
             _run(spark, options, config)
     except (SettingsError, SchemaError) as error:
         print(f"reprobe: {error}", file=sys.stderr)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,5 +50,6 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_onc
     Returns their results in order. A failure is raised only after all of them have ended.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = (inheritable_thread_target(spark)(task) for task in tasks)
+        started = [pool.submit(copy_context().run, task) for task in inheriting]
     return [outcome.result() for outcome in started]

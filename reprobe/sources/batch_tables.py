@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reprobe.sources import files
 from reprobe.sources.day_store import store_partitions
-from reprobe.sources.workspace import no_rows, sieve
+from reprobe.sources.workspace import no_rows
 
 
 def _read_folders(spark: SparkSession, columns: str, folders: Sequence[str]) -> DataFrame:
@@ -75,16 +75,10 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
-    def read(self, at_least: DataFrame | None = None) -> DataFrame:
-        """The current rows.
-
-        ``at_least`` holds values of some of the key columns. Rows with these are all returned, and
-        most others are left out during the scan, so that they are never shuffled.
-        """
+    def read(self) -> DataFrame:
+        """The current rows."""
         batches = self._needed_batches()
         changes = self._changes(batches)
-        if at_least is not None and batches:
-            changes = changes.transform(sieve(at_least))
         if len(batches) > 1:
             changes = self._newest(changes)
         return changes.where(~F.col("_deleted")).drop("_batch", "_deleted")

@@ -2,12 +2,14 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 from reprobe.plans.catalog import QUERIES
 from reprobe.plans.statements import has_statement
+from reprobe.sources.workspace import scratch_space
 from tests.support import assert_same, expected, records, rows_of
 
 DOCUMENTATION = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
@@ -59,7 +61,9 @@ def results(request, spark, cramped_spark, folders):
 
     def compute(data, name):
         session = cramped_spark if data == "cramped" else spark
-        return QUERIES[name](session, folders[data]).toArrow()
+        # The command line runs every query in a scratch space.
+        with scratch_space(session) if data == "empty" else nullcontext():
+            return QUERIES[name](session, folders[data]).toArrow()
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in selected]

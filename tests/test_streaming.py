@@ -140,16 +140,20 @@ def test_a_late_run_moves_an_alarm_to_another_item_and_class(spark, tmp_path, jo
 
 
 def test_the_history_read_for_a_flooding_serial_does_not_grow(spark, tmp_path, jobs):
-    inbox, rows_read = Inbox(spark, tmp_path, jobs["stream_retry_rates"]), []
-    results = ["FAIL", "PASS"] * 72
-    for day in range(6):
-        rows = [run("CHECK", "TOP60", day * 86400 + n * 600, own) for n, own in enumerate(results)]
+    inbox, results = Inbox(spark, tmp_path, jobs["stream_retry_rates"]), ["FAIL", "PASS"] * 72
+
+    def receive(day):
+        timed = zip(range(day * 86400, (day + 1) * 86400, 600), results)
+        return inbox.receive([run("CHECK", "TOP60", *one) for one in timed])
+
+    def history_read(day):
         with scans(spark) as done:
-            rates = inbox.receive(rows)
-        of_history = (read for place, _, read in done if "/runs" in place or "/fragments" in place)
-        rows_read.append(sum(of_history))
-    assert rows_read[2] == rows_read[-1] > 0
-    assert rows_of(rates, "false_alarms") == [(6 * 72,)]
+            receive(day)
+        return sum(read for place, _, read in done if "/runs" in place or "/fragments" in place)
+
+    *days, rates = (history_read(day) if day in (2, 8) else receive(day) for day in range(10))
+    assert days[2] == days[8] > 0
+    assert rows_of(rates, "false_alarms") == [(10 * 72,)]
 
 
 def test_a_days_runs_read_only_the_visits_that_reach_that_day(spark, tmp_path):
