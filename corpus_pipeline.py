@@ -15,7 +15,7 @@ from reprobe.llm import minhash, mixing, pii, quality_rules, segmentation
 from reprobe.llm.pii_examples import made_up_examples
 from reprobe.llm.queries import MIX_TARGETS, read_corpus_table, read_vocabulary
 from reprobe.session import job_session
-from reprobe.sources.workspace import materialize_table
+from reprobe.sources.workspace import new_work_folder, scratch_space
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``; an empty table gives no rows."""
+    """Apply the stages to the table ``documents``, freeing what each has stored on its way."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir), name)
+        folder = new_work_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -78,7 +81,7 @@ def main() -> None:
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder to create")
     options = parser.parse_args()
-    with job_session({}) as spark:
+    with job_session({}) as spark, scratch_space(spark):
         run(spark, options.data).write.parquet(options.output)
 
 
