@@ -24,7 +24,6 @@ from reprobe.llm.columns import whole_text, with_fields
 from reprobe.llm.count_filter import CountFilter, build_filter, codebook_for
 from reprobe.sources.workspace import materialize, materialize_table
 
-_CHUNK_BYTES = 4 << 20
 _END = 0x243F6A8885A308D3
 # A bigram's key takes these bits from its context and the others from its token.
 _CONTEXT_BITS = -1 << 28
@@ -104,7 +103,7 @@ def fit_language_model(
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
     columns = "is_bigram boolean, key long, count long"
     counts = (
-        batches.per_chunk(texts, _count_ngrams, columns, _CHUNK_BYTES)
+        batches.per_chunk(texts, _count_ngrams, columns)
         .groupBy("is_bigram", "key")
         .agg(F.sum("count").alias("count"))
         .where(f"NOT is_bigram OR count >= {min_count}")
@@ -154,8 +153,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the log10 probability of the whole text. The base score is that under P(w) alone
     with exact counts, and ``n_known`` counts the tokens that occur in training. A null or empty
-    text is its end mark. Ids may be null or repeated, and other columns are ignored. A model
-    fitted on no text gives every token probability 1.
+    text is its end mark. Ids may be null or repeated, other columns are ignored, and no rows
+    give none. A model fitted on no text gives every token probability 1.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.ngrams, *model.frequent))
     mass = model.token_count + model.vocabulary_size + 1
@@ -175,7 +174,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     fields = "n_tokens long, score double, base_score double, unlisted array<long>"
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    scored = with_fields(numbered, batches.per_text(score, fields, _CHUNK_BYTES))
+    scored = with_fields(numbered, batches.per_text(score, fields))
     scored = materialize_table(scored.drop("text"), "text-scores")
     rare_tokens = (
         scored.select("row", F.explode("unlisted").alias("key"))
