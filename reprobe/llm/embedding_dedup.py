@@ -7,6 +7,7 @@ lets it reach the threshold, so the result is exactly that of comparing all pair
 with the square of the distinct vectors of a label, spread over tasks of fixed size.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from reprobe.operators.identity import connect
 from reprobe.sources.workspace import materialize, materialize_table
 
 _GROUP = ("label", "dimensions")
+_FOUND = "node struct<component_id long, content long>, links long, high long, low long"
 _LARGEST_CODE = 127
 # Up to here single precision adds products of codes without rounding, and BLAS does it fast.
 _EXACT_FLOAT_DIMENSIONS = 2**24 // _LARGEST_CODE**2
@@ -47,40 +49,39 @@ def quantise(vectors: pa.Array) -> pa.Array:
     return batches.as_record(codes=codes, scale=scale, error=error)
 
 
-def _possible_pairs(threshold: float, tile: pa.Table) -> tiles.Pairs:
-    left, right, due = tiles.facing(tile)
+def _possible_pairs(threshold: float, tile: pa.Table) -> Iterator[tiles.Pairs]:
     codes = batches.from_lists(tile["codes"])[1].reshape(len(tile), -1)
     codes = codes.astype(np.float32 if codes.shape[1] <= _EXACT_FLOAT_DIMENSIONS else np.float64)
     scale, reach = tile["scale"].to_numpy(), 1 + tile["error"].to_numpy()
-    highest = (codes[left] @ codes[right].T) * scale[left, None] * scale[right]
-    highest += reach[left, None] * reach[right] - 1
-    rows, columns = np.nonzero(due & (highest >= threshold - _ROUNDING_ALLOWANCE))
-    return left[rows], right[columns]
+    for left, right, due in tiles.facing(tile):
+        highest = (codes[left] @ codes[right].T) * scale[left, None] * scale[right]
+        highest += reach[left, None] * reach[right] - 1
+        rows, columns = np.nonzero(due & (highest >= threshold - _ROUNDING_ALLOWANCE))
+        yield left[rows], right[columns]
 
 
 def _tile_links(threshold: float, tile: pa.Table) -> pa.Table:
     """For each linked row of a tile, how many vectors it links with and the least id it reaches."""
-    left, right = _possible_pairs(threshold, tile)
     vectors = _rescaled(tile["embedding"])[1].reshape(len(tile), -1)
     lengths = np.sqrt((vectors**2).sum(axis=1))
-    products = np.empty(len(left))
-    rows, firsts = np.unique(left, return_index=True)
-    for row, pairs in zip(rows, map(slice, firsts, [*firsts[1:], None])):
-        products[pairs] = vectors[right[pairs]] @ vectors[row]
-    linked = products / (lengths[left] * lengths[right]) >= threshold
-    left, right = left[linked], right[linked]
-
     copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    high = tile["component_id"].to_numpy()
-    low = tiles.least_reachable(high, left, right)
+    high = low = tile["component_id"].to_numpy()
+    for left, right in _possible_pairs(threshold, tile):
+        products = np.empty(len(left))
+        rows, firsts = np.unique(left, return_index=True)
+        for row, pairs in zip(rows, map(slice, firsts, [*firsts[1:], None])):
+            products[pairs] = vectors[right[pairs]] @ vectors[row]
+        linked = products / (lengths[left] * lengths[right]) >= threshold
+        left, right = left[linked], right[linked]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        low = tiles.least_reachable(low, left, right)
     found = pa.table({"node": tile["node"], "links": links, "high": high, "low": low})
     return found.filter(links > 0)
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, block_size: int = 1024
+    vectors: DataFrame, threshold: float = 0.98, block_size: int = 4096
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -88,7 +89,7 @@ def near_duplicate_vectors(
     the threshold. The component is the smallest id that links lead to, and that vector is kept.
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths never link. A repeated row
-    counts as another vector. Other columns are ignored.
+    counts as another vector. Other columns are ignored, and no rows give none.
 
     Args:
         block_size: About how many distinct vectors are on each side of a tile.
@@ -96,10 +97,6 @@ def near_duplicate_vectors(
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     ship_code()
-
-    def tile_links(tile: pa.Table) -> pa.Table:
-        return _tile_links(threshold, tile)
-
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = finite & F.exists("embedding", lambda value: value != 0) & F.col("vec_id").isNotNull()
     usable = F.coalesce(usable & F.col("label").isNotNull(), F.lit(False))
@@ -117,17 +114,10 @@ def near_duplicate_vectors(
     nodes = with_fields(nodes, quantised("embedding")).withColumn("node", node)
     nodes = materialize_table(nodes, "vectors")
 
-    dealt = tiles.deal_into_tiles(nodes.drop("embedding"), _GROUP, F.lit(1 / block_size))
-    found = materialize(
-        tiles.screen(dealt, _GROUP, partial(_possible_pairs, threshold))
-        .join(nodes.select("node", "embedding"), "node")
-        .groupBy(*_GROUP, *tiles.TILE)
-        .applyInArrow(
-            tile_links,
-            f"node {nodes.schema['node'].dataType.simpleString()}, "
-            "links bigint, high bigint, low bigint",
-        )
-    )
+    tiling = tiles.Tiling(nodes.drop("embedding"), _GROUP, F.lit(1 / block_size))
+    suspects = tiling.screen(tiling.rows, partial(_possible_pairs, threshold))
+    with_vectors = suspects.join(nodes.select("node", "embedding"), "node")
+    found = materialize(tiling.per_tile(with_vectors, partial(_tile_links, threshold), _FOUND))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     merges = connect(found.where("high != low").select("high", "low"))
     classes = tiles.relabel(nodes.join(degrees, "node", "left"), "component_id", merges)

@@ -11,6 +11,7 @@ In steps 3 and 4 the union sketch estimates the similarity first, and only the n
 their texts. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -111,58 +112,58 @@ def _intersections(offsets: np.ndarray, values: np.ndarray, pairs: tiles.Pairs)
     return shared
 
 
-def _due_pairs(likeness: Likeness, tile: pa.Table) -> tiles.Pairs:
+def _due_pairs(likeness: Likeness, tile: pa.Table) -> Iterator[tiles.Pairs]:
     """The pairs that this tile answers for, less those already joined or too unequal in size."""
-    left, right, due = tiles.facing(tile)
-    component, size = tile["component"].to_numpy(), tile["n_shingles"].to_numpy()
-    due &= component[left, None] != component[right]
-    sizes = size[left, None], size[right]
-    due &= likeness.reached(np.minimum(*sizes), np.maximum(*sizes))
-    rows, columns = np.nonzero(due)
-    left, right = left[rows], right[columns]
-    met_before = _intersections(*batches.from_lists(tile["earlier_leaders"]), (left, right)) > 0
-    return left[~met_before], right[~met_before]
-
-
-def _likely_pairs(likeness: Likeness, tile: pa.Table) -> tiles.Pairs:
+    for left, right, due in tiles.facing(tile):
+        component, size = tile["component"].to_numpy(), tile["n_shingles"].to_numpy()
+        due &= component[left, None] != component[right]
+        sizes = size[left, None], size[right]
+        due &= likeness.reached(np.minimum(*sizes), np.maximum(*sizes))
+        rows, columns = np.nonzero(due)
+        left, right = left[rows], right[columns]
+        is_new = _intersections(*batches.from_lists(tile["earlier_leaders"]), (left, right)) == 0
+        yield left[is_new], right[is_new]
+
+
+def _likely_pairs(likeness: Likeness, tile: pa.Table) -> Iterator[tiles.Pairs]:
     """The due pairs that agree on enough of the k smallest values of their sketches' union."""
-    left, right = _due_pairs(likeness, tile)
-    k, size = likeness.sketch_size, tile["n_shingles"].to_numpy()
-    ranks = np.unique(batches.from_lists(tile["sketch"])[1], return_inverse=True)[1]
-    sketches = np.full((len(tile), k), _PADDING, np.int32)
-    sketches[np.arange(k) < size[:, None]] = ranks
-    merged = np.sort(np.hstack([sketches[left], sketches[right]]), axis=1)
-    real = merged != _PADDING
-    twice = np.zeros_like(real)
-    twice[:, 1:] = (merged[:, 1:] == merged[:, :-1]) & real[:, 1:]
-    place = np.cumsum(real & ~twice, axis=1, dtype=np.int32)
-    agreeing = np.count_nonzero(twice & (place <= k), axis=1)
-    likely = agreeing * k >= likeness.least_agreement * np.minimum(place[:, -1], k)
-    return left[likely], right[likely]
+    k = likeness.sketch_size
+    for left, right in _due_pairs(likeness, tile):
+        offsets, values = batches.from_lists(tile["sketch"])
+        ranks = np.full((len(tile), k), _PADDING, np.int32)
+        ranks[np.arange(k) < np.diff(offsets)[:, None]] = np.unique(values, return_inverse=True)[1]
+        merged = np.sort(np.hstack([ranks[left], ranks[right]]), axis=1)
+        real = merged != _PADDING
+        twice = np.zeros_like(real)
+        twice[:, 1:] = (merged[:, 1:] == merged[:, :-1]) & real[:, 1:]
+        place = np.cumsum(real & ~twice, axis=1, dtype=np.int32)
+        agreeing = np.count_nonzero(twice & (place <= k), axis=1)
+        likely = agreeing * k >= likeness.least_agreement * np.minimum(place[:, -1], k)
+        yield left[likely], right[likely]
+
+
+def _confirm(likeness: Likeness, tile: pa.Table) -> pa.Table:
+    """The components of a tile that links between full shingle sets join to a lower one."""
+    offsets, values = _shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
+    size = np.diff(offsets)
+    high = low = tile["component"].to_numpy()
+    for left, right in _due_pairs(likeness, tile):
+        shared = _intersections(offsets, values, (left, right))
+        linked = (shared > 0) & likeness.reached(shared, size[left] + size[right] - shared)
+        low = tiles.least_reachable(low, left[linked], right[linked])
+    return pa.table({"high": high[high != low], "low": low[high != low]})
 
 
 def _merges(
     members: DataFrame, settled: Column, nodes: DataFrame, texts: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """Compare the members under each ``leader``; return the components that join a ``low`` one."""
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        left, right = _due_pairs(likeness, tile)
-        offsets, values = _shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
-        shared, size = _intersections(offsets, values, (left, right)), np.diff(offsets)
-        linked = (shared > 0) & likeness.reached(shared, size[left] + size[right] - shared)
-        high = tile["component"].to_numpy()
-        low = tiles.least_reachable(high, left[linked], right[linked])
-        return pa.table({"high": high[high != low], "low": low[high != low]})
-
     load = 1 / _BLOCK_NODES + F.col("n_shingles") / _BLOCK_SHINGLES
-    dealt = tiles.deal_into_tiles(members, ["leader"], load, settled)
-    sketched = dealt.join(nodes.select(*_NODE, "sketch"), _NODE)
-    suspects = tiles.screen(sketched, ["leader"], partial(_likely_pairs, likeness))
-    suspects = materialize(suspects.drop("sketch"))
+    tiling = tiles.Tiling(members, ["leader"], load, settled)
+    sketched = tiling.rows.join(nodes.select(*_NODE, "sketch"), _NODE)
+    suspects = materialize(tiling.screen(sketched, partial(_likely_pairs, likeness)).drop("sketch"))
     with_texts = suspects.join(sieve(suspects.select("node"))(texts), "node")
-    by_tile = with_texts.groupBy("leader", *tiles.TILE)
-    return connect(by_tile.applyInArrow(confirm, "high bigint, low bigint"))
+    return connect(tiling.per_tile(with_texts, partial(_confirm, likeness), "high long, low long"))
 
 
 def _inverted_lists(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -231,7 +232,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     The component is the smallest id that links lead to, and the document with that id is kept.
     A text with too few words for a shingle is one shingle. A null text, or one without words,
     links with nothing. Nor does a row without an id: it is kept, in a null component. Rows that
-    share an id are one document and get one verdict. Other columns are ignored.
+    share an id are one document and get one verdict. Other columns are ignored, and no rows give
+    none.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     fields = "n_shingles bigint, digest bigint, second_digest bigint, sketch array<bigint>"

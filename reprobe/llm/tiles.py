@@ -4,66 +4,98 @@ A group is dealt into blocks, and a tile brings two blocks to one task. Pairs ex
 task; what leaves it is at most one row for each row that came in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reprobe.llm.shipping import ship_code
 from reprobe.sources.workspace import lookup
 
-TILE = ("left_block", "right_block")
+_SIDES = ("left_block", "right_block")
+_BLOCKS_PER_TASK = 16
+_PAIRS_AT_ONCE = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def deal_into_tiles(
-    rows: DataFrame, group: Sequence[str], load: Column, settled: Column | None = None
-) -> DataFrame:
-    """Copy rows into tiles, so that any two of a group face each other in exactly one.
+class Tiling:
+    """``rows`` copied into tiles, so that any two of a group face each other in exactly one.
 
     Args:
         rows: Materialised rows, which are spread evenly by their column ``node``.
-        group: Columns without nulls; with :data:`TILE` they identify a tile.
+        group: Columns without nulls.
         load: The share of a block that a row fills.
         settled: Rows that need not face each other. A group of mostly such rows costs little.
     """
-    settled = F.lit(False) if settled is None else settled
-    sizes = rows.groupBy(*group).agg(
-        F.ceil(F.sum(F.when(settled, 0).otherwise(load))).alias("open_blocks"),
-        F.ceil(F.sum(F.when(settled, load).otherwise(0))).alias("settled_blocks"),
-    )
-    opened, closed, draw = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("node")
-    block = F.when(settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
-    faced = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
-    sides = (F.least("block", "faced"), F.greatest("block", "faced"))
-    return (
-        rows.join(lookup(sizes.where(opened > 0)), list(group))
-        .select(*rows.columns, block.alias("block"), F.explode(faced).alias("faced"))
-        .withColumns(dict(zip(TILE, sides)))
-        .drop("faced")
-    )
-
-
-def facing(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on a tile's two sides, and a matrix that marks each pair of them once."""
+
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], load: Column, settled: Column | None = None
+    ) -> None:
+        settled = F.lit(False) if settled is None else settled
+        sizes = rows.groupBy(*group).agg(
+            F.sum(F.when(settled, 0).otherwise(load)).alias("open_load"),
+            F.sum(F.when(settled, load).otherwise(0)).alias("settled_load"),
+        )
+        sizes = lookup(sizes.where("open_load > 0"))
+        opened, closed = F.ceil("open_load"), F.ceil("settled_load")
+        copied = F.col("open_load") * (opened + closed) + F.col("settled_load") * opened
+        needed = ceil((sizes.agg(F.sum(copied)).first()[0] or 0) / _BLOCKS_PER_TASK)
+        spark = rows.sparkSession
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(min(needed, most), spark.sparkContext.defaultParallelism)
+        self._keys = ["task", *group, *_SIDES]
+
+        draw = F.xxhash64("node")
+        block = F.when(settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
+        faced = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
+        left, right = F.least("block", "faced"), F.greatest("block", "faced")
+        # A group's tiles go to the tasks in turn, so that no two of its large ones need meet.
+        turn = left * (opened + closed) - F.shiftright(left * (left + 1), 1) + right
+        task = F.pmod(F.hash(*group) + turn, F.lit(self._tasks)).cast("int")
+        self.rows = (
+            rows.join(sizes, list(group))
+            .select("*", block.alias("block"), F.explode(faced).alias("faced"))
+            .withColumns(dict(zip((*_SIDES, "task"), (left, right, task))))
+            .drop("faced", "open_load", "settled_load")
+        )
+
+    def per_tile(
+        self, rows: DataFrame, work: Callable[[pa.Table], pa.Table], columns: StructType | str
+    ) -> DataFrame:
+        """Apply work to each tile of some of :attr:`rows`, which may have gained columns."""
+
+        def apply(tile: pa.Table) -> pa.Table:
+            return work(tile)
+
+        ship_code()
+        tiles = rows.repartitionById(self._tasks, "task").groupBy(*self._keys)
+        return tiles.applyInArrow(apply, columns)
+
+    def screen(self, rows: DataFrame, likely: Callable[[pa.Table], Iterable[Pairs]]) -> DataFrame:
+        """The rows of each tile that are in a ``likely`` pair; only they need their content."""
+
+        def suspects(tile: pa.Table) -> pa.Table:
+            involved = np.zeros(len(tile), bool)
+            for left, right in likely(tile):
+                involved[left] = involved[right] = True
+            return tile if involved.all() else tile.filter(involved)
+
+        return self.per_tile(rows, suspects, rows.schema)
+
+
+def facing(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip, rows on a tile's two sides and a matrix that marks each pair of them once."""
     block = tile["block"].to_numpy()
-    first, second = (tile[side][0].as_py() for side in TILE)
+    first, second = (tile[side][0].as_py() for side in _SIDES)
     left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-    return left, right, (left[:, None] < right) | (first != second)
-
-
-def screen(rows: DataFrame, group: Sequence[str], likely: Callable[[pa.Table], Pairs]) -> DataFrame:
-    """The rows of each tile that are in a ``likely`` pair; only they need their full content."""
-
-    def suspects(tile: pa.Table) -> pa.Table:
-        involved = np.zeros(len(tile), bool)
-        for side in likely(tile):
-            involved[side] = True
-        return tile.filter(involved)
-
-    return rows.groupBy(*group, *TILE).applyInArrow(suspects, rows.schema)
+    if len(left) and len(right) and len(block) > 1:
+        for strip in np.array_split(left, ceil(len(left) * len(right) / _PAIRS_AT_ONCE)):
+            yield strip, right, (strip[:, None] < right) | (first != second)
 
 
 def least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -27,15 +27,14 @@ def test_chunks_hold_every_text_once():
     assert pa.concat_arrays(parts) == texts
 
 
-def test_any_two_rows_face_each_other_once_unless_both_are_settled(spark):
+def test_any_two_rows_face_each_other_once_unless_both_are_settled(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_PAIRS_AT_ONCE", 20)
     rows = spark.range(60).selectExpr("id AS node", "0 AS part")
-    dealt = tiles.deal_into_tiles(rows, ["part"], F.lit(1 / 8), F.col("node") >= 20).toArrow()
-    met = Counter()
-    for key in dealt.group_by(list(tiles.TILE)).aggregate([]).to_pylist():
-        tile = dealt.join(pa.Table.from_pylist([key]), list(tiles.TILE), join_type="left semi")
-        left, right, due = tiles.facing(tile)
+    tiling, met = tiles.Tiling(rows, ["part"], F.lit(1 / 8), F.col("node") >= 20), Counter()
+    for _, tile in tiling.rows.toPandas().groupby(["left_block", "right_block"]):
         nodes = tile["node"].to_numpy()
-        met.update(frozenset((nodes[left[a]], nodes[right[b]])) for a, b in zip(*due.nonzero()))
+        for left, right, due in tiles.facing(pa.Table.from_pandas(tile)):
+            met.update(frozenset((nodes[left[a]], nodes[right[b]])) for a, b in zip(*due.nonzero()))
     assert met == Counter(frozenset(pair) for pair in combinations(range(60), 2) if min(pair) < 20)
 
 
