@@ -25,7 +25,8 @@ from reprobe.llm.count_filter import CountFilter, build_filter, codebook_for
 from reprobe.sources.workspace import materialize, materialize_table
 
 _END = 0x243F6A8885A308D3
-# A bigram's key takes these bits from its context and the others from its token.
+# A bigram's key takes these bits from its context. The others are its token's, inverted so that
+# a word said twice doesn't get the key of the word alone.
 _CONTEXT_BITS = -1 << 28
 _HELD, _ESCAPE = 1, 2
 
@@ -56,7 +57,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bigram_keys(tokens: np.ndarray) -> np.ndarray:
-    return np.roll(tokens, 1) & _CONTEXT_BITS | tokens & ~_CONTEXT_BITS
+    return np.roll(tokens, 1) & _CONTEXT_BITS | ~tokens & ~_CONTEXT_BITS
 
 
 def _count_ngrams(docs: pa.RecordBatch) -> pa.RecordBatch:

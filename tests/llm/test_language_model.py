@@ -42,8 +42,8 @@ class ExactModel:
 def score_error(row, wanted):
     """How far a score is from the exact model's, once the other figures are known to be equal."""
     assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(wanted[:3], rel=1e-12)
-    # Counts come back within a factor of two, and a text can repeat the same one throughout.
-    assert row.score == pytest.approx(wanted[3], abs=row.n_tokens * math.log10(2) + 2)
+    # A text that repeats one bigram also repeats the error of its quantisation.
+    assert row.score == pytest.approx(wanted[3], abs=row.n_tokens * math.log10(2) / 2 + 2)
     return abs(row.score - wanted[3])
 
 
@@ -85,6 +85,13 @@ def test_tight_bounds_raise_the_floor_but_leave_odd_rows_their_exact_base(spark)
     assert sum(errors) < -0.015 * sum(row.score for row in scored)
 
 
+def test_a_doubled_word_does_not_borrow_the_count_of_the_word(spark):
+    model = language_model.fit_language_model(documents(spark, ["tick tock " * 500]))
+    scored = language_model.score_texts(documents(spark, ["tick tock " * 9, "tick " * 18]), model)
+    (_, usual), (_, doubled) = rows_of(scored, "doc_id", "score")
+    assert doubled < usual - 30
+
+
 def test_a_model_of_no_text_is_certain_of_everything(spark):
     model = language_model.fit_language_model(documents(spark, []))
     scored = language_model.score_texts(documents(spark, [None, prose(1, 4)]), model)
