@@ -24,6 +24,7 @@ from reprobe.llm.columns import whole_text, with_fields
 from reprobe.llm.count_filter import CountFilter, build_filter, codebook_for
 from reprobe.sources.workspace import materialize, materialize_table
 
+_COUNTED_BYTES = 2 << 20
 _END = 0x243F6A8885A308D3
 # A bigram's key takes these bits from its context. The others are its token's, inverted so that
 # a word said twice doesn't get the key of the word alone.
@@ -103,8 +104,10 @@ def fit_language_model(
         raise ValueError("the least count must be positive, and the filter needs eight bytes")
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
     columns = "is_bigram boolean, key long, count long"
+    # Chunks come summed up. Most keys are rare, so summing per task too would only fill the heap.
     counts = (
-        batches.per_chunk(texts, _count_ngrams, columns)
+        batches.per_chunk(texts, _count_ngrams, columns, _COUNTED_BYTES)
+        .repartition("key")
         .groupBy("is_bigram", "key")
         .agg(F.sum("count").alias("count"))
         .where(f"NOT is_bigram OR count >= {min_count}")

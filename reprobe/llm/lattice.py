@@ -19,7 +19,7 @@ from reprobe.llm.pieces import SEPARATOR, Vocabulary
 # less than once in 10^13 times, so they stay off the agenda. The path itself goes on to the end.
 _OUT_OF_REACH = -30.0
 
-# Units are worked through byte by byte, so a run without a break is cut after each so many.
+# A unit is worked through byte by byte, so a longer run without a break is cut into several.
 _LONGEST_UNIT_BYTES = 1024
 _FIXED_POINT = 2.0**32
 _TURN = np.dtype([("text", int), ("key", float), ("path", int), ("place", int), ("piece", int)])
