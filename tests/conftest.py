@@ -1,6 +1,7 @@
 """Sessions and data folders for all tests."""
 
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,8 +11,13 @@ from reprobe.sources.workspace import BROADCAST_BYTES
 from tests import logs
 
 # On a few rows, compiling costs more than running: compile cheaply and keep what is compiled.
+# Hadoop starts a process for each local file that it makes, so make few and start them cheaply.
+_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    _JAVA_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 _OPTIONS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import groupby, pairwise, product
@@ -35,6 +36,24 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir):
+    """The rows of the models that are judged on supplied data, computed together."""
+    queries = (
+        models.reproduction_classifier,
+        models.retest_risk_scores,
+        models.smoothed_reproduction_rates,
+        models.test_time_predictions,
+        models.jig_behaviour_clusters,
+    )
+
+    def compute(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(len(queries)) as pool:
+        return {query: pool.submit(compute, query) for query in queries}
+
+
 def work_day(row):
     return (row.insp_dt - timedelta(hours=7)).date()
 
@@ -61,9 +80,9 @@ def test_remaining_runs_equal_the_limit_of_stepping_the_chain(spark, messy_dir):
 def test_jig_factors_solve_their_equations(spark, messy_dir):
     verdicts = records(expected(messy_dir, "station_verdicts"))
     jigs = split_by(verdicts, "testcode", "bcr_ip", "jig")
-    fitted = {row[:3]: row for row in records(models.jig_and_lot_effects(spark, messy_dir))}
-    assert fitted.keys() == jigs.keys()
-    assert all(fitted[jig].run_count == len(rows) for jig, rows in jigs.items())
+    solved = {row[:3]: row for row in records(models.jig_and_lot_effects(spark, messy_dir))}
+    assert solved.keys() == jigs.keys()
+    assert all(solved[jig].run_count == len(rows) for jig, rows in jigs.items())
 
     stations, lots = defaultdict(list), defaultdict(list)
     for row in (row for rows in jigs.values() for row in rows):
@@ -75,12 +94,12 @@ def test_jig_factors_solve_their_equations(spark, messy_dir):
         return (sum(row.result == "FAIL" for row in rows) + 10) / (due + 10)
 
     of_lot = {
-        lot: factor(rows, lambda row: fitted[row.testcode, row.bcr_ip, row.jig].jig_factor)
+        lot: factor(rows, lambda row: solved[row.testcode, row.bcr_ip, row.jig].jig_factor)
         for lot, rows in lots.items()
     }
     for jig, rows in jigs.items():
         refitted = factor(rows, lambda row: of_lot[row.testcode, row.model, work_day(row)])
-        assert fitted[jig].jig_factor == pytest.approx(refitted, rel=1e-9)
+        assert solved[jig].jig_factor == pytest.approx(refitted, rel=1e-9)
 
 
 def test_entangled_jigs_and_lots_with_large_counts_settle_in_few_steps(spark):
@@ -101,23 +120,23 @@ def squared_error(pairs):
     return fmean((chance - happened) ** 2 for chance, happened in pairs)
 
 
-def test_the_reproduction_classifier_beats_the_training_share(spark, data_dir):
+def test_the_reproduction_classifier_beats_the_training_share(fitted, data_dir):
     alarms = [row for row in records(expected(data_dir, "classify_retry")) if not row.is_no_alram]
     share = fmean(row.is_true_alram for row in alarms if row.insp_dt < CUTOFF)
-    scored = records(models.reproduction_classifier(spark, data_dir))
+    scored = records(fitted[models.reproduction_classifier].result())
     assert {row[:4] for row in scored} == {row[:4] for row in alarms if row.insp_dt >= CUTOFF}
     error = squared_error((row.true_chance, row.is_true_alram) for row in scored)
     assert error <= 0.9 * squared_error((share, row.is_true_alram) for row in scored)
 
 
-def test_retest_risk_beats_the_training_share(spark, data_dir):
+def test_retest_risk_beats_the_training_share(fitted, data_dir):
     runs, training, later = records(expected(data_dir, "retest_sessions")), {}, {}
     for unit, rows in split_by(runs, "model", "p_n").items():
         sessions = sorted(row.retest_gid for row in rows)
         if len(rows) >= 5:
             is_early = min(row.insp_dt for row in rows) < CUTOFF
             (training if is_early else later)[unit] = sessions[-1] > sessions[4]
-    scored = records(models.retest_risk_scores(spark, data_dir))
+    scored = records(fitted[models.retest_risk_scores].result())
     assert {row[:2]: row.needs_retest for row in scored} == later
     share = fmean(training.values())
     error = squared_error((row.risk, row.needs_retest) for row in scored)
@@ -145,8 +164,8 @@ def test_a_fit_that_is_cut_short_is_an_error(spark, monkeypatch):
         predict_chance(examples, F.lit(True), [["item"]], "label")
 
 
-def test_the_prior_weight_is_about_the_most_likely_one(spark, data_dir):
-    items = records(models.smoothed_reproduction_rates(spark, data_dir))
+def test_the_prior_weight_is_about_the_most_likely_one(fitted, data_dir):
+    items = records(fitted[models.smoothed_reproduction_rates].result())
 
     def log_beta(a, b):
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
@@ -167,7 +186,7 @@ def test_the_prior_weight_is_about_the_most_likely_one(spark, data_dir):
         assert row.smoothed_rate == pytest.approx(smoothed)
 
 
-def test_predicted_times_beat_each_stations_typical_time(spark, data_dir):
+def test_predicted_times_beat_each_stations_typical_time(fitted, data_dir):
     verdicts = records(expected(data_dir, "station_verdicts"))
     passes = [row for row in verdicts if row.result == "PASS"]
     training = [row for row in passes if row.insp_dt < CUTOFF and (row.test_time or 0) > 0]
@@ -175,7 +194,7 @@ def test_predicted_times_beat_each_stations_typical_time(spark, data_dir):
         testcode: fmean(math.log(row.test_time) for row in rows)
         for (testcode,), rows in split_by(training, "testcode").items()
     }
-    predicted = records(models.test_time_predictions(spark, data_dir))
+    predicted = records(fitted[models.test_time_predictions].result())
     assert len(predicted) == len(passes) - len(training)
     timed = [row for row in predicted if (row.test_time or 0) > 0 and row.testcode in typical]
     error = fmean(abs(math.log(row.predicted_time / row.test_time)) for row in timed)
@@ -191,8 +210,8 @@ def test_unseen_equipment_gets_a_time_unless_nothing_was_learnt(spark):
     assert rows_of(predict_durations(runs, at(0)), "predicted_time") == [(None,)] * 3
 
 
-def test_each_jig_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
-    jigs = records(models.jig_behaviour_clusters(spark, data_dir))
+def test_each_jig_is_nearest_to_the_mean_of_its_own_cluster(fitted):
+    jigs = records(fitted[models.jig_behaviour_clusters].result())
     points = np.array([[row.true_share, row.false_share, row.changed_share] for row in jigs])
     clusters = np.array([row.cluster_id for row in jigs])
     assert set(clusters) == {0, 1, 2, 3}

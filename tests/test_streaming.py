@@ -1,5 +1,7 @@
 """The live tables end as their SQL says, whatever the order of arrival and despite a crash."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,6 +45,36 @@ def jobs(spark, messy_dir):
     }
 
 
+@pytest.fixture(scope="module")
+def after_a_crash(spark, tmp_path_factory, jobs):
+    """Each job's table after three batches, of which the second crashed just after being stored."""
+    catch_up, doomed = feed.catch_up, set()
+
+    def catch_up_or_crash(stream, folder, handle):
+        def crash(rows, batch):
+            handle(rows, batch)
+            raise Stop
+
+        catch_up(stream, folder, crash if folder in doomed else handle)
+
+    def survive(name, folder):
+        rows, table = logs.messy_log(), "inspections"
+        if name == "stream_upload_triage":
+            rows, table = logs.messy_uploads(rows), "late_uploads"
+        inbox = Inbox(spark, folder, jobs[name], table)
+        inbox.receive(rows[::3])
+        doomed.add(str(inbox.output))
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            inbox.receive(rows[1::3])
+        doomed.remove(str(inbox.output))
+        return inbox.receive(rows[2::3]).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(jobs)) as pool:
+        for module in (feed, ingest, recovery, visits):
+            patch.setattr(module, "catch_up", catch_up_or_crash)
+        return {name: pool.submit(survive, name, tmp_path_factory.mktemp(name)) for name in jobs}
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -56,27 +88,8 @@ def jobs(spark, messy_dir):
         "stream_failure_recovery",
     ],
 )
-def test_a_batch_stored_just_before_a_crash_is_not_counted_twice(
-    spark, messy_dir, tmp_path, monkeypatch, jobs, name
-):
-    rows, table = logs.messy_log(), "inspections"
-    if name == "stream_upload_triage":
-        rows, table = logs.messy_uploads(rows), "late_uploads"
-    inbox, catch_up = Inbox(spark, tmp_path, jobs[name], table), feed.catch_up
-
-    def catch_up_and_crash(stream, folder, handle):
-        def crash(rows, batch):
-            handle(rows, batch)
-            raise Stop
-
-        catch_up(stream, folder, crash)
-
-    inbox.receive(rows[::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        for module in (feed, ingest, recovery, visits):
-            patch.setattr(module, "catch_up", catch_up_and_crash)
-        inbox.receive(rows[1::3])
-    assert_same(inbox.receive(rows[2::3]), expected(messy_dir, name))
+def test_a_batch_stored_just_before_a_crash_is_not_counted_twice(after_a_crash, messy_dir, name):
+    assert_same(after_a_crash[name].result(), expected(messy_dir, name))
 
 
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, messy_dir, tmp_path):
