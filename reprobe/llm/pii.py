@@ -25,6 +25,8 @@ from reprobe.sources.workspace import materialize
 KINDS = (*PATTERNS, "account", "national_id", "secret", "person", "address")
 
 _EXAMPLES_PER_TASK = 1000
+# Most shapes occur once, in a segment that is plainly no entity, and learn next to nothing.
+_NEGLIGIBLE_WEIGHT = 0.01
 _TYPES = ("outside", *KINDS)
 _TRANSITIONS = [f"transition {name}" for name in _TYPES]
 
@@ -67,7 +69,8 @@ def fit_tagger(examples: DataFrame, max_examples: int = 100_000, epochs: int = 3
         lines = [own for row in rows for own in _training_lines(row["text"], row["spans"] or [])]
         model = semi_crf.train(lines, len(KINDS), epochs)
         weights = np.vstack([np.pad(model.weights[:-1], [(0, 0), (1, 0)]), model.transitions])
-        return pa.table([[*model.rows, *_TRANSITIONS], *weights.T], ["feature", *_TYPES])
+        named = pa.table([[*model.rows, *_TRANSITIONS], *weights.T], ["feature", *_TYPES])
+        return named.filter(np.abs(weights).max(axis=1) > _NEGLIGIBLE_WEIGHT)
 
     ship_code()
     drawn = examples.select("text", "spans").dropna(subset="text").distinct()
