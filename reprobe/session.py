@@ -1,6 +1,6 @@
 """Starting a session for the command line, and sharing a session among threads.
 
-Library functions take whatever session they are given, and never change its settings.
+The inspection jobs take whatever session they are given, and never change its settings.
 """
 
 from __future__ import annotations
