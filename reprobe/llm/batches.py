@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reprobe.llm.columns import whole_text
@@ -15,6 +15,7 @@ from reprobe.llm.shipping import ship_code
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -95,13 +96,24 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def _prepare_workers() -> None:
+    """Ship the code, and have texts sent in small batches unless the session has chosen a size.
+
+    Spark holds several copies of a batch outside the heap, and its default suits short rows.
+    """
+    ship_code()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, size: int = CHUNK_BYTES) -> Column:
     """A column of type ``kind`` that ``compute`` derives from the texts, chunk by chunk."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, size)])
 
-    ship_code()
+    _prepare_workers()
     return F.arrow_udf(over_texts, kind)(F.make_valid_utf8(whole_text()))
 
 
@@ -117,7 +129,7 @@ def per_chunk(
         for batch in batches:
             yield from (compute(batch[chunk]) for chunk in chunks(batch["text"], size))
 
-    ship_code()
+    _prepare_workers()
     return rows.mapInArrow(over_chunks, columns)
 
 
