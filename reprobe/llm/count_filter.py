@@ -3,17 +3,22 @@
 A count is quantised to its number of doublings above a floor, and the key is entered once for each
 of those levels. Reading probes level after level until one is missing. A level is never missed,
 and each level too many is about 200 times less likely. It stands for the mean of its keys' counts.
+
+A filter that would outgrow its bound keeps the highest levels. The keys of the lower ones *overflow*
+into a table, quantised alike, so that no count is lost at any size.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.llm.batches import mix
+from reprobe.llm.batches import find, mix
 from reprobe.llm.shipping import ship_code
 
 _BYTES_PER_ENTRY = 2
@@ -37,12 +42,21 @@ class Codebook:
     Attributes:
         floor: The least count of level 1. Lower ones are entered as this.
         means: The count that each level stands for, from level 0 for an absent key.
-        size: The bytes that a filter needs for them.
+        key_counts: How many keys have each level.
     """
 
     floor: int
     means: np.ndarray
-    size: int
+    key_counts: np.ndarray
+
+    @property
+    def size(self) -> int:
+        """The bytes that a filter needs for these keys."""
+        return _BYTES_PER_ENTRY * max(int(np.arange(len(self.means)) @ self.key_counts), 1)
+
+    def without_lowest_level(self) -> Codebook:
+        """The same quantisation, of the counts from twice the floor."""
+        return Codebook(2 * self.floor, np.delete(self.means, 1), np.delete(self.key_counts, 1))
 
 
 @dataclass(frozen=True)
@@ -68,16 +82,40 @@ class CountFilter:
             levels[places] = level + 1
         return self.codebook.means[levels]
 
+    @property
+    def sure_from(self) -> int:
+        """Lower counts are read from the overflow, if there is one: level 1 may be a false hit."""
+        return 2 * self.codebook.floor
+
+
+class CompletedFilter:
+    """A filter, and the ``key`` and ``count`` of the part of its overflow that a task asks for."""
+
+    def __init__(self, stored: CountFilter, fetched: pa.Table) -> None:
+        fetched = fetched.sort_by("key")
+        self._stored, self._keys = stored, fetched["key"].to_numpy()
+        self._counts = np.append(fetched["count"].to_numpy(), 0)
+
+    def counts(self, keys: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+        """As :meth:`CountFilter.counts`."""
+        counts = self._stored.counts(keys, wanted)
+        unsure = (counts < self._stored.sure_from) & (True if wanted is None else wanted)
+        counts[unsure] = self._counts[find(self._keys, keys[unsure])]
+        return counts
+
+
+def _level(floor: int) -> Column:
+    return F.length(F.bin(F.expr(f"count DIV {floor}")))
+
 
 def codebook_for(counts: DataFrame, floor: int) -> Codebook:
     """The quantisation of rows of ``key`` and ``count``."""
-    level = F.length(F.bin(F.expr(f"count DIV {floor}")))
-    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect())
+    levels = sorted(counts.groupBy(_level(floor)).agg(F.count("*"), F.sum("count")).collect())
     means = floor * (2 ** np.arange(levels[-1][0] + 1 if levels else 1) // 2).astype(float)
+    key_counts = np.zeros(len(means), np.int64)
     for number, keys, total in levels:
-        means[number] = max(total / keys, floor)
-    entries = sum(number * keys for number, keys, _ in levels)
-    return Codebook(floor, means, _BYTES_PER_ENTRY * max(entries, 1))
+        means[number], key_counts[number] = max(total / keys, floor), keys
+    return Codebook(floor, means, key_counts)
 
 
 def build_filter(counts: DataFrame, codebook: Codebook) -> CountFilter:
@@ -101,3 +139,17 @@ def build_filter(counts: DataFrame, codebook: Codebook) -> CountFilter:
     for number, words in by_segment.applyInArrow(fill, "segment long, words binary").collect():
         segments[number] = np.frombuffer(words, np.uint64)
     return CountFilter(segments, codebook)
+
+
+def store_counts(
+    counts: DataFrame, floor: int, max_bytes: int
+) -> tuple[CountFilter, DataFrame | None]:
+    """A filter of bounded size, and the quantised counts that overflow from it, if any do."""
+    whole = fitting = codebook_for(counts, floor)
+    if whole.size <= max_bytes:
+        return build_filter(counts, whole), None
+    while fitting.size > max_bytes:
+        fitting = fitting.without_lowest_level()
+    stored = build_filter(counts.where(F.col("count") >= fitting.floor), fitting)
+    quantised = F.get(F.lit(whole.means.tolist()), _level(floor)).alias("count")
+    return stored, counts.where(F.col("count") < stored.sure_from).select("key", quantised)

@@ -7,21 +7,21 @@ before w, c their counts, N all training tokens and V the distinct ones:
     P(w)     = (c(w) + 1) / (N + V + 1)
     P(w | h) = (c(h w) + escape(h) P(w)) / (held(h) + escape(h))
 
-``held`` sums the counts of the bigrams of h that the filter holds. ``escape`` is their number plus
-the counts of those that were too rare to hold.
+``held`` sums the counts of the bigrams of h that the model holds. ``escape`` is their number plus
+the counts of those below its least count, which is the same for a corpus of any size.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.llm import batches
 from reprobe.llm.columns import whole_text, with_fields
-from reprobe.llm.count_filter import CountFilter, build_filter, codebook_for
+from reprobe.llm.count_filter import CompletedFilter, CountFilter, store_counts
 from reprobe.sources.workspace import materialize, materialize_table
 
 _COUNTED_BYTES = 2 << 20
@@ -30,6 +30,9 @@ _END = 0x243F6A8885A308D3
 # a word said twice doesn't get the key of the word alone.
 _CONTEXT_BITS = -1 << 28
 _HELD, _ESCAPE = 1, 2
+_SCORES = "n_tokens long, score double, base_score double, unlisted array<long>"
+
+_Counts = CountFilter | CompletedFilter
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class LanguageModel:
     """A fitted model.
 
     Attributes:
-        ngrams: The quantised counts; n-grams rarer than its floor count as unseen.
+        ngrams: The filter of quantised counts.
+        overflow: The ``key`` and quantised ``count`` of the n-grams that it has no room for.
         token_count: N.
         vocabulary_size: V.
         frequent: Sorted keys and exact counts of the commonest tokens.
@@ -45,6 +49,7 @@ class LanguageModel:
     """
 
     ngrams: CountFilter
+    overflow: DataFrame | None
     token_count: int
     vocabulary_size: int
     frequent: tuple[np.ndarray, np.ndarray]
@@ -95,8 +100,8 @@ def fit_language_model(
 
     Args:
         min_count: N-grams seen less often stay out of the filter and are backed off from.
-        max_filter_bytes: Bound on the broadcast filter. If the n-grams need more, the least count
-            is raised until they fit; ``ngrams.codebook.floor`` tells how far.
+        max_filter_bytes: Bound on the broadcast filter. If the n-grams need more, the rarer ones
+            are joined instead. That changes no count, only which false hits occur.
         max_frequent: Bound on the exact token counts that are broadcast. The others are joined, so
             it never changes a result.
     """
@@ -114,12 +119,6 @@ def fit_language_model(
     )
     counts = materialize_table(counts, "ngram-counts")
 
-    floor = min_count
-    entries = _filter_entries(counts, floor)
-    while (codebook := codebook_for(entries, floor)).size > max_filter_bytes:
-        floor *= ceil((codebook.size / max_filter_bytes) ** 0.5)
-        entries = _filter_entries(counts, floor)
-
     vocabulary = counts.where("NOT is_bigram").select("key", "count")
     magnitudes = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count"))
     token_count, vocabulary_size, rare_below = 0, 0, 0
@@ -130,7 +129,7 @@ def fit_language_model(
     is_rare = F.col("count") < rare_below
     frequent = vocabulary.where(~is_rare).toArrow().sort_by("key")
     return LanguageModel(
-        build_filter(entries, codebook),
+        *store_counts(_filter_entries(counts, min_count), min_count, max_filter_bytes),
         token_count,
         vocabulary_size,
         (frequent["key"].to_numpy(), frequent["count"].to_numpy()),
@@ -138,7 +137,7 @@ def fit_language_model(
     )
 
 
-def _chances(ngrams: CountFilter, mass: int, distinct: np.ndarray, own: np.ndarray) -> np.ndarray:
+def _chances(ngrams: _Counts, mass: int, distinct: np.ndarray, own: np.ndarray) -> np.ndarray:
     """P(w | h) of each token, given as its place ``own`` among the ``distinct`` ones."""
     before = np.roll(own, 1)
     counts = ngrams.counts(distinct)
@@ -152,6 +151,63 @@ def _chances(ngrams: CountFilter, mass: int, distinct: np.ndarray, own: np.ndarr
     return (together + escape[before] * ((counts + 1) / mass)[own]) / (held + escape)[before]
 
 
+def _scores(
+    texts: pa.Array, mass: int, ngrams: _Counts, keys: np.ndarray, counts: np.ndarray
+) -> pa.Array:
+    """Each text's scores, and its tokens that are ``unlisted`` among the exactly counted keys."""
+    offsets, tokens = _tokens(texts)
+    distinct, own = np.unique(tokens, return_inverse=True)
+    exact = np.append(counts, 0)[batches.find(keys, distinct)]
+    unlisted = np.flatnonzero((exact == 0)[own])
+    return batches.as_record(
+        n_tokens=np.diff(offsets),
+        score=np.add.reduceat(np.log10(_chances(ngrams, mass, distinct, own)), offsets[:-1]),
+        base_score=np.add.reduceat(np.log10((exact + 1) / mass)[own], offsets[:-1]),
+        unlisted=batches.as_lists(np.searchsorted(unlisted, offsets), tokens[unlisted]),
+    )
+
+
+def _questions(texts: pa.Array, ngrams: CountFilter) -> pa.Array:
+    """Each text's ``place`` in its chunk. The first lists the keys that the filter leaves open."""
+    tokens = _tokens(texts)[1]
+    distinct = np.unique(tokens)
+    contexts = distinct & _CONTEXT_BITS
+    needed = (distinct, contexts | _HELD, contexts | _ESCAPE, _bigram_keys(tokens))
+    keys = np.unique(np.concatenate(needed))
+    asked = keys[ngrams.counts(keys) < ngrams.sure_from]
+    places = np.arange(len(texts) + 1)
+    lists = batches.as_lists(np.minimum(places, 1) * len(asked), asked)
+    return batches.as_record(place=places[:-1], asked=lists)
+
+
+def _score_with_overflow(
+    numbered: DataFrame, overflow: DataFrame, shared: Broadcast, mass: int
+) -> DataFrame:
+    """Score chunks of texts once each has fetched the counts that it needs beyond the filter.
+
+    The filter answers for the common keys, and a chunk asks once for any other, so none floods
+    the join. A task holds one chunk and its answers at a time.
+    """
+
+    def score(docs: pa.Table, fetched: pa.Table) -> pa.Table:
+        ngrams, *frequent = shared.value
+        completed = CompletedFilter(ngrams, fetched)
+        scores = _scores(docs["text"].combine_chunks(), mass, completed, *frequent)
+        names = ["doc_id", "row", *(field.name for field in scores.type)]
+        return pa.table([docs["doc_id"], docs["row"], *scores.flatten()], names)
+
+    ask = batches.per_text(
+        lambda texts: _questions(texts, shared.value[0]), "place long, asked array<long>"
+    )
+    stored = materialize_table(with_fields(numbered, ask), "text-chunks")
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = stored.select(F.expr("row - place AS chunk"), "doc_id", "row", text)
+    asked = stored.selectExpr("row - place AS chunk", "explode(asked) AS key")
+    chunks = texts.groupBy("chunk").cogroup(asked.join(overflow, "key").groupBy("chunk"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return chunks.applyInArrow(score, f"doc_id {id_type}, row long, {_SCORES}")
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -162,23 +218,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.ngrams, *model.frequent))
     mass = model.token_count + model.vocabulary_size + 1
-
-    def score(texts: pa.Array) -> pa.Array:
-        ngrams, keys, counts = shared.value
-        offsets, tokens = _tokens(texts)
-        distinct, own = np.unique(tokens, return_inverse=True)
-        exact = np.append(counts, 0)[batches.find(keys, distinct)]
-        unlisted = np.flatnonzero((exact == 0)[own])
-        return batches.as_record(
-            n_tokens=np.diff(offsets),
-            score=np.add.reduceat(np.log10(_chances(ngrams, mass, distinct, own)), offsets[:-1]),
-            base_score=np.add.reduceat(np.log10((exact + 1) / mass)[own], offsets[:-1]),
-            unlisted=batches.as_lists(np.searchsorted(unlisted, offsets), tokens[unlisted]),
-        )
-
-    fields = "n_tokens long, score double, base_score double, unlisted array<long>"
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    scored = with_fields(numbered, batches.per_text(score, fields))
+    if model.overflow is None:
+        scores = batches.per_text(lambda texts: _scores(texts, mass, *shared.value), _SCORES)
+        scored = with_fields(numbered, scores)
+    else:
+        scored = _score_with_overflow(numbered, model.overflow, shared, mass)
     scored = materialize_table(scored.drop("text"), "text-scores")
     rare_tokens = (
         scored.select("row", F.explode("unlisted").alias("key"))

@@ -55,33 +55,51 @@ def _cell(targets: Mapping[str, Target]) -> Column:
     return F.struct(*targets)
 
 
+def _with_margins(cells: DataFrame, dimension: str, tasks: int, **totals: Column) -> DataFrame:
+    """Add totals over the cells that share a value of the dimension.
+
+    A window serves cells that fit one task. Others are summed and joined, since one language can
+    hold most of the cells of millions of sources.
+    """
+    value = F.col("cell")[dimension]
+    if tasks == 1:
+        sharing = Window.partitionBy(value)
+        return cells.withColumns({name: total.over(sharing) for name, total in totals.items()})
+    cells = materialize(cells.drop(*totals))
+    named = (total.alias(name) for name, total in totals.items())
+    margins = lookup(cells.groupBy(value.alias("value")).agg(*named))
+    return cells.join(margins, value.eqNullSafe(F.col("value"))).drop("value")
+
+
 def _weight(value: Column, target: Target) -> Column:
-    """What a target gives to a cell's value of its dimension, before scaling."""
+    """What a target gives to a value that has ``margin`` tokens, before scaling."""
     if isinstance(target, Tempered):
-        return F.pow(F.sum("tokens").over(Window.partitionBy(value)), target.exponent)
+        return F.pow("margin", target.exponent)
     weight = F.when(F.lit(False), 0.0)
     for named, share in target.items():
         weight = weight.when(value.eqNullSafe(named), float(share))
     return weight.otherwise(0.0)
 
 
-def _with_quotas(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+def _with_quotas(
+    cells: DataFrame, targets: Mapping[str, Target], budget: float, tasks: int
+) -> DataFrame:
     """Add ``quota_N``, the tokens due to the cell's value of dimension N."""
     for number, (dimension, target) in enumerate(targets.items()):
-        value = F.col("cell")[dimension]
-        cells = cells.withColumn(f"quota_{number}", _weight(value, target))
-        cells = cells.withColumn(f"cells_{number}", F.count("*").over(Window.partitionBy(value)))
+        totals = {"margin": F.sum("tokens"), f"cells_{number}": F.count("*")}
+        cells = _with_margins(cells, dimension, tasks, **totals)
+        cells = cells.withColumn(f"quota_{number}", _weight(F.col("cell")[dimension], target))
     cells, numbers = materialize(cells), range(len(targets))
     totals = cells.selectExpr(*(f"sum(quota_{n} / cells_{n})" for n in numbers)).first()
     quotas = (F.col(f"quota_{n}") * (budget / totals[n] if totals[n] else 0) for n in numbers)
     return cells.select("cell", "tokens", *(q.alias(f"quota_{n}") for n, q in enumerate(quotas)))
 
 
-def _sweep(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+def _sweep(cells: DataFrame, targets: Mapping[str, Target], tasks: int) -> DataFrame:
     """Scale the weights to each dimension's quotas in turn; no cell can give more than it has."""
     for number, dimension in enumerate(targets):
-        margin = F.sum("weight").over(Window.partitionBy(F.col("cell")[dimension]))
-        scaled = F.coalesce(F.try_divide(F.expr(f"weight * quota_{number}"), margin), F.lit(0.0))
+        cells = _with_margins(cells, dimension, tasks, margin=F.sum("weight"))
+        scaled = F.expr(f"coalesce(try_divide(weight * quota_{number}, margin), 0D)")
         cells = cells.withColumn("weight", F.least(scaled, "tokens"))
     return cells
 
@@ -113,12 +131,12 @@ def rake(
     cells = materialize(cells.agg(F.sum("n_tokens").cast("double").alias("tokens")))
     count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
     budget, tasks = token_share * (tokens or 0), max(1, ceil(count / _CELLS_PER_TASK))
-    cells = _with_quotas(cells.coalesce(tasks), targets, budget)
+    cells = _with_quotas(cells.coalesce(tasks), targets, budget, tasks)
     cells = cells.withColumn("weight", F.col("tokens") * token_share)
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         cells = cells.coalesce(tasks).withColumn("before", F.col("weight"))
         for _ in range(_SWEEPS_PER_JOB):
-            cells = _sweep(cells, targets)
+            cells = _sweep(cells, targets, tasks)
         cells = materialize(cells)
         if (cells.selectExpr("sum(abs(weight - before))").first()[0] or 0) <= tolerance * budget:
             break

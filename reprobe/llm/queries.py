@@ -150,5 +150,4 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.token_count).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
-        F.lit(model.ngrams.codebook.floor).cast("bigint").alias("least_ngram_count"),
     )

@@ -72,19 +72,34 @@ def test_the_query_matches_exact_counts_and_beats_its_base_on_held_out_texts(spa
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0
 
 
-def test_tight_bounds_raise_the_floor_but_leave_odd_rows_their_exact_base(spark):
+@pytest.mark.parametrize("filter_bytes", [8, 6000])
+def test_tight_bounds_lose_no_count_of_odd_rows(spark, filter_bytes):
     docs = odd_documents(spark)
-    model = language_model.fit_language_model(docs, max_filter_bytes=6000, max_frequent=50)
-    assert model.ngrams.codebook.floor > 2
-    assert model.ngrams.segments.nbytes <= 6000
+    model = language_model.fit_language_model(docs, max_filter_bytes=filter_bytes, max_frequent=50)
+    assert model.overflow is not None
+    assert model.ngrams.segments.nbytes <= filter_bytes
     assert len(model.frequent[0]) <= 50
-    exact = ExactModel([text for _, text in ODD_ROWS], model.ngrams.codebook.floor)
+    exact = ExactModel([text for _, text in ODD_ROWS], floor=2)
     scored = sorted(records(language_model.score_texts(docs, model)), key=lambda row: row[1:])
     wanted = sorted(exact.scores(text) for _, text in ODD_ROWS)
     errors = [score_error(row, own) for row, own in zip(scored, wanted, strict=True)]
     assert sum(errors) < -0.015 * sum(row.score for row in scored)
 
 
+def test_a_model_that_outgrows_its_filter_scores_as_one_that_fits(spark, data_root):
+    docs = queries.read_corpus_table(spark, f"{data_root}/sf0.01").repartition(3)
+    training = docs.where("doc_id % 4 > 0")
+    roomy = language_model.fit_language_model(training)
+    bound = roomy.ngrams.segments.nbytes // 20
+    tight = language_model.fit_language_model(training, max_filter_bytes=bound)
+    assert roomy.overflow is None
+    assert tight.ngrams.codebook.floor >= 8
+    wanted, scored = (rows_of(language_model.score_texts(docs, model)) for model in (roomy, tight))
+    wanted, scored = np.array(wanted), np.array(scored)
+    assert scored[:, :4] == pytest.approx(wanted[:, :4], rel=1e-12)
+    assert np.abs(scored[:, 4] - wanted[:, 4]).sum() < -0.002 * wanted[:, 4].sum()
+
+
 def test_a_doubled_word_does_not_borrow_the_count_of_the_word(spark):
     model = language_model.fit_language_model(documents(spark, ["tick tock " * 500]))
     scored = language_model.score_texts(documents(spark, ["tick tock " * 9, "tick " * 18]), model)

@@ -73,3 +73,18 @@ def test_the_query_samples_half_of_the_tokens(spark, data_root):
     rows = records(queries.source_mix(spark, f"{data_root}/sf0.01"))
     expected = sum(row.n_tokens * row.probability for row in rows)
     assert expected == pytest.approx(sum(row.n_tokens for row in rows) / 2, rel=0.01)
+
+
+def test_cells_beyond_one_task_are_raked_alike_without_a_window(spark, monkeypatch):
+    columns = ("nullif(id % 30, 0) AS source", "if(id % 7 = 0, 'de', 'en') AS lang")
+    docs = spark.range(600).selectExpr(*columns, "1 + id % 30 AS n_tokens")
+    targets = {"source": mixing.Tempered(0.5), "lang": {"de": 1, "en": 4}}
+
+    def chances():
+        return dict(mixing.rake(docs, targets, 0.1).select("cell", "probability").collect())
+
+    wanted = chances()
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 25)
+    monkeypatch.delattr(mixing, "Window")
+    assert len(wanted) == 60
+    assert chances() == pytest.approx(wanted, rel=1e-9)
