@@ -73,6 +73,12 @@ def as_record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, in ascending order."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1."""
     if not len(ordered):

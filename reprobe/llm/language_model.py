@@ -25,6 +25,7 @@ from reprobe.llm.count_filter import CompletedFilter, CountFilter, store_counts
 from reprobe.sources.workspace import materialize, materialize_table
 
 _COUNTED_BYTES = 2 << 20
+_ASKING_BYTES = 4 << 20
 _END = 0x243F6A8885A308D3
 # A bigram's key takes these bits from its context. The others are its token's, inverted so that
 # a word said twice doesn't get the key of the word alone.
@@ -167,17 +168,14 @@ def _scores(
     )
 
 
-def _questions(texts: pa.Array, ngrams: CountFilter) -> pa.Array:
-    """Each text's ``place`` in its chunk. The first lists the keys that the filter leaves open."""
+def _open_keys(texts: pa.Array, ngrams: CountFilter) -> np.ndarray:
+    """The keys that scoring the texts may probe and that the filter cannot answer for."""
     tokens = _tokens(texts)[1]
-    distinct = np.unique(tokens)
+    distinct = batches.distinct(tokens)
     contexts = distinct & _CONTEXT_BITS
     needed = (distinct, contexts | _HELD, contexts | _ESCAPE, _bigram_keys(tokens))
-    keys = np.unique(np.concatenate(needed))
-    asked = keys[ngrams.counts(keys) < ngrams.sure_from]
-    places = np.arange(len(texts) + 1)
-    lists = batches.as_lists(np.minimum(places, 1) * len(asked), asked)
-    return batches.as_record(place=places[:-1], asked=lists)
+    keys = batches.distinct(np.concatenate(needed))
+    return keys[ngrams.counts(keys) < ngrams.sure_from]
 
 
 def _score_with_overflow(
@@ -189,6 +187,10 @@ def _score_with_overflow(
     the join. A task holds one chunk and its answers at a time.
     """
 
+    def ask(docs: pa.Table) -> pa.Table:
+        keys = _open_keys(docs["text"].combine_chunks(), shared.value[0])
+        return pa.table({"chunk": pa.repeat(docs["chunk"][0], len(keys)), "key": keys})
+
     def score(docs: pa.Table, fetched: pa.Table) -> pa.Table:
         ngrams, *frequent = shared.value
         completed = CompletedFilter(ngrams, fetched)
@@ -196,16 +198,12 @@ def _score_with_overflow(
         names = ["doc_id", "row", *(field.name for field in scores.type)]
         return pa.table([docs["doc_id"], docs["row"], *scores.flatten()], names)
 
-    ask = batches.per_text(
-        lambda texts: _questions(texts, shared.value[0]), "place long, asked array<long>"
-    )
-    stored = materialize_table(with_fields(numbered, ask), "text-chunks")
-    text = F.make_valid_utf8(whole_text()).alias("text")
-    texts = stored.select(F.expr("row - place AS chunk"), "doc_id", "row", text)
-    asked = stored.selectExpr("row - place AS chunk", "explode(asked) AS key")
-    chunks = texts.groupBy("chunk").cogroup(asked.join(overflow, "key").groupBy("chunk"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return chunks.applyInArrow(score, f"doc_id {id_type}, row long, {_SCORES}")
+    place = batches.per_text(lambda texts: pa.array(np.arange(len(texts))), "long", _ASKING_BYTES)
+    columns = {"chunk": F.col("row") - place, "text": F.make_valid_utf8(whole_text())}
+    chunks = materialize_table(numbered.withColumns(columns), "text-chunks").groupBy("chunk")
+    answers = chunks.applyInArrow(ask, "chunk long, key long").join(overflow, "key")
+    fields = f"doc_id {numbered.schema['doc_id'].dataType.simpleString()}, row long, {_SCORES}"
+    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, fields)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
