@@ -63,8 +63,7 @@ def per_history(rows: DataFrame, keys: Sequence[str], order: Order, work: Step)
     if noted:
         sizes, rows = dict(json.loads(noted)), rows.withMetadata(keys[0], {})
     else:
-        sample = rows.select(sampled_key(spark, *keys).alias("key"), F.lit(1).alias("count"))
-        sizes = dict(_largest_keys(sample))
+        sizes = _sampled_sizes(rows, keys)
     total = sizes.pop(None, 0)
     limit = min(task_rows, max(task_rows / 10, 2 * total / spark.sparkContext.defaultParallelism))
     long_keys = [key for key, size in sizes.items() if size > limit]
@@ -158,6 +157,13 @@ def reduce_to_least(
     return placed.where("_place = 1").select(*keys, least, *aggregates)
 
 
+def flooding(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is among the thousand largest of those whose rows outgrow a task."""
+    limit, sizes = _rows_per_task(rows.sparkSession), _sampled_sizes(rows, keys)
+    sizes.pop(None, None)
+    return F.xxhash64(*keys).isin([key for key, size in sizes.items() if size > limit])
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
@@ -180,6 +186,11 @@ def _sampled_share(spark: SparkSession) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_TASK / _rows_per_task(spark))
 
 
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int | None, float]:
+    key = sampled_key(rows.sparkSession, *keys)
+    return dict(_largest_keys(rows.select(key.alias("key"), F.lit(1).alias("count"))))
+
+
 def _largest_keys(sample: DataFrame) -> list[tuple[int | None, float]]:
     """The number of all rows under None, and those of the largest keys by fingerprint.
 

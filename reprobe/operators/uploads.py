@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.stats import any_of
 from reprobe.operators.cleaning import accepted_rows
+from reprobe.operators.histories import flooding
 from reprobe.operators.joins import join_null_safe
 from reprobe.sources.day_store import days_of
 from reprobe.sources.tables import LOG_COLUMNS
@@ -60,12 +61,19 @@ def without_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of a log that belong to none of the given runs.
 
     If those are too many to broadcast, only the rows that a sieve finds near them are shuffled.
+    The few runs whose copies would flood a task are looked up by broadcast all the same.
     """
     keys = materialize(runs.select(*RUN_KEY))
     if is_small(keys):
         return join_null_safe(log, F.broadcast(keys), RUN_KEY, "anti")
     near = sieve(keys)
-    return near(log, "anti").union(join_null_safe(near(log), keys, RUN_KEY, "anti"))
+    floods = flooding(near(log), RUN_KEY)
+    flood_keys = F.broadcast(keys.where(floods).distinct())
+    return (
+        near(log, "anti")
+        .union(join_null_safe(near(log).where(~floods), keys, RUN_KEY, "anti"))
+        .union(join_null_safe(near(log).where(floods), flood_keys, RUN_KEY, "anti"))
+    )
 
 
 def replace_runs(merged_log: DataFrame, winners: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from reprobe import DEFAULTS
-from reprobe.operators.uploads import without_runs
+from reprobe.operators.uploads import RUN_KEY, without_runs
 from reprobe.plans import inputs
 from reprobe.plans.catalog import QUERIES
 from tests.support import scans
@@ -74,6 +74,19 @@ def test_only_sieved_rows_are_shuffled_against_too_many_uploads(cramped_spark, m
     assert steps == [*sieved, "Exchange", *sieved, "Exchange", "ExistingRDD"]
 
 
+def test_floods_of_one_run_stay_out_of_the_shuffle_against_uploads(cramped_spark, capsys):
+    def runs(count, serial):
+        others = (f"string(NULL) AS {name}" for name in RUN_KEY[1:])
+        return cramped_spark.range(count).selectExpr(f"string({serial}) AS p_n", *others)
+
+    # The serials -1 and 0 have a thousand copies each, and the uploads replace 0 to 2,499.
+    rest = without_runs(runs(3000, "if(id < 2000, -(id % 2), id)"), runs(2500, "id"))
+    rest.explain()
+    assert re.search(r"NOT xxhash64\(.* IN \(-?\d+,-?\d+\)", capsys.readouterr().out)
+    wanted = {"-1": 1000} | {str(serial): 1 for serial in range(2500, 3000)}
+    assert dict(rest.groupBy("p_n").count().collect()) == wanted
+
+
 def test_a_lookup_over_the_size_limit_is_not_broadcast(plan, cramped_spark):
     assert "Broadcast" not in plan("attach_sequence", session=cramped_spark)
 
