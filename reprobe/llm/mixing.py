@@ -128,10 +128,12 @@ def rake(
     if not targets or not 0 < token_share <= 1 or any(min(w, default=-1) < 0 for w in stated):
         raise ValueError("give targets without negative weights, and a token share in (0, 1]")
     cells = docs.where("n_tokens > 0").groupBy(_cell(targets).alias("cell"))
-    cells = materialize(cells.agg(F.sum("n_tokens").cast("double").alias("tokens")))
-    count, tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    # Cached until they are counted, so that they are stored in no more files than they need.
+    summed = cells.agg(F.sum("n_tokens").cast("double").alias("tokens")).persist()
+    count, tokens = summed.agg(F.count("*"), F.sum("tokens")).first()
     budget, tasks = token_share * (tokens or 0), max(1, ceil(count / _CELLS_PER_TASK))
-    cells = _with_quotas(cells.coalesce(tasks), targets, budget, tasks)
+    cells = _with_quotas(summed.coalesce(tasks), targets, budget, tasks)
+    summed.unpersist()
     cells = cells.withColumn("weight", F.col("tokens") * token_share)
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         cells = cells.coalesce(tasks).withColumn("before", F.col("weight"))
