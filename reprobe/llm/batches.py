@@ -62,6 +62,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def as_binary(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Lists laid end to end, as an Arrow column of their bytes."""
+    buffers = map(pa.py_buffer, ((offsets * values.itemsize).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and values of an Arrow column of lists; a null list is empty."""
     counts = pc.list_value_length(lists).fill_null(0).to_numpy()
@@ -79,6 +85,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def runs(values: np.ndarray) -> Iterator[slice]:
+    """The stretches of equal values."""
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    return map(slice, cuts, cuts[1:])
+
+
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1."""
     if not len(ordered):
@@ -97,9 +109,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that begin within the same ``size`` bytes."""
-    starts = text_bytes(texts)[0][:-1]
-    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    return runs(text_bytes(texts)[0][:-1] // size)
 
 
 def _prepare_workers() -> None:
@@ -160,9 +170,9 @@ class Words:
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and hash of each run of ``width`` words; a shorter text is one run."""
         counts = np.diff(self.offsets)
-        runs = np.maximum(counts - width + 1, counts > 0)
-        firsts = ranges(self.offsets[:-1], runs)
-        room = np.repeat(counts, runs)
+        shingle_counts = np.maximum(counts - width + 1, counts > 0)
+        firsts = ranges(self.offsets[:-1], shingle_counts)
+        room = np.repeat(counts, shingle_counts)
         hashes = np.zeros(len(firsts), np.uint64)
         for step in range(width):
             hashes = mix(hashes + self.hashes.take(firsts + step, mode="clip") * (step < room))

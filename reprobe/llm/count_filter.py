@@ -4,152 +4,203 @@ A count is quantised to its number of doublings above a floor, and the key is en
 of those levels. Reading probes level after level until one is missing. A level is never missed,
 and each level too many is about 200 times less likely. It stands for the mean of its keys' counts.
 
-A filter that would outgrow its bound keeps the highest levels. The keys of the lower ones *overflow*
-into a table, quantised alike, so that no count is lost at any size.
+The filter grows with its keys, in *segments* that each hold all levels of their own keys. As many
+as a bound allows are broadcast, and the others *overflow* into a table. Probes of those travel to
+them, four bytes there and one back, and read the same bits, so the bound never changes a count.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reprobe.llm.batches import find, mix
+from reprobe.llm import batches
 from reprobe.llm.shipping import ship_code
+from reprobe.sources.workspace import materialize_table
+
+SEGMENT_BYTES = 1 << 18
 
 _BYTES_PER_ENTRY = 2
 _BITS_PER_PROBE = 5
-_SEGMENT_BYTES = 1 << 18
+_FINGERPRINT = np.dtype(np.uint32)
+# A copy of a segment answers about as many probes as this many chunks of texts make in all.
+_CHUNKS_PER_COPY = 16
 
 
-def _probe(keys: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of a segment that holds each key's level, and the bits that stand for it there."""
-    hashes = mix(keys + np.uint64(level))
-    bits = np.zeros_like(hashes)
-    for shift in range(0, 6 * _BITS_PER_PROBE, 6):
-        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
-    return ((hashes >> np.uint64(32)).view(np.int64) * width) >> 32, bits
+def _fingerprints(keys: np.ndarray) -> np.ndarray:
+    """The 32 bits that stand for each key within its segment."""
+    return (batches.mix(keys) >> np.uint64(32)).view(np.int64)
 
 
 @dataclass(frozen=True)
-class Codebook:
-    """How some counts are quantised.
+class Layout:
+    """How counts are quantised, and where their bits lie.
 
     Attributes:
         floor: The least count of level 1. Lower ones are entered as this.
         means: The count that each level stands for, from level 0 for an absent key.
-        key_counts: How many keys have each level.
+        height: The number of segments.
+        width: The 64-bit words in a segment.
     """
 
     floor: int
     means: np.ndarray
-    key_counts: np.ndarray
-
-    @property
-    def size(self) -> int:
-        """The bytes that a filter needs for these keys."""
-        return _BYTES_PER_ENTRY * max(int(np.arange(len(self.means)) @ self.key_counts), 1)
-
-    def without_lowest_level(self) -> Codebook:
-        """The same quantisation, of the counts from twice the floor."""
-        return Codebook(2 * self.floor, np.delete(self.means, 1), np.delete(self.key_counts, 1))
+    height: int
+    width: int
+
+    def addresses(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's segment, above its fingerprint."""
+        return ((keys ^ keys >> 32) % self.height << 32) + _fingerprints(keys)
+
+    def probe(self, addresses: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word that holds a level of each address, and the bits that stand for it there."""
+        hashes = batches.mix((addresses << 32) + level)
+        bits = np.zeros_like(hashes)
+        for shift in range(0, 6 * _BITS_PER_PROBE, 6):
+            bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
+        within = ((hashes >> np.uint64(32)).view(np.int64) * self.width) >> 32
+        return (addresses >> 32) * self.width + within, bits
+
+    def levels(self, words: np.ndarray, addresses: np.ndarray) -> np.ndarray:
+        """How many levels in a row the words hold of each address."""
+        levels, places = np.zeros(len(addresses), np.int8), np.arange(len(addresses))
+        for level in range(len(self.means) - 1):
+            word, bits = self.probe(addresses, level)
+            found = np.flatnonzero(words.take(word) & bits == bits)
+            if not len(found):
+                break
+            places, addresses = places[found], addresses[found]
+            levels[places] = level + 1
+        return levels
 
 
 @dataclass(frozen=True)
 class CountFilter:
-    """A row of 64-bit words per segment, and what the levels in them stand for."""
+    """What a task knows of a filter.
 
+    Attributes:
+        layout: That of the whole filter.
+        segments: A row of words for each of its first segments, or for all.
+        fetched: Sorted addresses in the overflow, and their levels.
+    """
+
+    layout: Layout
     segments: np.ndarray
-    codebook: Codebook
+    fetched: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.int64), np.empty(0, np.int8))
 
     def counts(self, keys: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
         """Each key's count to within a factor of two; 0 if it is absent or not ``wanted``."""
-        height, width = self.segments.shape
-        levels = np.zeros(len(keys), np.int8)
         places = np.arange(len(keys)) if wanted is None else np.flatnonzero(wanted)
-        keys = keys[places]
-        first_word, keys = (keys ^ keys >> 32) % height * width, mix(keys)
-        for level in range(len(self.codebook.means) - 1):
-            if not len(places):
-                break
-            word, bits = _probe(keys, level, width)
-            found = np.flatnonzero(self.segments.take(first_word + word) & bits == bits)
-            places, keys, first_word = places[found], keys[found], first_word[found]
-            levels[places] = level + 1
-        return self.codebook.means[levels]
-
-    @property
-    def sure_from(self) -> int:
-        """Lower counts are read from the overflow, if there is one: level 1 may be a false hit."""
-        return 2 * self.codebook.floor
-
-
-class CompletedFilter:
-    """A filter, and the ``key`` and ``count`` of the part of its overflow that a task asks for."""
-
-    def __init__(self, stored: CountFilter, fetched: pa.Table) -> None:
-        fetched = fetched.sort_by("key")
-        self._stored, self._keys = stored, fetched["key"].to_numpy()
-        self._counts = np.append(fetched["count"].to_numpy(), 0)
-
-    def counts(self, keys: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
-        """As :meth:`CountFilter.counts`."""
-        counts = self._stored.counts(keys, wanted)
-        unsure = (counts < self._stored.sure_from) & (True if wanted is None else wanted)
-        counts[unsure] = self._counts[find(self._keys, keys[unsure])]
-        return counts
-
-
-def _level(floor: int) -> Column:
-    return F.length(F.bin(F.expr(f"count DIV {floor}")))
-
-
-def codebook_for(counts: DataFrame, floor: int) -> Codebook:
-    """The quantisation of rows of ``key`` and ``count``."""
-    levels = sorted(counts.groupBy(_level(floor)).agg(F.count("*"), F.sum("count")).collect())
+        addresses, (asked, answered) = self.layout.addresses(keys[places]), self.fetched
+        levels, away = np.zeros(len(keys), np.int8), self._overflows(addresses)
+        levels[places[~away]] = self.layout.levels(self.segments, addresses[~away])
+        levels[places[away]] = answered[asked.searchsorted(addresses[away])]
+        return self.layout.means[levels]
+
+    def questions(self, keys: np.ndarray) -> pa.Table:
+        """For each ``segment`` of the overflow, the ``packed`` fingerprints of its keys."""
+        asked = self._to_ask(keys)
+        segments, firsts = np.unique(asked >> 32, return_index=True)
+        offsets = np.append(firsts, len(asked))
+        packed = batches.as_binary(offsets, asked.astype(_FINGERPRINT))
+        return pa.table({"segment": segments, "packed": packed})
+
+    def completed(self, keys: np.ndarray, answers: pa.Table) -> CountFilter:
+        """This filter, able to count the keys whose :meth:`questions` got these answers."""
+        levels = batches.text_bytes(answers.sort_by("segment")["packed"].combine_chunks())[1]
+        return replace(self, fetched=(self._to_ask(keys), levels))
+
+    def _overflows(self, addresses: np.ndarray) -> np.ndarray:
+        return addresses >> 32 >= len(self.segments)
+
+    def _to_ask(self, keys: np.ndarray) -> np.ndarray:
+        addresses = self.layout.addresses(keys)
+        return batches.distinct(addresses[self._overflows(addresses)])
+
+
+def _layout_for(counts: DataFrame, floor: int) -> Layout:
+    level = F.length(F.bin(F.expr(f"count DIV {floor}")))
+    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect())
     means = floor * (2 ** np.arange(levels[-1][0] + 1 if levels else 1) // 2).astype(float)
-    key_counts = np.zeros(len(means), np.int64)
     for number, keys, total in levels:
-        means[number], key_counts[number] = max(total / keys, floor), keys
-    return Codebook(floor, means, key_counts)
+        means[number] = max(total / keys, floor)
+    size = _BYTES_PER_ENTRY * max(sum(number * keys for number, keys, _ in levels), 1)
+    height = ceil(size / SEGMENT_BYTES)
+    return Layout(floor, means, height, ceil(size / height / 8))
 
 
-def build_filter(counts: DataFrame, codebook: Codebook) -> CountFilter:
-    """The filter of the counts, each segment of which a task fills from its own keys."""
-    floor, height = codebook.floor, ceil(codebook.size / _SEGMENT_BYTES)
-    width = ceil(codebook.size / height / 8)
+def _segments(counts: DataFrame, layout: Layout) -> DataFrame:
+    """The ``packed`` words of each ``segment`` that has keys; a task fills it from those alone."""
 
     def fill(entries: pa.Table) -> pa.Table:
-        words = np.zeros(width, np.uint64)
-        keys, left = mix(entries["key"].to_numpy()), entries["count"].to_numpy() // floor
-        level = 0
+        words, level = np.zeros(layout.width, np.uint64), 0
+        keys = _fingerprints(entries["key"].to_numpy())
+        left = entries["count"].to_numpy() // layout.floor
         while len(keys):
-            np.bitwise_or.at(words, *_probe(keys, level, width))
+            np.bitwise_or.at(words, *layout.probe(keys, level))
             keys, left, level = keys[left > 1], left[left > 1] // 2, level + 1
-        return pa.table({"segment": entries["segment"][:1], "words": [words.tobytes()]})
+        return pa.table({"segment": entries["segment"][:1], "packed": [words.tobytes()]})
 
     ship_code()
-    segment = F.pmod(F.col("key").bitwiseXOR(F.shiftright("key", 32)), F.lit(height))
+    segment = F.pmod(F.col("key").bitwiseXOR(F.shiftright("key", 32)), F.lit(layout.height))
     by_segment = counts.select("key", "count", segment.alias("segment")).groupBy("segment")
-    segments = np.zeros((height, width), np.uint64)
-    for number, words in by_segment.applyInArrow(fill, "segment long, words binary").collect():
-        segments[number] = np.frombuffer(words, np.uint64)
-    return CountFilter(segments, codebook)
+    return by_segment.applyInArrow(fill, "segment long, packed binary")
 
 
 def store_counts(
     counts: DataFrame, floor: int, max_bytes: int
 ) -> tuple[CountFilter, DataFrame | None]:
-    """A filter of bounded size, and the quantised counts that overflow from it, if any do."""
-    whole = fitting = codebook_for(counts, floor)
-    if whole.size <= max_bytes:
-        return build_filter(counts, whole), None
-    while fitting.size > max_bytes:
-        fitting = fitting.without_lowest_level()
-    stored = build_filter(counts.where(F.col("count") >= fitting.floor), fitting)
-    quantised = F.get(F.lit(whole.means.tolist()), _level(floor)).alias("count")
-    return stored, counts.where(F.col("count") < stored.sure_from).select("key", quantised)
+    """Of rows of ``key`` and ``count``, the filter's first ``max_bytes``, and any overflow."""
+    layout = _layout_for(counts, floor)
+    segments, overflow = _segments(counts, layout), None
+    held = np.zeros((min(layout.height, max_bytes // (8 * layout.width)), layout.width), np.uint64)
+    if len(held) < layout.height:
+        stored, is_held = materialize_table(segments, "count-filter"), F.col("segment") < len(held)
+        segments, overflow = stored.where(is_held), stored.where(~is_held)
+    for number, words in segments.collect():
+        held[number] = np.frombuffer(words, np.uint64)
+    return CountFilter(layout, held), overflow
+
+
+def _answers(layout: Layout, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer a stream in which each segment, a row without a chunk, precedes its questions."""
+    current = words = None
+    for part in parts:
+        for rows in (part[run] for run in batches.runs(part["segment"].to_numpy())):
+            if not rows["chunk"][0].is_valid:
+                current = rows["segment"][0].as_py()
+                words = np.frombuffer(rows["packed"][0].as_py(), np.uint64)
+            elif current != rows["segment"][0].as_py():
+                words = np.zeros(layout.width, np.uint64)
+            asked = rows.drop_null()
+            offsets, data = batches.text_bytes(asked["packed"])
+            levels = layout.levels(words, data.view(_FINGERPRINT).astype(np.int64))
+            packed = batches.as_binary(offsets // _FINGERPRINT.itemsize, levels)
+            yield asked.select(["chunk", "segment"]).append_column("packed", packed)
+
+
+def answer(
+    questions: DataFrame, chunk_count: int, overflow: DataFrame, layout: Layout
+) -> DataFrame:
+    """Replace the ``packed`` fingerprints that each ``chunk`` asks a ``segment`` for by levels.
+
+    A task holds one segment and one batch of questions at a time. Segments are copied as the chunks
+    outnumber them, so a small model spreads the questions of a large corpus too.
+    """
+    copies = max(1, ceil(chunk_count / (_CHUNKS_PER_COPY * layout.height)))
+    copied = overflow.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    ship_code()
+    return (
+        questions.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies)))
+        .unionByName(copied, allowMissingColumns=True)
+        .repartition("segment", "copy")
+        .sortWithinPartitions("segment", F.asc_nulls_first("chunk"))
+        .mapInArrow(partial(_answers, layout), "chunk long, segment long, packed binary")
+    )

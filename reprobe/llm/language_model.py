@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reprobe.llm import batches
 from reprobe.llm.columns import whole_text, with_fields
-from reprobe.llm.count_filter import CompletedFilter, CountFilter, store_counts
+from reprobe.llm.count_filter import CountFilter, answer, store_counts
 from reprobe.sources.workspace import materialize, materialize_table
 
 _COUNTED_BYTES = 2 << 20
@@ -33,16 +33,14 @@ _CONTEXT_BITS = -1 << 28
 _HELD, _ESCAPE = 1, 2
 _SCORES = "n_tokens long, score double, base_score double, unlisted array<long>"
 
-_Counts = CountFilter | CompletedFilter
-
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model.
 
     Attributes:
-        ngrams: The filter of quantised counts.
-        overflow: The ``key`` and quantised ``count`` of the n-grams that it has no room for.
+        ngrams: The filter of quantised counts, as far as it may be broadcast.
+        overflow: Its other segments, if it has any.
         token_count: N.
         vocabulary_size: V.
         frequent: Sorted keys and exact counts of the commonest tokens.
@@ -101,13 +99,13 @@ def fit_language_model(
 
     Args:
         min_count: N-grams seen less often stay out of the filter and are backed off from.
-        max_filter_bytes: Bound on the broadcast filter. If the n-grams need more, the rarer ones
-            are joined instead. That changes no count, only which false hits occur.
+        max_filter_bytes: Bound on the part of the filter that is broadcast. The rest is probed
+            where it lies, so it never changes a result.
         max_frequent: Bound on the exact token counts that are broadcast. The others are joined, so
             it never changes a result.
     """
-    if min_count < 1 or max_filter_bytes < 8:
-        raise ValueError("the least count must be positive, and the filter needs eight bytes")
+    if min_count < 1 or max_filter_bytes < 0:
+        raise ValueError("the least count must be positive, and no bound can be negative")
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
     columns = "is_bigram boolean, key long, count long"
     # Chunks come summed up. Most keys are rare, so summing per task too would only fill the heap.
@@ -138,7 +136,7 @@ def fit_language_model(
     )
 
 
-def _chances(ngrams: _Counts, mass: int, distinct: np.ndarray, own: np.ndarray) -> np.ndarray:
+def _chances(ngrams: CountFilter, mass: int, distinct: np.ndarray, own: np.ndarray) -> np.ndarray:
     """P(w | h) of each token, given as its place ``own`` among the ``distinct`` ones."""
     before = np.roll(own, 1)
     counts = ngrams.counts(distinct)
@@ -153,7 +151,7 @@ def _chances(ngrams: _Counts, mass: int, distinct: np.ndarray, own: np.ndarray)
 
 
 def _scores(
-    texts: pa.Array, mass: int, ngrams: _Counts, keys: np.ndarray, counts: np.ndarray
+    texts: pa.Array, mass: int, ngrams: CountFilter, keys: np.ndarray, counts: np.ndarray
 ) -> pa.Array:
     """Each text's scores, and its tokens that are ``unlisted`` among the exactly counted keys."""
     offsets, tokens = _tokens(texts)
@@ -168,40 +166,39 @@ def _scores(
     )
 
 
-def _open_keys(texts: pa.Array, ngrams: CountFilter) -> np.ndarray:
-    """The keys that scoring the texts may probe and that the filter cannot answer for."""
+def _needed_keys(texts: pa.Array) -> np.ndarray:
+    """The keys that scoring the texts may probe."""
     tokens = _tokens(texts)[1]
     distinct = batches.distinct(tokens)
     contexts = distinct & _CONTEXT_BITS
-    needed = (distinct, contexts | _HELD, contexts | _ESCAPE, _bigram_keys(tokens))
-    keys = batches.distinct(np.concatenate(needed))
-    return keys[ngrams.counts(keys) < ngrams.sure_from]
+    return np.concatenate([distinct, contexts | _HELD, contexts | _ESCAPE, _bigram_keys(tokens)])
 
 
 def _score_with_overflow(
-    numbered: DataFrame, overflow: DataFrame, shared: Broadcast, mass: int
+    numbered: DataFrame, model: LanguageModel, shared: Broadcast, mass: int
 ) -> DataFrame:
-    """Score chunks of texts once each has fetched the counts that it needs beyond the filter.
+    """Score chunks of texts once each has probed the segments that were not broadcast.
 
-    The filter answers for the common keys, and a chunk asks once for any other, so none floods
-    the join. A task holds one chunk and its answers at a time.
+    A chunk asks once for a key, so no common word floods a segment. A task holds one chunk and its
+    answers at a time.
     """
 
     def ask(docs: pa.Table) -> pa.Table:
-        keys = _open_keys(docs["text"].combine_chunks(), shared.value[0])
-        return pa.table({"chunk": pa.repeat(docs["chunk"][0], len(keys)), "key": keys})
+        questions = shared.value[0].questions(_needed_keys(docs["text"].combine_chunks()))
+        return questions.append_column("chunk", pa.repeat(docs["chunk"][0], len(questions)))
 
-    def score(docs: pa.Table, fetched: pa.Table) -> pa.Table:
-        ngrams, *frequent = shared.value
-        completed = CompletedFilter(ngrams, fetched)
-        scores = _scores(docs["text"].combine_chunks(), mass, completed, *frequent)
+    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        (ngrams, *frequent), texts = shared.value, docs["text"].combine_chunks()
+        scores = _scores(texts, mass, ngrams.completed(_needed_keys(texts), answers), *frequent)
         names = ["doc_id", "row", *(field.name for field in scores.type)]
         return pa.table([docs["doc_id"], docs["row"], *scores.flatten()], names)
 
     place = batches.per_text(lambda texts: pa.array(np.arange(len(texts))), "long", _ASKING_BYTES)
     columns = {"chunk": F.col("row") - place, "text": F.make_valid_utf8(whole_text())}
-    chunks = materialize_table(numbered.withColumns(columns), "text-chunks").groupBy("chunk")
-    answers = chunks.applyInArrow(ask, "chunk long, key long").join(overflow, "key")
+    stored = materialize_table(numbered.withColumns(columns), "text-chunks")
+    chunks, chunk_count = stored.groupBy("chunk"), stored.where("row = chunk").count()
+    questions = chunks.applyInArrow(ask, "segment long, packed binary, chunk long")
+    answers = answer(questions, chunk_count, model.overflow, model.ngrams.layout)
     fields = f"doc_id {numbered.schema['doc_id'].dataType.simpleString()}, row long, {_SCORES}"
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(score, fields)
 
@@ -221,7 +218,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = batches.per_text(lambda texts: _scores(texts, mass, *shared.value), _SCORES)
         scored = with_fields(numbered, scores)
     else:
-        scored = _score_with_overflow(numbered, model.overflow, shared, mass)
+        scored = _score_with_overflow(numbered, model, shared, mass)
     scored = materialize_table(scored.drop("text"), "text-scores")
     rare_tokens = (
         scored.select("row", F.explode("unlisted").alias("key"))

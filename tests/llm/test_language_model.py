@@ -49,9 +49,9 @@ def score_error(row, wanted):
 
 def test_counts_come_back_within_their_doubling_and_absent_keys_as_zero(spark):
     counts = spark.range(40_000).selectExpr("xxhash64(id) AS key", "3 + id * id % 1000 AS count")
-    stored = count_filter.build_filter(counts, count_filter.codebook_for(counts, 3))
+    stored, _ = count_filter.store_counts(counts, floor=3, max_bytes=1 << 20)
     keys, exact = (column.to_numpy() for column in counts.toArrow().columns)
-    read, due = stored.counts(keys), stored.codebook.means[np.log2(exact // 3).astype(int) + 1]
+    read, due = stored.counts(keys), stored.layout.means[np.log2(exact // 3).astype(int) + 1]
     assert len(stored.segments) > 1
     assert due.sum() == pytest.approx(exact.sum())
     assert (read >= due).all()
@@ -86,18 +86,23 @@ def test_tight_bounds_lose_no_count_of_odd_rows(spark, filter_bytes):
     assert sum(errors) < -0.015 * sum(row.score for row in scored)
 
 
-def test_a_model_that_outgrows_its_filter_scores_as_one_that_fits(spark, data_root):
-    docs = queries.read_corpus_table(spark, f"{data_root}/sf0.01").repartition(3)
+@pytest.mark.parametrize(("segment_bytes", "broadcast_share"), [(8, 0.05), (1 << 14, 0.6)])
+def test_the_bound_on_the_broadcast_changes_no_score(
+    spark, data_root, monkeypatch, segment_bytes, broadcast_share
+):
+    """The tiny segments include some without a key; the large ones are few, and so get copied."""
+    monkeypatch.setattr(count_filter, "SEGMENT_BYTES", segment_bytes)
+    monkeypatch.setattr(language_model, "_ASKING_BYTES", 1000)
+    docs = queries.read_corpus_table(spark, f"{data_root}/sf0.001").repartition(3)
     training = docs.where("doc_id % 4 > 0")
     roomy = language_model.fit_language_model(training)
-    bound = roomy.ngrams.segments.nbytes // 20
+    bound = int(roomy.ngrams.segments.nbytes * broadcast_share)
     tight = language_model.fit_language_model(training, max_filter_bytes=bound)
     assert roomy.overflow is None
-    assert tight.ngrams.codebook.floor >= 8
+    assert 0 < tight.ngrams.segments.nbytes <= bound
     wanted, scored = (rows_of(language_model.score_texts(docs, model)) for model in (roomy, tight))
-    wanted, scored = np.array(wanted), np.array(scored)
-    assert scored[:, :4] == pytest.approx(wanted[:, :4], rel=1e-12)
-    assert np.abs(scored[:, 4] - wanted[:, 4]).sum() < -0.002 * wanted[:, 4].sum()
+    assert np.array(scored) == pytest.approx(np.array(wanted), rel=1e-12)
+    assert language_model.score_texts(documents(spark, []), tight).isEmpty()
 
 
 def test_a_doubled_word_does_not_borrow_the_count_of_the_word(spark):
