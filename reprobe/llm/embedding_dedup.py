@@ -89,7 +89,8 @@ def near_duplicate_vectors(
     the threshold. The component is the smallest id that links lead to, and that vector is kept.
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. Vectors of different lengths never link. A repeated row
-    counts as another vector. Other columns are ignored, and no rows give none.
+    counts as another vector, and rows that share an id share their component. Other columns are
+    ignored, and no rows give none.
 
     Args:
         block_size: About how many distinct vectors are on each side of a tile.
@@ -124,8 +125,6 @@ def near_duplicate_vectors(
 
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     compared = rows.where(usable).join(classes, ["label", "embedding"])
-    return (
-        compared.select("vec_id", n_links.alias("n_links"), "component_id")
-        .union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
-        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
-    )
+    alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
+    placed = compared.select("vec_id", n_links.alias("n_links"), "component_id").union(alone)
+    return tiles.with_verdicts(placed, rows.select("vec_id"))

@@ -257,12 +257,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     for merges in (first, second):
         components = tiles.relabel(components, "component", merges)
     component = F.when(F.col("node").isNotNull(), F.coalesce("component", "node"))
-    return sketches.join(components, same_set, "left").select(
-        F.col("node").alias("doc_id"),
-        "n_shingles",
-        component.alias("component_id"),
-        F.col("node").eqNullSafe(component).alias("kept"),
-    )
+    doc_id, placed = F.col("node").alias("doc_id"), sketches.join(components, same_set, "left")
+    placed = placed.select(doc_id, "n_shingles", component.alias("component_id"))
+    return tiles.with_verdicts(placed, sketches.select(doc_id))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

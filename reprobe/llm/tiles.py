@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reprobe.llm.shipping import ship_code
-from reprobe.sources.workspace import lookup
+from reprobe.operators.identity import connect
+from reprobe.sources.workspace import lookup, materialize
 
 _SIDES = ("left_block", "right_block")
 _BLOCKS_PER_TASK = 16
@@ -116,3 +117,19 @@ def relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each value of a column that ``merges`` has as ``high`` by its ``low``."""
     merged = rows.join(merges, F.col(column) == F.col("high"), "left")
     return merged.withColumn(column, F.coalesce("low", column)).drop("high", "low")
+
+
+def with_verdicts(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Give the rows of each id one ``component_id``, and add ``kept``: whether that is the id.
+
+    Args:
+        rows: Different contents under one id may have reached different components, which merge.
+        ids: The rows' column of ids alone, from a source that is cheaper to read.
+    """
+    (name,) = ids.columns
+    repeated = ids.dropna().groupBy(name).count().where("count > 1")
+    if not repeated.isEmpty():
+        rows = materialize(rows)
+        ties = rows.join(repeated, name, "semi").select(name, "component_id").toDF("high", "low")
+        rows = relabel(rows, "component_id", connect(ties.where("high != low")))
+    return rows.withColumn("kept", F.col(name).eqNullSafe(F.col("component_id")))

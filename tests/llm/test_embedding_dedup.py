@@ -49,3 +49,10 @@ def test_no_vectors_give_no_rows(spark, tmp_path):
     data_dir = write_corpus(tmp_path, embeddings=VECTORS.empty_table())
     wanted = brute_force(data_dir, "embeddings", "vector_duplicates")
     assert_same(queries.vector_duplicates(spark, data_dir), wanted)
+
+
+def test_different_vectors_under_one_id_tie_their_groups_together(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    columns = {"vec_id": [1, 5, 5, 9], "label": [0] * 4, "embedding": [east, east, north, north]}
+    verdicts = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(pa.table(columns)))
+    assert rows_of(verdicts) == [(vec_id, 1, 1, vec_id == 1) for vec_id in columns["vec_id"]]

@@ -57,3 +57,12 @@ def test_the_estimate_is_lenient_enough_and_useless_sketches_are_refused():
     assert minhash.Likeness(threshold=1).least_agreement == 64
     with pytest.raises(ValueError, match="too small"):
         minhash.Likeness(sketch_size=4)
+
+
+def test_different_texts_under_one_id_tie_their_groups_together(spark):
+    seeds = {1: [1], 2: [2], 3: [3], 5: [1, 5], 6: [2, 3], 8: [8], 9: [5], None: [1, 8]}
+    ids, texts = zip(*((doc_id, prose(seed)) for doc_id, own in seeds.items() for seed in own))
+    verdicts = minhash.near_duplicates(corpus.documents(spark, texts, ids))
+    components = {None: None, 1: 1, 2: 2, 3: 2, 5: 1, 6: 2, 8: 8, 9: 1}
+    wanted = [(own, least, own == least) for own, least in components.items() for _ in seeds[own]]
+    assert rows_of(verdicts, "doc_id", "component_id", "kept") == wanted
