@@ -2,6 +2,9 @@
 
 A *strand* is what a unit does at one station and step. Its last run of a day, with that run's
 session and group number, is all that later runs need to know of it.
+
+An alarm takes a failure, so fragments are complete only at the stations where their serial has
+failed. Elsewhere they hold at least a unit's last run of each day, which carries on its sessions.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reprobe.functions.runs import JIG, failed, passed
 from reprobe.functions.stats import one_if
-from reprobe.functions.times import calendar_day, day_label
+from reprobe.functions.times import DAY, calendar_day, day_label, stretch_number
 from reprobe.operators import sessions
 from reprobe.operators.alarms import GROUP_ORDER, IS_FALSE_ALARM, IS_TRUE_ALARM
 from reprobe.operators.histories import grouped
@@ -21,7 +24,7 @@ _NUMBER_TYPE = "struct<retest_gid bigint, retry_gid bigint>"
 _STRAND_COLUMNS = (
     "model string, testcode string, test_seq int, last struct<insp_dt timestamp, error_code string>"
 )
-SPAN_COLUMNS = f"{_STRAND_COLUMNS}, lowest {_NUMBER_TYPE}, highest {_NUMBER_TYPE}"
+SPAN_COLUMNS = f"{_STRAND_COLUMNS}, lowest {_NUMBER_TYPE}, highest {_NUMBER_TYPE}, fails boolean"
 FRAGMENT_COLUMNS = (
     f"p_n string, day int, {_STRAND_COLUMNS}, number {_NUMBER_TYPE}, "
     "first struct<insp_dt timestamp, ipjig string, result string, error_code string, "
@@ -32,8 +35,10 @@ FRAGMENT_COLUMNS = (
 
 def fragments_of(runs: DataFrame, earlier: DataFrame, settings: Settings) -> DataFrame:
     """Number sequenced runs on from the :func:`spans_of` earlier days, and sum them up by day."""
-    ends = earlier.groupBy("p_n", *STRAND).agg(F.max(F.struct("last", "highest")).alias("end"))
-    seeds = ends.selectExpr("p_n", *STRAND, "end.last.*", "end.highest AS given")
+    ends = earlier.groupBy("p_n", *STRAND).agg(
+        F.max(F.struct("last", "highest")).alias("end"), F.bool_or("fails").alias("fails")
+    )
+    seeds = ends.selectExpr("p_n", *STRAND, "end.last.*", "end.highest AS given", "fails")
 
     def sum_up(part: DataFrame) -> DataFrame:
         # A seed opens as many sessions and groups as it takes to get the number it was given.
@@ -45,8 +50,12 @@ def fragments_of(runs: DataFrame, earlier: DataFrame, settings: Settings) -> Dat
         retries = F.coalesce(given["retry_gid"], sessions.opens_retry(settings))
         previous = {"pre_given": "detail.given.retest_gid"}
         followed = sessions.follow_units(part, previous, {"retest_gid": retests})
+        next_day = F.floor(F.unix_seconds(sessions.next_run_time(followed)) / DAY)
+        ends_day = ~next_day.eqNullSafe(stretch_number(DAY))
+        fails = failed("detail.result") | F.col("detail.fails")
+        needed = sessions.at_failing_stations(followed, fails, ends_day)
         numbered = (
-            sessions.unpack_runs(sessions.number_retries(followed, retries).where(given.isNull()))
+            sessions.unpack_runs(sessions.number_retries(needed, retries).where(given.isNull()))
             .withColumn("day", day_label(calendar_day()))
             .withColumn("number", F.struct("retest_gid", "retry_gid"))
         )
@@ -60,15 +69,16 @@ def fragments_of(runs: DataFrame, earlier: DataFrame, settings: Settings) -> Dat
         )
 
     seeded = runs.unionByName(seeds, allowMissingColumns=True)
-    return sessions.per_serial(sessions.pack_runs(seeded, "given"), sum_up)
+    return sessions.per_serial(sessions.pack_runs(seeded, "given", "fails"), sum_up)
 
 
 def spans_of(fragments: DataFrame) -> DataFrame:
-    """Per strand and day, its ``last`` run and its ``lowest`` and ``highest`` number."""
+    """Per strand and day, its ``last`` run, ``lowest`` and ``highest`` number, and any failure."""
     return fragments.groupBy("p_n", "day", *STRAND).agg(
         F.max_by("last", "number").alias("last"),
         F.min("number").alias("lowest"),
         F.max("number").alias("highest"),
+        F.bool_or(F.col("fail_count") > 0).alias("fails"),
     )
 
 

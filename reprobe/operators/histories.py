@@ -23,7 +23,7 @@ import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reprobe.operators.joins import join_null_safe
@@ -132,11 +132,16 @@ def grouped(part: DataFrame, *keys: str) -> GroupedData:
     return part.groupBy(*_in_place(part, keys))
 
 
+def window_by(part: DataFrame, *keys: str) -> WindowSpec:
+    """A window by a part's keys or more. Whole histories need no shuffle for it."""
+    return Window.partitionBy(*_in_place(part, keys))
+
+
 def overall(part: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Give each row of a part aggregates over all the rows of its key."""
     if is_sliced(part):
         return join_null_safe(part, lookup(part.groupBy(*keys).agg(*_named(aggregates))), keys)
-    history = Window.partitionBy(*_in_place(part, keys))
+    history = window_by(part, *keys)
     return part.withColumns({name: value.over(history) for name, value in aggregates.items()})
 
 
@@ -150,7 +155,7 @@ def reduce_to_least(
     """
     if is_sliced(part):
         return part.groupBy(*keys).agg(F.min(least).alias(least), *_named(aggregates))
-    ascending = Window.partitionBy(*_in_place(part, keys)).orderBy(least)
+    ascending = window_by(part, *keys).orderBy(least)
     all_rows = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = {name: value.over(all_rows) for name, value in aggregates.items()}
     placed = part.withColumns(values | {"_place": F.row_number().over(ascending)})
@@ -169,8 +174,11 @@ def _named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def _in_place(part: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The keys, and with them whatever tells Spark that their rows are already together."""
-    return [*keys, _TASK] if _TASK in part.columns else list(keys)
+    """The keys, and with them whatever tells Spark that their rows are already together.
+
+    That comes second, so that rows sorted for some keys are also sorted for fewer of them.
+    """
+    return [keys[0], _TASK, *keys[1:]] if _TASK in part.columns else list(keys)
 
 
 def _rows_per_task(spark: SparkSession) -> int:

@@ -19,7 +19,15 @@ from reprobe.functions.runs import EVENT_ORDER, UNIT, UNIT_BY_SERIAL, event_orde
 from reprobe.functions.stats import one_if
 from reprobe.functions.text import is_blank
 from reprobe.functions.times import seconds_between
-from reprobe.operators.histories import Step, follow, is_sliced, narrow, overall, per_history
+from reprobe.operators.histories import (
+    Step,
+    follow,
+    is_sliced,
+    narrow,
+    overall,
+    per_history,
+    window_by,
+)
 from reprobe.settings import DEFAULTS, Settings
 
 RETRY_GROUP_COLUMNS = (
@@ -132,17 +140,27 @@ def retest_sessions(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def _at_failing_stations(part: DataFrame) -> DataFrame:
-    """Drop most runs at stations where their serial never failed. Long histories fail everywhere.
+def next_run_time(part: DataFrame) -> Column:
+    """The time of the unit's next run, in a part of whole histories; null in its last."""
+    return F.lead("insp_dt").over(window_by(part, *UNIT_BY_SERIAL).orderBy(*_run_order(part)))
+
+
+def station_bit(chosen: Column) -> Column:
+    """A chosen run's station as one bit of a number, which two stations may share; else 0."""
+    return F.when(chosen, F.expr("shiftleft(1L, hash(testcode) & 63)")).otherwise(0)
+
+
+def at_failing_stations(part: DataFrame, fails: Column, spared: Column) -> DataFrame:
+    """Drop most runs at stations where their serial never ``fails``, but none that is ``spared``.
 
-    A serial's failing stations are kept as bits of one number, which two stations may share.
+    Long histories fail everywhere, and stay as they are.
     """
     if is_sliced(part):
         return part
-    station_bit = F.expr("shiftleft(1L, hash(testcode) & 63)")
-    failing = F.bit_or(F.when(failed("detail.result"), station_bit))
-    marked = overall(part, ["p_n"], {"failing": failing})
-    return marked.where(F.col("failing").bitwiseAND(station_bit) != 0)
+    failing = {"failing": F.bit_or(station_bit(fails))}
+    marked = overall(part.withColumn("is_spared", spared), ["p_n"], failing)
+    is_failing = F.col("failing").bitwiseAND(station_bit(F.lit(True))) != 0
+    return marked.where(is_failing | F.col("is_spared"))
 
 
 def retry_groups(
@@ -163,7 +181,7 @@ def retry_groups(
     def number(part: DataFrame) -> DataFrame:
         sessions = number_retests(part, settings)
         if failures_only:
-            sessions = _at_failing_stations(sessions)
+            sessions = at_failing_stations(sessions, failed("detail.result"), F.lit(False))
         numbered = unpack_runs(number_retries(sessions, opens_retry(settings)))
         return then(narrow(numbered, *RETRY_GROUP_COLUMNS, *keep))
 

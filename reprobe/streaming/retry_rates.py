@@ -2,7 +2,8 @@
 
 A run can renumber the later sessions and groups of its serial, but nothing on an earlier day. So a
 batch numbers each of its serials again from the first day on which it brings a run, and the rates
-move by the difference between the old and the new groups.
+move by the difference between the old and the new groups. Groups are kept only at the stations
+where a serial has failed, so its first failure at a station has it numbered again from its start.
 
 Runs and fragments of groups lie in day folders, of which a batch reads those that it redoes and
 those that hold a part of the same groups. An index with a row per serial and day tells which those
@@ -12,11 +13,11 @@ are. It is the only table that every batch scans.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import ITEM
+from reprobe.functions.runs import ITEM, failed
 from reprobe.functions.times import calendar_day, day_label
 from reprobe.operators import group_fragments as groups
 from reprobe.operators.cleaning import clean_inspections
-from reprobe.operators.sessions import slim_runs
+from reprobe.operators.sessions import slim_runs, station_bit
 from reprobe.operators.station_order import attach_sequence
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.batch_tables import BatchLog, KeyedTable
@@ -51,13 +52,13 @@ class _Histories:
         dated = slim_runs(sequenced, "test_name").withColumn("day", day_label(calendar_day()))
         self.runs.append(batch, dated)
         arrived = self.runs.read(first=batch)
-        starts = lookup(arrived.groupBy("p_n").agg(F.min("day").alias("first_day")))
-        known = self._known_spans(batch, starts)
+        known = self._known_spans(batch, arrived)
         earlier, outdated = known.where("day < first_day"), known.where("day >= first_day")
 
-        days = days_of(arrived.select("day").union(outdated.select("day")), "day")
-        redone = self.runs.read().where(on_days(days, "day")).join(starts, "p_n")
-        new = groups.fragments_of(redone.where("day >= first_day"), earlier, self.settings)
+        reopened = lookup(outdated.select("p_n", "day").distinct())
+        stored = self.runs.read(last=batch - 1).where(on_days(days_of(reopened, "day"), "day"))
+        redone = arrived.unionByName(stored.join(reopened, ["p_n", "day"], "semi"))
+        new = groups.fragments_of(redone, earlier, self.settings)
         self.fragments.append(batch, new.withColumn("version", F.lit(batch)))
         new = self.fragments.read(first=batch)
 
@@ -74,18 +75,28 @@ class _Histories:
         )
         return groups.signed_alarms(old.union(new.withColumn("sign", F.lit(1))))
 
-    def _known_spans(self, batch: int, starts: DataFrame) -> DataFrame:
+    def _known_spans(self, batch: int, arrived: DataFrame) -> DataFrame:
+        """The current spans of the arrived serials, with each serial's ``first_day`` to redo."""
+        starts = arrived.groupBy("p_n").agg(
+            F.min("day").alias("first_day"), F.bit_or(station_bit(failed())).alias("failing")
+        )
         newest = F.max("version").over(Window.partitionBy("p_n", "day"))
+        complete = F.bit_or(station_bit(F.col("fails"))).over(Window.partitionBy("p_n"))
         return materialize(
             self.index.read(last=batch - 1)
             .join(starts, "p_n")
             .withColumn("newest", newest)
             .where("version = newest")
-            .select("p_n", "day", "version", "first_day", F.inline("spans"))
+            .select("p_n", "day", "version", "first_day", "failing", F.inline("spans"))
+            # A span that was stored without this mark has all of its fragments.
+            .fillna({"fails": True})
+            .withColumn("complete", complete)
+            .withColumn("first_day", F.expr("if(failing & ~complete = 0, first_day, 0)"))
+            .drop("failing", "complete")
         )
 
     def _index(self, batch: int, fragments: DataFrame) -> DataFrame:
-        span = F.struct(*groups.STRAND, "last", "lowest", "highest")
+        span = F.struct(*groups.STRAND, "last", "lowest", "highest", "fails")
         entries = groups.spans_of(fragments).groupBy("p_n", "day")
         version = F.lit(batch).alias("version")
         self.index.append(batch, entries.agg(F.collect_list(span).alias("spans"), version))
@@ -111,9 +122,11 @@ def track_retry_rates(
     histories = _Histories(log.sparkSession, folder, settings)
     rates = KeyedTable(log.sparkSession, f"{folder}/rates", _RATE_COLUMNS, ITEM)
 
-    def revise(raw: DataFrame, batch: int) -> None:
-        runs = attach_sequence(clean_inspections(raw, settings), order, settings)
+    def revise(cleaned: DataFrame, batch: int) -> None:
+        runs = attach_sequence(cleaned, order, settings)
         corrected = _corrected_rates(rates.read(), histories.add(batch, runs))
         rates.commit(batch, corrected, deleted=F.col("true_rate").isNull())
 
-    return maintain(log, folder, rates, revise)
+    # Only what is asked of the stream itself reaches its scan; a batch arrives already read.
+    needed = clean_inspections(log, settings).drop("dt", "line_code", "unix_insp_dt")
+    return maintain(needed, folder, rates, revise)

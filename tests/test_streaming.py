@@ -191,3 +191,15 @@ def test_a_days_uploads_read_only_that_days_row_groups_of_the_log(spark, tmp_pat
         winners = inbox.receive([logs.upload(1, 0, rows[42])])
     assert [read for place, _, read in done if "filed.parquet" in place] == [10]
     assert rows_of(winners, "kind") == [("resend",)]
+
+
+def test_groups_are_stored_only_once_their_station_has_a_failure(spark, tmp_path):
+    steps = [("M1", code, step) for step, code in enumerate(logs.ROUTE, start=1)]
+    order = spark.createDataFrame(steps, "model string, testcode string, test_seq int")
+    inbox = Inbox(spark, tmp_path, lambda log, to: track_retry_rates(log, order, to))
+    inbox.receive(logs.unit("U1", seconds=16 * 3600 - 600, failitem="EVE"))
+    stored = spark.read.parquet(f"{tmp_path}/output/fragments")
+    assert rows_of(stored, "day", "testcode") == [(20250708, "TOP60")]
+    # After midnight but in the same session, a failure joins a pass that has no fragment yet.
+    rates = inbox.receive([run("U1", "TOP20", 16 * 3600 + 60, "FAIL")])
+    assert rows_of(rates, "testcode", "first_failitem", "false_alarms") == [("TOP20", "EVE", 1)]
