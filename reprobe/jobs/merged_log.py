@@ -62,13 +62,16 @@ def _update(table: str, winners: DataFrame, filed: DataFrame, refiled_days: set)
     fresh = materialize(versions.not_yet_merged(winners, held))
     replaced = join_null_safe(held, fresh.select(*versions.RUN_KEY), versions.RUN_KEY, "semi")
     days = refiled_days | days_of(fresh.select("dt").union(replaced.select("dt")))
-    rows = stored.where(on_days(days))
+    if not days:
+        return
+    was_uploaded = stored.upload_id.isNotNull()
+    staying = stored.where(on_days(days)).where(was_uploaded | on_days(days - refiled_days))
+    rows = versions.replace_runs(staying, fresh)
     if refiled_days:
-        refiled, was_uploaded = filed.where(on_days(refiled_days)), stored.upload_id.isNotNull()
-        refiled = versions.without_runs(refiled, stored.where(was_uploaded))
-        rows = rows.where(was_uploaded | on_days(days - refiled_days)).unionByName(refiled)
-    if days:
-        rewrite_days(versions.replace_runs(rows, fresh), table, days)
+        # Taking out many runs scans a log several times, so old and new uploads go in one step.
+        uploaded = stored.where(was_uploaded).unionByName(fresh.select(*stored.columns))
+        rows = rows.unionByName(versions.without_runs(filed.where(on_days(refiled_days)), uploaded))
+    rewrite_days(rows, table, days)
 
 
 def _set_aside(rejected: DataFrame, quarantine: str) -> None:

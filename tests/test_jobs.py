@@ -202,3 +202,17 @@ def test_a_refresh_inserts_updates_and_deletes_and_then_has_nothing_to_do(spark,
     assert_same(table.read().select(*new.columns), new)
     assert refresh_summary(table, new).isEmpty()
     assert table.last_batch() == 1
+
+
+def test_old_and_new_uploads_do_not_multiply_the_scans_of_a_grown_log(cramped_spark, tmp_path):
+    table, quarantine = f"{tmp_path}/log", f"{tmp_path}/quarantine"
+    rows = [run("U0", "TOP10", 0), *(run(f"U{n}", "TOP10", 86400) for n in (1, 2, 3))]
+    late = logs.raw(cramped_spark, [logs.upload(n, 0, rows[n]) for n in (1, 2)], "late_uploads")
+    folder = logs.write_tables(tmp_path / "filed", inspections=rows)
+    filed = inputs.raw(cramped_spark, folder, DEFAULTS)
+    merged_log.merge_uploads(filed.where("p_n = 'U0'"), late.where("p_n = 'U1'"), table, quarantine)
+    with scans(cramped_spark) as done:
+        merged_log.merge_uploads(filed, late, table, quarantine)
+    assert sum(read for place, _, read in done if "inspections.parquet" in place) <= 4 * len(rows)
+    stored = rows_of(merged_rows(cramped_spark, table), "p_n", "upload_id")
+    assert stored == [("U0", None), ("U1", 1), ("U2", 2), ("U3", None)]
