@@ -46,6 +46,11 @@ _SAMPLED_ROWS_PER_TASK = 2000
 _MIN_SAMPLED_ROWS_PER_KEY = 40
 _MAX_LISTED_KEYS = 1000
 
+# Work on histories sorts its rows several times over, and each sort holds a copy of them.
+_SORTED_COPIES = 4
+# A shuffle to more tasks than this is itself sorted, on the side that sends it.
+_MAX_UNSORTED_TASKS = 200
+
 
 def per_history(rows: DataFrame, keys: Sequence[str], order: Order, work: Step) -> DataFrame:
     """Apply ``work`` to the whole histories and to the sliced ones, and unite the outcomes.
@@ -216,14 +221,24 @@ def _largest_keys(sample: DataFrame) -> list[tuple[int | None, float]]:
     return [(key, count / share) for key, count in largest]
 
 
+def _needed_tasks(spark: SparkSession, total: float) -> int:
+    """Enough tasks to sort so many rows in memory, whatever the session's shuffle partitions."""
+    full_tasks = total / _rows_per_task(spark)
+    return math.ceil(max(full_tasks, min(full_tasks * _SORTED_COPIES, _MAX_UNSORTED_TASKS)))
+
+
 def _deal(rows: DataFrame, keys: Sequence[str], total: float, sizes: dict[int, float]) -> DataFrame:
-    """Shuffle whole histories. One that fills half a task gets its own, which starts first."""
+    """Shuffle whole histories. One that fills half a task gets its own, which starts first.
+
+    The tasks of a large table are counted by rows. Adaptive execution would size them by their
+    compressed bytes, which are a small part of what their sorts hold.
+    """
     spark = rows.sparkSession
-    needed = min(math.ceil(total / _rows_per_task(spark)), _most_tasks(spark))
-    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    needed, cores = _needed_tasks(spark, total), spark.sparkContext.defaultParallelism
+    tasks = max(needed, cores)
     large = [key for key, size in sizes.items() if size >= total / tasks / 2]
     if not large:
-        return rows.repartition(*keys)
+        return rows.repartition(tasks, *keys) if needed > cores else rows.repartition(*keys)
     shared_tasks = max(1, round(tasks * (1 - sum(sizes[key] for key in large) / total)))
     fingerprint = F.xxhash64(*keys)
     own_task = F.array_position(F.lit(large), fingerprint) - 1

@@ -94,3 +94,13 @@ def test_percentiles_are_exact(events):
     described = describe_histogram(histogram, ["key"], "time", {"median": 50, "largest": 100})
     wanted = {(h[0][0], h[(len(h) - 1) // 2][1], h[-1][1]) for h in by_key(skewed_rows())}
     assert set(rows_of(described, "key", "median", "largest")) == wanted
+
+
+def test_short_histories_get_more_tasks_as_they_grow_in_number(cramped_spark):
+    for total in (2000, 8000):
+        loads = Counter()
+        rows = cramped_spark.range(total).selectExpr("id div 4 AS key", "id AS time")
+        for task, _, count in rows_per_task(rows):
+            loads[task] += count
+        assert loads.total() == total
+        assert max(loads.values()) <= 200
