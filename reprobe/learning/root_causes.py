@@ -5,8 +5,12 @@ later part, each combination's false alarms are scored against that expectation.
 combinations that explain their own false alarms best, takes their excess out of the data, and the
 search is repeated until none scores enough. So one fault is named once, at the level where it
 lives, and not again as its line, its station and its day.
+
+Taking false alarms out only lowers scores. So all combinations are tried just once, and later
+passes work on pairs of numbers: the candidates that are left, and the cells that they cover.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 from itertools import product
 
@@ -17,7 +21,7 @@ from reprobe.functions.runs import STATION
 from reprobe.functions.text import standard_items
 from reprobe.functions.times import instant, work_day
 from reprobe.operators.ranking import rank_within
-from reprobe.sources.workspace import materialize, materialize_table, no_rows
+from reprobe.sources.workspace import materialize, materialize_table, no_rows, sieve
 
 UNKNOWN = "(unknown)"
 
@@ -102,23 +106,31 @@ def _candidates(cells: DataFrame, min_score: float) -> DataFrame:
         "all_groups",
         "stack(2, NULL, all_seen, all_expected, item, seen, all_expected * share) AS (item, o, e)",
     ).where("o > e AND (item IS NULL OR testcode IS NOT NULL)")
-    named = " + ".join(f"int({name} IS NOT NULL)" for name in _CIRCUMSTANCES)
-    scored = candidates.selectExpr(
+    figures = candidates.selectExpr(
         f"struct({', '.join(_CIRCUMSTANCES)}) AS cause",
         "all_groups AS group_count",
         "o AS false_alarms",
         "e AS expected_false",
-        "o - e AS excess_false",
-        f"o * ln(o / e) - (o - e) - {_CIRCUMSTANCE_COST} * ({named}) AS score",
     )
-    return scored.where(F.col("score") >= min_score).distinct()
+    # The numbers rise with the causes, and so break ties as the causes themselves would.
+    ordered = _scored(figures, min_score).distinct().orderBy("cause")
+    return ordered.withColumn("cause_id", F.monotonically_increasing_id())
 
 
-def _claims(cells: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each ``cell`` of false alarms with the candidates that cover it, at most one per ``kind``.
+def _scored(causes: DataFrame, min_score: float) -> DataFrame:
+    """The causes that reach ``min_score``, with their ``excess_false`` and ``score``."""
+    o, e = "false_alarms", "expected_false"
+    named = " + ".join(f"int(cause.{name} IS NOT NULL)" for name in _CIRCUMSTANCES)
+    score = f"{o} * ln({o} / {e}) - ({o} - {e}) - {_CIRCUMSTANCE_COST} * ({named})"
+    return (
+        causes.where(f"{o} > {e}")
+        .withColumns({"excess_false": F.expr(f"{o} - {e}"), "score": F.expr(score)})
+        .where(F.col("score") >= min_score)
+    )
 
-    A candidate's score is divided among its cells, as their ``claim``.
-    """
+
+def _covers(cells: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``cell`` of false alarms with the candidates that cover it, at most one per ``kind``."""
 
     def cause(names: list[str]) -> str:
         parts = (f"if({name in names}, {name}, NULL) AS {name}" for name in _CIRCUMSTANCES)
@@ -129,11 +141,18 @@ def _claims(cells: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         cells.where("seen > 0")
         .selectExpr("*", f"posexplode(array({', '.join(map(cause, kinds))})) AS (kind, cause)")
+        .transform(sieve(candidates.select("cause")))
         .join(candidates, "cause")
-        .selectExpr("cell", "kind", "cause", "score", "score * seen / false_alarms AS claim")
+        .select("cell", "seen", "kind", "cause_id")
     )
 
 
+def _claims(covers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Divide each candidate's score among its cells, as their ``claim``."""
+    claim = "score * seen / false_alarms AS claim"
+    return covers.join(candidates, "cause_id").selectExpr(*covers.columns, "score", claim)
+
+
 def _winners(claims: DataFrame) -> DataFrame:
     """The causes that lead in all their cells, so that no two of them share a false alarm.
 
@@ -141,30 +160,47 @@ def _winners(claims: DataFrame) -> DataFrame:
     Twenty worn jigs thus come before their station, though it scores more than each of them.
     """
     cell = Window.partitionBy("cell")
+    offers = F.collect_list(F.struct("kind", "claim")).alias("all")
     rivals = (
-        claims.select("cause", F.collect_list(F.struct("kind", "claim")).over(cell).alias("all"))
-        .select("cause", F.inline("all"))
-        .groupBy("cause", "kind")
+        claims.groupBy("cell")
+        .agg(F.collect_list("cause_id").alias("causes"), offers)
+        .select(F.explode("causes").alias("cause_id"), "all")
+        .select("cause_id", F.inline("all"))
+        .groupBy("cause_id", "kind")
         .agg(F.sum("claim").alias("claimed"))
-        .groupBy("cause")
+        .groupBy("cause_id")
         .agg(F.max("claimed").alias("best"))
     )
-    standing = F.expr("struct(round(score / best, 6) AS share, round(score, 6) AS score, cause)")
+    standing = F.expr("struct(round(score / best, 6) AS share, round(score, 6) AS score, cause_id)")
     return (
-        claims.join(rivals, "cause")
+        claims.join(rivals, "cause_id")
         .withColumn("leads", standing == F.max(standing).over(cell))
-        .groupBy("cause")
+        .groupBy("cause_id")
         .agg(F.bool_and("leads").alias("wins"))
         .where("wins")
     )
 
 
-def _explain_away(cells: DataFrame, claims: DataFrame, causes: DataFrame) -> DataFrame:
+def _explain_away(claims: DataFrame, causes: DataFrame) -> DataFrame:
     """Scale the false alarms that the causes cover down to what was expected of them."""
     rest = F.col("expected_false") / F.col("false_alarms")
-    covered = claims.join(causes, "cause").select("cell", rest.alias("rest"))
-    remaining = F.expr("seen * coalesce(rest, 1)")
-    return cells.join(covered, "cell", "left").withColumn("seen", remaining).drop("rest")
+    covered = claims.join(causes, "cause_id").select("cell", rest.alias("rest"))
+    remaining = "seen * coalesce(rest, 1) AS seen"
+    return claims.join(covered, "cell", "left").selectExpr("cell", remaining, "kind", "cause_id")
+
+
+def _passes(cells: DataFrame, min_score: float) -> Iterator[DataFrame]:
+    """The causes that each pass finds, until no candidate is left."""
+    candidates = materialize_table(_candidates(cells, min_score), "candidates")
+    covers = _covers(cells, candidates)
+    while not candidates.isEmpty():
+        claims = materialize_table(_claims(covers, candidates), "claims")
+        causes = materialize(candidates.join(_winners(claims), "cause_id", "semi"))
+        yield causes.select("cause.*", "*")
+        covers = materialize_table(_explain_away(claims, causes), "covers")
+        unexplained = covers.groupBy("cause_id").agg(F.sum("seen").alias("false_alarms"))
+        rescored = _scored(candidates.drop("false_alarms").join(unexplained, "cause_id"), min_score)
+        candidates = materialize_table(rescored, "candidates")
 
 
 def false_alarm_root_causes(
@@ -184,12 +220,9 @@ def false_alarm_root_causes(
     found = no_rows(groups.sparkSession, _CAUSE_COLUMNS)
     if usual_rate is not None:
         cells = _with_expectations(cells.where("is_recent"), earlier, usual_rate)
-        cells = materialize_table(cells.withColumn("cell", F.struct(*_CIRCUMSTANCES)), "cells")
-        while not (candidates := materialize(_candidates(cells, min_score))).isEmpty():
-            claims = materialize(_claims(cells, candidates))
-            causes = materialize(candidates.join(_winners(claims), "cause", "semi"))
-            found = found.union(causes.select("cause.*", *causes.columns[1:]))
-            cells = materialize_table(_explain_away(cells, claims, causes), "cells")
+        cells = cells.withColumn("cell", F.monotonically_increasing_id())
+        for causes in _passes(materialize_table(cells, "cells"), min_score):
+            found = found.union(causes.select(*found.columns))
     order = [F.desc("score"), *_CIRCUMSTANCES]
     ranked = rank_within(found.withColumn("all", F.lit(0)), ["all"], order, "excess_false")
     return ranked.selectExpr("int(position) AS cause_rank", *found.columns)

@@ -285,6 +285,15 @@ def test_twenty_faulty_jigs_are_each_named_once_in_a_few_passes(spark):
     assert one_pass.call_count <= 3
 
 
+def test_all_combinations_are_tried_only_once(spark):
+    def with_fault(day, testcode, item, model, jig):
+        return 0.6 if day >= 6 and (testcode, jig) == ("TOP10", "C") else 0.05
+
+    with mock.patch.object(root_causes, "_candidates", wraps=root_causes._candidates) as search:
+        assert causes_of(spark, with_fault) == [(None, "TOP10", "ip-TOP10_C", None, None)]
+    assert search.call_count == 1
+
+
 def test_a_steady_factory_has_no_causes(spark):
     assert causes_of(spark, lambda *circumstances, **place: 0.05) == []
 
