@@ -53,12 +53,14 @@ def escaped_failures(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Failures that were never cleared, of units that went on to pass the final test.
 
     A unit's timeline is reduced first, to at most one failure per station and one final pass per
-    second. Passes of units without such a failure are left out during the scan.
+    second. Verdicts at stations where their unit never failed are left out during the scan, before
+    anything is sorted, and so are the final passes of units without a standing failure.
     """
     verdicts = runs.where(is_verdict() & filled(*STATION))
+    troubled = verdicts.transform(sieve(verdicts.where(failed()).select(*UNIT_AT_STATION)))
     failure = F.struct("error_code", "failitem", "test_time", "test_name", "line_code")
     standing = materialize(
-        _per_unit_and_station(verdicts, F.when(failed(), failure).alias("failure"))
+        _per_unit_and_station(troubled, F.when(failed(), failure).alias("failure"))
         .agg(F.max("verdict").alias("last"))
         .where("NOT last.is_pass")
         .select(*UNIT, "testcode", "last.insp_dt", "last.failure")
