@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reprobe.functions.text import filled
-from reprobe.operators.histories import narrow, reduce_to_least
+from reprobe.operators.histories import is_sliced, narrow, overall, reduce_to_least
 from reprobe.operators.sessions import per_session, retry_groups
 from reprobe.settings import DEFAULTS, Settings
 
@@ -159,10 +159,24 @@ def classify_retests(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def _judge_both(numbered: DataFrame) -> DataFrame:
-    """Each run counts once in its retry group and once, without a number, in its session."""
-    doubled = numbered.withColumn("retry_gid", F.explode(F.array(F.lit(None), "retry_gid")))
+    """Each run counts once in its retry group and once, without a number, in its session.
+
+    Most sessions are a single retry group at a station. In whole histories, these are judged once
+    and listed for both reports.
+    """
+    if is_sliced(numbered):
+        marked = numbered.withColumn("is_split", F.lit(True))
+    else:
+        marked = overall(numbered, RETEST_KEYS, {"is_split": F.max(F.col("retry_gid") > 0)})
+    numbers = F.expr("explode(if(is_split, array(NULL, retry_gid), array(retry_gid)))")
+    levels = F.expr("explode(if(is_split, array(retry_gid), array(NULL, retry_gid)))")
     report = F.when(F.col("retry_gid").isNull(), "retest").otherwise("retry")
-    return judge_groups(doubled, RETRY_KEYS).withColumn("report", report)
+    return (
+        judge_groups(marked.withColumn("retry_gid", numbers), [*RETRY_KEYS, "is_split"])
+        .withColumn("retry_gid", levels)
+        .withColumn("report", report)
+        .drop("is_split")
+    )
 
 
 def classify_both(runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,5 +1,7 @@
 """The three classes of groups, and the reports made of them."""
 
+from unittest import mock
+
 import pytest
 
 from reprobe.functions.stats import report_ratio
@@ -92,3 +94,18 @@ def test_a_failure_can_hold_through_a_retry_and_not_through_the_session(spark):
     columns = ("true_alram_inputnum", "false_alram_inputnum", "true_alram_rate", "no_alram_testnum")
     assert rows_of(retry, *columns) == [(1, 1, 0.5, 1)]
     assert rows_of(retest, *columns) == [(0, 1, 0.0, 1)]
+
+
+def test_a_session_of_one_retry_group_is_judged_once_for_both_reports(spark):
+    rows = [*group("U1", "FAIL", "PASS"), run("U2", "TOP10", 0)]
+    rows += [run("U2", "TOP10", seconds, "FAIL") for seconds in (1, 2)]
+    with mock.patch.object(alarms, "reduce_to_least", wraps=alarms.reduce_to_least) as judging:
+        groups = alarms.classify_both(sequenced(spark, rows))
+    assert judging.call_args.args[0].where("p_n = 'U1'").count() == 2
+    assert set(rows_of(groups, "p_n", "report", "retry_gid", "test_num")) == {
+        ("U1", "retest", None, 2),
+        ("U1", "retry", 0, 2),
+        ("U2", "retest", None, 3),
+        ("U2", "retry", 0, 1),
+        ("U2", "retry", 1, 2),
+    }
