@@ -6,8 +6,18 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from reprobe.functions.runs import JIG, STATION, UNIT, UNIT_AT_STATION, failed, is_verdict, passed
+from reprobe.functions.runs import (
+    JIG,
+    STATION,
+    UNIT,
+    UNIT_AT_STATION,
+    UNIT_BY_SERIAL,
+    failed,
+    is_verdict,
+    passed,
+)
 from reprobe.functions.text import filled
+from reprobe.operators.histories import grouped, per_history, window_by
 from reprobe.operators.neighbours import with_neighbours
 from reprobe.settings import DEFAULTS, Settings
 from reprobe.sources.workspace import lookup, materialize, sieve
@@ -16,24 +26,38 @@ from reprobe.sources.workspace import lookup, materialize, sieve
 def _per_unit_and_station(verdicts: DataFrame, *details: Column) -> GroupedData:
     """Group verdicts that each have a ``verdict`` column, a struct which sorts in event order."""
     verdict = F.struct("insp_dt", *JIG, passed().alias("is_pass"), *details)
-    return verdicts.withColumn("verdict", verdict).groupBy(*UNIT_AT_STATION)
+    return grouped(verdicts.withColumn("verdict", verdict), *UNIT_AT_STATION)
 
 
-def station_yield(runs: DataFrame) -> DataFrame:
-    """First-pass and final yield per station, and each model's share of units that never failed."""
-    verdicts = runs.where(is_verdict() & filled(*STATION))
-    unit, model = Window.partitionBy(*UNIT), Window.partitionBy("model")
-    # One of a unit's stations counts the unit for its model.
+def _unit_outcomes(part: DataFrame) -> DataFrame:
+    """Per unit and station: if it passed ``first`` and ``last``, and went ``straight`` through.
+
+    One of a unit's stations ``speaks`` for it, and counts the unit for its model.
+    """
+    unit = window_by(part, *UNIT_BY_SERIAL)
     speaks_for_unit = F.col("testcode") == F.min("testcode").over(unit)
-    straight_share = F.sum("straight").over(model) / F.sum("units").over(model)
     return (
-        _per_unit_and_station(verdicts)
+        _per_unit_and_station(part)
         .agg(
             F.expr("min(verdict).is_pass AS first"),
             F.expr("max(verdict).is_pass AS last"),
             F.bool_and(passed()).alias("always"),
         )
         .withColumns({"speaks": speaks_for_unit, "straight": F.bool_and("always").over(unit)})
+    )
+
+
+def station_yield(runs: DataFrame) -> DataFrame:
+    """First-pass and final yield per station, and each model's share of units that never failed.
+
+    Verdicts are sorted only once they are dealt out by serial, in tasks of a limited size.
+    """
+    verdicts = runs.where(is_verdict() & filled(*STATION))
+    verdicts = verdicts.select(*UNIT_AT_STATION, "insp_dt", *JIG, "result")
+    model = Window.partitionBy("model")
+    straight_share = F.sum("straight").over(model) / F.sum("units").over(model)
+    return (
+        per_history(verdicts, ["p_n"], ["insp_dt"], _unit_outcomes)
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("unit_count"),

@@ -65,6 +65,11 @@ def test_station_and_model_yields_share_one_scan(plan):
     assert plan("station_yield").count("FileScan") == 1
 
 
+def test_yields_sort_nothing_in_the_tasks_that_scan(plan):
+    steps = re.findall(r"\bSort\b|\bExchange|FileScan", plan("station_yield"))
+    assert steps[-3:] == ["Sort", "Exchange", "FileScan"]
+
+
 def test_only_sieved_rows_are_shuffled_against_too_many_uploads(cramped_spark, messy_dir, capsys):
     log = inputs.raw(cramped_spark, messy_dir, DEFAULTS)
     without_runs(log, log.limit(5)).explain()
