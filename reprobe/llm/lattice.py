@@ -7,13 +7,14 @@ perturbed value among its completions, for which the backward sums are an exact
 prefix is completed, and the turns that it didn't take join the agenda with keys below its own.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from reprobe.llm import batches
-from reprobe.llm.pieces import SEPARATOR, Vocabulary
+from reprobe.llm.pieces import SEPARATOR, Vocabulary, byte_pairs
 
 # Once a path's log probability has fallen by this much, all its later turns together would be drawn
 # less than once in 10^13 times, so they stay off the agenda. The path itself goes on to the end.
@@ -21,6 +22,9 @@ _OUT_OF_REACH = -30.0
 
 # A unit is worked through byte by byte, so a longer run without a break is cut into several.
 _LONGEST_UNIT_BYTES = 1024
+
+# The turns of this many steps are weighed first, so that the later ones have a value to beat.
+_EARLY_STEPS = 24
 _FIXED_POINT = 2.0**32
 _TURN = np.dtype([("text", int), ("key", float), ("path", int), ("place", int), ("piece", int)])
 
@@ -40,12 +44,34 @@ class _Steps(NamedTuple):
     pieces: np.ndarray
 
 
+class _Stretch(NamedTuple):
+    """Steps, the positions of their paths, and the log probabilities of the prefixes before."""
+
+    steps: _Steps
+    owners: np.ndarray
+    before: np.ndarray
+
+
+class _Candidates(NamedTuple):
+    """Turns, the positions of the paths that didn't take them, and their perturbed values."""
+
+    places: np.ndarray
+    pieces: np.ndarray
+    owners: np.ndarray
+    perturbed: np.ndarray
+
+
 def _uniform(seeds: np.ndarray) -> np.ndarray:
     return ((batches.mix(seeds) >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
 
 
-def _gumbel(seeds: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(_uniform(seeds)))
+def _gumbel(draws: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(draws))
+
+
+def _least_draw(noise: np.ndarray) -> np.ndarray:
+    """A uniform draw below this gives less Gumbel noise, with room to spare for rounding."""
+    return 1 - 2 * np.exp(-noise.clip(0))
 
 
 def _derived(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
@@ -54,7 +80,7 @@ def _derived(seeds: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
 
 def _unit_bounds(vocabulary: Vocabulary, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut = np.ones(len(data) + 1, bool)
-    cut[1:-1] = ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cut[1:-1] = ~vocabulary.joinable.take(byte_pairs(data))
     cut[text_bounds] = True
     cuts = np.flatnonzero(cut)
     long = np.flatnonzero(np.diff(cuts) > _LONGEST_UNIT_BYTES)
@@ -70,6 +96,11 @@ class Lattice:
 
     A text falls into *units*, mostly words, between bytes that no piece joins. Each distinct unit
     is analysed once: it has a node per byte and one more at its end.
+
+    Attributes:
+        shifts: What to add to the place of each byte of the texts to get its node.
+        longest: The longest piece that starts at each node, or -1 at a unit's end.
+        longest_chance: The probability that a segmentation which reaches the node takes that piece.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array) -> None:
@@ -88,9 +119,11 @@ class Lattice:
         content = np.insert(content, offsets[1:], SEPARATOR)
         ends = offsets[1:] + np.arange(len(offsets) - 1)
         self.first_nodes = (ends - np.diff(offsets)).take(units.indices.to_numpy())
+        shifts = (self.first_nodes - self.cuts[:-1]).astype(np.int32)
+        self.shifts = np.repeat(shifts, np.diff(self.cuts))
         self.longest = vocabulary.longest_pieces(content)
         self.longest[ends] = -1
-        self.ahead = np.zeros(len(content))
+        self.ahead, self.longest_chance = np.zeros(len(content)), np.ones(len(content))
         self._sum_backward(ends, np.diff(offsets))
 
     def _sum_backward(self, ends: np.ndarray, lengths: np.ndarray) -> None:
@@ -100,7 +133,8 @@ class Lattice:
             ends, lengths = ends.take(long_enough), lengths.take(long_enough)
             nodes = ends - distance
             rest, pieces = np.arange(len(nodes)), self.longest.take(nodes)
-            total = self._weights(nodes, pieces)
+            longest_weights = self._weights(nodes, pieces)
+            total = longest_weights.copy()
             while len(rest):
                 pieces = self.vocabulary.shorter.take(pieces)
                 more = np.flatnonzero(pieces >= 0)
@@ -108,6 +142,7 @@ class Lattice:
                 weights = self._weights(nodes.take(rest), pieces)
                 total[rest] = np.logaddexp(total.take(rest), weights)
             self.ahead[nodes] = total
+            self.longest_chance[nodes] = np.exp(longest_weights - total)
 
     def _weights(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         after = nodes + self.vocabulary.lengths.take(pieces)
@@ -118,19 +153,20 @@ class Lattice:
         return self._weights(nodes, pieces) - self.ahead.take(nodes)
 
     def _nodes_at(self, places: np.ndarray) -> np.ndarray:
-        units = np.searchsorted(self.cuts, places, side="right") - 1
-        return self.first_nodes[units] + places - self.cuts[units]
+        return places + self.shifts.take(places)
 
     def _choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """A piece for each node by its chance, trying the longest first."""
-        chosen = pieces = self.longest.take(nodes)
-        rest = np.arange(len(nodes))
+        chosen, draws = self.longest.take(nodes), draws - self.longest_chance.take(nodes)
+        rest = np.flatnonzero(draws > 0)
+        nodes, draws = nodes.take(rest), draws.take(rest)
+        pieces = self.vocabulary.shorter.take(chosen.take(rest))
         while len(rest):
-            draws = draws - np.exp(self._log_chances(nodes, pieces))
+            chosen[rest] = pieces
+            draws -= np.exp(self._log_chances(nodes, pieces))
             pieces = self.vocabulary.shorter.take(pieces)
             more = np.flatnonzero((draws > 0) & (pieces >= 0))
             rest, nodes, pieces, draws = (own.take(more) for own in (rest, nodes, pieces, draws))
-            chosen[rest] = pieces
         return chosen
 
     def _complete(self, path: np.ndarray, texts: np.ndarray, at: np.ndarray, seeds: np.ndarray):
@@ -149,59 +185,79 @@ class Lattice:
             more = np.flatnonzero(self.longest.take(nodes) >= 0)
             places, nodes, seeds = places.take(more), nodes.take(more), seeds.take(more)
 
-    def _within_reach(
-        self, path: _Steps, texts: np.ndarray, at: np.ndarray
-    ) -> tuple[_Steps, np.ndarray, np.ndarray]:
+    def _within_reach(self, path: _Steps, texts: np.ndarray, at: np.ndarray) -> Iterator[_Stretch]:
         """The steps of each text's path from a place on, as far as a turn could still be drawn.
 
-        With them come the positions of their texts in ``texts``, and the log probabilities of the
-        prefixes before them.
+        They come in ever longer stretches, and each step is weighed once.
         """
-        places, pieces = path
-        first, free, end = np.searchsorted(places, [self.bounds[texts], at, self.bounds[texts + 1]])
-        window = free - first + 128
-        while True:
-            counts = np.minimum(window, end - first)
-            steps, offsets = batches.ranges(first, counts), batches.offsets_of(counts)
-            chances = self._log_chances(self._nodes_at(places[steps]), pieces[steps])
+        marks = [self.bounds[texts], at, self.bounds[texts + 1]]
+        first, free, end = np.searchsorted(path.places, marks)
+        reached, totals = first.copy(), np.zeros(len(texts), np.int64)
+
+        def advance(rest: np.ndarray, stop: np.ndarray) -> _Stretch:
+            counts = (np.minimum(stop, end) - reached)[rest]
+            steps, offsets = batches.ranges(reached[rest], counts), batches.offsets_of(counts)
+            near = _Steps(path.places.take(steps), path.pieces.take(steps))
+            chances = self._log_chances(self._nodes_at(near.places), near.pieces)
             # Whole numbers add up exactly, so a text's sums don't depend on the texts before it.
             sums = batches.offsets_of(np.rint(chances * _FIXED_POINT).astype(np.int64))
-            fallen = (sums[offsets[1:]] - sums[offsets[:-1] + free - first]) / _FIXED_POINT
-            short = (fallen > _OUT_OF_REACH) & (counts < end - first)
-            if not short.any():
-                break
-            window[short] *= 2
-        owners = batches.owners_of(offsets)
-        before = (sums[:-1] - sums[offsets[owners]]) / _FIXED_POINT
-        steps, owners, before = (own[steps >= free[owners]] for own in (steps, owners, before))
-        return _Steps(places[steps], pieces[steps]), owners, before
+            before = sums[:-1] + np.repeat(totals[rest] - sums[offsets[:-1]], counts)
+            reached[rest] += counts
+            totals[rest] += np.diff(sums[offsets])
+            return _Stretch(near, np.repeat(rest, counts), before / _FIXED_POINT)
+
+        rest = np.arange(len(texts))
+        advance(rest, free)
+        at_free, window = totals.copy(), free - first + 128
+        yield advance(rest, free + _EARLY_STEPS)
+        while len(rest):
+            yield advance(rest, first + window)
+            fallen = (totals - at_free) / _FIXED_POINT
+            rest, window = np.flatnonzero((fallen > _OUT_OF_REACH) & (reached < end)), 2 * window
 
     def _other_pieces(self, nodes: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of nodes, and the pieces that start there besides the taken ones."""
         rest, offered = np.arange(len(nodes)), self.longest.take(nodes)
         found = [(rest[:0], offered[:0])]
         while len(rest):
-            other = offered != taken.take(rest)
-            found.append((rest[other], offered[other]))
+            other = np.flatnonzero(offered != taken.take(rest))
+            found.append((rest.take(other), offered.take(other)))
             offered = self.vocabulary.shorter.take(offered)
-            rest, offered = rest[offered >= 0], offered[offered >= 0]
+            more = np.flatnonzero(offered >= 0)
+            rest, offered = rest.take(more), offered.take(more)
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _candidates(
+        self, stretch: _Stretch, texts: np.ndarray, seeds: np.ndarray, to_beat: np.ndarray
+    ) -> _Candidates:
+        """The turns of a stretch, except those whose noise is too low to beat a path's value."""
+        (places, taken), owners, before = stretch
+        nodes = self._nodes_at(places)
+        step, pieces = self._other_pieces(nodes, taken)
+        seeds = _derived(seeds[texts].take(owners), places - self.bounds[texts].take(owners))
+        draws = _uniform(seeds.take(step) + pieces)
+        hopeful = np.flatnonzero(draws >= _least_draw(to_beat.take(owners) - before).take(step))
+        step, pieces, draws = (own.take(hopeful) for own in (step, pieces, draws))
+        perturbed = before.take(step) + self._log_chances(nodes.take(step), pieces) + _gumbel(draws)
+        return _Candidates(places.take(step), pieces, owners.take(step), perturbed)
+
     def _turns(
         self, steps: _Steps, popped: np.ndarray, at: np.ndarray, seeds: np.ndarray, count: int
     ) -> np.ndarray:
         """Agenda entries for the best ``count`` turns that each completed path didn't take."""
-        near, owners, before = self._within_reach(steps, popped["text"], at)
-        nodes = self._nodes_at(near.places)
-        step, pieces = self._other_pieces(nodes, near.pieces)
-        owners, places = owners[step], near.places[step]
-        texts = popped["text"][owners]
-        noise = _gumbel(_derived(seeds[texts], places - self.bounds[texts]) + pieces)
-        perturbed = before[step] + self._log_chances(nodes[step], pieces) + noise
-        best = _highest(owners, perturbed, count)
-        turns = popped[owners[best]]
-        turns["place"], turns["piece"] = places[best], pieces[best]
-        turns["key"] = -np.logaddexp(-turns["key"], -perturbed[best])
+        texts, to_beat = popped["text"], np.full(len(popped), -np.inf)
+        kept = _Candidates(*np.zeros((3, 0), int), np.zeros(0))
+        for stretch in self._within_reach(steps, texts, at):
+            found = self._candidates(stretch, texts, seeds, to_beat)
+            found = _Candidates(*map(np.append, kept, found))
+            best = _highest(found.owners, found.perturbed, count)
+            kept = _Candidates(*(own[best] for own in found))
+            # A path that has its count of turns takes another only in place of the lowest.
+            to_beat[np.bincount(kept.owners, minlength=len(popped)) == count] = np.inf
+            np.minimum.at(to_beat, kept.owners, kept.perturbed)
+        turns = popped[kept.owners]
+        turns["place"], turns["piece"] = kept.places, kept.pieces
+        turns["key"] = -np.logaddexp(-turns["key"], -kept.perturbed)
         return turns
 
     def sample(self, seeds: np.ndarray, count: int) -> tuple[list[Sample], np.ndarray]:
@@ -214,7 +270,7 @@ class Lattice:
         log_total = np.bincount(unit_texts, self.ahead.take(self.first_nodes), len(texts))
         paths = np.full((count, self.bounds[-1]), -1, np.int32)
         popped, agenda, samples = np.zeros(len(texts), _TURN), np.zeros(0, _TURN), []
-        popped["text"], popped["key"] = texts, _gumbel(seeds)
+        popped["text"], popped["key"] = texts, _gumbel(_uniform(seeds))
         for number, path in enumerate(paths):
             texts = popped["text"]
             at = self.bounds[texts]

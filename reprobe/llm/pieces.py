@@ -1,6 +1,7 @@
 """The pieces of a SentencePiece model as flat arrays, for matching many positions at once."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,11 @@ SEPARATOR = 0xFF
 _SPACE_MARK = "▁"
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """256 times each byte but the last, plus the next."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 @dataclass(frozen=True)
 class _Trie:
     """Node 0 is the root. ``children[bases[node] + byte]`` is a child if ``parents`` agrees."""
@@ -25,8 +31,23 @@ class _Trie:
 
     def deepest(self, data: np.ndarray) -> np.ndarray:
         """The last node that the bytes from each place lead to. They end on a separator."""
-        deepest, depth = np.zeros(len(data), np.int32), 0
-        places, nodes = np.arange(len(data)), deepest.copy()
+        deepest = np.zeros(len(data), np.int32)
+        deepest[:-1] = self._by_pair.take(byte_pairs(data))
+        return self._descend(data, deepest, np.flatnonzero(self.parents.take(deepest) > 0), 2)
+
+    @cached_property
+    def _by_pair(self) -> np.ndarray:
+        """The last node that each two bytes lead to, which saves the two busiest steps."""
+        data = np.full((1 << 16, 3), SEPARATOR, np.uint8)
+        data[:, 0], data[:, 1] = np.divmod(np.arange(1 << 16), 256)
+        roots, places = np.zeros(data.size, np.int32), np.arange(0, data.size, 3)
+        return self._descend(data.ravel(), roots, places, 0).take(places)
+
+    def _descend(
+        self, data: np.ndarray, deepest: np.ndarray, places: np.ndarray, depth: int
+    ) -> np.ndarray:
+        """Lead ``deepest`` on at the places where it has matched ``depth`` bytes."""
+        nodes = deepest.take(places)
         while len(places):
             reached = self.children.take(self.bases.take(nodes) + data[depth:].take(places))
             alive = np.flatnonzero(self.parents.take(reached) == nodes)

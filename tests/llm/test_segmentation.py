@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from reprobe.llm import queries, segmentation
+from reprobe.llm import lattice, queries, segmentation
 from reprobe.llm.lattice import Lattice, log_inclusion
+from reprobe.llm.pieces import SEPARATOR
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.support import records, rows_of
 
@@ -47,6 +48,19 @@ def draw(vocabulary, texts, seeds, count):
     return drawn
 
 
+def count_weighed(vocabulary, texts, seeds):
+    """How many pieces are weighed while drawing three samples per text, and how many are drawn."""
+    sizes = []
+
+    class Counting(Lattice):
+        def _log_chances(self, nodes, pieces):
+            sizes.append(len(pieces))
+            return super()._log_chances(nodes, pieces)
+
+    samples, _ = Counting(vocabulary, pa.array(texts)).sample(np.array(seeds), 3)
+    return sum(sizes), sum(len(sample.pieces.flatten()) for sample in samples)
+
+
 def test_asking_for_more_than_there_are_gives_each_segmentation_once(vocabulary):
     wanted = enumerate_all(vocabulary, "in an")
     (drawn,) = draw(vocabulary, ["in an"], [1], len(wanted) + 5).values()
@@ -81,6 +95,35 @@ def test_a_texts_draws_do_not_depend_on_its_neighbours(vocabulary):
     assert among[2] == alone != among[3]
 
 
+def test_a_predictable_text_adds_no_work_to_its_neighbours(vocabulary):
+    texts, digits = [prose(number) for number in range(20)], "0123456789" * 2000
+    without, _ = count_weighed(vocabulary, texts, range(20))
+    alone, _ = count_weighed(vocabulary, [digits], [20])
+    together, _ = count_weighed(vocabulary, [*texts, digits], range(21))
+    assert together == without + alone
+
+
+def test_steps_without_a_choice_are_weighed_once(vocabulary):
+    weighed, drawn = count_weighed(vocabulary, ["0123456789" * 2000], [1])
+    assert weighed <= drawn
+
+
+@pytest.mark.parametrize("count", [1, 3, 8])
+def test_passing_over_hopeless_turns_changes_no_draw(vocabulary, monkeypatch, count):
+    texts = ["7" * number + prose(number) for number in range(300)]
+    drawn = draw(vocabulary, texts, range(300), count)
+    monkeypatch.setattr(lattice, "_least_draw", np.zeros_like)
+    assert drawn == draw(vocabulary, texts, range(300), count)
+
+
+def test_longest_pieces_agree_with_trying_every_length(vocabulary):
+    data = f"{prose(1)[:300]} a\tb größer 東京 \U0001f9ea    x".encode() + bytes([SEPARATOR])
+    pieces = {surface: n for n, surface in enumerate(vocabulary.surfaces.to_pylist())}
+    heads = ([data[at : at + size] for size in range(64, 0, -1)] for at in range(len(data)))
+    wanted = [next(pieces[head] for head in own if head in pieces) for own in heads]
+    assert vocabulary.longest_pieces(np.frombuffer(data, np.uint8)).tolist() == wanted
+
+
 def test_odd_rows_decode_to_their_texts_here_and_in_sentencepiece(spark, vocabulary, tokenizer_dir):
     encoded = segmentation.encode(odd_documents(spark), vocabulary)
     rows = records(segmentation.decode(encoded, vocabulary))
